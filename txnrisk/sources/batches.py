@@ -1,0 +1,142 @@
+"""Output folders that a stopped job can resume without losing or doubling a row.
+
+Every attempt writes to a folder of its own and marks it as committed afterwards. Readers see
+marked folders only. Nothing is renamed, overwritten or deleted, so this also works on object
+stores. A folder has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from txnrisk.sources.tables import small_table
+from txnrisk.storage import find_files, touch
+
+_MARKER = "_COMMITTED"
+
+
+class Versions:
+    """Numbered sub-folders, each of which appears completely or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """The committed folders by rising number; with `before`, only those numbered below it."""
+        found = {}
+        for marker in find_files(self.spark, f"{self.path}/*/{_MARKER}"):
+            folder = marker.rpartition("/")[0]
+            number = int(folder.rpartition("/")[2].partition("-")[0])
+            if before is None or number < before:
+                found.setdefault(number, folder)
+        return found
+
+    def latest(self) -> str | None:
+        """The committed folder with the highest number, if there is one."""
+        return next(reversed(self.folders().values()), None)
+
+    def commit(self, write: Callable[[str], None], number: int | None = None) -> str:
+        """Have `write` fill the folder of `number`, by default the next, and return that folder.
+
+        If the number is already committed, `write` is not called.
+        """
+        committed = self.folders()
+        if number is None:
+            number = max(committed, default=-1) + 1
+        if number in committed:
+            return committed[number]
+        folder = f"{self.path}/{number:012d}-{uuid.uuid4().hex}"
+        write(folder)
+        touch(self.spark, f"{folder}/{_MARKER}")
+        return folder
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as the new version of a table, and return them as stored."""
+    folder = Versions(rows.sparkSession, path).commit(rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current version of a table written by `replace_table`."""
+    folder = Versions(spark, path).latest()
+    if folder is None:
+        raise FileNotFoundError(f"no version of {path} has been committed")
+    return spark.read.parquet(folder)
+
+
+class AppendTable:
+    """A Parquet table that grows by numbered batches. Writing a number again changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.schema = schema
+        self._batches = Versions(spark, f"{path}/batches")
+        self._snapshots = Versions(spark, f"{path}/snapshots")
+
+    def batch_numbers(self, before: int | None = None) -> list[int]:
+        """The numbers of the committed batches, rising."""
+        return list(self._batches.folders(before))
+
+    def write(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Commit a batch, by default under the next number, and return it as stored."""
+        conforming = rows.to(StructType.fromDDL(self.schema))
+        return self._scan([self._batches.commit(conforming.write.parquet, batch_no)])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows; with `before`, as they stood before that batch was written."""
+        return self._combine(self._live_folders(before))
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Fold the batches into one snapshot, if a read now opens at least `min_folders`."""
+        folders = self._live_folders(None)
+        if len(folders) >= min_folders:
+            self._snapshots.commit(self._combine(folders).write.parquet, self.batch_numbers()[-1])
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        """The newest snapshot, if any, followed by the batches that it does not cover."""
+        snapshots = self._snapshots.folders(before)
+        covered = max(snapshots, default=-1)
+        batches = [path for no, path in self._batches.folders(before).items() if no > covered]
+        return [snapshots[covered], *batches] if snapshots else batches
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key, in which a later batch replaces the rows of earlier ones.
+
+    An upsert writes only the changed rows, one per key; they are merged in on reading. Null is a
+    key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        base = self._scan(folders[:1])
+        if len(folders) <= 1:
+            return base
+        # Folder names start with the padded batch number, so paths sort by batch.
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
+        changes = (
+            self._scan(folders[1:])
+            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1")
+            .drop("_file", "_age")
+        )
+        changed_keys = self._scan(folders[1:]).select(*self.key)
+        same_key = [base[name].eqNullSafe(changed_keys[name]) for name in self.key]
+        return base.join(changed_keys, same_key, "left_anti").unionByName(changes)

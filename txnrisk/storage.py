@@ -1,0 +1,80 @@
+"""Folders on the storage that all executors share."""
+
+import re
+import tempfile
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and is then given a temporary folder. On a cluster a
+    machine-local folder would be lost with its machine.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="txnrisk-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh folder below the shared one. What is written there is kept."""
+    return f"{shared_folder(spark)}/txnrisk/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside a folder that is made here and removed when the application ends."""
+    folder = new_folder(spark, f"scratch-{purpose}")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{folder}/data"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to scratch space and read them back.
+
+    This cuts the lineage in a way that survives lost executors, and gives the planner the measured
+    size of the rows in place of an estimate.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a checkpoint in the shared folder; lighter to scan than a table."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers, which expand globs, find exactly this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file."""
+    file_system, path = _locate(spark, file)
+    file_system.create(path, False).close()
+
+
+def _locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location, under the session's settings."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
