@@ -7,6 +7,7 @@ the other three are classifiers.
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -33,8 +34,10 @@ Settings = Mapping[str, Any]
 
 SEED = 42
 
-# Every running MLlib fit caches its own copy of its rows, so only a few may run at a time.
-_FIT_SLOTS = threading.BoundedSemaphore(8)
+# A running MLlib fit caches its own copy of its rows, so large fits take turns. Small ones mostly
+# wait for the scheduler, and gain from running all at once.
+_LARGE_FIT_ROWS = 1_000_000
+_LARGE_FIT_TURNS = threading.BoundedSemaphore(3)
 
 # Declaring both classes saves MLlib a pass, and keeps its output binary if one class is missing.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -134,7 +137,7 @@ class MLlibFamily(Family):
 
         def fit(settings: Settings) -> list[Transformer]:
             parameters = {_camel_case(name): value for name, value in settings.items()}
-            with _FIT_SLOTS:
+            with _LARGE_FIT_TURNS if examples.count > _LARGE_FIT_ROWS else nullcontext():
                 return [assembler, self.estimator(**self.fixed, **parameters).fit(vectors)]
 
         return in_parallel(vectors.sparkSession, fit, candidates)

@@ -43,18 +43,29 @@ def tune(train: Examples, search: Search) -> Tuned:
     A result is the mean over the folds, and undefined if any fold's is.
     """
     family, candidates = search.family, search.candidates()
-
-    def validate() -> list[float | None]:
-        by_fold = family.validate(train, candidates, search.validation, search.metric)
-        return [
-            None if None in values else math.fsum(values) / len(values)
-            for values in zip(*by_fold, strict=True)
-        ]
-
     if len(candidates) == 1:
-        spark = train.rows.sparkSession
-        results, model = together(spark, validate, lambda: family.fit(train, **candidates[0]))
+        results, model = together(
+            train.rows.sparkSession,
+            lambda: _mean_results(train, search),
+            lambda: family.fit(train, **candidates[0]),
+        )
         return Tuned(candidates, results, 0, model)
-    results = validate()
+    results = _mean_results(train, search)
     winner = search.metric.best(results)
     return Tuned(candidates, results, winner, family.fit(train, **candidates[winner]))
+
+
+def best_settings(train: Examples, search: Search) -> Settings:
+    """The settings that `tune` would choose. A sole candidate wins without being fitted."""
+    candidates = search.candidates()
+    if len(candidates) == 1:
+        return candidates[0]
+    return candidates[search.metric.best(_mean_results(train, search))]
+
+
+def _mean_results(train: Examples, search: Search) -> list[float | None]:
+    by_fold = search.family.validate(train, search.candidates(), search.validation, search.metric)
+    return [
+        None if None in values else math.fsum(values) / len(values)
+        for values in zip(*by_fold, strict=True)
+    ]

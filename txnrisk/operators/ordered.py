@@ -6,6 +6,7 @@ into ranges, each range is handled by itself, and only one total per range is ca
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,12 @@ def range_cuts(rows: DataFrame, value: str, ranges: int | None = None) -> list[f
     return sorted({cut for cut in cuts if math.isfinite(cut)})
 
 
+def range_filters(value: str, cuts: Sequence[float]) -> list[Column]:
+    """One filter per range between the cuts, the lowest first. Together they cover every number."""
+    bounds = pairwise([-math.inf, *cuts, math.inf])
+    return [(F.col(value) > low) & (F.col(value) <= high) for low, high in bounds]
+
+
 def value_levels(
     rows: DataFrame,
     groups: Sequence[str],

@@ -1,14 +1,12 @@
 """Making the modelling table: current labels, decoded accounts, training and test rows."""
 
 import logging
-import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.concurrency import in_parallel
-from txnrisk.operators.ordered import range_cuts
+from txnrisk.operators.ordered import range_cuts, range_filters
 from txnrisk.operators.partitioning import spread
 from txnrisk.operators.splits import (
     count_sides,
@@ -93,8 +91,8 @@ def label_update_merge(
     history = LabelledHistory(spark, output or new_folder(spark, "history"))
     history.create(read_table(spark, tables, "payments"))
     updates = read_table(spark, tables, "label_updates")
-    for low, high in pairwise([-math.inf, *range_cuts(updates, "update_id", batches), math.inf]):
-        history.merge(updates.where((F.col("update_id") > low) & (F.col("update_id") <= high)))
+    for in_batch in range_filters("update_id", range_cuts(updates, "update_id", batches)):
+        history.merge(updates.where(in_batch))
     return history.read().selectExpr(
         "txn_id",
         "original_label",

@@ -1,8 +1,10 @@
 """The whole study: from export files to the test AUC of fourteen runs of the six families."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,10 @@ from txnrisk.functions.fields import is_finite
 from txnrisk.models import searches
 from txnrisk.models.examples import Examples, cached_examples
 from txnrisk.models.explain import feature_importances
-from txnrisk.models.families import FOREST, LOGISTIC, Family
+from txnrisk.models.families import FAMILIES, FOREST, LOGISTIC, Family
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC, Metric
 from txnrisk.models.model import RiskModel
-from txnrisk.models.tuning import Search, tune
+from txnrisk.models.tuning import Search, best_settings
 from txnrisk.operators.confusion import confusion, metric_rows
 from txnrisk.operators.features import FeatureEncoder
 from txnrisk.operators.splits import is_train, learnable, with_keyless_split
@@ -26,11 +28,11 @@ from txnrisk.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Each run is an untuned family or a search, with the AUC that it is reported by: that of the score
-# for regressors, and that of the 0/1 prediction for classifiers. In the names, "tvs" stands for the
-# 80/20 holdout and "cv" for three folds.
-RUNS: dict[str, tuple[Family | Search, Metric]] = {
-    "auc_tvs1_rf": (FOREST, SCORE_AUC),
+# Each run's search, and the AUC that it is reported by: that of the score for regressors, and that
+# of the 0/1 prediction for classifiers. In the names, "tvs" stands for the 80/20 holdout and "cv"
+# for three folds; the two runs without a grid are the untuned ones.
+RUNS: dict[str, tuple[Search, Metric]] = {
+    "auc_tvs1_rf": (Search(FOREST), SCORE_AUC),
     "auc_tvs_rf": (searches.FOREST_HOLDOUT, SCORE_AUC),
     "auc_cv_rf": (searches.FOREST_KFOLD, SCORE_AUC),
     "auc_tvs_gbt": (searches.BOOSTED_TREES_HOLDOUT, SCORE_AUC),
@@ -41,7 +43,7 @@ RUNS: dict[str, tuple[Family | Search, Metric]] = {
     "auc_cv_svm": (searches.SVM_KFOLD, HARD_AUC),
     "auc_tvs_lr": (searches.LOGISTIC_HOLDOUT, HARD_AUC),
     "auc_cv_lr": (searches.LOGISTIC_KFOLD, HARD_AUC),
-    "auc_lr": (LOGISTIC, HARD_AUC),
+    "auc_lr": (Search(LOGISTIC), HARD_AUC),
     "auc_tvs_dt": (searches.DECISION_TREE_HOLDOUT, HARD_AUC),
     "auc_cv_dt": (searches.DECISION_TREE_KFOLD, HARD_AUC),
 }
@@ -77,19 +79,20 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
     with cached_examples(keyed, key="content_hash", keep=["data_split"]) as examples:
         train, test = examples.sides()
         log.info("train rows: %d, test rows: %d", train.count, test.count)
-        encoder, outcomes = together(
+        encoder, by_family = together(
             spark,
             lambda: FeatureEncoder.fit(rows.where(is_train())),
-            lambda: in_parallel(spark, lambda name: _run(name, train, test), RUNS),
+            lambda: in_parallel(spark, lambda family: _run_family(family, train, test), FAMILIES),
         )
-        models = {name: model for name, model, _ in outcomes}
+        outcomes = ChainMap(*by_family)
+        models = {name: outcomes[name].model for name in RUNS}
         counts = metric_rows(confusion(models["auc_tvs_lr"].score(test.rows))).collect()
 
     importances = feature_importances(spark, models["auc_tvs1_rf"])
     log.info("forest importances: %s", dict(importances.drop("importance_rank").collect()))
     log.info("holdout-tuned logistic regression: %s", dict(counts))
     return Study(
-        test_aucs=small_table(spark, [(name, auc) for name, _, auc in outcomes], _METRIC_SCHEMA),
+        test_aucs=small_table(spark, [(name, outcomes[name].auc) for name in RUNS], _METRIC_SCHEMA),
         train_rows=train.count,
         test_rows=test.count,
         importances=importances,
@@ -104,9 +107,24 @@ def laundering_model_study(spark: SparkSession, tables: str) -> DataFrame:
     return run_study(spark, restore_exports(spark, tables, "csv_lines")).test_aucs
 
 
-def _run(name: str, train: Examples, test: Examples) -> tuple[str, RiskModel, float | None]:
-    method, metric = RUNS[name]
-    model = tune(train, method).model if isinstance(method, Search) else method.fit(train)
-    auc = metric.of(model.score(test.rows))
-    log.info("%s: %s", name, auc)
-    return name, model, auc
+class _Outcome(NamedTuple):
+    model: RiskModel
+    auc: float | None
+
+
+def _run_family(family: Family, train: Examples, test: Examples) -> dict[str, _Outcome]:
+    """Carry out the runs of one family. Runs that choose the same settings share their refit."""
+    spark = train.rows.sparkSession
+    names = [name for name, (search, _) in RUNS.items() if search.family is family]
+    winners = in_parallel(spark, lambda name: best_settings(train, RUNS[name][0]), names)
+
+    def refit(place: int) -> _Outcome:
+        model = family.fit(train, **winners[place])
+        _, metric = RUNS[names[place]]
+        return _Outcome(model, metric.of(model.score(test.rows)))
+
+    first_places = [winners.index(settings) for settings in winners]
+    distinct = sorted(set(first_places))
+    outcomes = dict(zip(distinct, in_parallel(spark, refit, distinct), strict=True))
+    log.info("%s chose %s", family.name, dict(zip(names, winners, strict=True)))
+    return {name: outcomes[place] for name, place in zip(names, first_places, strict=True)}

@@ -62,8 +62,13 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     Each task writes its own part of an export, so one huge export needs no shuffle and no single
     task. The order of lines is not kept; no reader here depends on it.
     """
-    named = lines.select(F.url_encode("file_name").alias("export"), "line_text")
-    named.write.mode("append").partitionBy("export").text(folder, lineSep="\n")
+    _by_export(lines).write.mode("append").partitionBy("export").text(folder, lineSep="\n")
+
+
+def write_line_stream(lines: DataFrame, folder: str, checkpoint: str) -> None:
+    """Like `write_lines`, for the lines that a stream has gained since the last call."""
+    writer = _by_export(lines).writeStream.trigger(availableNow=True).partitionBy("export")
+    writer.start(folder, "text", lineSep="\n", checkpointLocation=checkpoint).awaitTermination()
 
 
 def export_location(file_uri: Column) -> Column:
@@ -148,6 +153,10 @@ def lenient_records(records: DataFrame) -> DataFrame:
     return complete.select(*[read(name).alias(name) for name in RECORD_COLUMNS])
 
 
+def _by_export(lines: DataFrame) -> DataFrame:
+    return lines.select(F.url_encode("file_name").alias("export"), "line_text")
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     name = export_name(F.col("_metadata.file_path"))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))

@@ -54,8 +54,12 @@ class FileIngest:
 def stream_file_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Stream the plain exports into a validated table, and keep daily totals per currency.
 
+    The archived exports are restored to `<output>/inbox`, which is the folder that is watched.
     Records whose time cannot be read are totalled under a null date.
     """
-    ingest = FileIngest(spark, output or new_folder(spark, "file-ingest"))
-    ingest.start(stream_table(spark, tables, "csv_lines")).awaitTermination()
+    output = output or new_folder(spark, "file-ingest")
+    archive = stream_table(spark, tables, "csv_lines")
+    exports.write_line_stream(archive, f"{output}/inbox", f"{output}/inbox_checkpoint")
+    ingest = FileIngest(spark, output)
+    ingest.start(exports.stream_lines(spark, f"{output}/inbox")).awaitTermination()
     return ingest.daily_totals.read()

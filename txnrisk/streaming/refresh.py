@@ -19,6 +19,7 @@ from txnrisk.storage import new_folder
 from txnrisk.streaming.labels import Arrivals
 from txnrisk.streaming.live_scoring import LIVE_PENALTY, SCORES_SCHEMA
 from txnrisk.streaming.micro_batches import start_query
+from txnrisk.streaming.replay import replay
 
 _LOG_SCHEMA = (
     "batch_no bigint, scored_payments bigint, new_verdicts bigint, champion_version bigint, "
@@ -112,13 +113,18 @@ class ModelRefresh:
         }
 
 
-def stream_model_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_model_refresh(
+    spark: SparkSession, tables: str, output: str | None = None, periods: int = 3
+) -> DataFrame:
     """Retrain as verdicts arrive, and switch live scoring to each new model that tests better.
 
-    Returns the log, with one row per micro-batch.
+    Unlike the other streaming jobs, this one depends on what was known when. So the stored feed and
+    verdicts are replayed in time order, in `periods` batches. Returns the log, a row per batch.
     """
     output = output or new_folder(spark, "model-refresh")
     refresh = ModelRefresh(spark, output, read_table(spark, tables, "payments"))
-    feed = stream_table(spark, tables, "payment_feed")
-    refresh.start(feed, stream_table(spark, tables, "label_updates")).awaitTermination()
+    clocks = {"payment_feed": "received_at", "label_updates": "decided_at"}
+    for inbox in replay(spark, tables, clocks, f"{output}/inbox", periods):
+        feed = stream_table(spark, inbox, "payment_feed")
+        refresh.start(feed, stream_table(spark, inbox, "label_updates")).awaitTermination()
     return refresh.log.read()
