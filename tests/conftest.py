@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests import made_up
 from txnrisk.session import build_session
+from txnrisk.sources import batches
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,26 @@ def like_a_cluster(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Gives a block that must fail when it is about to commit a folder whose path has `part`.
+
+    With `committed`, it fails just after that commit instead.
+    """
+    touch = batches.touch
+
+    @contextmanager
+    def stopping(part: str, committed: bool = False):
+        def touch_or_stop(spark, marker):
+            if committed or f"/{part}" not in marker:
+                touch(spark, marker)
+            if f"/{part}" in marker:
+                raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(batches, "touch", touch_or_stop)
+            yield
+
+    return stopping

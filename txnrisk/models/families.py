@@ -282,9 +282,13 @@ DECISION_TREE = SingleTreeFamily(
     {"seed": SEED, "weightCol": WEIGHT},
     rows_per_task=50_000,
 )
-# MLlib's default step of 1 overshoots on features within 0..1, and can invert the ranking.
+# MLlib's default solver moves all weights equally in its first steps, whether or not their features
+# matter, and its default step overshoots. Plain gradient descent ranks well after a few passes.
 FACTORIZATION = ScaledFamily(
-    "fm", {"factor_size": 8, "max_iter": 30, "step_size": 0.01}, FMRegressor, {"seed": SEED}
+    "fm",
+    {"factor_size": 8, "max_iter": 20, "step_size": 0.3},
+    FMRegressor,
+    {"seed": SEED, "solver": "gd"},
 )
 SVM = MarginFamily("svm", {"max_iter": 50, "reg_param": 0.0}, LinearSVC)
 LOGISTIC = LogisticFamily("lr", {"penalty": 0.3, "l1_share": 0.0, "max_iter": 10})

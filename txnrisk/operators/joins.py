@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# Salts reach partitions by their hash, so a few of them would land unevenly.
+_MIN_SALTS = 256
+
 
 def lookup(
     facts: DataFrame,
@@ -39,7 +42,7 @@ def lookup(
     if not hot_hashes:
         return facts.join(dimension, key, how)
 
-    ways = _ways(key, hot_hashes, shuffle_partitions(facts.sparkSession))
+    ways = _ways(key, hot_hashes, max(_MIN_SALTS, shuffle_partitions(facts.sparkSession)))
     # Any salt finds its match, and a position-based one also parts rows that are exact copies.
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -54,7 +57,7 @@ def _hot_key_hashes(rows: DataFrame, key: str, hot_key_rows: int) -> list[int]:
     return [row[0] for row in hot.take(MAX_HOT_KEYS)]
 
 
-def _ways(key: str, hot_hashes: list[int], partitions: int) -> Column:
-    """The number of partitions over which the rows of a key are dealt."""
+def _ways(key: str, hot_hashes: list[int], salts: int) -> Column:
+    """The number of salts over which the rows of a key are dealt."""
     hashes = ", ".join(f"{value}L" for value in hot_hashes)
-    return F.expr(f"IF(xxhash64(`{key}`) IN ({hashes}), {partitions}L, 1L)")
+    return F.expr(f"IF(xxhash64(`{key}`) IN ({hashes}), {salts}L, 1L)")
