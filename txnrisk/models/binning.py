@@ -19,7 +19,10 @@ from txnrisk.storage import checkpoint
 
 WEIGHT = "payments"
 
+# Like MLlib's own, the bins' edges are estimated from a sample. All rows are counted into the bins.
+_EDGE_SAMPLE_ROWS = 50_000
 _QUANTILE_ERROR = 0.001
+
 _NUMERIC = {"ml_attr": {"type": "numeric"}}
 
 
@@ -28,9 +31,10 @@ def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int,
     bin_counts = sorted(set(bin_counts))
     shares = sorted({i / bins for bins in bin_counts for i in range(1, bins)})
     features = list(examples.features)
+    sample = examples.rows.sample(min(1.0, _EDGE_SAMPLE_ROWS / examples.count), seed=0)
     quantiles = [
         dict(zip(shares, values, strict=True))
-        for values in examples.rows.approxQuantile(features, shares, _QUANTILE_ERROR)
+        for values in sample.approxQuantile(features, shares, _QUANTILE_ERROR)
     ]
     return {
         bins: Bucketizer(

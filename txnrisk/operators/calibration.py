@@ -7,6 +7,7 @@ Their rates are distinct fractions, of which n rows can form only in the order o
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +48,29 @@ def isotonic_steps(scored: DataFrame, groups: Sequence[str], fan_in: int = _FAN_
 
 def _pool_ranges(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Pool the steps of each group and range. A task holds only the steps that it has kept."""
+    keys = [*groups, RANGE]
+
+    def pool_steps_without_positives(batch: pa.RecordBatch) -> list[list]:
+        """A rate of 0 never rises, so most steps join the one before without a comparison."""
+        rows, positives = (batch[name].to_numpy() for name in ("row_count", "positives"))
+        opens = positives[1:] > 0
+        for key in keys:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            opens |= codes[1:] != codes[:-1]
+        firsts = np.flatnonzero(np.append(True, opens))
+        lasts = np.flatnonzero(np.append(opens, True))
+        return [
+            *[batch[name].take(firsts).to_pylist() for name in (*keys, "score_from")],
+            batch["score_to"].take(lasts).to_pylist(),
+            *[np.add.reduceat(counts, firsts).tolist() for counts in (rows, positives)],
+        ]
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, schema = [], None
         for batch in batches:
             schema = batch.schema
-            for *key, low, high, rows, positives in zip(*batch.to_pydict().values(), strict=True):
+            columns = pool_steps_without_positives(batch)
+            for *key, low, high, rows, positives in zip(*columns, strict=True):
                 while kept:
                     last_key, last_low, _, last_rows, last_positives = kept[-1]
                     # Cross-multiplied whole numbers compare the two rates exactly.
@@ -65,6 +83,5 @@ def _pool_ranges(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
             columns = zip(*[(*key, *step) for key, *step in kept], strict=True)
             yield pa.record_batch([list(column) for column in columns], schema=schema)
 
-    keys = [*groups, RANGE]
     ordered = steps.repartition(*keys).sortWithinPartitions(*keys, "score_from")
     return ordered.mapInArrow(pool, steps.schema)

@@ -1,10 +1,9 @@
 """Connected components by randomised contraction.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. In each step
-every node takes the name of the lowest-ranked node in its neighbourhood, under a fresh random
-ranking, and links between equal names vanish. The graph shrinks geometrically, so a chain of any
-length needs a logarithmic number of steps. A hub's links are only ever aggregated or looked up,
-never gathered in one task.
+After Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. In each step
+every node takes the name of a low-ranked node nearby, under a random ranking, and links between
+equal names vanish. The graph shrinks geometrically, so a chain of any length needs a logarithmic
+number of steps. A hub's links are only ever aggregated or looked up, never gathered in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,10 @@ from pyspark.sql import functions as F
 from txnrisk.operators.joins import lookup
 from txnrisk.storage import materialize
 
+# A hub that has taken a low name draws in all its neighbours if the ranking stays, while long
+# chains need it to change now and then.
+_STEPS_PER_RANKING = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected `links` (`a`, `b`, never null): `node`, `component`.
@@ -22,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     renamings = []
     while not renamings or not links.isEmpty():
-        renaming = materialize(_choose_names(links, seed=len(renamings)), "node-names")
+        seed = len(renamings) // _STEPS_PER_RANKING
+        renaming = materialize(_choose_names(links, seed), "node-names")
         renamings.append(renaming)
         links = materialize(_contract(links, renaming), "links")
 
@@ -38,12 +42,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_names(links: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `name` of the lowest-ranked among it and its neighbours."""
+    """Give each `node` a `name` by moving twice to the lowest-ranked node within one link."""
     lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lower_end"
     offers = links.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(
-        F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS name")
-    )
+    lowest = F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS lowest")
+    first_moves = materialize(offers.groupBy("node").agg(lowest), "node-moves")
+    second_moves = first_moves.selectExpr("node AS lowest", "lowest AS name")
+    return lookup(first_moves, second_moves, "lowest", "inner").select("node", "name")
 
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:

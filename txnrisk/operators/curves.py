@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup
 from txnrisk.operators.ordered import RANGE, running_totals, value_levels
+from txnrisk.operators.sketches import approx_bin_edges
 from txnrisk.storage import materialize
 
 
@@ -47,10 +48,8 @@ def approx_roc_auc(scored: DataFrame, group: str, edges: int = 511) -> DataFrame
     share is a point by itself. Only pairs within a gap are misjudged, which bounds the error by
     about 1.5 / edges, whatever the range and skew of the scores.
     """
-    shares = ", ".join(f"{i / (edges + 1)}D" for i in range(1, edges + 1))
     scored = scored.select(group, "label", (F.col("score") + 0.0).alias("score"))
-    quantiles = F.expr(f"percentile_approx(score, array({shares}), {4 * edges})")
-    edge_table = materialize(scored.groupBy(group).agg(quantiles.alias("edges")), "score-edges")
+    edge_table = materialize(approx_bin_edges(scored, group, "score", edges + 1), "score-edges")
     located = _with_edges_below(lookup(scored, edge_table, group, "inner"), edges)
     point = F.expr("2 * below + IF(get(edges, below) <=> score, 1, 0)")
     sums = [F.sum(amount).alias(name) for name, amount in class_amounts().items()]

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordered import running_totals
-from txnrisk.sources.tables import small_table
-
-_EDGE_SCHEMA = "feature string, bin_no int, upper_edge decimal(18,2), history_so_far bigint"
+from txnrisk.operators.ordered import exact_quantiles
+from txnrisk.sources.tables import computed, small_table
 
 
 def unseen_values(history: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +47,13 @@ def population_stability(
     has no edge. Each bin gets half a row extra, so `psi_term` is finite for empty bins too. A
     feature's terms sum to its population stability index.
     """
-    edges = _quantile_edges(_feature_values(history, features), bins)
+    quantiles = exact_quantiles(_feature_values(history, features), "feature", "value", bins)
+    edges = computed(quantiles).selectExpr(
+        "feature",
+        "part_no - 1 AS bin_no",
+        f"IF(part_no < {bins}, value, NULL) AS upper_edge",
+        "rows_so_far AS history_so_far",
+    )
     edge_lists = edges.groupBy("feature").agg(F.collect_list("upper_edge").alias("edges"))
     edges_below = " + ".join(f"int(get(edges, {i}) < value)" for i in range(bins - 1))
     feed_counts = (
@@ -77,21 +81,3 @@ def population_stability(
 def _feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     exact = rows.select(*[F.col(name).cast("decimal(18,2)") for name in features])
     return exact.unpivot([], list(features), "feature", "value").where("value IS NOT NULL")
-
-
-def _quantile_edges(values: DataFrame, bins: int) -> DataFrame:
-    """The `bins` rows per feature of `upper_edge` and the count of values up to it.
-
-    Edge i is the value at position ceil(i * n / bins), that is, the one at which the running count
-    first reaches i * n / bins.
-    """
-    totals = running_totals(values, ["feature"], "value", {"history": F.lit(1)})
-    crossings = totals.selectExpr(
-        "*",
-        f"int((history_so_far - history) * {bins} div history_total) AS edges_before",
-        f"int(history_so_far * {bins} div history_total) AS edges_reached",
-    ).where("edges_reached > edges_before")
-    edges = crossings.selectExpr(
-        "*", "explode(sequence(edges_before, edges_reached - 1)) AS bin_no"
-    ).selectExpr("feature", "bin_no", f"IF(bin_no < {bins - 1}, value, NULL)", "history_so_far")
-    return small_table(values.sparkSession, edges.collect(), _EDGE_SCHEMA)

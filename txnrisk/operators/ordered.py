@@ -1,4 +1,4 @@
-"""Running totals and row numbers over groups that are too large for one task.
+"""Running totals and exact quantiles of groups that are too large for one task.
 
 A window partitioned by the group alone would sort a whole group in one task. Here the order is cut
 into ranges, each range is handled by itself, and only one total per range is carried across.
@@ -12,22 +12,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.partitioning import shuffle_partitions
+from txnrisk.operators.partitioning import is_small, shuffle_partitions
+from txnrisk.sources.tables import computed
 
 RANGE = "_range"
 
+_MIN_RANGES = 64
+_SAMPLED_ROWS_PER_RANGE = 200
+
 
 def range_cuts(rows: DataFrame, value: str, ranges: int | None = None) -> list[float]:
     """Rising cut points that divide a numeric column into ranges of about equally many rows.
 
-    By default there are two ranges per shuffle partition.
+    By default there are at least two ranges per shuffle partition. The cuts of a large input come
+    from a sample, whose size is set by the number of ranges.
     """
-    ranges = ranges or 2 * shuffle_partitions(rows.sparkSession)
-    # Adding zero turns -0.0 into 0.0.
-    values = rows.select((F.col(value).cast("double") + 0.0).alias("value"))
-    shares = [i / ranges for i in range(1, ranges)]
-    cuts = values.approxQuantile("value", shares, 0.25 / ranges) if shares else []
-    return sorted({cut for cut in cuts if math.isfinite(cut)})
+    ranges = ranges or max(_MIN_RANGES, 2 * shuffle_partitions(rows.sparkSession))
+    values = rows.select(_as_double(value).alias("value"))
+    if not is_small(rows):
+        fraction = _SAMPLED_ROWS_PER_RANGE * ranges / max(1, values.count())
+        values = values.sample(min(1.0, fraction), seed=0)
+    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges + 1))
+    (tops,) = values.selectExpr(f"percentile_approx(value, array({shares}), {4 * ranges})").first()
+    return sorted({cut for cut in (tops or [])[:-1] if math.isfinite(cut)})
 
 
 def range_filters(value: str, cuts: Sequence[float]) -> list[Column]:
@@ -52,12 +59,7 @@ def value_levels(
     if cuts is None:
         cuts = range_cuts(rows, value)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    levels = rows.groupBy(*groups, value).agg(*sums)
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_value", outputCol=RANGE
-    )
-    ranged = bucketizer.transform(levels.withColumn("_value", F.col(value).cast("double") + 0.0))
-    return ranged.select(*levels.columns, F.col(RANGE).cast("int").alias(RANGE))
+    return _with_range(rows.groupBy(*groups, value).agg(*sums), value, cuts)
 
 
 def running_totals(
@@ -99,3 +101,54 @@ def running_totals(
         *[F.first(f"{name}_total").over(within).alias(f"{name}_total") for name in amounts],
     )
     return totals.where(F.col(value).isNotNull())
+
+
+def exact_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> DataFrame:
+    """Per non-null group and `part_no` 1..parts, the `value` at position ceil(part_no * n / parts).
+
+    `rows_so_far` counts the rows up to and including that value. The ranges are counted first, and
+    only those that hold one of the positions are shuffled and sorted. The groups must be few, such
+    as the columns of a table, because their `parts` ranges each are broadcast.
+    """
+    ranged = _with_range(rows, value, range_cuts(rows, value))
+    whole_group = Window.partitionBy(group)
+    ranges = ranged.groupBy(group, RANGE).agg(F.count("*").alias("rows"))
+    ranges = ranges.withColumn("rows_total", F.sum("rows").over(whole_group)).withColumn(
+        "rows_so_far", F.sum("rows").over(whole_group.orderBy(RANGE))
+    )
+    wanted = _where_parts_end(ranges, parts).selectExpr(
+        group, RANGE, "rows_so_far - rows AS rows_before", "rows_total"
+    )
+
+    within = Window.partitionBy(group, RANGE).orderBy(value)
+    levels = (
+        ranged.join(F.broadcast(computed(wanted)), [group, RANGE])
+        .groupBy(*wanted.columns, value)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rows_so_far", F.col("rows_before") + F.sum("rows").over(within))
+    )
+    return _where_parts_end(levels, parts).selectExpr(
+        group, "explode(sequence(first_part, last_part)) AS part_no", value, "rows_so_far"
+    )
+
+
+def _where_parts_end(counts: DataFrame, parts: int) -> DataFrame:
+    """Keep the counts at which the running count reaches the ends of `first_part`..`last_part`."""
+    return counts.selectExpr(
+        "*",
+        f"int((rows_so_far - rows) * {parts} div rows_total) + 1 AS first_part",
+        f"int(rows_so_far * {parts} div rows_total) AS last_part",
+    ).where("first_part <= last_part")
+
+
+def _with_range(rows: DataFrame, value: str, cuts: list[float]) -> DataFrame:
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_value", outputCol=RANGE
+    )
+    ranged = bucketizer.transform(rows.withColumn("_value", _as_double(value)))
+    return ranged.select(*rows.columns, F.col(RANGE).cast("int").alias(RANGE))
+
+
+def _as_double(value: str) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"double(`{value}`) + 0D")

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Below this, sharing out the rows costs more than it saves.
-_MIN_SPREAD_BYTES = 256 << 10
-
+# Files of this size hold only a few Parquet row groups, and each group is read by one task.
+_SMALL_INPUT_BYTES = 64 << 20
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of the rows: measured for stored tables, pessimistic after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+# Below this, sharing out the rows costs more than it saves.
+_TINY_INPUT_BYTES = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    """True if the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    The planner's size is measured for a stored table, and pessimistic after a join.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,21 +24,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """True if a scan of the rows cannot give every core a full input split."""
-    spark = rows.sparkSession
-    one_wave = spark.sparkContext.defaultParallelism * _settings(spark).filesMaxPartitionBytes()
-    return estimated_bytes(rows) < one_wave
+    """True if the tables behind the rows are too small for their scan to keep many cores busy."""
+    return _input_bytes(rows) < _SMALL_INPUT_BYTES
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before work that is heavy per row.
+def spread(rows: DataFrame, key: str = "txn_id") -> DataFrame:
+    """Share a small scan among all cores, by a mostly distinct key, before heavy work per row.
 
-    A Parquet row group is read by one task, so a small table leaves most cores idle. A large one
-    is returned as it is and never shuffled for this.
+    A large input is returned as it is, and never shuffled for this.
     """
-    if estimated_bytes(rows) < _MIN_SPREAD_BYTES or not is_small(rows):
+    if not _TINY_INPUT_BYTES <= _input_bytes(rows) < _SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
 def _settings(spark: SparkSession):

@@ -1,7 +1,4 @@
-"""One-scan estimates from mergeable sketches of a fixed size.
-
-Sketches are merged in two steps, so that no task has to read one sketch from every input split.
-"""
+"""One-scan estimates from mergeable sketches of a fixed size."""
 
 from collections.abc import Sequence
 
@@ -14,23 +11,24 @@ from txnrisk.sources.tables import small_table
 # A theta sketch of 2^14 entries is exact up to that many values and has 0.8% standard error beyond.
 _THETA_BITS = 14
 
+# A KLL sketch of this size is exact up to that many rows; beyond, ranks are off by about 0.0001.
+_KLL_SIZE = 12_000
+
 
 def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: the exact `filled_rows` and an estimate of its `distinct_values`.
 
     The estimate depends only on the set of values, not on their order or on repeats.
     """
-    # The sketch skips empty strings, so it is given their hashes.
-    partial = _by_column_and_lane(rows, columns).agg(
-        F.expr("count(*) AS filled_rows"),
-        F.expr(f"theta_sketch_agg(xxhash64(value), {_THETA_BITS}) AS sketch"),
-    )
-    merged = partial.groupBy("column_name").agg(
-        F.expr("sum(filled_rows) AS filled_rows"),
-        F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {_THETA_BITS})) AS distinct_values"),
-    )
+    # The sketch skips empty strings, so it is given hashes.
+    estimates = _sketch(
+        _column_values(rows, columns),
+        "column_name",
+        build=f"theta_sketch_agg(xxhash64(value), {_THETA_BITS})",
+        merge=f"theta_union_agg(sketch, {_THETA_BITS})",
+    ).selectExpr("column_name", "filled_rows", "theta_sketch_estimate(sketch) AS distinct_values")
     names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(merged, "column_name", "left").fillna(0)
+    return names.join(estimates, "column_name", "left").fillna(0)
 
 
 def approx_frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
@@ -41,21 +39,48 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int)
     """
     # The sketch overcounts by at most 3.5 rows in every `tracked`.
     tracked = 10 * one_in
-    partial = _by_column_and_lane(rows, columns).agg(
-        F.expr("count(*) AS filled_rows"),
-        F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"),
-    )
-    merged = partial.groupBy("column_name").agg(
-        F.expr("sum(filled_rows) AS filled_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+    sketches = _sketch(
+        _column_values(rows, columns),
+        "column_name",
+        build=f"approx_top_k_accumulate(value, {tracked})",
+        merge=f"approx_top_k_combine(sketch, {tracked})",
     )
     top = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (value, value_rows)"
-    listed = merged.selectExpr("column_name", top, "filled_rows")
+    listed = sketches.selectExpr("column_name", top, "filled_rows")
     return listed.where(f"value_rows * {one_in} >= filled_rows")
 
 
-def _by_column_and_lane(rows: DataFrame, columns: Sequence[str]):
-    """Group the non-null values by column and lane. All rows of a task share a lane."""
-    values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
-    lane = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    return values.withColumn("lane", lane).groupBy("column_name", "lane")
+def approx_bin_edges(rows: DataFrame, group: str, value: str, bins: int) -> DataFrame:
+    """Per group: the exact `filled_rows`, and the `edges` between equally filled bins.
+
+    The bins - 1 edges are values of the group, and never fall.
+    """
+    sketches = _sketch(
+        rows.select(group, F.col(value).cast("double").alias("value")),
+        group,
+        build=f"kll_sketch_agg_double(value, {_KLL_SIZE})",
+        merge=f"kll_merge_agg_double(sketch, {_KLL_SIZE})",
+    )
+    shares = ", ".join(f"{i / bins}D" for i in range(1, bins))
+    edges = f"kll_sketch_get_quantile_double(sketch, array({shares})) AS edges"
+    return sketches.selectExpr(group, "filled_rows", edges)
+
+
+def _column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot([], list(columns), "column_name", "value")
+
+
+def _sketch(values: DataFrame, group: str, build: str, merge: str) -> DataFrame:
+    """Per group, the `filled_rows` and the `sketch` of the non-null `value`s.
+
+    The tasks' sketches are merged in lanes first, so that no task has to read all of them.
+    """
+    lane = F.spark_partition_id() % shuffle_partitions(values.sparkSession)
+    return (
+        values.where("value IS NOT NULL")
+        .withColumn("lane", lane)
+        .groupBy(group, "lane")
+        .agg(F.expr("count(*) AS filled_rows"), F.expr(f"{build} AS sketch"))
+        .groupBy(group)
+        .agg(F.expr("sum(filled_rows) AS filled_rows"), F.expr(f"{merge} AS sketch"))
+    )

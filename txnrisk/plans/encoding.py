@@ -9,7 +9,13 @@ from txnrisk.operators.categories import CategoryIndex
 from txnrisk.operators.features import FEATURE_SETS, SCALED_FEATURES, FeatureEncoder, pack
 from txnrisk.operators.partitioning import spread
 from txnrisk.operators.scaling import FeatureRanges
-from txnrisk.operators.splits import is_train, labelled, with_decoded_accounts, with_split
+from txnrisk.operators.splits import (
+    is_train,
+    labelled,
+    learnable,
+    with_decoded_accounts,
+    with_split,
+)
 from txnrisk.plans.inputs import model_rows
 from txnrisk.schema import FEATURES, TEXT_COLUMNS
 from txnrisk.sources.batches import Versions, replace_table
@@ -69,7 +75,7 @@ def small_category_recode(spark: SparkSession, tables: str, output: str | None =
 
 def minmax_scaled_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Pack both banks and both amounts, as they are and scaled by the training rows' ranges."""
-    rows = model_rows(spark, tables)
+    rows = with_split(learnable(read_table(spark, tables, "payments")))
     ranges = FeatureRanges.fit(rows.where(is_train()), FEATURES)
     scaled = F.when(F.lit(not ranges.is_empty), F.array(*map(ranges.scaled, FEATURES)))
     return rows.select(

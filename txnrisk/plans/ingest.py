@@ -80,7 +80,7 @@ def incremental_file_load(spark: SparkSession, tables: str, output: str | None =
 
 def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     """Infer each plain export's column names and types, to spot files that break the schema."""
-    return infer_file_schemas(spread(read_table(spark, tables, "csv_lines")))
+    return infer_file_schemas(spread(read_table(spark, tables, "csv_lines"), "line_no"))
 
 
 def rejected_line_report(spark: SparkSession, tables: str) -> DataFrame:

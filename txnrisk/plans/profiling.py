@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.concurrency import together
 from txnrisk.functions.fields import HEX_ACCOUNT, is_binary, matches, parse_minute
 from txnrisk.operators.curves import roc_auc
 from txnrisk.operators.drift import population_stability, unseen_values
 from txnrisk.operators.partitioning import spread
-from txnrisk.operators.sketches import approx_cardinalities, approx_frequent_values
-from txnrisk.operators.splits import is_train, labelled, with_decoded_accounts
+from txnrisk.operators.sketches import (
+    approx_bin_edges,
+    approx_cardinalities,
+    approx_frequent_values,
+)
+from txnrisk.operators.splits import (
+    is_train,
+    labelled,
+    learnable,
+    with_decoded_accounts,
+    with_split,
+)
 from txnrisk.plans.inputs import model_rows
 from txnrisk.schema import ACCOUNTS, BANKS, FEATURES, NAMES, RECORD_COLUMNS, TEXT_COLUMNS
-from txnrisk.sources.tables import read_feed, read_table, small_table
+from txnrisk.sources.tables import read_feed, read_table
 
 
 def payment_schema_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,44 +76,39 @@ def single_feature_auc(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_category_cardinality(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how many distinct values each text column has, to size its index beforehand."""
-    payments = spread(read_table(spark, tables, "payments").select(*TEXT_COLUMNS))
+    payments = spread(read_table(spark, tables, "payments"))
     return approx_cardinalities(with_decoded_accounts(payments), TEXT_COLUMNS)
 
 
 def approx_frequent_accounts(spark: SparkSession, tables: str, one_in: int = 1000) -> DataFrame:
     """Find the senders and the receivers with at least a thousandth of all payments."""
-    payments = spread(read_table(spark, tables, "payments").select(*ACCOUNTS))
+    payments = spread(read_table(spark, tables, "payments"))
     frequent = approx_frequent_values(with_decoded_accounts(payments), ACCOUNTS, one_in)
     return frequent.withColumnsRenamed({"value": "account", "value_rows": "payment_count"})
 
 
-def approx_feature_bin_edges(
-    spark: SparkSession, tables: str, bins: int = 32, rank_error: float = 0.0005
-) -> DataFrame:
+def approx_feature_bin_edges(spark: SparkSession, tables: str, bins: int = 32) -> DataFrame:
     """Estimate the cut points of 32 equally filled training bins: what a tree sees of a feature."""
-    train = model_rows(spark, tables).where(is_train())
-    shares = [edge_no / bins for edge_no in range(1, bins)]
-    train_rows, quantiles = together(
-        spark, train.count, lambda: train.approxQuantile(list(FEATURES), shares, rank_error)
+    train = with_split(learnable(read_table(spark, tables, "payments"))).where(is_train())
+    doubles = train.select(*[F.col(name).cast("double") for name in FEATURES])
+    values = doubles.unpivot([], list(FEATURES), "feature", "value")
+    return (
+        approx_bin_edges(values, "feature", "value", bins)
+        .selectExpr("*", "posexplode(edges) AS (place, edge)")
+        .selectExpr("feature", "place + 1 AS edge_no", "edge", "filled_rows AS train_rows")
     )
-    rows = [
-        (feature, edge_no, edge, train_rows)
-        for feature, edges in zip(FEATURES, quantiles, strict=True)
-        for edge_no, edge in enumerate(edges, start=1)
-    ]
-    return small_table(spark, rows, "feature string, edge_no int, edge double, train_rows bigint")
 
 
 def unseen_category_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Count the new payments whose text values the indexes of the labelled history do not know."""
-    history = spread(labelled(read_table(spark, tables, "payments")).select(*TEXT_COLUMNS))
+    history = spread(labelled(read_table(spark, tables, "payments")))
     feed = read_feed(spark, tables, TEXT_COLUMNS)
     return unseen_values(with_decoded_accounts(history), with_decoded_accounts(feed), TEXT_COLUMNS)
 
 
 def feature_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """Compare the features of new payments with the history's deciles, to see when to retrain."""
-    history = spread(read_table(spark, tables, "payments").select(*FEATURES))
+    history = read_table(spark, tables, "payments")
     return population_stability(history, read_feed(spark, tables, FEATURES), FEATURES)
 
 

@@ -24,7 +24,7 @@ from txnrisk.operators.splits import is_train, learnable, with_keyless_split
 from txnrisk.plans.ingest import register_exports
 from txnrisk.plans.inputs import restore_exports
 from txnrisk.schema import INPUT_COLUMNS
-from txnrisk.sources.tables import small_table
+from txnrisk.sources.tables import computed, small_table
 
 log = logging.getLogger(__name__)
 
@@ -86,17 +86,17 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
         )
         outcomes = ChainMap(*by_family)
         models = {name: outcomes[name].model for name in RUNS}
-        counts = metric_rows(confusion(models["auc_tvs_lr"].score(test.rows))).collect()
+        counts = computed(metric_rows(confusion(models["auc_tvs_lr"].score(test.rows))))
 
     importances = feature_importances(spark, models["auc_tvs1_rf"])
     log.info("forest importances: %s", dict(importances.drop("importance_rank").collect()))
-    log.info("holdout-tuned logistic regression: %s", dict(counts))
+    log.info("holdout-tuned logistic regression: %s", dict(counts.collect()))
     return Study(
         test_aucs=small_table(spark, [(name, outcomes[name].auc) for name in RUNS], _METRIC_SCHEMA),
         train_rows=train.count,
         test_rows=test.count,
         importances=importances,
-        logistic_confusion=small_table(spark, counts, _METRIC_SCHEMA),
+        logistic_confusion=counts,
         encoder=encoder,
         models=models,
     )

@@ -79,29 +79,34 @@ def export_location(file_uri: Column) -> Column:
 
 def export_name(file_uri: Column) -> Column:
     """The name of the export that a file is, or is a part of."""
-    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
-    # The name was escaped three times: by `write_lines`, as a partition value, and in the URI.
-    escaped = F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))
-    folder_name = F.url_decode(F.url_decode(F.url_decode(escaped)))
-    # In a URI a plus sign is itself, not a space.
-    own_name = F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.when(folder.startswith(_PARTS_PREFIX), folder_name).otherwise(F.url_decode(own_name))
+    tail = F.substring_index(file_uri, "/", -2)
+    in_parts = tail.startswith(_PARTS_PREFIX)
+    folder = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
+    file = F.substring_index(tail, "/", -1)
+    return (
+        F.when(~tail.contains("%") & ~tail.contains("+"), F.when(in_parts, folder).otherwise(file))
+        # A folder's name was escaped by `write_lines`, as a partition value, and in the URI.
+        .when(in_parts, F.url_decode(F.url_decode(F.url_decode(folder))))
+        # In a URI a plus sign is itself, not a space.
+        .otherwise(F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))))
+    )
 
 
 def record_lines(lines: DataFrame, wrapped: bool = False) -> DataFrame:
-    """Add `record_text`, a line without its CR and wrapping, and drop blank lines and headers."""
-    lines = lines.withColumn("record_text", without_carriage_return(F.col("line_text")))
-    text = F.col("record_text")
-    if wrapped:
-        enclosed = text.startswith('"') & text.endswith('"') & (text != '"')
-        inner = text.substr(F.lit(2), F.length(text) - 2)
-        lines = lines.withColumn("record_text", F.when(enclosed, inner).otherwise(text))
-    return lines.where(~text.rlike(rf"\A(?:\z|{HEADER_START})"))
+    """Add `record_text`, the `bare_text` of a line, and drop blank lines and headers."""
+    records = lines.withColumn("record_text", bare_text(wrapped))
+    return records.where(f"record_text != '' AND NOT startswith(record_text, '{HEADER_START}')")
 
 
-def without_carriage_return(line: Column) -> Column:
-    """The line without one trailing CR."""
-    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+def bare_text(wrapped: bool = False) -> Column:
+    """`line_text` less one trailing CR, and if `wrapped` less one enclosing pair of quotes."""
+    end = r"octet_length(line_text) - int(endswith(line_text, '\r'))"
+    quotes = "0"
+    if wrapped:
+        closed = r"""(endswith(line_text, '"') OR endswith(line_text, '"\r'))"""
+        quotes = f"""int(startswith(line_text, '"') AND {closed} AND {end} >= 2)"""
+    # Cutting bytes is a plain copy, whereas cutting characters walks through the whole line.
+    return F.expr(f"string(substring(binary(line_text), 1 + {quotes}, {end} - 2 * {quotes}))")
 
 
 def has_all_fields() -> Column:

@@ -1,13 +1,14 @@
 """Finding out the column names and types of CSV files that come without a schema."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.fields import ANY_NUMBER, WHOLE_NUMBER, matches
 from txnrisk.operators.joins import lookup
-from txnrisk.sources.exports import without_carriage_return
+from txnrisk.sources.exports import bare_text
 from txnrisk.storage import materialize
 
 # Each type holds all values of the types before it.
@@ -31,8 +32,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     `lines` has `file_name`, `line_no` and `line_text`. A file's header is its first non-empty
     line; its records are the lines that differ from the header and have as many fields.
     """
-    text = without_carriage_return(F.col("line_text"))
-    lines = lines.select("file_name", "line_no", text.alias("text")).where("text != ''")
+    lines = lines.select("file_name", "line_no", bare_text().alias("text")).where("text != ''")
     first_lines = lines.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header"))
     headers = materialize(
         first_lines.withColumn("header_fields", F.size(F.split("header", ","))), "headers"
@@ -68,7 +68,11 @@ def _header_fields(headers: DataFrame) -> DataFrame:
     fields = headers.select(
         "file_name", F.posexplode(F.split("header", ",")).alias("field_no", "name")
     )
-    repeated = F.count("*").over(Window.partitionBy("file_name", F.lower("name"))) > 1
+    # The first use of `lower` in a JVM loads Unicode tables for seconds; ASCII does not need them.
+    folded = F.when(
+        matches(F.col("name"), r"\p{ASCII}*"), F.translate("name", ascii_uppercase, ascii_lowercase)
+    ).otherwise(F.lower("name"))
+    repeated = F.count("*").over(Window.partitionBy("file_name", folded)) > 1
     numbered = F.concat("name", F.col("field_no").cast("string"))
     return fields.withColumn("column_name", F.when(repeated, numbered).otherwise(F.col("name")))
 

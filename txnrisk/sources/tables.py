@@ -38,3 +38,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
     return spark.createDataFrame(table, spark_schema)
+
+
+def computed(rows: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now, so that its uses no longer read its inputs."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
