@@ -1,16 +1,40 @@
-"""Comparing Spark's results with DuckDB's and with brute force."""
+"""Running jobs, and comparing their results with DuckDB's and with brute force."""
 
 import math
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.plans.inputs_sql import LEARNABLE
 from txnrisk.schema import FEATURES, TABLE_SCHEMAS
+from txnrisk.sources.tables import computed
+
+
+@contextmanager
+def planning_for_large_data(spark: SparkSession):
+    """Plan as for large data: nothing is broadcast, and shuffles keep all their partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def run_jobs(spark: SparkSession, jobs: Iterable[Callable], tables: str) -> dict[Callable, Future]:
+    """Run jobs side by side, as small ones mostly wait. Each future has a result or an error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: computed(job(spark, tables)), job) for job in jobs}
 
 
 def run_sql(tables: str, sql: str) -> pa.Table:
@@ -58,7 +82,8 @@ def logistic_probabilities(
 ) -> np.ndarray:
     """Fit the L2 logistic model by plain gradient descent, and score `rows` with it."""
     x, y = train[list(FEATURES)].to_numpy(), train.label.to_numpy()
-    weights = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum()) if balanced else 1 / len(y) + 0 * y
+    positive_share = 0.5 if balanced else y.mean()
+    weights = np.where(y == 1, positive_share / y.sum(), (1 - positive_share) / (1 - y).sum())
     mean = weights @ x
     deviation = np.sqrt(weights @ (x - mean) ** 2) if balanced else x.std(axis=0, ddof=1)
     deviation = np.where(x.min(axis=0) < x.max(axis=0), deviation, np.inf)

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests import made_up
+from tests.compare import planning_for_large_data
 from txnrisk.session import build_session
 from txnrisk.sources import batches
 
@@ -48,16 +49,8 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan as for large data: nothing is broadcast, and shuffles keep all their partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with planning_for_large_data(spark):
+        yield
 
 
 @pytest.fixture

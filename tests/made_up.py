@@ -107,7 +107,7 @@ def verdict(update_id: int, txn_id: int, label: int | None, day: int = 0) -> dic
 
 def record(**changes) -> str:
     """An ordinary payment as a line of an export."""
-    row = payment(0, **changes)
+    row = payment(0) | changes
     names = list(SCHEMAS["payments"])[1:]
     return ",".join("" if row[name] is None else str(row[name]) for name in names)
 
@@ -170,7 +170,7 @@ def odd_rows() -> dict[str, list[dict]]:
     def odd_files(wrap: str) -> list[dict]:
         plain = [
             *[record(from_bank=bank) for bank in ("007", "1" * 10, "-1", "+1", "1.0", " 1", "٣")],
-            *[record(amount_paid=text) for text in ("1e3", "1.234", "9" * 17, "9" * 16, ".5", "5.")],
+            *[record(amount_paid=x) for x in ("1e3", "1.234", "9" * 17, "9" * 16, ".5", "5.")],
             *[record(amount_received=text) for text in ("NaN", "-0", "5d", "1E-2", "3000000000")],
             *[record(is_laundering=label) for label in ("0}", "no", "0.0", "01", "2", None, 1)],
             *[record(payment_format=text) for text in ('"x"', '"a,b"', "a\rb", "a\\", " ")],
@@ -188,6 +188,7 @@ def odd_rows() -> dict[str, list[dict]]:
             *file_lines("_é/x=[1]*.csv", ["", header, record(), record(from_account="3" * 11)]),
             *file_lines("names.csv", ["id,ID,,x,", "1,2,,1.5,", "id,ID,,x,", "-2147483649,b,,2,"]),
             *file_lines("header only.csv", [header]),
+            *file_lines("~marked.csv", ["\ufeff" + header, record()]),
             *file_lines("blank.csv", [""]),
         ]
 

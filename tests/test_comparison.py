@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.compare import logistic_probabilities, pairwise_auc, sides
-from txnrisk.models.families import Family
+from txnrisk.models.family import Family
 from txnrisk.models.metrics import SCORE_AUC
 from txnrisk.models.model import RiskModel
 from txnrisk.plans import comparison, study
@@ -48,7 +48,7 @@ def test_text_columns_help_when_the_format_decides(spark, tmp_path):
         for i, row in enumerate(made_up.learnable_payments(600))
     ]
     tables = made_up.write_tables(tmp_path, payments=payments)
-    rows = {row.feature_set: row for row in comparison.feature_set_comparison(spark, tables).collect()}
+    rows = {row[0]: row for row in comparison.feature_set_comparison(spark, tables).collect()}
     assert {name: row.slots for name, row in rows.items()} == dict(numeric=4, combined=10, all=10)
     assert rows["numeric"].test_auc < 0.65
     assert min(rows["combined"].test_auc, rows["all"].test_auc) > 0.99
@@ -83,8 +83,7 @@ def test_weekly_backtest_of_one_week_is_empty(spark, tmp_path):
 
 
 def test_study_runs_from_several_files_to_fourteen_results(spark, tmp_path):
-    payments = made_up.learnable_payments(900)
-    records = [made_up.record(**{k: v for k, v in row.items() if k != "txn_id"}) for row in payments]
+    records = [made_up.record(**row) for row in made_up.learnable_payments(900)]
     # Made-up damage: lines that the study has to leave out.
     unusable = [made_up.record(amount_paid="1e999"), made_up.record(is_laundering="0}"), "cut,of"]
     files = {"a.csv": records[:500] + unusable, "b.csv": records[500:]}

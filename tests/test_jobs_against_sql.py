@@ -1,8 +1,10 @@
 """Every job with an exact result agrees with its restatement in SQL."""
 
+from contextlib import nullcontext
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, planning_for_large_data, run_jobs
 from txnrisk.plans import (
     encoding,
     encoding_sql,
@@ -61,16 +63,16 @@ SQL_OF_JOB = {
     labels.stream_label_join: results_sql.LABELLED_FEED,
 }
 
-pytestmark = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-
-
-def test_on_sample_tables(spark, small_tables, job):
-    assert_matches_sql(job(spark, small_tables), small_tables, SQL_OF_JOB[job])
-
 
-def test_on_odd_rows_without_broadcasts(spark, odd_tables, like_a_cluster, job):
-    assert_matches_sql(job(spark, odd_tables), odd_tables, SQL_OF_JOB[job])
+@pytest.fixture(scope="module", params=["small_tables", "odd_tables", "empty_tables"])
+def results(spark, request):
+    """The tables and every job's result on them. The odd rows take the plans for large data."""
+    tables = request.getfixturevalue(request.param)
+    with planning_for_large_data(spark) if request.param == "odd_tables" else nullcontext():
+        return tables, run_jobs(spark, SQL_OF_JOB, tables)
 
 
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), empty_tables, SQL_OF_JOB[job])
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+def test_job_matches_its_sql(results, job):
+    tables, futures = results
+    assert_matches_sql(futures[job].result(), tables, SQL_OF_JOB[job])

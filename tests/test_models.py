@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from tests import made_up
 from txnrisk.models.binning import WEIGHT, count_cells, fit_bucketizers
 from txnrisk.models.examples import Examples
-from txnrisk.models.families import (
-    BOOSTED_TREES,
-    DECISION_TREE,
-    FAMILIES,
-    FOREST,
-    HOLDOUT,
-    LOGISTIC,
-    THREE_FOLDS,
-)
+from txnrisk.models.families import BOOSTED_TREES, DECISION_TREE, FAMILIES, FOREST, LOGISTIC
+from txnrisk.models.family import HOLDOUT, THREE_FOLDS
 from txnrisk.models.logistic import Problem, fit_logistic
 from txnrisk.models.metrics import HARD_RMSE, SCORE_AUC
 from txnrisk.models.model import RiskModel
@@ -84,7 +77,11 @@ def test_logistic_converges_on_separable_rows_with_an_outlier(examples):
     ("family", "settings", "estimator"),
     [
         (DECISION_TREE, {"max_depth": 3}, lambda: DecisionTreeClassifier(maxDepth=3)),
-        (BOOSTED_TREES, {"max_depth": 2, "max_iter": 4}, lambda: GBTRegressor(maxDepth=2, maxIter=4)),
+        (
+            BOOSTED_TREES,
+            {"max_depth": 2, "max_iter": 4},
+            lambda: GBTRegressor(maxDepth=2, maxIter=4),
+        ),
     ],
     ids=["tree", "boosted"],
 )

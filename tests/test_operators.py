@@ -32,7 +32,9 @@ def largest_partition(rows) -> int:
 
 @pytest.mark.parametrize(("how", "expected_rows"), [("left", 30_000), ("inner", 15_000)])
 def test_lookup_spreads_a_hot_key_and_nulls(spark, like_a_cluster, how, expected_rows):
-    facts = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    facts = spark.range(30_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    )
     dimension = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
     joined = lookup(facts, dimension, "key", how, hot_key_rows=1000)
     assert Counter(joined.collect()) == Counter(facts.join(dimension, "key", how).collect())
@@ -71,7 +73,8 @@ def test_measures_of_a_small_example(spark):
 
 def test_roc_auc_equals_mllib_without_binning(spark):
     scored = spark.range(5000).selectExpr(
-        "double(pmod(hash(id), 5) = 0) AS label", "double(pmod(hash(id, 1), 300) + 90 * label) score"
+        "double(pmod(hash(id), 5) = 0) AS label",
+        "double(pmod(hash(id, 1), 300) + 90 * label) AS score",
     )
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
     assert curves.roc_auc(scored).first().auc == pytest.approx(expected)
@@ -129,7 +132,9 @@ def test_score_calibration_equals_brute_force(spark, request, tables):
     sql = "FROM screening_scores WHERE isfinite(score) AND true_label IN (0, 1)"
     for row in run_sql(tables, sql).to_pylist():
         levels[row["screener"]][row["score"]].append(row["true_label"])
-    expected = [(name, *step) for name in levels for step in isotonic_by_lowest_prefix(levels[name])]
+    expected = [
+        (name, *step) for name in levels for step in isotonic_by_lowest_prefix(levels[name])
+    ]
     assert sorted(screening.score_calibration(spark, tables).collect()) == sorted(expected)
 
 

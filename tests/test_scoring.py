@@ -13,6 +13,7 @@ from tests.compare import (
     by_payment,
     logistic_probabilities,
     pairwise_auc,
+    run_jobs,
     run_sql,
     sides,
 )
@@ -28,6 +29,20 @@ def held_out(medium_tables):
     return sides(medium_tables)[1]
 
 
+@pytest.fixture(scope="module")
+def scores_of(spark, medium_tables):
+    jobs = [
+        scoring.boosted_trees_scores,
+        scoring.svm_scores,
+        scoring.factorization_scores,
+        scoring.decision_tree_scores,
+        scoring.forest_scores,
+        scoring.batch_score_feed,
+    ]
+    futures = run_jobs(spark, jobs, medium_tables)
+    return lambda job: by_payment(futures[job].result())
+
+
 def assert_ranks_well(scored, held_out, column="score"):
     assert scored.index.equals(held_out.index)
     assert scored.true_label.equals(held_out.label)
@@ -41,36 +56,36 @@ def assert_linear_in(terms: np.ndarray, scores):
     np.testing.assert_allclose(fitted, scores, atol=1e-8)
 
 
-def test_forest_scores_and_reports_its_auc(spark, medium_tables, held_out, caplog):
+def test_forest_scores_and_reports_its_auc(spark, medium_tables, scores_of, held_out, caplog):
     with caplog.at_level(logging.INFO, "txnrisk"):
         scored = by_payment(scoring.forest_scores(spark, medium_tables))
     assert_ranks_well(scored, held_out)
     assert scored.score.between(0, 1).all()
     (reported,) = [record.args[0] for record in caplog.records if "AUC" in record.msg]
     assert reported == pytest.approx(pairwise_auc(scored.score, scored.true_label))
-    assert by_payment(scoring.forest_scores(spark, medium_tables)).equals(scored)
+    assert scores_of(scoring.forest_scores).equals(scored)
 
 
-def test_boosted_trees_scores(spark, medium_tables, held_out):
-    assert_ranks_well(by_payment(scoring.boosted_trees_scores(spark, medium_tables)), held_out)
+def test_boosted_trees_scores(scores_of, held_out):
+    assert_ranks_well(scores_of(scoring.boosted_trees_scores), held_out)
 
 
-def test_factorization_scores_are_linear_in_features_and_products(spark, medium_tables, held_out):
-    scored = by_payment(scoring.factorization_scores(spark, medium_tables))
+def test_factorization_scores_are_linear_in_features_and_products(scores_of, held_out):
+    scored = scores_of(scoring.factorization_scores)
     assert_ranks_well(scored, held_out)
     products = [held_out[a] * held_out[b] for a, b in itertools.combinations(FEATURES, 2)]
     assert_linear_in(np.column_stack([held_out[list(FEATURES)], *products]), scored.score)
 
 
-def test_svm_margins_are_linear_and_decide_at_zero(spark, medium_tables, held_out):
-    scored = by_payment(scoring.svm_scores(spark, medium_tables))
+def test_svm_margins_are_linear_and_decide_at_zero(scores_of, held_out):
+    scored = scores_of(scoring.svm_scores)
     assert_ranks_well(scored, held_out, "margin")
     assert_linear_in(held_out[list(FEATURES)].to_numpy(), scored.margin)
     assert (scored.prediction == (scored.margin > 0)).all()
 
 
-def test_decision_tree_beats_never_alerting(spark, medium_tables, held_out):
-    scored = by_payment(scoring.decision_tree_scores(spark, medium_tables))
+def test_decision_tree_beats_never_alerting(scores_of, held_out):
+    scored = scores_of(scoring.decision_tree_scores)
     assert scored.index.equals(held_out.index)
     assert scored.score.between(0, 1).all() and scored.score.nunique() <= 32
     assert (scored.prediction == (scored.score > 0.5)).all()
@@ -79,7 +94,8 @@ def test_decision_tree_beats_never_alerting(spark, medium_tables, held_out):
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize(
-    ("job", "balanced"), [(scoring.logistic_scores, False), (scoring.balanced_logistic_scores, True)]
+    ("job", "balanced"),
+    [(scoring.logistic_scores, False), (scoring.balanced_logistic_scores, True)],
 )
 def test_logistic_scores_are_those_of_the_exact_minimiser(spark, request, tables, job, balanced):
     tables = request.getfixturevalue(tables)
@@ -129,12 +145,14 @@ def test_logistic_jobs_refuse_one_class(spark, tmp_path, job):
         job(spark, tables)
 
 
-@pytest.mark.parametrize(
-    "job", [scoring.forest_scores, scoring.decision_tree_scores, scoring.boosted_trees_scores]
-)
-def test_trees_score_zero_if_nothing_is_laundering(spark, tmp_path, job):
+def test_nothing_alerts_if_no_training_row_is_laundering(spark, tmp_path):
     tables = made_up.write_tables(tmp_path, payments=[made_up.payment(i) for i in range(30)])
-    assert set(by_payment(job(spark, tables)).score) == {0.0}
+    trees = [scoring.forest_scores, scoring.decision_tree_scores, scoring.boosted_trees_scores]
+    futures = run_jobs(spark, [*trees, scoring.svm_scores, scoring.factorization_scores], tables)
+    scored = {job: by_payment(future.result()) for job, future in futures.items()}
+    assert all(set(scored[job].score) == {0.0} for job in trees)
+    assert set(scored[scoring.svm_scores].prediction) == {0.0}
+    assert scored[scoring.factorization_scores].score.abs().max() < 0.01
 
 
 def test_training_without_rows_fails_clearly(spark, empty_tables):
@@ -142,8 +160,8 @@ def test_training_without_rows_fails_clearly(spark, empty_tables):
         scoring.forest_scores(spark, empty_tables)
 
 
-def test_batch_scores_rank_later_verdicts(spark, medium_tables):
-    scored = by_payment(scoring.batch_score_feed(spark, medium_tables))
+def test_batch_scores_rank_later_verdicts(scores_of, medium_tables):
+    scored = scores_of(scoring.batch_score_feed)
     sql = f"SELECT *, is_laundering AS label FROM {FEED} JOIN {LATEST_VERDICTS} USING (txn_id)"
     judged = run_sql(medium_tables, sql).to_pandas().dropna(subset=list(FEATURES))
     auc = pairwise_auc(scored.score[judged.txn_id], judged.label)

@@ -6,17 +6,38 @@ import math
 import pytest
 
 from tests import made_up
-from tests.compare import best_single_feature_auc, sides
+from tests.compare import best_single_feature_auc, run_jobs, sides
 from txnrisk.plans import tuning
 
 ENSEMBLE_GRID = [(3, 5), (10, 15)]
 LOGISTIC_GRID = [(0.01, 0.1, 0.5, 1, 2), (0, 0.25, 0.5, 0.75, 1), (1, 5, 10, 20, 50)]
 TREE_GRID = [(2, 5, 10, 20, 30), (10, 20, 40, 80, 100)]
 
+SEARCHES_BY_AUC = {
+    tuning.boosted_trees_kfold_tuning: ENSEMBLE_GRID,
+    tuning.boosted_trees_holdout_tuning: ENSEMBLE_GRID,
+    tuning.forest_holdout_tuning: ENSEMBLE_GRID,
+    tuning.forest_kfold_tuning: [(2, 3), (5, 10)],
+    tuning.factorization_holdout_tuning: [(5, 10)],
+    tuning.factorization_kfold_tuning: [(5, 10)],
+}
+SEARCHES_BY_RMSE = {
+    tuning.decision_tree_kfold_tuning: TREE_GRID,
+    tuning.decision_tree_holdout_tuning: TREE_GRID,
+    tuning.logistic_holdout_tuning: LOGISTIC_GRID,
+    tuning.logistic_kfold_tuning: LOGISTIC_GRID,
+}
+VALIDATIONS = [tuning.svm_holdout_validation, tuning.svm_kfold_validation]
+
+
+@pytest.fixture(scope="module")
+def reports(spark, medium_tables):
+    return run_jobs(spark, [*VALIDATIONS, *SEARCHES_BY_AUC, *SEARCHES_BY_RMSE], medium_tables)
+
 
 def winner_of(report, grid, tables, badness):
     """Check what all reports have in common, and return the chosen row."""
-    rows = sorted(report.collect())
+    rows = sorted(report.result().collect())
     assert [row[: len(grid)] for row in rows] == list(itertools.product(*grid))
     assert {(row.train_rows, row.test_rows) for row in rows} == {tuple(map(len, sides(tables)))}
     (winner,) = [row for row in rows if row.chosen]
@@ -25,40 +46,22 @@ def winner_of(report, grid, tables, badness):
     return winner
 
 
-@pytest.mark.parametrize(
-    ("job", "grid"),
-    [
-        (tuning.forest_holdout_tuning, ENSEMBLE_GRID),
-        (tuning.forest_kfold_tuning, [(2, 3), (5, 10)]),
-        (tuning.boosted_trees_holdout_tuning, ENSEMBLE_GRID),
-        (tuning.boosted_trees_kfold_tuning, ENSEMBLE_GRID),
-        (tuning.factorization_holdout_tuning, [(5, 10)]),
-        (tuning.factorization_kfold_tuning, [(5, 10)]),
-    ],
-)
-def test_searches_by_auc_beat_every_single_feature(spark, medium_tables, job, grid):
-    winner = winner_of(job(spark, medium_tables), grid, medium_tables, lambda r: -r.validation_auc)
+@pytest.mark.parametrize(("job", "grid"), SEARCHES_BY_AUC.items())
+def test_searches_by_auc_beat_every_single_feature(reports, medium_tables, job, grid):
+    winner = winner_of(reports[job], grid, medium_tables, lambda r: -r.validation_auc)
     assert winner.test_auc > best_single_feature_auc(sides(medium_tables)[1])
 
 
-@pytest.mark.parametrize(
-    ("job", "grid"),
-    [
-        (tuning.logistic_holdout_tuning, LOGISTIC_GRID),
-        (tuning.logistic_kfold_tuning, LOGISTIC_GRID),
-        (tuning.decision_tree_holdout_tuning, TREE_GRID),
-        (tuning.decision_tree_kfold_tuning, TREE_GRID),
-    ],
-)
-def test_searches_by_rmse_beat_never_alerting(spark, medium_tables, job, grid):
-    winner = winner_of(job(spark, medium_tables), grid, medium_tables, lambda r: r.validation_rmse)
+@pytest.mark.parametrize(("job", "grid"), SEARCHES_BY_RMSE.items())
+def test_searches_by_rmse_beat_never_alerting(reports, medium_tables, job, grid):
+    winner = winner_of(reports[job], grid, medium_tables, lambda r: r.validation_rmse)
     assert winner.test_rmse < math.sqrt(sides(medium_tables)[1].label.mean())
     assert winner.test_auc > 0.5
 
 
-@pytest.mark.parametrize("job", [tuning.svm_holdout_validation, tuning.svm_kfold_validation])
-def test_svm_validation_agrees_with_its_test(spark, medium_tables, job):
-    (row,) = job(spark, medium_tables).collect()
+@pytest.mark.parametrize("job", VALIDATIONS)
+def test_svm_validation_agrees_with_its_test(reports, medium_tables, job):
+    (row,) = reports[job].result().collect()
     assert row.test_margin_auc > best_single_feature_auc(sides(medium_tables)[1])
     assert row.validation_auc == pytest.approx(row.test_auc, abs=0.1)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.partitioning import is_small
@@ -27,6 +27,17 @@ class Examples:
         count, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
         return cls(rows, tuple(features), count, positives)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
+    def in_tasks_of(self, rows_per_task: float) -> DataFrame:
+        """The rows, with small partitions merged until they hold about `rows_per_task` each.
+
+        A fit is up to hundreds of passes, and a pass over nearly empty partitions is all overhead.
+        """
+        return self.rows.coalesce(min(max(1, math.ceil(self.count / rows_per_task)), 2**31 - 1))
+
     def divide(self, conditions: Sequence[Column]) -> list[tuple["Examples", "Examples"]]:
         """For each condition, the examples that meet it and the others, counted in one pass."""
         tallies = [
@@ -66,16 +77,6 @@ class Examples:
         return Examples(self.rows.where(condition), self.features, count, positives)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in memory or on disk for the block. A lost part is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def cached_examples(
     rows: DataFrame,
@@ -83,7 +84,10 @@ def cached_examples(
     key: str = "txn_id",
     keep: Sequence[str] = (),
 ) -> Iterator[Examples]:
-    """Cache only what training reads: key, label, features, and the columns in `keep`."""
+    """Cache only what training reads: key, label, features, and the columns in `keep`.
+
+    The cache spills to disk, and a part that is lost with its executor is computed again.
+    """
     doubles = [
         F.col(name).cast("double").alias(name, metadata=rows.schema[name].metadata)
         for name in features
@@ -92,13 +96,8 @@ def cached_examples(
     if is_small(rows):
         # Small inputs are shuffled to reach all cores; a fixed order keeps seeded fits repeatable.
         narrow = narrow.sortWithinPartitions("row_key")
-    with cached(narrow):
+    narrow.persist()
+    try:
         yield Examples.of(narrow, features)
-
-
-def in_tasks_of(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
-    """Merge partitions until they hold about `rows_per_task` rows. Fuller ones stay as they are.
-
-    A fit is up to hundreds of passes, and a pass over nearly empty partitions is all overhead.
-    """
-    return rows.coalesce(max(1, math.ceil(count / rows_per_task)))
+    finally:
+        narrow.unpersist()

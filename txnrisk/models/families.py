@@ -1,296 +1,62 @@
-"""The six model families: how each is fitted, and how it judges many candidates cheaply.
+"""The six model families and their untuned settings.
 
 The forest, the boosted trees and the factorization machine are regressors fitted to the 0/1 label;
 the other three are classifiers.
 """
 
-import threading
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from typing import Any
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from txnrisk.concurrency import in_parallel
-from txnrisk.functions.hashing import draw
-from txnrisk.models.binning import WEIGHT, count_cells, fit_bucketizers
-from txnrisk.models.examples import Examples, in_tasks_of
-from txnrisk.models.logistic import Problem, fit_logistic, with_margins
-from txnrisk.models.metrics import Metric
-from txnrisk.models.model import RiskModel, linear_formula
-from txnrisk.models.trees import leaves, with_leaf_numbers
-from txnrisk.operators.confusion import confusion
-from txnrisk.sources.tables import small_table
 
-Settings = Mapping[str, Any]
+from txnrisk.models.logistic import LogisticFamily
+from txnrisk.models.mllib import (
+    BinnedFamily,
+    MarginFamily,
+    MLlibFamily,
+    ScaledFamily,
+    SingleTreeFamily,
+)
 
 SEED = 42
 
-# A running MLlib fit caches its own copy of its rows, so large fits take turns. Small ones mostly
-# wait for the scheduler, and gain from running all at once.
-_LARGE_FIT_ROWS = 1_000_000
-_LARGE_FIT_TURNS = threading.BoundedSemaphore(3)
-
-# Declaring both classes saves MLlib a pass, and keeps its output binary if one class is missing.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-@dataclass(frozen=True)
-class Validation:
-    """The training rows are dealt into `parts`, and each of the first `folds` is held out once."""
-
-    parts: int
-    folds: int
-
-    def part_of_row(self) -> Column:
-        return draw("fold", ["row_key"], self.parts)
-
-
-HOLDOUT = Validation(parts=5, folds=1)
-THREE_FOLDS = Validation(parts=3, folds=3)
-
-
-@dataclass(frozen=True)
-class Family(ABC):
-    """A kind of model. `defaults` lists the settings that can be chosen."""
-
-    name: str
-    defaults: Settings
-
-    def fit(self, examples: Examples, **settings) -> RiskModel:
-        """Fit one model to all the examples."""
-        if examples.count == 0:
-            raise ValueError(f"cannot fit {self.name}: there are no training rows")
-        return self._fit_all(examples, [self._complete(settings)])[0]
-
-    def validate(
-        self,
-        train: Examples,
-        candidates: Sequence[Settings],
-        validation: Validation,
-        metric: Metric,
-    ) -> list[list[float | None]]:
-        """Per fold, each candidate's metric on the held-out rows when fitted on the others."""
-        candidates = [self._complete(settings) for settings in candidates]
-
-        def judge(fold: tuple[Examples, Examples]) -> list[float | None]:
-            held_out, rest = fold
-            if held_out.count == 0 or rest.count == 0:
-                return [None] * len(candidates)
-            results = self._judge(rest, held_out, candidates, metric)
-            return [results[place] for place in range(len(candidates))]
-
-        folds = train.divide([validation.part_of_row() == no for no in range(validation.folds)])
-        return in_parallel(train.rows.sparkSession, judge, folds)
-
-    @abstractmethod
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        """Fit every candidate to the same examples."""
-
-    def _judge(
-        self, rest: Examples, held_out: Examples, candidates: Sequence[Settings], metric: Metric
-    ) -> dict[int, float | None]:
-        """The metric of each candidate on one fold, by the candidate's place."""
-        scored = [
-            model.score(held_out.rows).withColumn("candidate", F.lit(place))
-            for place, model in enumerate(self._fit_all(rest, candidates))
-        ]
-        return metric.per("candidate", reduce(DataFrame.unionByName, scored))
-
-    def _complete(self, settings: Settings) -> Settings:
-        if unknown := sorted(set(settings) - set(self.defaults)):
-            raise ValueError(f"{self.name} has no setting {unknown}; it has {list(self.defaults)}")
-        return {**self.defaults, **settings}
-
-
-@dataclass(frozen=True)
-class MLlibFamily(Family):
-    """A family that an MLlib estimator fits. Settings are its parameters in snake case."""
-
-    estimator: type[Estimator]
-    fixed: Settings = field(default_factory=dict)
-    rows_per_task: int = 250_000
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        return [
-            RiskModel(PipelineModel(stages), examples.features)
-            for stages in self._fit_stages(examples, candidates)
-        ]
-
-    def _fit_stages(
-        self, examples: Examples, candidates: Sequence[Settings]
-    ) -> list[list[Transformer]]:
-        """Per candidate, the stage that packs the features and the fitted predictor."""
-        assembler = VectorAssembler(
-            inputCols=list(examples.features), outputCol="features", handleInvalid="keep"
-        )
-        rows = in_tasks_of(examples.rows, examples.count, self.rows_per_task)
-        vectors = assembler.transform(rows).withMetadata("label", _BINARY_LABEL)
-
-        def fit(settings: Settings) -> list[Transformer]:
-            parameters = {_camel_case(name): value for name, value in settings.items()}
-            with _LARGE_FIT_TURNS if examples.count > _LARGE_FIT_ROWS else nullcontext():
-                return [assembler, self.estimator(**self.fixed, **parameters).fit(vectors)]
-
-        return in_parallel(vectors.sparkSession, fit, candidates)
-
-
-class ScaledFamily(MLlibFamily):
-    """An MLlib family that reads its features min-max scaled by the rows it is fitted on."""
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        assembler = VectorAssembler(
-            inputCols=list(examples.features), outputCol="unscaled", handleInvalid="keep"
-        )
-        scaler = MinMaxScaler(inputCol="unscaled", outputCol="scaled")
-        scaling = Pipeline(stages=[assembler, scaler]).fit(examples.rows)
-        scaled = replace(examples, rows=scaling.transform(examples.rows), features=("scaled",))
-        return [
-            RiskModel(PipelineModel([*scaling.stages, *stages]), examples.features)
-            for stages in self._fit_stages(scaled, candidates)
-        ]
-
-
-class MarginFamily(MLlibFamily):
-    """A linear classifier whose score is its margin, so that it alerts above 0."""
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        terms = [f"double(`{name}`)" for name in examples.features]
-        margins = [
-            linear_formula(fitted.intercept, fitted.coefficients.toArray(), terms)
-            for _, fitted in self._fit_stages(examples, candidates)
-        ]
-        return [RiskModel.of_formula(margin, examples.features, 0.0) for margin in margins]
-
-
-class BinnedFamily(MLlibFamily):
-    """A tree family that is fitted on weighted cells. Candidates with equal bins share them."""
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        bucketizers = fit_bucketizers(examples, [settings["max_bins"] for settings in candidates])
-
-        def fit_with(bins: int) -> Iterator[RiskModel]:
-            # One more for the bin that is left empty.
-            own = [{**one, "max_bins": bins + 1} for one in candidates if one["max_bins"] == bins]
-            fitted = self._fit_stages(count_cells(examples, bucketizers[bins]), own)
-            return (
-                RiskModel(PipelineModel([bucketizers[bins], *stages]), examples.features)
-                for stages in fitted
-            )
-
-        fitted = in_parallel(examples.rows.sparkSession, fit_with, bucketizers)
-        by_bins = dict(zip(bucketizers, fitted, strict=True))
-        return [next(by_bins[settings["max_bins"]]) for settings in candidates]
-
-
-class SingleTreeFamily(BinnedFamily):
-    """A classification tree. It grows from the top, so a shallow tree is a deep one cut off."""
-
-    def _judge(
-        self, rest: Examples, held_out: Examples, candidates: Sequence[Settings], metric: Metric
-    ) -> dict[int, float | None]:
-        """Grow only the deepest tree of each bin count, and read all depths' decisions from it."""
-        if metric.operator is not confusion:
-            return super()._judge(rest, held_out, candidates, metric)
-        spark = rest.rows.sparkSession
-        depth = max(settings["max_depth"] for settings in candidates)
-        bin_counts = sorted({settings["max_bins"] for settings in candidates})
-        trees = self._fit_all(rest, [{"max_depth": depth, "max_bins": b} for b in bin_counts])
-
-        def decisions(bins: int) -> DataFrame:
-            tree = trees[bin_counts.index(bins)]
-            by_leaf = [
-                (leaf.leaf_no, place, leaf.value_at_depth(settings["max_depth"]))
-                for leaf in leaves(spark, tree)
-                for place, settings in enumerate(candidates)
-                if settings["max_bins"] == bins
-            ]
-            reached = (
-                with_leaf_numbers(tree, held_out.rows)
-                .groupBy(F.col("leaf_nos")[0].alias("leaf_no"), "label")
-                .agg(F.count("*").alias(WEIGHT))
-            )
-            schema = "leaf_no int, candidate int, prediction double"
-            return reached.join(small_table(spark, by_leaf, schema), "leaf_no")
-
-        judged = reduce(DataFrame.unionByName, in_parallel(spark, decisions, bin_counts))
-        return metric.per("candidate", judged, WEIGHT)
-
-
-class LogisticFamily(Family):
-    """Logistic regression. All candidates and folds are fitted together and judged in one scan."""
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        fits = fit_logistic(examples, [Problem(**settings) for settings in candidates])
-        return [fit.as_model() for fit in fits]
-
-    def validate(
-        self,
-        train: Examples,
-        candidates: Sequence[Settings],
-        validation: Validation,
-        metric: Metric,
-    ) -> list[list[float | None]]:
-        held_out = validation.part_of_row() == F.col("subset")
-        problems = [
-            Problem(**self._complete(settings), subset=fold)
-            for fold in range(validation.folds)
-            for settings in candidates
-        ]
-        fits = fit_logistic(train, problems, ~held_out)
-        distinct = list(dict.fromkeys(fits))
-        scored = with_margins(train.rows, distinct, held_out).selectExpr(
-            "fit_no", "label", "margin AS score", "double(margin > 0) AS prediction"
-        )
-        results = metric.per("fit_no", scored)
-        values = iter(results.get(distinct.index(fit)) for fit in fits)
-        return [[next(values) for _ in candidates] for _ in range(validation.folds)]
-
-
-def _camel_case(name: str) -> str:
-    first, *others = name.split("_")
-    return first + "".join(word.capitalize() for word in others)
-
-
 # The forest reads the rows themselves: bagging has to draw payments, not cells.
 FOREST = MLlibFamily(
     "rf",
-    {"num_trees": 20, "max_depth": 5, "max_bins": 32},
-    RandomForestRegressor,
-    {"seed": SEED},
+    defaults={"num_trees": 20, "max_depth": 5, "max_bins": 32},
+    estimator=RandomForestRegressor,
+    fixed={"seed": SEED},
     rows_per_task=25_000,
 )
+
 BOOSTED_TREES = BinnedFamily(
     "gbt",
-    {"max_iter": 20, "step_size": 0.1, "max_depth": 5, "max_bins": 32},
-    GBTRegressor,
-    {"seed": SEED, "weightCol": WEIGHT},
-    rows_per_task=50_000,
+    defaults={"max_iter": 20, "step_size": 0.1, "max_depth": 5, "max_bins": 32},
+    estimator=GBTRegressor,
+    fixed={"seed": SEED},
 )
+
+# A fitted tree lives in one JVM, and a deep one would grow with the data. A least share per leaf
+# holds it to a million leaves, and changes nothing up to a million training rows.
 DECISION_TREE = SingleTreeFamily(
     "dt",
-    {"max_depth": 5, "max_bins": 32},
-    DecisionTreeClassifier,
-    {"seed": SEED, "weightCol": WEIGHT},
-    rows_per_task=50_000,
+    defaults={"max_depth": 5, "max_bins": 32, "min_weight_fraction_per_node": 1e-6},
+    estimator=DecisionTreeClassifier,
+    fixed={"seed": SEED},
 )
+
 # MLlib's default solver moves all weights equally in its first steps, whether or not their features
 # matter, and its default step overshoots. Plain gradient descent ranks well after a few passes.
 FACTORIZATION = ScaledFamily(
     "fm",
-    {"factor_size": 8, "max_iter": 20, "step_size": 0.3},
-    FMRegressor,
-    {"seed": SEED, "solver": "gd"},
+    defaults={"factor_size": 8, "max_iter": 20, "step_size": 0.3},
+    estimator=FMRegressor,
+    fixed={"seed": SEED, "solver": "gd"},
+    rows_per_task=20_000,
+)
+
+LOGISTIC = LogisticFamily("lr", defaults={"penalty": 0.3, "l1_share": 0.0, "max_iter": 10})
+
+SVM = MarginFamily(
+    "svm", defaults={"max_iter": 50, "reg_param": 0.0}, estimator=LinearSVC, rows_per_task=250_000
 )
-SVM = MarginFamily("svm", {"max_iter": 50, "reg_param": 0.0}, LinearSVC)
-LOGISTIC = LogisticFamily("lr", {"penalty": 0.3, "l1_share": 0.0, "max_iter": 10})
 
 FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE, FACTORIZATION, LOGISTIC, SVM)

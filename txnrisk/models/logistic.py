@@ -14,13 +14,16 @@ other change of unit, which therefore needs no pass of its own.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import nested_literal
-from txnrisk.models.examples import Examples, in_tasks_of
+from txnrisk.models.examples import Examples
+from txnrisk.models.family import Family, Settings, Validation
+from txnrisk.models.metrics import Metric
 from txnrisk.models.model import RiskModel, linear_formula
 
 # Newton steps shrink quadratically, so after one this small the weights are exact to about 1e-10.
@@ -68,6 +71,36 @@ class LogisticFit:
         return RiskModel.of_formula(f"1 / (1 + exp(-({margin})))", self.features, threshold=0.5)
 
 
+class LogisticFamily(Family):
+    """Logistic regression. All candidates and folds are fitted together and judged in one scan."""
+
+    def validate(
+        self,
+        train: Examples,
+        candidates: Sequence[Settings],
+        validation: Validation,
+        metric: Metric,
+    ) -> list[list[float | None]]:
+        held_out = validation.part_of_row() == F.col("subset")
+        problems = [
+            Problem(**self._complete(settings), subset=fold)
+            for fold in range(validation.folds)
+            for settings in candidates
+        ]
+        fits = fit_logistic(train, problems, ~held_out)
+        distinct = list(dict.fromkeys(fits))
+        scored = with_margins(train.rows, distinct, held_out).selectExpr(
+            "fit_no", "label", "margin AS score", "double(margin > 0) AS prediction"
+        )
+        results = metric.per("fit_no", scored)
+        values = [results.get(distinct.index(fit)) for fit in fits]
+        return [list(fold) for fold in batched(values, len(candidates))]
+
+    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
+        fits = fit_logistic(examples, [Problem(**settings) for settings in candidates])
+        return [fit.as_model() for fit in fits]
+
+
 def fit_logistic(
     examples: Examples,
     problems: Sequence[Problem],
@@ -112,15 +145,13 @@ def with_margins(rows: DataFrame, fits: Sequence[LogisticFit], applies: Column)
     features = fits[0].features
     slots = range(1, len(features) + 1)
     numbers = ["w0", *[f"{kind}{i}" for kind in ("w", "mean", "scale") for i in slots]]
-    table = [
-        {
-            "fit_no": fit_no,
-            "subset": fit.subset,
-            **dict(zip(numbers, (fit.intercept, *fit.weights, *fit.means, *fit.scales), strict=True)),
-        }
+    names = ["fit_no", "subset", *numbers]
+    values = [
+        (fit_no, fit.subset, fit.intercept, *fit.weights, *fit.means, *fit.scales)
         for fit_no, fit in enumerate(fits)
     ]
-    fields = ", ".join(["fit_no int", "subset int", *[f"{name} double" for name in numbers]])
+    table = [dict(zip(names, row, strict=True)) for row in values]
+    fields = ", ".join(f"{name} {'double' if name in numbers else 'int'}" for name in names)
     standardised = [f"(`{features[i - 1]}` - mean{i}) * scale{i} AS z{i}" for i in slots]
     return (
         rows.select("*", F.inline(nested_literal(table, f"array<struct<{fields}>>")))
@@ -138,7 +169,7 @@ def _class_moments(examples: Examples, subsets: set[int], in_subset: Column) ->
 
     subset = F.explode(nested_literal(sorted(subsets), "array<int>")).alias("subset")
     return (
-        in_tasks_of(examples.rows, examples.count * len(subsets), _ROW_FITS_PER_TASK)
+        examples.in_tasks_of(_ROW_FITS_PER_TASK / len(subsets))
         .select("*", subset)
         .where(in_subset)
         .groupBy("subset", "label")
@@ -163,7 +194,7 @@ def _class_sums(
     curvature = ", ".join(
         f"sum(p * (1 - p) * z{min(i, j)} * z{max(i, j)})" for i in slots for j in slots
     )
-    rows = in_tasks_of(examples.rows, examples.count * len(fits), _ROW_FITS_PER_TASK)
+    rows = examples.in_tasks_of(_ROW_FITS_PER_TASK / len(fits))
     sums = (
         with_margins(rows, fits, in_subset)
         .selectExpr("*", "exp(-abs(margin)) AS odds")
@@ -200,15 +231,8 @@ class _Descent:
         counts = np.array([row.rows for row in classes], dtype=float)
         shares = np.array([0.5, 0.5]) if balanced else counts / counts.sum()
         self.row_weights = shares / counts
-        class_means = np.array([row.means for row in classes])
-        means = shares @ class_means
-        variances = shares @ ([row.variances for row in classes] + (class_means - means) ** 2)
-        if not balanced:
-            variances *= counts.sum() / (counts.sum() - 1)
-        varies = np.minimum(*[row.lows for row in classes]) < np.maximum(
-            *[row.highs for row in classes]
-        )
-        scales = np.divide(1, np.sqrt(variances), out=np.zeros(len(features)), where=varies)
+        correction = 1.0 if balanced else counts.sum() / (counts.sum() - 1)
+        means, scales = _standardisation(classes, shares, correction)
         self.accepted = []
         self.proposal = replace(
             start,
@@ -253,6 +277,19 @@ class _Descent:
             self.proposal = None
 
 
+def _standardisation(
+    classes: list[Row], shares: np.ndarray, variance_correction: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features' means and inverse deviations when the classes are mixed in these shares."""
+    class_means = np.array([row.means for row in classes])
+    means = shares @ class_means
+    variances = shares @ ([row.variances for row in classes] + (class_means - means) ** 2)
+    # Rounding can leave a constant with a trace of variance, so the extremes decide.
+    varies = np.ptp([extremes for row in classes for extremes in (row.lows, row.highs)], axis=0) > 0
+    deviations = np.sqrt(variances * variance_correction)
+    return means, np.divide(1, deviations, out=np.zeros_like(means), where=varies)
+
+
 def _point(fit: LogisticFit) -> np.ndarray:
     return np.array([fit.intercept, *fit.weights])
 

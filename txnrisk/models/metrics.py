@@ -18,6 +18,11 @@ class Metric:
     column: str
     higher_is_better: bool
 
+    @property
+    def reads_decisions(self) -> bool:
+        """True if the metric reads the 0/1 `prediction`, and not the `score`."""
+        return self.operator is confusion
+
     def of(self, scored: DataFrame) -> float | None:
         """The metric over all rows; None where it is undefined."""
         return self.operator(scored).first()[self.column]

@@ -5,11 +5,10 @@ from txnrisk.models.families import (
     DECISION_TREE,
     FACTORIZATION,
     FOREST,
-    HOLDOUT,
     LOGISTIC,
     SVM,
-    THREE_FOLDS,
 )
+from txnrisk.models.family import HOLDOUT, THREE_FOLDS
 from txnrisk.models.metrics import HARD_AUC, HARD_RMSE, SCORE_AUC
 from txnrisk.models.tuning import Search
 

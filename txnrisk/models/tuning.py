@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from txnrisk.concurrency import together
 from txnrisk.models.examples import Examples
-from txnrisk.models.families import HOLDOUT, Family, Settings, Validation
+from txnrisk.models.family import HOLDOUT, Family, Settings, Validation
 from txnrisk.models.metrics import SCORE_AUC, Metric
 from txnrisk.models.model import RiskModel
 
@@ -45,7 +45,7 @@ def tune(train: Examples, search: Search) -> Tuned:
     family, candidates = search.family, search.candidates()
     if len(candidates) == 1:
         results, model = together(
-            train.rows.sparkSession,
+            train.spark,
             lambda: _mean_results(train, search),
             lambda: family.fit(train, **candidates[0]),
         )

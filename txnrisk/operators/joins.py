@@ -30,9 +30,11 @@ def lookup(
 
     `how` is "left" or "inner". A dimension within the session's broadcast threshold is broadcast.
     Otherwise both sides are shuffled: the facts of each hot key, null included, are dealt over all
-    partitions, and its one dimension row is copied to each. Hot keys are found in a sample of
-    `facts`, or of `key_source` if that has the same keys and is cheaper to read. The sample affects
-    only the balance of the join, never its result.
+    partitions, and its one dimension row is copied to each. Facts are dealt by their content, so
+    they should carry an id if many can be exact copies.
+
+    Hot keys are found in a sample of `facts`, or of `key_source` if that has the same keys and is
+    cheaper to read. The sample affects only the balance of the join, never its result.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
@@ -43,8 +45,8 @@ def lookup(
         return facts.join(dimension, key, how)
 
     ways = _ways(key, hot_hashes, max(_MIN_SALTS, shuffle_partitions(facts.sparkSession)))
-    # Any salt finds its match, and a position-based one also parts rows that are exact copies.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
+    # A random salt could send a row elsewhere when its task is retried, and so lose or double it.
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.fields import is_binary
 from txnrisk.schema import TABLE_SCHEMAS
 from txnrisk.sources.batches import KeyedTable
+from txnrisk.storage import materialize
 
 VERDICT_COLUMNS = ("decided_at", "update_id", "is_laundering")
 
@@ -36,8 +37,11 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
 def with_current_labels(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """Set `is_laundering` to each payment's newest verdict, where it has one."""
     verdicts = latest_verdicts(updates).selectExpr("txn_id", "is_laundering AS verdict")
-    merged = payments.join(verdicts, "txn_id", "left")
-    return merged.withColumn("is_laundering", F.coalesce("verdict", "is_laundering")).drop("verdict")
+    return (
+        payments.join(verdicts, "txn_id", "left")
+        .withColumn("is_laundering", F.coalesce("verdict", "is_laundering"))
+        .drop("verdict")
+    )
 
 
 class LabelledHistory:
@@ -62,17 +66,17 @@ class LabelledHistory:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the verdicts that are newer than the ones in force. Safe to repeat."""
-        incoming = latest_verdicts(updates).select(
-            "txn_id", F.struct(*VERDICT_COLUMNS).alias("incoming")
+        verdict = F.struct(*VERDICT_COLUMNS)
+        judged = self.table.read().where("update_id IS NOT NULL")
+        newer = (
+            latest_verdicts(updates)
+            .join(judged.select("txn_id", verdict.alias("in_force")), "txn_id", "left")
+            .where(F.isnull("in_force") | (verdict > F.col("in_force")))
+            .select("txn_id", *VERDICT_COLUMNS)
         )
-        changed = (
-            self.table.read()
-            .join(incoming, "txn_id")
-            .where(F.isnull("update_id") | (F.col("incoming") > F.struct(*VERDICT_COLUMNS)))
-            .drop(*VERDICT_COLUMNS)
-            .select("*", "incoming.*")
-        )
-        self.table.write(changed)
+        # A payment's own columns never change, so the first batch has them without any merging.
+        payments = self.table.read(before=1).drop(*VERDICT_COLUMNS)
+        self.table.write(payments.join(materialize(newer, "newer-verdicts"), "txn_id"))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import lookup
 from txnrisk.operators.partitioning import spread
 from txnrisk.plans.inputs import restore_exports
 from txnrisk.sources import exports
@@ -13,7 +12,7 @@ from txnrisk.sources.batches import replace_table
 from txnrisk.sources.incremental import ExportStore
 from txnrisk.sources.inference import infer_file_schemas
 from txnrisk.sources.tables import read_table
-from txnrisk.storage import new_folder, scratch_path
+from txnrisk.storage import new_folder
 
 PAYMENTS_VIEW = "exported_payments"
 
@@ -70,11 +69,7 @@ def incremental_file_load(spark: SparkSession, tables: str, output: str | None =
     Run it again whenever files have arrived; each is loaded exactly once, also after a stop.
     """
     store = ExportStore(spark, output or new_folder(spark, "export-store"))
-    archive = read_table(spark, tables, "wrapped_lines")
-    finished = store.files().selectExpr("file_name", "true AS finished")
-    inbox = scratch_path(spark, "exports")
-    exports.write_lines(lookup(archive, finished, "file_name").where("finished IS NULL"), inbox)
-    store.load_new(inbox, wrapped=True)
+    store.load_archived(read_table(spark, tables, "wrapped_lines"), wrapped=True)
     return store.files()
 
 

@@ -16,8 +16,8 @@ from txnrisk.models.families import (
     FOREST,
     LOGISTIC,
     SVM,
-    Family,
 )
+from txnrisk.models.family import Family
 from txnrisk.models.logistic import fit_converged
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC
 from txnrisk.models.model import RiskModel
@@ -66,7 +66,7 @@ def logistic_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Give the untuned logistic regression's probability and class, and log the class's AUC."""
     with split_examples(spark, tables) as (train, test):
         model = LOGISTIC.fit(train.require_both_classes())
-        log.info("logistic test ROC AUC of the predictions: %s", HARD_AUC.of(model.score(test.rows)))
+        log.info("test ROC AUC of logistic predictions: %s", HARD_AUC.of(model.score(test.rows)))
     scored = model.score(held_out_rows(spark, tables))
     return scored.selectExpr("txn_id", "score", "prediction", _TRUE_LABEL)
 

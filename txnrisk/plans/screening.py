@@ -42,7 +42,8 @@ def prediction_rmse(spark: SparkSession, tables: str) -> DataFrame:
 
     def error_of(name: str, usable: Column) -> list[Column]:
         squared = F.when(usable, F.pow(F.col(name) - F.col("label"), 2))
-        return [F.count(squared).alias(f"{name}_rows"), F.sqrt(F.avg(squared)).alias(f"{name}_rmse")]
+        rmse = F.sqrt(F.avg(squared))
+        return [F.count(squared).alias(f"{name}_rows"), rmse.alias(f"{name}_rmse")]
 
     log = with_known_label(read_table(spark, tables, "screening_scores"))
     return log.groupBy("screener").agg(
@@ -82,7 +83,10 @@ def auc_by_payment_format(spark: SparkSession, tables: str) -> DataFrame:
 
     Judgements of unknown payments are left out; a null format is a group of its own.
     """
-    scores = _scores(spark, tables)
+    # The row's place in its file tells copies of one judgement apart, should they need spreading.
+    scores = _scores(spark, tables).select(
+        "txn_id", "screener", "score", "label", "_metadata.row_index"
+    )
     formats = read_table(spark, tables, "payments").select("txn_id", "payment_format")
     with_formats = lookup(scores, formats, "txn_id", "inner")
     groups = ["screener", "payment_format"]

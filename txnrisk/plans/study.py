@@ -14,7 +14,8 @@ from txnrisk.functions.fields import is_finite
 from txnrisk.models import searches
 from txnrisk.models.examples import Examples, cached_examples
 from txnrisk.models.explain import feature_importances
-from txnrisk.models.families import FAMILIES, FOREST, LOGISTIC, Family
+from txnrisk.models.families import FAMILIES, FOREST, LOGISTIC
+from txnrisk.models.family import Family
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC, Metric
 from txnrisk.models.model import RiskModel
 from txnrisk.models.tuning import Search, best_settings
@@ -114,7 +115,7 @@ class _Outcome(NamedTuple):
 
 def _run_family(family: Family, train: Examples, test: Examples) -> dict[str, _Outcome]:
     """Carry out the runs of one family. Runs that choose the same settings share their refit."""
-    spark = train.rows.sparkSession
+    spark = train.spark
     names = [name for name, (search, _) in RUNS.items() if search.family is family]
     winners = in_parallel(spark, lambda name: best_settings(train, RUNS[name][0]), names)
 

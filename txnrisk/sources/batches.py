@@ -1,8 +1,8 @@
 """Output folders that a stopped job can resume without losing or doubling a row.
 
-Every attempt writes to a folder of its own and marks it as committed afterwards. Readers see
-marked folders only. Nothing is renamed, overwritten or deleted, so this also works on object
-stores. A folder has one writer at a time.
+Every attempt writes to a folder of its own, and then enters that folder's name in `_committed`.
+Readers see entered folders only. This relies on no atomic rename, so it also works on object
+stores, and it overwrites and deletes nothing. A table has one writer at a time.
 """
 
 import uuid
@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.sources.tables import small_table
-from txnrisk.storage import find_files, touch
-
-_MARKER = "_COMMITTED"
+from txnrisk.storage import list_names, touch
 
 
 class Versions:
@@ -28,11 +26,10 @@ class Versions:
     def folders(self, before: int | None = None) -> dict[int, str]:
         """The committed folders by rising number; with `before`, only those numbered below it."""
         found = {}
-        for marker in find_files(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number = int(folder.rpartition("/")[2].partition("-")[0])
+        for name in list_names(self.spark, f"{self.path}/_committed"):
+            number = int(name.partition("-")[0])
             if before is None or number < before:
-                found.setdefault(number, folder)
+                found.setdefault(number, f"{self.path}/{name}")
         return found
 
     def latest(self) -> str | None:
@@ -49,10 +46,10 @@ class Versions:
             number = max(committed, default=-1) + 1
         if number in committed:
             return committed[number]
-        folder = f"{self.path}/{number:012d}-{uuid.uuid4().hex}"
-        write(folder)
-        touch(self.spark, f"{folder}/{_MARKER}")
-        return folder
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        write(f"{self.path}/{name}")
+        touch(self.spark, f"{self.path}/_committed/{name}")
+        return f"{self.path}/{name}"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ by position, which tells the two accounts apart. The files are read as text and
 because the CSV reader would treat quotes as syntax and accept near-numbers such as "1e3" for an
 exact amount.
 
-An export is one file, or a folder `export=<URL-encoded name>` that holds it in several parts.
+An export is one file, or a folder `export=<escaped name>` that holds it in several parts.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from txnrisk.functions.fields import (
     parse_number,
 )
 from txnrisk.schema import ACCOUNTS, AMOUNTS, BANKS, RECORD_COLUMNS, RECORD_TYPES, record_schema
+from txnrisk.sources.tables import file_stream
 
 HEADER_START = "Timestamp,"
 
@@ -51,9 +52,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """Watch a folder for exports and stream them as rows of `file_name` and `line_text`."""
-    # By default the source ignores a file that was last modified a week before the newest one.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-    return _named_lines(reader.text(inbox))
+    return _named_lines(file_stream(spark).options(**_TEXT_OPTIONS).text(inbox))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -80,16 +79,11 @@ def export_location(file_uri: Column) -> Column:
 def export_name(file_uri: Column) -> Column:
     """The name of the export that a file is, or is a part of."""
     tail = F.substring_index(file_uri, "/", -2)
-    in_parts = tail.startswith(_PARTS_PREFIX)
     folder = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
-    file = F.substring_index(tail, "/", -1)
-    return (
-        F.when(~tail.contains("%") & ~tail.contains("+"), F.when(in_parts, folder).otherwise(file))
-        # A folder's name was escaped by `write_lines`, as a partition value, and in the URI.
-        .when(in_parts, F.url_decode(F.url_decode(F.url_decode(folder))))
-        # In a URI a plus sign is itself, not a space.
-        .otherwise(F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))))
-    )
+    # In a URI a plus sign is itself, not a space.
+    file = F.replace(F.substring_index(tail, "/", -1), F.lit("+"), F.lit("%2B"))
+    escaped = F.when(tail.startswith(_PARTS_PREFIX), F.replace(folder, F.lit("~"), F.lit("%")))
+    return F.url_decode(escaped.otherwise(file))
 
 
 def record_lines(lines: DataFrame, wrapped: bool = False) -> DataFrame:
@@ -159,7 +153,11 @@ def lenient_records(records: DataFrame) -> DataFrame:
 
 
 def _by_export(lines: DataFrame) -> DataFrame:
-    return lines.select(F.url_encode("file_name").alias("export"), "line_text")
+    # With "~" for "%", neither the partition writer nor a URI escapes the name any further.
+    name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    # Readers drop a byte order mark at the start of a file, so a blank line goes before one.
+    text = r"IF(startswith(line_text, '\uFEFF'), '\n' || line_text, line_text)"
+    return lines.selectExpr(f"{name} AS export", f"{text} AS line_text")
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.concurrency import together
+from txnrisk.operators.joins import lookup
 from txnrisk.sources import exports
 from txnrisk.sources.batches import Versions
 from txnrisk.sources.tables import small_table
-from txnrisk.storage import literal_path
+from txnrisk.storage import literal_path, materialize
 
 _SCHEMAS = {
     "records": exports.VALID_SCHEMA,
@@ -44,20 +45,33 @@ class ExportStore:
         Finished exports are only listed, not opened.
         """
         new = self._new_files(paths)
-        names = small_table(self.spark, {(name,) for name in new.values()}, "file_name string")
+        names = {(name,) for name in new.values()}
+        if names:
+            lines = exports.read_lines(self.spark, list(new))
+            self._commit_run(lines, small_table(self.spark, names, "file_name string"), wrapped)
+        return len(names)
+
+    def load_archived(self, lines: DataFrame, wrapped: bool = False) -> int:
+        """Like `load_new`, for exports that are kept as rows of `file_name` and `line_text`."""
+        archived = lines.select("file_name").distinct()
+        names = materialize(archived.join(self.files(), "file_name", "left_anti"), "new-exports")
+        if count := names.count():
+            new_lines = lookup(lines, names, "file_name", "inner").select("file_name", "line_text")
+            self._commit_run(new_lines, names, wrapped)
+        return count
+
+    def _commit_run(self, lines: DataFrame, names: DataFrame, wrapped: bool) -> None:
+        records = exports.record_lines(lines, wrapped)
 
         def write(run: str) -> None:
-            lines = exports.record_lines(exports.read_lines(self.spark, list(new)), wrapped)
             together(
                 self.spark,
-                lambda: exports.valid_records(lines).write.parquet(f"{run}/records"),
-                lambda: exports.rejected_records(lines).write.parquet(f"{run}/quarantine"),
+                lambda: exports.valid_records(records).write.parquet(f"{run}/records"),
+                lambda: exports.rejected_records(records).write.parquet(f"{run}/quarantine"),
             )
             self._tally(run, names).write.parquet(f"{run}/files")
 
-        if new:
-            self._runs.commit(write)
-        return len(set(new.values()))
+        self._runs.commit(write)
 
     def _new_files(self, paths: str | Sequence[str]) -> dict[str, str]:
         """The export name of each file to read. Of two exports with one name, the first is read."""

@@ -5,10 +5,13 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from txnrisk.schema import TABLE_SCHEMAS
 
+BATCH_BYTES = 256 << 30
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read `<tables>/<name>.parquet`, a file or a folder, under its declared schema."""
@@ -23,13 +26,16 @@ def read_feed(spark: SparkSession, tables: str, columns: Sequence[str]) -> DataF
     return read_table(spark, tables, "payment_feed").select("txn_id", *columns).distinct()
 
 
-def stream_table(
-    spark: SparkSession, tables: str, name: str, batch_bytes: int = 64 << 30
-) -> DataFrame:
-    """Read a table as a stream of its files, about `batch_bytes` of them per micro-batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of a bounded size."""
+    # By default the source ignores a file that was last modified a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a table as a stream of its files."""
     # The file source takes a plain path for a folder; as a glob, the path may also be one file.
-    return reader.parquet(f"{tables}/{{{name}.parquet}}")
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -57,10 +57,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    # Joined in the JVM, because each call into it costs more than listing an entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def literal_path(uri: str) -> str:

@@ -90,7 +90,7 @@ class InputMonitor:
 def stream_confusion_counts(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each screening system's daily confusion counts current. A late row counts on its date."""
+    """Keep each screening system's daily confusion counts current, late rows included."""
     monitor = ScreeningMonitor(spark, output or new_folder(spark, "screening-monitor"))
     monitor.start(stream_table(spark, tables, "screening_scores")).awaitTermination()
     return monitor.daily.read()
