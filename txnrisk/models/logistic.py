@@ -112,6 +112,8 @@ def fit_logistic(
     `in_subset` says whether a row belongs to a problem's rows; it may refer to the row's columns
     and to `subset`. By default all rows do. With `balanced`, each class gets half the total weight.
     """
+    if not problems:
+        return []
     in_subset = F.lit(True) if in_subset is None else in_subset
     classes = _class_moments(examples, {problem.subset for problem in problems}, in_subset)
 

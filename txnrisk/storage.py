@@ -64,7 +64,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     # Joined in the JVM, because each call into it costs more than listing an entry.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
