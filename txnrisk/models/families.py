@@ -47,7 +47,7 @@ DECISION_TREE = SingleTreeFamily(
 # matter, and its default step overshoots. Plain gradient descent ranks well after a few passes.
 FACTORIZATION = ScaledFamily(
     "fm",
-    defaults={"factor_size": 8, "max_iter": 20, "step_size": 0.3},
+    defaults={"factor_size": 8, "max_iter": 10, "step_size": 0.3},
     estimator=FMRegressor,
     fixed={"seed": SEED, "solver": "gd"},
     rows_per_task=20_000,
