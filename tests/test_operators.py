@@ -1,6 +1,7 @@
 """The distributed operators against brute force, and the balance of their work under skew."""
 
 import bisect
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -80,6 +81,11 @@ def test_roc_auc_equals_mllib_without_binning(spark):
     assert curves.roc_auc(scored).first().auc == pytest.approx(expected)
 
 
+def test_roc_auc_survives_a_model_whose_scores_overflow(spark):
+    data = [(math.nan, 1), (math.inf, 0), (0.0, 1), (-math.inf, 0)]
+    assert curves.roc_auc(small_table(spark, data, "score double, label int")).first().auc == 0.75
+
+
 def test_roc_auc_counts_more_pairs_than_fit_64_bits(spark):
     data = [(2.0, 1, 3 * 10**12), (1.0, 0, 10**12), (0.0, 1, 10**12)]
     scored = small_table(spark, data, "score double, label int, payments bigint")

@@ -52,9 +52,9 @@ def value_levels(
 ) -> DataFrame:
     """Sum the amounts per group and distinct `value`, and number the value's range in `RANGE`.
 
-    `value` must be numeric and neither null nor NaN. Equal values are summed before the shuffle,
-    so no range is large, however many rows share a value. The cuts affect only the balance of the
-    work; pass them if they can be had more cheaply than from `rows`.
+    `value` must be numeric and not null. Equal values are summed before the shuffle, so no range is
+    large, however many rows share a value. The cuts affect only the balance of the work; pass them
+    if they can be had more cheaply than from `rows`.
     """
     if cuts is None:
         cuts = range_cuts(rows, value)
@@ -142,9 +142,9 @@ def _where_parts_end(counts: DataFrame, parts: int) -> DataFrame:
 
 
 def _with_range(rows: DataFrame, value: str, cuts: list[float]) -> DataFrame:
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_value", outputCol=RANGE
-    )
+    """Add `RANGE`. NaN gets a range above all others, which is also where Spark sorts it."""
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol=RANGE, handleInvalid="keep")
     ranged = bucketizer.transform(rows.withColumn("_value", _as_double(value)))
     return ranged.select(*rows.columns, F.col(RANGE).cast("int").alias(RANGE))
 
