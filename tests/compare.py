@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from txnrisk.plans.inputs_sql import LEARNABLE
 from txnrisk.schema import FEATURES, TABLE_SCHEMAS
@@ -77,6 +77,13 @@ def best_single_feature_auc(rows: pd.DataFrame) -> float:
     return max(pairwise_auc(rows[name], rows.label) for name in FEATURES)
 
 
+def within_bounds(values: np.ndarray, leaf: Row) -> np.ndarray:
+    """Which rows of feature values meet the rule of a leaf."""
+    lower = [-np.inf if bound is None else bound for bound in leaf.lower_bounds]
+    upper = [np.inf if bound is None else bound for bound in leaf.upper_bounds]
+    return ((lower < values) & (values <= upper)).all(axis=1)
+
+
 def logistic_probabilities(
     train: pd.DataFrame, rows: pd.DataFrame, penalty: float, balanced: bool = False
 ) -> np.ndarray:

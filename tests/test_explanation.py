@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import made_up
-from tests.compare import by_payment, pairwise_auc, sides
+from tests.compare import by_payment, pairwise_auc, sides, within_bounds
 from txnrisk.plans import explanation, scoring
 from txnrisk.schema import FEATURES, INPUT_COLUMNS
 
@@ -47,9 +47,7 @@ def test_leaf_rules_reproduce_the_counts_and_the_forests_scores(spark, request,
     test = sides(tables)[1]
     values, reached, score = test[list(FEATURES)].to_numpy(), 0, 0
     for leaf in explanation.forest_leaf_profile(spark, tables).collect():
-        lower = [-np.inf if bound is None else bound for bound in leaf.lower_bounds]
-        upper = [np.inf if bound is None else bound for bound in leaf.upper_bounds]
-        inside = ((lower < values) & (values <= upper)).all(axis=1)
+        inside = within_bounds(values, leaf)
         assert (leaf.test_rows, leaf.positives) == (inside.sum(), test.label[inside].sum())
         assert (leaf.positive_rate is None) == (leaf.test_rows == 0)
         reached, score = reached + inside, score + inside * leaf.leaf_value / 20

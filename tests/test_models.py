@@ -11,8 +11,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests import made_up
+from tests.compare import within_bounds
 from txnrisk.models.binning import WEIGHT, count_cells, fit_bucketizers
 from txnrisk.models.examples import Examples
+from txnrisk.models.explain import leaf_profile
 from txnrisk.models.families import BOOSTED_TREES, DECISION_TREE, FAMILIES, FOREST, LOGISTIC
 from txnrisk.models.family import HOLDOUT, THREE_FOLDS
 from txnrisk.models.logistic import Problem, fit_logistic
@@ -96,6 +98,22 @@ def test_trees_fitted_on_cells_equal_trees_fitted_on_rows(examples, family, sett
     assert column(model.score(examples.rows), "score") == pytest.approx(column(expected, score))
 
 
+def test_a_forest_on_lots_ranks_like_one_on_rows_and_has_rules_in_feature_values(
+    examples, monkeypatch
+):
+    two_features = examples.with_features(["from_bank", "amount_paid"])
+    on_rows = FOREST.fit(two_features, max_bins=5, max_depth=3)
+    monkeypatch.setattr(type(FOREST), "lots_per_cell", 8)
+    on_lots = FOREST.fit(two_features, max_bins=5, max_depth=3)
+    assert len(on_lots.pipeline.stages) == len(on_rows.pipeline.stages) + 1
+    aucs = [SCORE_AUC.of(model.score(examples.rows)) for model in (on_lots, on_rows)]
+    assert aucs[0] == pytest.approx(aucs[1], abs=0.02)
+
+    values = np.array(examples.rows.select(*two_features.features).collect())
+    for leaf in leaf_profile(on_lots, examples.rows).collect():
+        assert leaf.row_count == within_bounds(values, leaf).sum()
+
+
 def test_cells_are_few_and_count_every_row(examples):
     cells = count_cells(examples, fit_bucketizers(examples, [3])[3])
     assert cells.count <= 2 * 3 ** len(FEATURES)

@@ -9,11 +9,12 @@ are read twice: once for the quantiles and once for the counts.
 import math
 import sys
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
+from txnrisk.functions.hashing import draw
 from txnrisk.models.examples import Examples
 from txnrisk.storage import checkpoint
 
@@ -47,20 +48,28 @@ def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int,
     }
 
 
-def count_cells(examples: Examples, bucketizer: Bucketizer) -> Examples:
-    """One example per label and combination of bins that occurs, with its count in `WEIGHT`."""
+def count_cells(examples: Examples, bucketizer: Bucketizer, lots: int = 1) -> Examples:
+    """One example per label and combination of bins that occurs, with its count in `WEIGHT`.
+
+    With `lots`, the rows of each such cell are dealt at random into that many examples.
+    """
     bins = bucketizer.getOutputCols()
     cells = (
         bucketizer.transform(examples.rows)
-        .groupBy(*bins, "label")
+        .groupBy(*bins, "label", draw("lot", ["row_key"], lots).alias("lot"))
         .agg(F.count("*").alias(WEIGHT))
-        .sortWithinPartitions(*bins, "label")
+        .sortWithinPartitions(*bins, "label", "lot")
         # The bucketizer marks its output as unordered categories, but bins have an order.
         .select(*[F.col(name).alias(name, metadata=_NUMERIC) for name in bins], "label", WEIGHT)
     )
     return Examples.of(checkpoint(cells), bins)
 
 
+def highest_value_up_to(splits: Sequence[float], bin_threshold: float) -> float:
+    """The greatest feature value whose bin is at most `bin_threshold`."""
+    return math.nextafter(splits[math.floor(bin_threshold) + 1], -math.inf)
+
+
 def _splits(quantiles: list[float]) -> list[float]:
     """Cut just above each quantile. A value that is several quantiles gets a bin to itself."""
     cuts = set()

@@ -61,6 +61,12 @@ class Examples:
     def with_features(self, features: Sequence[str]) -> "Examples":
         return replace(self, features=tuple(features))
 
+    @property
+    def has_categories(self) -> bool:
+        """True if a feature is marked as an unordered category."""
+        marks = [self.rows.schema[name].metadata.get("ml_attr", {}) for name in self.features]
+        return any(mark.get("type") == "nominal" for mark in marks)
+
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.count

@@ -9,17 +9,16 @@ from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegress
 
 from txnrisk.models.logistic import LogisticFamily
 from txnrisk.models.mllib import (
+    BaggedFamily,
     BinnedFamily,
     MarginFamily,
-    MLlibFamily,
     ScaledFamily,
     SingleTreeFamily,
 )
 
 SEED = 42
 
-# The forest reads the rows themselves: bagging has to draw payments, not cells.
-FOREST = MLlibFamily(
+FOREST = BaggedFamily(
     "rf",
     defaults={"num_trees": 20, "max_depth": 5, "max_bins": 32},
     estimator=RandomForestRegressor,

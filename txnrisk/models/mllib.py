@@ -91,6 +91,8 @@ class MarginFamily(MLlibFamily):
 class BinnedFamily(MLlibFamily):
     """A tree family that is fitted on weighted cells. Candidates with equal bins share them."""
 
+    lots_per_cell = 1
+
     def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
         bucketizers = fit_bucketizers(examples, [settings["max_bins"] for settings in candidates])
 
@@ -98,7 +100,8 @@ class BinnedFamily(MLlibFamily):
             # One bin more, for the one that the bucketizer leaves empty.
             on_cells = {"max_bins": bins + 1, "weight_col": WEIGHT}
             own = [{**one, **on_cells} for one in candidates if one["max_bins"] == bins]
-            fitted = self._fit_stages(count_cells(examples, bucketizers[bins]), own)
+            cells = count_cells(examples, bucketizers[bins], self.lots_per_cell)
+            fitted = self._fit_stages(cells, own)
             return (
                 RiskModel(PipelineModel([bucketizers[bins], *stages]), examples.features)
                 for stages in fitted
@@ -109,6 +112,23 @@ class BinnedFamily(MLlibFamily):
         return [next(by_bins[settings["max_bins"]]) for settings in candidates]
 
 
+class BaggedFamily(BinnedFamily):
+    """A forest. Each tree draws its own sample of the examples, for which cells are too coarse.
+
+    So the trees draw single payments while those are few, and lots of like payments once that is
+    sure to be the smaller table.
+    """
+
+    lots_per_cell = 32
+
+    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
+        bins = max(settings["max_bins"] for settings in candidates)
+        most_lots = 2 * bins ** len(examples.features) * self.lots_per_cell
+        if examples.count <= most_lots or examples.has_categories:
+            return MLlibFamily._fit_all(self, examples, candidates)
+        return super()._fit_all(examples, candidates)
+
+
 class SingleTreeFamily(BinnedFamily):
     """A classification tree. It grows from the top, so a shallow tree is a deep one cut off."""
 
