@@ -116,17 +116,24 @@ def test_top_suspicious_payments_breaks_ties_by_id(spark, tmp_path):
     assert [(row.risk_rank, row.txn_id) for row in top] == list(enumerate(expected.index, 1))
 
 
-def test_held_out_rows_do_not_influence_the_model(spark, tmp_path):
+def test_neither_held_out_rows_nor_the_layout_influence_a_model(spark, tmp_path):
     payments = made_up.learnable_payments(400)
     tables = made_up.write_tables(tmp_path / "before", payments=payments)
     changed_id = sides(tables)[1].index[0]
     payments[changed_id] = made_up.payment(changed_id, amount_paid=Decimal(10**12), is_laundering=1)
-    changed_tables = made_up.write_tables(tmp_path / "after", payments=payments)
-    before, after = (
-        by_payment(scoring.factorization_scores(spark, folder)).drop(changed_id)
-        for folder in (tables, changed_tables)
-    )
-    np.testing.assert_allclose(before.score, after.score)
+    changed_tables = made_up.write_tables(tmp_path / "after", payments=payments[::-2])
+    made_up.deliver(changed_tables, "payments", payments[::2])
+
+    jobs = [
+        scoring.forest_scores,
+        scoring.decision_tree_scores,
+        scoring.factorization_scores,
+        scoring.svm_scores,
+    ]
+    before, after = (run_jobs(spark, jobs, folder) for folder in (tables, changed_tables))
+    for job in jobs:
+        old, new = (by_payment(run[job].result()).drop(changed_id) for run in (before, after))
+        assert old.equals(new), job.__name__
 
 
 @pytest.mark.parametrize(

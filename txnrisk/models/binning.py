@@ -21,8 +21,10 @@ from txnrisk.storage import checkpoint
 WEIGHT = "payments"
 
 # Like MLlib's own, the bins' edges are estimated from a sample. All rows are counted into the bins.
-_EDGE_SAMPLE_ROWS = 50_000
-_QUANTILE_ERROR = 0.001
+_EDGE_SAMPLE_ROWS = 25_000
+
+# Exact for a sample of that size, so that the edges do not depend on the order of the rows.
+_QUANTILE_ERROR = 1e-6
 
 _NUMERIC = {"ml_attr": {"type": "numeric"}}
 
@@ -32,7 +34,8 @@ def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int,
     bin_counts = sorted(set(bin_counts))
     shares = sorted({i / bins for bins in bin_counts for i in range(1, bins)})
     features = list(examples.features)
-    sample = examples.rows.sample(min(1.0, _EDGE_SAMPLE_ROWS / examples.count), seed=0)
+    one_in = math.ceil(examples.count / _EDGE_SAMPLE_ROWS)
+    sample = examples.rows.where(draw("edges", ["row_key"], one_in) == 0)
     quantiles = [
         dict(zip(shares, values, strict=True))
         for values in sample.approxQuantile(features, shares, _QUANTILE_ERROR)
@@ -54,13 +57,15 @@ def count_cells(examples: Examples, bucketizer: Bucketizer, lots: int = 1) -> Ex
     With `lots`, the rows of each such cell are dealt at random into that many examples.
     """
     bins = bucketizer.getOutputCols()
+    cell = [*bins, "label", "lot"]
+    # The bucketizer marks its output as unordered categories, but bins have an order.
+    ordered_bins = [F.col(name).alias(name, metadata=_NUMERIC) for name in bins]
     cells = (
         bucketizer.transform(examples.rows)
-        .groupBy(*bins, "label", draw("lot", ["row_key"], lots).alias("lot"))
+        .withColumn("lot", draw("lot", ["row_key"], lots))
+        .groupBy(*cell)
         .agg(F.count("*").alias(WEIGHT))
-        .sortWithinPartitions(*bins, "label", "lot")
-        # The bucketizer marks its output as unordered categories, but bins have an order.
-        .select(*[F.col(name).alias(name, metadata=_NUMERIC) for name in bins], "label", WEIGHT)
+        .select(F.xxhash64(*cell).alias("row_key"), "label", *ordered_bins, WEIGHT)
     )
     return Examples.of(checkpoint(cells), bins)
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.partitioning import is_small
 from txnrisk.operators.splits import is_train
 from txnrisk.schema import FEATURES
 
@@ -36,7 +35,12 @@ class Examples:
 
         A fit is up to hundreds of passes, and a pass over nearly empty partitions is all overhead.
         """
-        return self.rows.coalesce(min(max(1, math.ceil(self.count / rows_per_task)), 2**31 - 1))
+        return self.rows.coalesce(self._tasks(rows_per_task))
+
+    def in_fixed_order(self, rows_per_task: float) -> DataFrame:
+        """The rows, shuffled into partitions and an order that depend on nothing but themselves."""
+        partitioned = self.rows.repartition(self._tasks(rows_per_task), "row_key")
+        return partitioned.sortWithinPartitions("row_key", "label")
 
     def divide(self, conditions: Sequence[Column]) -> list[tuple["Examples", "Examples"]]:
         """For each condition, the examples that meet it and the others, counted in one pass."""
@@ -79,6 +83,9 @@ class Examples:
             )
         return self
 
+    def _tasks(self, rows_per_task: float) -> int:
+        return min(max(1, math.ceil(self.count / rows_per_task)), 2**31 - 1)
+
     def _part(self, condition: Column, count: int, positives: int) -> "Examples":
         return Examples(self.rows.where(condition), self.features, count, positives)
 
@@ -99,9 +106,6 @@ def cached_examples(
         for name in features
     ]
     narrow = rows.select(F.col(key).alias("row_key"), "label", *doubles, *keep)
-    if is_small(rows):
-        # Small inputs are shuffled to reach all cores; a fixed order keeps seeded fits repeatable.
-        narrow = narrow.sortWithinPartitions("row_key")
     narrow.persist()
     try:
         yield Examples.of(narrow, features)

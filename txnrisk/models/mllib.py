@@ -21,7 +21,8 @@ from txnrisk.models.trees import leaves, with_leaf_numbers
 from txnrisk.sources.tables import small_table
 
 # A running MLlib fit caches its own copy of its rows, so large fits take turns. Small ones mostly
-# wait for the scheduler, and gain from running all at once.
+# wait for the scheduler and run all at once. They can also afford the shuffle that makes a model
+# the same however the input is laid out.
 _LARGE_FIT_ROWS = 1_000_000
 _LARGE_FIT_TURNS = threading.BoundedSemaphore(3)
 
@@ -51,13 +52,15 @@ class MLlibFamily(Family):
     ) -> list[list[Transformer]]:
         """Per candidate, the stage that packs the features and the fitted predictor."""
         assembler = _assembler(examples, "features")
-        rows = examples.in_tasks_of(self.rows_per_task)
-        vectors = assembler.transform(rows).withMetadata("label", _BINARY_LABEL)
+        is_large = examples.count > _LARGE_FIT_ROWS
+        arrange = examples.in_tasks_of if is_large else examples.in_fixed_order
+        rows = arrange(self.rows_per_task).withMetadata("label", _BINARY_LABEL)
+        vectors = assembler.transform(rows)
 
         def fit(settings: Settings) -> list[Transformer]:
             chosen = {**self.fixed, **settings}
             estimator = self.estimator(**{_camel_case(name): chosen[name] for name in chosen})
-            with _LARGE_FIT_TURNS if examples.count > _LARGE_FIT_ROWS else nullcontext():
+            with _LARGE_FIT_TURNS if is_large else nullcontext():
                 return [assembler, estimator.fit(vectors)]
 
         return in_parallel(examples.spark, fit, candidates)
