@@ -13,8 +13,6 @@ from txnrisk.sources import batches
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "6g",
-        # On tiny inputs the JVM's optimising compiler costs more time than it wins.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

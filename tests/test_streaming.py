@@ -88,7 +88,8 @@ def test_a_running_watch_takes_in_new_files_however_old_they_are(spark, tmp_path
 def test_live_scoring_switches_only_to_a_model_that_tests_better(spark, tmp_path, stop_at):
     history = made_up.learnable_payments(600)
     tables = made_up.write_tables(tmp_path / "tables", payments=history)
-    refresh = ModelRefresh(spark, str(tmp_path / "output"), read_table(spark, tables, "payments"))
+    payments = read_table(spark, tables, "payments")
+    refresh = ModelRefresh(spark, str(tmp_path / "output"), payments, min_verdicts=2)
 
     def run() -> None:
         streams = [stream_table(spark, tables, name) for name in ("payment_feed", "label_updates")]
@@ -104,16 +105,15 @@ def test_live_scoring_switches_only_to_a_model_that_tests_better(spark, tmp_path
         run()
     assert refresh.live_version() == 0
     run()
-    # A verdict on an unknown payment changes no label, so the challenger is no better.
-    deliver(1001, [made_up.verdict(5000, 5000, 1)])
-    run()
-    deliver(1002, [])
-    run()
+    # Verdicts on an unknown payment change no label, so the next challenger is no better.
+    for txn_id in (1001, 1002):
+        deliver(txn_id, [made_up.verdict(txn_id, 5000, 1)])
+        run()
 
     first, second, third = sorted(refresh.log.read().collect())
     assert first.promoted and first.champion_auc < 0.7 and first.challenger_auc > 0.95
-    assert (second.challenger_version, second.promoted, second.live_version) == (2, False, 1)
-    assert (third.challenger_version, third.live_version) == (None, 1)
+    assert (second.challenger_version, second.waiting_verdicts, second.live_version) == (None, 1, 1)
+    assert (third.challenger_version, third.promoted, third.live_version) == (3, False, 1)
     scores = by_payment(refresh.scores.read())
     assert list(scores.model_version) == [0, 1, 1] and list(scores.prediction) == [0, 1, 1]
 

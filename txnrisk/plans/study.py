@@ -19,12 +19,14 @@ from txnrisk.models.family import Family
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC, Metric
 from txnrisk.models.model import RiskModel
 from txnrisk.models.tuning import Search, best_settings
+from txnrisk.operators.categories import CategoryIndex
 from txnrisk.operators.confusion import confusion, metric_rows
 from txnrisk.operators.features import FeatureEncoder
+from txnrisk.operators.scaling import FeatureRanges
 from txnrisk.operators.splits import is_train, learnable, with_keyless_split
 from txnrisk.plans.ingest import register_exports
 from txnrisk.plans.inputs import restore_exports
-from txnrisk.schema import INPUT_COLUMNS
+from txnrisk.schema import FEATURES, INPUT_COLUMNS, TEXT_COLUMNS
 from txnrisk.sources.tables import computed, small_table
 
 log = logging.getLogger(__name__)
@@ -70,6 +72,11 @@ class Study:
     models: dict[str, RiskModel]
 
 
+class _Outcome(NamedTuple):
+    model: RiskModel
+    auc: float | None
+
+
 def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
     """Load one or more export files or folders, split them once, and carry out all `RUNS`."""
     usable = learnable(register_exports(spark, paths)).where(
@@ -80,9 +87,10 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
     with cached_examples(keyed, key="content_hash", keep=["data_split"]) as examples:
         train, test = examples.sides()
         log.info("train rows: %d, test rows: %d", train.count, test.count)
-        encoder, by_family = together(
+        index, ranges, by_family = together(
             spark,
-            lambda: FeatureEncoder.fit(rows.where(is_train())),
+            lambda: CategoryIndex.fit(rows.where(is_train()), TEXT_COLUMNS),
+            lambda: FeatureRanges.fit(train.rows, FEATURES),
             lambda: in_parallel(spark, lambda family: _run_family(family, train, test), FAMILIES),
         )
         outcomes = ChainMap(*by_family)
@@ -98,7 +106,7 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
         test_rows=test.count,
         importances=importances,
         logistic_confusion=counts,
-        encoder=encoder,
+        encoder=FeatureEncoder(index, ranges),
         models=models,
     )
 
@@ -108,24 +116,23 @@ def laundering_model_study(spark: SparkSession, tables: str) -> DataFrame:
     return run_study(spark, restore_exports(spark, tables, "csv_lines")).test_aucs
 
 
-class _Outcome(NamedTuple):
-    model: RiskModel
-    auc: float | None
-
-
 def _run_family(family: Family, train: Examples, test: Examples) -> dict[str, _Outcome]:
     """Carry out the runs of one family. Runs that choose the same settings share their refit."""
     spark = train.spark
-    names = [name for name, (search, _) in RUNS.items() if search.family is family]
-    winners = in_parallel(spark, lambda name: best_settings(train, RUNS[name][0]), names)
+    runs = {name: run for name, run in RUNS.items() if run[0].family is family}
+
+    def choose(run: tuple[Search, Metric]) -> tuple:
+        search, metric = run
+        return tuple(best_settings(train, search).items()), metric
 
-    def refit(place: int) -> _Outcome:
-        model = family.fit(train, **winners[place])
-        _, metric = RUNS[names[place]]
+    def refit(choice: tuple) -> _Outcome:
+        settings, metric = choice
+        model = family.fit(train, **dict(settings))
         return _Outcome(model, metric.of(model.score(test.rows)))
 
-    first_places = [winners.index(settings) for settings in winners]
-    distinct = sorted(set(first_places))
+    choices = dict(zip(runs, in_parallel(spark, choose, runs.values()), strict=True))
+    for name, (settings, _) in choices.items():
+        log.info("%s uses %s", name, dict(settings) or "the untuned settings")
+    distinct = list(dict.fromkeys(choices.values()))
     outcomes = dict(zip(distinct, in_parallel(spark, refit, distinct), strict=True))
-    log.info("%s chose %s", family.name, dict(zip(names, winners, strict=True)))
-    return {name: outcomes[place] for name, place in zip(names, first_places, strict=True)}
+    return {name: outcomes[choice] for name, choice in choices.items()}

@@ -9,7 +9,7 @@ from txnrisk.schema import FEATURES, TABLE_SCHEMAS, record_schema
 from txnrisk.sources.batches import AppendTable, KeyedTable
 from txnrisk.sources.tables import stream_table
 from txnrisk.storage import new_folder
-from txnrisk.streaming.micro_batches import first_deliveries, in_key_range, start_query
+from txnrisk.streaming.micro_batches import first_deliveries, key_filter, start_query
 
 _PAYMENT_COLUMNS = ("txn_id", *FEATURES, "received_at")
 _PAYMENT_SCHEMA = f"txn_id bigint, {record_schema(FEATURES)}, received_at timestamp_ntz"
@@ -64,12 +64,11 @@ class LabelJoin:
     def _match(self, batch: DataFrame, batch_no: int) -> None:
         """Upsert the payments that the batch touches, from all that is known about them."""
         new_payments, new_verdicts = self.arrivals.store(batch, batch_no)
-        touched = new_payments.select("txn_id").union(new_verdicts.select("txn_id"))
-        nearby = in_key_range(touched, "txn_id")
-        verdicts = latest_verdicts(self.arrivals.verdicts.read().where(nearby))
-        changed = verdicts.join(touched.distinct(), "txn_id", "left_semi")
-        payments = self.arrivals.payments.read().where(nearby)
-        self.labelled.write(payments.join(changed, "txn_id"), batch_no)
+        arrived = new_payments.select("txn_id").union(new_verdicts.select("txn_id"))
+        touched = key_filter(arrived, "txn_id")
+        payments = touched(self.arrivals.payments.read())
+        verdicts = touched(latest_verdicts(self.arrivals.verdicts.read()))
+        self.labelled.write(payments.join(verdicts, "txn_id"), batch_no)
 
 
 def stream_label_join(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

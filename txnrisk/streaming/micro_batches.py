@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,10 +30,16 @@ def start_query(
     )
 
 
-def in_key_range(rows: DataFrame, key: str) -> Column:
-    """A filter for the span of the rows' keys. Ids grow with time, so it skips most old files."""
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(low), F.lit(high))
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose key occurs in the batch.
+
+    Ids grow with time, so the span of the batch's keys lets the scan skip most old files. A small
+    batch then filters the rest without a shuffle of the table.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    in_span = F.col(key).between(F.lit(low), F.lit(high))
+    keys = batch.select(key).distinct()
+    return lambda table: table.where(in_span).join(keys, key, "left_semi")
 
 
 def first_deliveries(batch: DataFrame, table: AppendTable, key: str, batch_no: int) -> DataFrame:
@@ -43,8 +49,8 @@ def first_deliveries(batch: DataFrame, table: AppendTable, key: str, batch_no: i
     """
     if not table.batch_numbers(before=batch_no):
         return batch.distinct()
-    known = table.read(before=batch_no).where(in_key_range(batch, key)).select(key)
-    return batch.distinct().join(known, key, "left_anti")
+    redelivered = key_filter(batch, key)(table.read(before=batch_no).select(key))
+    return batch.distinct().join(redelivered, key, "left_anti")
 
 
 def add_to_totals(table: KeyedTable, counts: DataFrame, batch_no: int) -> None:

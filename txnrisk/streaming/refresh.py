@@ -1,5 +1,7 @@
 """Live scoring with a model that is replaced whenever new verdicts lead to a better one."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,30 +20,49 @@ from txnrisk.sources.tables import read_table, small_table, stream_table
 from txnrisk.storage import new_folder
 from txnrisk.streaming.labels import Arrivals
 from txnrisk.streaming.live_scoring import LIVE_PENALTY, SCORES_SCHEMA
-from txnrisk.streaming.micro_batches import start_query
+from txnrisk.streaming.micro_batches import COMPACT_AT, start_query
 from txnrisk.streaming.replay import replay
 
 _LOG_SCHEMA = (
-    "batch_no bigint, scored_payments bigint, new_verdicts bigint, champion_version bigint, "
-    "challenger_version bigint, train_rows bigint, test_rows bigint, champion_auc double, "
-    "challenger_auc double, promoted boolean, live_version bigint"
+    "batch_no bigint, scored_payments bigint, new_verdicts bigint, waiting_verdicts bigint, "
+    "champion_version bigint, live_version bigint, challenger_version bigint, train_rows bigint, "
+    "test_rows bigint, champion_auc double, challenger_auc double, promoted boolean"
 )
 
 
+class _Contest(NamedTuple):
+    """The last columns of the log. The defaults stand for a batch without a contest."""
+
+    challenger_version: int | None = None
+    train_rows: int | None = None
+    test_rows: int | None = None
+    champion_auc: float | None = None
+    challenger_auc: float | None = None
+    promoted: bool = False
+
+
 class ModelRefresh:
     """The numbered `models`, the live `scores`, and the `log` of what each batch decided.
 
     Version 0 is trained on the history as it is labelled at the first start. A batch's payments are
-    scored by the champion, the version that is live when they arrive. If the batch brings new
-    verdicts, a challenger is trained on the current labels of the history and the feed. Both are
-    tested on the same held-out payments, which no version is ever trained on, and the challenger
-    goes live if its ROC AUC is higher by more than `min_gain`.
+    scored by the champion, the version that is live when they arrive. Once `min_verdicts` new
+    verdicts are waiting, a challenger is trained on the current labels of the history and the feed.
+    Both are tested on the same held-out payments, which no version is ever trained on, and the
+    challenger goes live if its ROC AUC is higher by more than `min_gain`.
     """
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame, min_gain: float = 0.0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        history: DataFrame,
+        min_verdicts: int = 1,
+        min_gain: float = 0.0,
+    ):
         self.spark = spark
         self.output = output
         self.history = spread(history.select("txn_id", *FEATURES, "is_laundering"))
+        self.min_verdicts = min_verdicts
         self.min_gain = min_gain
         self.arrivals = Arrivals(spark, output)
         self.models = Versions(spark, f"{output}/models")
@@ -56,9 +77,14 @@ class ModelRefresh:
         self.models.commit(self._train_first_model, number=0)
         return start_query(Arrivals.interleave(feed, updates), self.output, self._refresh, every)
 
-    def live_version(self, before: int | None = None) -> int:
-        """The version that scores now, or that did when batch `before` arrived."""
-        return self.log.read(before).agg(F.max("live_version")).first()[0] or 0
+    def live_version(self) -> int:
+        """The version that scores the next payments."""
+        return self._state()[0]
+
+    def _state(self, before: int | None = None) -> tuple[int, int]:
+        """The live version and the number of waiting verdicts, from the log's last row."""
+        entries = self.log.read(before).orderBy(F.desc("batch_no"))
+        return entries.select("live_version", "waiting_verdicts").first() or (0, 0)
 
     def _train_first_model(self, folder: str) -> None:
         with cached_examples(with_split(learnable(self.history)).where(is_train())) as train:
@@ -67,23 +93,26 @@ class ModelRefresh:
     def _refresh(self, batch: DataFrame, batch_no: int) -> None:
         """Score, hold a contest, and log it. Only the log's row switches the live model."""
         payments, verdicts = self.arrivals.store(batch, batch_no)
-        version = self.live_version(before=batch_no)
+        version, waiting = self._state(before=batch_no)
         champion = RiskModel.load(self.spark, self.models.folders()[version])
         scored = champion.score(payments).withColumn("model_version", F.lit(version))
-        entry = dict.fromkeys(self.log.read().columns) | {
-            "batch_no": batch_no,
-            "scored_payments": self.scores.write(scored, batch_no).count(),
-            "new_verdicts": verdicts.count(),
-            "champion_version": version,
-            "promoted": False,
-        }
-        if entry["new_verdicts"]:
-            entry |= self._contest(champion, challenger_version=batch_no + 1)
-        entry["live_version"] = entry["challenger_version"] if entry["promoted"] else version
-        self.log.write(small_table(self.spark, [entry.values()], _LOG_SCHEMA), batch_no)
-
-    def _contest(self, champion: RiskModel, challenger_version: int) -> dict:
-        """Train and save a challenger, and return the log's columns on how the two tested."""
+        new_verdicts = verdicts.count()
+        waiting += new_verdicts
+        is_due = waiting >= self.min_verdicts
+        scored_payments, contest = together(
+            self.spark,
+            lambda: self.scores.write(scored, batch_no).count(),
+            lambda: self._contest(champion, batch_no + 1) if is_due else _Contest(),
+        )
+        if contest.challenger_version is not None:
+            waiting = 0
+        live_version = contest.challenger_version if contest.promoted else version
+        entry = (batch_no, scored_payments, new_verdicts, waiting, version, live_version, *contest)
+        self.log.write(small_table(self.spark, [entry], _LOG_SCHEMA), batch_no)
+        self.log.compact(COMPACT_AT)
+
+    def _contest(self, champion: RiskModel, challenger_version: int) -> _Contest:
+        """Train and save a challenger, and test it against the champion."""
         feed = self.arrivals.payments.read().select("txn_id", *FEATURES)
         known = self.history.unionByName(
             feed.join(self.history.select("txn_id"), "txn_id", "left_anti"),
@@ -93,7 +122,7 @@ class ModelRefresh:
         with cached_examples(rows, keep=["data_split"]) as examples:
             train, test = examples.sides()
             if not train.has_both_classes:
-                return {}
+                return _Contest()
 
             def test_challenger() -> float | None:
                 challenger = fit_converged(train, LIVE_PENALTY)
@@ -103,14 +132,8 @@ class ModelRefresh:
             new_auc, old_auc = together(
                 self.spark, test_challenger, lambda: SCORE_AUC.of(champion.score(test.rows))
             )
-        return {
-            "challenger_version": challenger_version,
-            "train_rows": train.count,
-            "test_rows": test.count,
-            "champion_auc": old_auc,
-            "challenger_auc": new_auc,
-            "promoted": new_auc is not None and new_auc > old_auc + self.min_gain,
-        }
+        promoted = new_auc is not None and new_auc > old_auc + self.min_gain
+        return _Contest(challenger_version, train.count, test.count, old_auc, new_auc, promoted)
 
 
 def stream_model_refresh(
