@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import made_up
-from tests.compare import by_payment, pairwise_auc, sides, within_bounds
+from tests.compare import by_payment, pairwise_auc, run_jobs, sides, within_bounds
 from txnrisk.plans import explanation, scoring
 from txnrisk.schema import FEATURES, INPUT_COLUMNS
 
@@ -91,10 +91,12 @@ def test_elastic_net_path_meets_the_conditions_for_a_minimum(spark, request, tab
 
 def test_boosting_curve_falls_and_ends_at_the_full_model(spark, small_tables):
     train, test = sides(small_tables)
-    curve = sorted(explanation.boosting_round_curve(spark, small_tables).collect())
+    jobs = [explanation.boosting_round_curve, scoring.boosted_trees_scores]
+    curve_run, scores_run = run_jobs(spark, jobs, small_tables).values()
+    curve = sorted(curve_run.result().collect())
     assert [row.round_no for row in curve] == list(range(1, 21))
     assert np.all(np.diff([train.label.std(ddof=0), *[row.train_rmse for row in curve]]) < 0)
-    full = by_payment(scoring.boosted_trees_scores(spark, small_tables))
+    full = by_payment(scores_run.result())
     assert curve[-1].test_rmse == pytest.approx(np.sqrt(((full.score - test.label) ** 2).mean()))
     assert curve[-1].test_auc == pytest.approx(pairwise_auc(full.score, test.label))
     assert curve[-1][-2:] == (len(train), len(test))

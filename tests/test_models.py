@@ -120,11 +120,17 @@ def test_cells_are_few_and_count_every_row(examples):
     assert cells.rows.agg(F.sum(WEIGHT)).first()[0] == examples.count
 
 
-@pytest.mark.parametrize("rare_value", [-1.0, 1.0])
-def test_a_rare_value_beside_a_dominant_one_keeps_its_own_bin(examples, rare_value):
-    rare = F.col("row_key") < 10
+@pytest.mark.parametrize(
+    "bank",
+    [
+        "IF(row_key < 10, -row_key - 1, IF(row_key < 100, row_key, 0))",
+        "CASE WHEN row_key < 10 THEN 2 WHEN row_key < 20 THEN 1 ELSE 0 END",
+    ],
+    ids=["below a dominant value", "one of few values"],
+)
+def test_binning_keeps_rare_values_apart(examples, bank):
     rows = examples.rows.withColumns(
-        {"to_bank": F.when(rare, rare_value).otherwise(0.0), "label": rare.cast("double")}
+        {"to_bank": F.expr(f"double({bank})"), "label": F.expr("double(row_key < 10)")}
     )
     assert HARD_RMSE.of(DECISION_TREE.fit(Examples.of(rows), max_depth=1).score(rows)) == 0
 

@@ -6,8 +6,7 @@ import re
 
 import pytest
 
-from txnrisk.operators import partitioning
-from txnrisk.operators.ordered import range_cuts
+from txnrisk.operators import ordered, partitioning
 from txnrisk.plans import encoding, ingest, investigation, profiling, scoring, screening
 from txnrisk.sources.tables import read_table
 
@@ -15,6 +14,7 @@ from txnrisk.sources.tables import read_table
 @pytest.fixture
 def as_if_large(like_a_cluster, monkeypatch):
     monkeypatch.setattr(partitioning, "_SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(ordered, "_UNSAMPLED_BYTES", 0)
 
 
 def plan_of(result) -> str:
@@ -66,7 +66,7 @@ def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_ta
 
 
 def test_cuts_of_a_large_input_come_out_even_from_a_sample(spark, as_if_large):
-    cuts = range_cuts(spark.range(1_000_000), "id", ranges=4)
+    cuts = ordered.range_cuts(spark.range(1_000_000), "id", ranges=4)
     assert cuts == pytest.approx([250_000, 500_000, 750_000], abs=100_000)
 
 

@@ -1,6 +1,7 @@
 """Nested constants in query plans."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -14,3 +15,8 @@ def nested_literal(value: Any, data_type: str) -> Column:
     every element.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def doubles_sql(values: Iterable[float]) -> str:
+    """SQL for an array of finite doubles, as sketch functions want their quantiles."""
+    return f"array({', '.join(f'{value!r}D' for value in values)})"

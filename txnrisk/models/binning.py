@@ -12,9 +12,11 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import draw
+from txnrisk.functions.literals import doubles_sql
 from txnrisk.models.examples import Examples
 from txnrisk.storage import checkpoint
 
@@ -24,7 +26,7 @@ WEIGHT = "payments"
 _EDGE_SAMPLE_ROWS = 25_000
 
 # Exact for a sample of that size, so that the edges do not depend on the order of the rows.
-_QUANTILE_ERROR = 1e-6
+_QUANTILE_ACCURACY = 1_000_000
 
 _NUMERIC = {"ml_attr": {"type": "numeric"}}
 
@@ -33,18 +35,26 @@ def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int,
     """For each count, a stage that cuts every feature into at most that many quantile bins."""
     bin_counts = sorted(set(bin_counts))
     shares = sorted({i / bins for bins in bin_counts for i in range(1, bins)})
-    features = list(examples.features)
+
+    def profile(name: str) -> str:
+        quantiles = f"percentile_approx(`{name}`, {doubles_sql(shares)}, {_QUANTILE_ACCURACY})"
+        some_values = f"slice(collect_set(`{name}`), 1, {max(bin_counts) + 1})"
+        return f"struct({quantiles} AS quantiles, {some_values} AS some_values) AS `{name}`"
+
     one_in = math.ceil(examples.count / _EDGE_SAMPLE_ROWS)
     sample = examples.rows.where(draw("edges", ["row_key"], one_in) == 0)
-    quantiles = [
-        dict(zip(shares, values, strict=True))
-        for values in sample.approxQuantile(features, shares, _QUANTILE_ERROR)
-    ]
+    profiles = sample.selectExpr(*map(profile, examples.features)).first()
+
+    def splits(feature: Row, bins: int) -> list[float]:
+        if len(feature.some_values) <= bins:
+            return _splits(sorted(feature.some_values)[:-1])
+        return _splits([feature.quantiles[shares.index(i / bins)] for i in range(1, bins)])
+
     return {
         bins: Bucketizer(
-            splitsArray=[_splits([at[i / bins] for i in range(1, bins)]) for at in quantiles],
-            inputCols=features,
-            outputCols=[f"{name}_bin" for name in features],
+            splitsArray=[splits(feature, bins) for feature in profiles],
+            inputCols=list(examples.features),
+            outputCols=[f"{name}_bin" for name in examples.features],
             handleInvalid="keep",
         )
         for bins in bin_counts
@@ -75,10 +85,10 @@ def highest_value_up_to(splits: Sequence[float], bin_threshold: float) -> float:
     return math.nextafter(splits[math.floor(bin_threshold) + 1], -math.inf)
 
 
-def _splits(quantiles: list[float]) -> list[float]:
-    """Cut just above each quantile. A value that is several quantiles gets a bin to itself."""
+def _splits(edges: list[float]) -> list[float]:
+    """Cut just above each edge. A value that is several edges gets a bin to itself."""
     cuts = set()
-    for value, times in Counter(quantiles).items():
+    for value, times in Counter(edges).items():
         cuts.add(math.nextafter(value, math.inf))
         if times > 1:
             cuts.add(value)

@@ -12,7 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.partitioning import is_small, shuffle_partitions
+from txnrisk.functions.literals import doubles_sql
+from txnrisk.operators.partitioning import input_bytes, shuffle_partitions
 from txnrisk.sources.tables import computed
 
 RANGE = "_range"
@@ -20,6 +21,9 @@ RANGE = "_range"
 _MIN_RANGES = 64
 _SAMPLED_ROWS_PER_RANGE = 200
 
+# Up to this size, reading every value is cheaper than the count that sizes a sample.
+_UNSAMPLED_BYTES = 8 << 20
+
 
 def range_cuts(rows: DataFrame, value: str, ranges: int | None = None) -> list[float]:
     """Rising cut points that divide a numeric column into ranges of about equally many rows.
@@ -29,11 +33,11 @@ def range_cuts(rows: DataFrame, value: str, ranges: int | None = None) -> list[f
     """
     ranges = ranges or max(_MIN_RANGES, 2 * shuffle_partitions(rows.sparkSession))
     values = rows.select(_as_double(value).alias("value"))
-    if not is_small(rows):
+    if input_bytes(rows) > _UNSAMPLED_BYTES:
         fraction = _SAMPLED_ROWS_PER_RANGE * ranges / max(1, values.count())
         values = values.sample(min(1.0, fraction), seed=0)
-    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges + 1))
-    (tops,) = values.selectExpr(f"percentile_approx(value, array({shares}), {4 * ranges})").first()
+    shares = doubles_sql(i / ranges for i in range(1, ranges + 1))
+    (tops,) = values.selectExpr(f"percentile_approx(value, {shares}, {4 * ranges}) AS tops").first()
     return sorted({cut for cut in (tops or [])[:-1] if math.isfinite(cut)})
 
 

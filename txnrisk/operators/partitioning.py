@@ -23,9 +23,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """True if the tables behind the rows are too small for their scan to keep many cores busy."""
-    return _input_bytes(rows) < _SMALL_INPUT_BYTES
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows come from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
 def spread(rows: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -33,16 +34,11 @@ def spread(rows: DataFrame, key: str = "txn_id") -> DataFrame:
 
     A large input is returned as it is, and never shuffled for this.
     """
-    if not _TINY_INPUT_BYTES <= _input_bytes(rows) < _SMALL_INPUT_BYTES:
+    if not _TINY_INPUT_BYTES <= input_bytes(rows) < _SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
 def _settings(spark: SparkSession):
     """The session's SQL settings, with defaults applied and byte sizes parsed."""
     return spark._jsparkSession.sessionState().conf()

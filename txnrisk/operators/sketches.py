@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.literals import doubles_sql
 from txnrisk.operators.partitioning import shuffle_partitions
 from txnrisk.sources.tables import small_table
 
@@ -61,8 +62,8 @@ def approx_bin_edges(rows: DataFrame, group: str, value: str, bins: int) -> Data
         build=f"kll_sketch_agg_double(value, {_KLL_SIZE})",
         merge=f"kll_merge_agg_double(sketch, {_KLL_SIZE})",
     )
-    shares = ", ".join(f"{i / bins}D" for i in range(1, bins))
-    edges = f"kll_sketch_get_quantile_double(sketch, array({shares})) AS edges"
+    shares = doubles_sql(i / bins for i in range(1, bins))
+    edges = f"kll_sketch_get_quantile_double(sketch, {shares}) AS edges"
     return sketches.selectExpr(group, "filled_rows", edges)
 
 
