@@ -39,7 +39,8 @@ DECISION_TREE = SingleTreeFamily(
     "dt",
     defaults={"max_depth": 5, "max_bins": 32, "min_weight_fraction_per_node": 1e-6},
     estimator=DecisionTreeClassifier,
-    fixed={"seed": SEED},
+    fixed={"seed": SEED, "cache_node_ids": True},
+    rows_per_task=250_000,
 )
 
 # MLlib's default solver moves all weights equally in its first steps, whether or not their features
