@@ -65,6 +65,11 @@ def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_ta
     assert "In(true_label, [0,1])" in plan and "LessThan(score,Infinity)" in plan
 
 
+def test_a_line_is_split_once_however_its_fields_are_filtered(spark, small_tables):
+    loaded = ingest.load_payment_files(spark, small_tables)
+    assert plan_of(loaded.where("from_bank < to_bank AND amount_paid > 0")).count("split(") == 1
+
+
 def test_cuts_of_a_large_input_come_out_even_from_a_sample(spark, as_if_large):
     cuts = ordered.range_cuts(spark.range(1_000_000), "id", ranges=4)
     assert cuts == pytest.approx([250_000, 500_000, 750_000], abs=100_000)

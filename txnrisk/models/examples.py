@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.splits import is_train
 from txnrisk.schema import FEATURES
+from txnrisk.storage import cached
 
 
 @dataclass(frozen=True)
@@ -97,17 +98,11 @@ def cached_examples(
     key: str = "txn_id",
     keep: Sequence[str] = (),
 ) -> Iterator[Examples]:
-    """Cache only what training reads: key, label, features, and the columns in `keep`.
-
-    The cache spills to disk, and a part that is lost with its executor is computed again.
-    """
+    """Cache only what training reads: key, label, features, and the columns in `keep`."""
     doubles = [
         F.col(name).cast("double").alias(name, metadata=rows.schema[name].metadata)
         for name in features
     ]
     narrow = rows.select(F.col(key).alias("row_key"), "label", *doubles, *keep)
-    narrow.persist()
-    try:
+    with cached(narrow):
         yield Examples.of(narrow, features)
-    finally:
-        narrow.unpersist()

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from txnrisk.concurrency import in_parallel
 from txnrisk.operators.confusion import confusion
 from txnrisk.operators.curves import roc_auc
+from txnrisk.storage import cached
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,12 @@ class Metric:
 
     def of(self, scored: DataFrame) -> float | None:
         """The metric over all rows; None where it is undefined."""
-        return self.operator(scored).first()[self.column]
+        return measure(scored, self)[0]
 
     def per(self, group: str, scored: DataFrame, weight: str | None = None) -> dict:
         """The metric of each of a few groups, such as the candidates of a search."""
-        return dict(self.operator(scored, [group], weight).select(group, self.column).collect())
+        results = _evaluate(self.operator, scored, [group], weight)
+        return {row[group]: row[self.column] for row in results}
 
     def best(self, values: Sequence[float | None]) -> int:
         """The place of the best value. The first wins a tie, and None ranks last."""
@@ -45,5 +47,19 @@ HARD_RMSE = Metric(confusion, "rmse", higher_is_better=False)
 def measure(scored: DataFrame, *metrics: Metric) -> list[float | None]:
     """Several metrics of the same rows. Metrics from one operator share its pass."""
     operators = list(dict.fromkeys(metric.operator for metric in metrics))
-    results = in_parallel(scored.sparkSession, lambda operator: operator(scored).first(), operators)
+    results = in_parallel(scored.sparkSession, lambda one: _evaluate(one, scored)[0], operators)
     return [results[operators.index(metric.operator)][metric.column] for metric in metrics]
+
+
+def _evaluate(
+    operator: Callable[..., DataFrame],
+    scored: DataFrame,
+    groups: Sequence[str] = (),
+    weight: str | None = None,
+) -> list[Row]:
+    """The operator's one row per group."""
+    if operator is confusion:
+        return operator(scored, groups, weight).collect()
+    # Ranking reads the scores twice, and a model is dearer to run again than its scores to keep.
+    with cached(scored.select(*groups, "label", "score", *([weight] if weight else []))) as scores:
+        return operator(scores, groups, weight).collect()

@@ -166,7 +166,9 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("_fields", F.split("record_text", ","))
+    # Exploding a single element stops later filters from being pushed below the split, where each
+    # mention of a field would split the line again.
+    return records.withColumn("_fields", F.explode(F.array(F.split("record_text", ","))))
 
 
 def _field(name: str) -> Column:
