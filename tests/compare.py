@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from txnrisk.plans.inputs_sql import LEARNABLE
 from txnrisk.schema import FEATURES, TABLE_SCHEMAS
-from txnrisk.sources.tables import computed
+from txnrisk.storage.intermediate import computed
 
 
 @contextmanager

@@ -6,7 +6,7 @@ import pytest
 from tests import made_up
 from tests.compare import planning_for_large_data
 from txnrisk.session import build_session
-from txnrisk.sources import batches
+from txnrisk.storage import batches
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from txnrisk.models.model import RiskModel
 from txnrisk.plans import comparison, study
 from txnrisk.plans.ingest import PAYMENTS_VIEW
 from txnrisk.plans.inputs import held_out_rows
-from txnrisk.sources.batches import Versions, read_latest
+from txnrisk.storage.batches import Versions, read_latest
 
 
 def test_a_stopped_leaderboard_resumes_with_the_missing_family(spark, tmp_path, monkeypatch):

@@ -13,8 +13,8 @@ from tests import made_up
 from txnrisk.functions.fields import decode_account, is_finite, parse_minute
 from txnrisk.operators.splits import with_keyless_split, with_split
 from txnrisk.plans import preparation
-from txnrisk.sources.batches import read_latest
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.batches import read_latest
+from txnrisk.storage.intermediate import small_table
 
 
 def apply(spark, function, texts) -> list:

@@ -23,8 +23,8 @@ from txnrisk.operators.sketches import approx_cardinalities, approx_frequent_val
 from txnrisk.plans import encoding, profiling, screening, screening_sql
 from txnrisk.plans.inputs_sql import decoded_rows
 from txnrisk.schema import ACCOUNTS, TEXT_COLUMNS
-from txnrisk.sources.batches import read_latest
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.batches import read_latest
+from txnrisk.storage.intermediate import small_table
 
 
 def largest_partition(rows) -> int:

@@ -20,7 +20,7 @@ from tests.compare import (
 from txnrisk.plans import explanation, scoring
 from txnrisk.plans.inputs_sql import FEED, LATEST_VERDICTS
 from txnrisk.schema import FEATURES
-from txnrisk.sources.batches import read_latest
+from txnrisk.storage.batches import read_latest
 from txnrisk.streaming.live_scoring import stream_score_feed
 
 

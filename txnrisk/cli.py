@@ -63,6 +63,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

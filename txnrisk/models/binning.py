@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.hashing import draw
 from txnrisk.functions.literals import doubles_sql
 from txnrisk.models.examples import Examples
-from txnrisk.storage import checkpoint
+from txnrisk.storage.intermediate import checkpoint
 
 WEIGHT = "payments"
 

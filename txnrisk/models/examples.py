@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.splits import is_train
 from txnrisk.schema import FEATURES
-from txnrisk.storage import cached
+from txnrisk.storage.intermediate import cached
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,7 @@ class Examples:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Examples":
+        """Count the rows, which should be cached or stored."""
         count, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
         return cls(rows, tuple(features), count, positives)
 
@@ -64,6 +65,7 @@ class Examples:
         return self.divide([is_train()])[0]
 
     def with_features(self, features: Sequence[str]) -> "Examples":
+        """The same examples with other columns as their features."""
         return replace(self, features=tuple(features))
 
     @property
@@ -77,6 +79,7 @@ class Examples:
         return 0 < self.positives < self.count
 
     def require_both_classes(self) -> "Examples":
+        """Return the examples, or raise ValueError if a class is missing."""
         if not self.has_both_classes:
             raise ValueError(
                 f"training needs both classes, but {self.positives} of {self.count} rows are "

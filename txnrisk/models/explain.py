@@ -9,8 +9,7 @@ from txnrisk.concurrency import together
 from txnrisk.functions.literals import nested_literal
 from txnrisk.models.model import RiskModel
 from txnrisk.models.trees import Leaf, leaves, with_leaf_numbers
-from txnrisk.sources.tables import small_table
-from txnrisk.storage import materialize
+from txnrisk.storage.intermediate import materialize, small_table
 
 _LEAF_SCHEMA = (
     "tree_no int, leaf_no int, lower_bounds array<double>, upper_bounds array<double>, "

@@ -28,6 +28,7 @@ class Validation:
     folds: int
 
     def part_of_row(self) -> Column:
+        """The part that a row is dealt into; the same for every candidate."""
         return draw("fold", ["row_key"], self.parts)
 
 

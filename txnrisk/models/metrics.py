@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from txnrisk.concurrency import in_parallel
 from txnrisk.operators.confusion import confusion
 from txnrisk.operators.curves import roc_auc
-from txnrisk.storage import cached
+from txnrisk.storage.intermediate import cached
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from txnrisk.models.family import Family, Settings
 from txnrisk.models.metrics import Metric
 from txnrisk.models.model import RiskModel, linear_formula
 from txnrisk.models.trees import leaves, with_leaf_numbers
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.intermediate import small_table
 
 # A running MLlib fit caches its own copy of its rows, so large fits take turns. Small ones mostly
 # wait for the scheduler and run all at once. They can also afford the shuffle that makes a model

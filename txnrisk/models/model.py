@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.concurrency import together
 from txnrisk.functions.fields import all_present
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.intermediate import small_table
 
 _CARD_SCHEMA = "features array<string>, threshold double"
 
@@ -32,6 +32,7 @@ class RiskModel:
 
     @property
     def predictor(self) -> Transformer:
+        """The last stage: the fitted MLlib model, or the formula."""
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ class RiskModel:
         ).withColumn("prediction", F.expr(f"double(score > {self.threshold!r}D)"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model, with its scaling or bins, to a new folder."""
         card = small_table(spark, [(self.features, self.threshold)], _CARD_SCHEMA)
         together(
             spark,
@@ -55,6 +57,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
+        """Read a model that `save` wrote."""
         card = spark.read.schema(_CARD_SCHEMA).parquet(f"{folder}/card").first()
         return cls(PipelineModel.load(f"{folder}/pipeline"), tuple(card.features), card.threshold)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup
-from txnrisk.storage import materialize
+from txnrisk.storage.intermediate import materialize
 
 # A hub that has taken a low name draws in all its neighbours if the ranking stays, while long
 # chains need it to change now and then.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators.joins import lookup
 from txnrisk.operators.ordered import RANGE, running_totals, value_levels
 from txnrisk.operators.sketches import approx_bin_edges
-from txnrisk.storage import materialize
+from txnrisk.storage.intermediate import materialize
 
 
 def class_amounts(weight: str | None = None) -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordered import exact_quantiles
-from txnrisk.sources.tables import computed, small_table
+from txnrisk.storage.intermediate import computed, small_table
 
 
 def unseen_values(history: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:

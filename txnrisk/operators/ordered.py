@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import doubles_sql
 from txnrisk.operators.partitioning import input_bytes, shuffle_partitions
-from txnrisk.sources.tables import computed
+from txnrisk.storage.intermediate import computed
 
 RANGE = "_range"
 

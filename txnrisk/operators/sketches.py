@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import doubles_sql
 from txnrisk.operators.partitioning import shuffle_partitions
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.intermediate import small_table
 
 # A theta sketch of 2^14 entries is exact up to that many values and has 0.8% standard error beyond.
 _THETA_BITS = 14

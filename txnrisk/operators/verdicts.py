@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.fields import is_binary
 from txnrisk.schema import TABLE_SCHEMAS
-from txnrisk.sources.batches import KeyedTable
-from txnrisk.storage import materialize
+from txnrisk.storage.batches import KeyedTable
+from txnrisk.storage.intermediate import materialize
 
 VERDICT_COLUMNS = ("decided_at", "update_id", "is_laundering")
 
@@ -79,4 +79,5 @@ class LabelledHistory:
         self.table.write(payments.join(materialize(newer, "newer-verdicts"), "txn_id"))
 
     def read(self) -> DataFrame:
+        """Every payment once, with its current label."""
         return self.table.read()

@@ -18,9 +18,10 @@ from txnrisk.operators.splits import (
 )
 from txnrisk.plans.inputs import model_rows
 from txnrisk.schema import FEATURES, TEXT_COLUMNS
-from txnrisk.sources.batches import Versions, replace_table
-from txnrisk.sources.tables import read_feed, read_table, small_table
-from txnrisk.storage import new_folder
+from txnrisk.sources.tables import read_feed, read_table
+from txnrisk.storage.batches import Versions, replace_table
+from txnrisk.storage.folders import new_folder
+from txnrisk.storage.intermediate import small_table
 
 _RECODE_SCHEMA = (
     "slot int, column_name string, distinct_indexes bigint, categorical boolean, "

@@ -20,7 +20,7 @@ from txnrisk.operators.features import FEATURE_SETS
 from txnrisk.operators.splits import is_train, with_decoded_accounts
 from txnrisk.plans.inputs import held_out_rows, model_rows, split_examples, training_examples
 from txnrisk.schema import FEATURES, TEXT_COLUMNS
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.intermediate import small_table
 
 _PATH_SCHEMA = (
     "penalty double, l1_share double, objective double, intercept double, "

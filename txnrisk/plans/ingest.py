@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from txnrisk.operators.partitioning import spread
 from txnrisk.plans.inputs import restore_exports
 from txnrisk.sources import exports
-from txnrisk.sources.batches import replace_table
 from txnrisk.sources.incremental import ExportStore
 from txnrisk.sources.inference import infer_file_schemas
 from txnrisk.sources.tables import read_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import replace_table
+from txnrisk.storage.folders import new_folder
 
 PAYMENTS_VIEW = "exported_payments"
 

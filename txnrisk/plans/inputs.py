@@ -11,7 +11,7 @@ from txnrisk.operators.splits import is_train, learnable, with_split
 from txnrisk.schema import FEATURES
 from txnrisk.sources.exports import write_lines
 from txnrisk.sources.tables import read_table
-from txnrisk.storage import scratch_path
+from txnrisk.storage.folders import scratch_path
 
 
 def restore_exports(spark: SparkSession, tables: str, name: str) -> str:

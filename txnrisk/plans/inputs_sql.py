@@ -12,11 +12,13 @@ TEXT_COLUMNS = (
 
 
 def decoded(account: str) -> str:
+    """The decimal text of a well-formed hex account, else null."""
     return f"""CASE WHEN regexp_full_match({account}, '[0-9A-Fa-f]{{1,16}}')
         THEN TRY_CAST('0x' || {account} AS UBIGINT)::VARCHAR END"""
 
 
 def minute(text: str) -> str:
+    """The timestamp of a real minute in the exact layout, else null."""
     parsed = f"try_strptime({text}, '%Y/%m/%d %H:%M')"
     return f"""CASE WHEN regexp_full_match({text}, '[0-9/]{{10}} [0-9:]{{5}}')
         AND strftime({parsed}, '%Y/%m/%d %H:%M') = {text} AND year({parsed}) > 0
@@ -24,6 +26,7 @@ def minute(text: str) -> str:
 
 
 def decoded_rows(rows: str) -> str:
+    """The rows with both accounts decoded."""
     return f"""(SELECT * REPLACE ({decoded("from_account")} AS from_account,
         {decoded("to_account")} AS to_account) FROM {rows})"""
 

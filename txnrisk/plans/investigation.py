@@ -10,7 +10,7 @@ from txnrisk.operators.components import connected_components
 from txnrisk.operators.confusion import in_cell
 from txnrisk.operators.joins import lookup
 from txnrisk.sources.tables import read_table
-from txnrisk.storage import materialize
+from txnrisk.storage.intermediate import materialize
 
 # Unsigned 64-bit accounts less this are signed 64-bit integers in the same order.
 _ACCOUNT_OFFSET = Decimal(2**63)

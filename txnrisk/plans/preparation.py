@@ -17,10 +17,10 @@ from txnrisk.operators.splits import (
 )
 from txnrisk.operators.verdicts import LabelledHistory
 from txnrisk.schema import INPUT_COLUMNS
-from txnrisk.sources.batches import replace_table
 from txnrisk.sources.exports import has_all_fields, record_lines
 from txnrisk.sources.tables import read_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import replace_table
+from txnrisk.storage.folders import new_folder
 
 log = logging.getLogger(__name__)
 

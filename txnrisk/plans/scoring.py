@@ -23,9 +23,9 @@ from txnrisk.models.metrics import HARD_AUC, SCORE_AUC
 from txnrisk.models.model import RiskModel
 from txnrisk.plans.inputs import held_out_rows, history_examples, split_examples, training_examples
 from txnrisk.schema import FEATURES
-from txnrisk.sources.batches import Versions, replace_table
 from txnrisk.sources.tables import read_feed
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import Versions, replace_table
+from txnrisk.storage.folders import new_folder
 
 log = logging.getLogger(__name__)
 

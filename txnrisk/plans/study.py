@@ -27,7 +27,7 @@ from txnrisk.operators.splits import is_train, learnable, with_keyless_split
 from txnrisk.plans.ingest import register_exports
 from txnrisk.plans.inputs import restore_exports
 from txnrisk.schema import FEATURES, INPUT_COLUMNS, TEXT_COLUMNS
-from txnrisk.sources.tables import computed, small_table
+from txnrisk.storage.intermediate import computed, small_table
 
 log = logging.getLogger(__name__)
 

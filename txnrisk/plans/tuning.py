@@ -11,7 +11,7 @@ from txnrisk.models.metrics import HARD_AUC, HARD_RMSE, SCORE_AUC, measure
 from txnrisk.models.tuning import Search, tune
 from txnrisk.operators.confusion import confusion, metric_rows
 from txnrisk.plans.inputs import held_out_rows, split_examples, training_examples
-from txnrisk.sources.tables import small_table
+from txnrisk.storage.intermediate import small_table
 
 # By the metric that a search selects with: the column of that metric, and the test columns.
 _REPORTS = {

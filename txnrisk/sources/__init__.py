@@ -1 +1 @@
-"""Reading input tables and export files, and writing tables that survive a stop."""
+"""Reading the input tables and export files."""

@@ -5,7 +5,8 @@ by position, which tells the two accounts apart. The files are read as text and
 because the CSV reader would treat quotes as syntax and accept near-numbers such as "1e3" for an
 exact amount.
 
-An export is one file, or a folder `export=<escaped name>` that holds it in several parts.
+An export is one file, or a folder `export=<escaped name>` that holds it in several parts. Spark
+passes over files whose name starts with "_" or ".", so deliver under such a name and then rename.
 """
 
 from collections.abc import Sequence

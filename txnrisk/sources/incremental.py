@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from txnrisk.concurrency import together
 from txnrisk.operators.joins import lookup
 from txnrisk.sources import exports
-from txnrisk.sources.batches import Versions
-from txnrisk.sources.tables import small_table
-from txnrisk.storage import literal_path, materialize
+from txnrisk.storage.batches import Versions
+from txnrisk.storage.folders import literal_path
+from txnrisk.storage.intermediate import materialize, small_table
 
 _SCHEMAS = {
     "records": exports.VALID_SCHEMA,
@@ -31,12 +31,15 @@ class ExportStore:
         self._runs = Versions(spark, path)
 
     def records(self) -> DataFrame:
+        """The valid records, each with its export's `file_name`."""
         return self._read("records")
 
     def quarantine(self) -> DataFrame:
+        """The invalid lines as they were delivered, each with its `reason`."""
         return self._read("quarantine")
 
     def files(self) -> DataFrame:
+        """One row per finished export, with its counts."""
         return self._read("files")
 
     def load_new(self, paths: str | Sequence[str], wrapped: bool = False) -> int:
@@ -90,13 +93,11 @@ class ExportStore:
 
     def _tally(self, run: str, names: DataFrame) -> DataFrame:
         """Count what a run has written, per export."""
-        loaded = self._read("records", [run]).selectExpr(
-            "file_name", "1 AS loaded", "is_laundering AS positives", "0 AS rejected"
-        )
-        rejected = self._read("quarantine", [run]).selectExpr("file_name", "0", "0", "1")
-        every_name = names.selectExpr("file_name", "0", "0", "0")
-        sums = [F.sum(name).alias(name) for name in loaded.columns[1:]]
-        return loaded.union(rejected).union(every_name).groupBy("file_name").agg(*sums)
+        records = self._read("records", [run]).groupBy("file_name")
+        loaded = records.agg(F.expr("count(*) loaded"), F.expr("sum(is_laundering) positives"))
+        quarantined = self._read("quarantine", [run]).groupBy("file_name")
+        rejected = quarantined.agg(F.count("*").alias("rejected"))
+        return names.join(loaded, "file_name", "left").join(rejected, "file_name", "left").fillna(0)
 
     def _read(self, table: str, runs: Sequence[str] | None = None) -> DataFrame:
         folders = [f"{run}/{table}" for run in runs or self._runs.folders().values()]

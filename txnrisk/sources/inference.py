@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.fields import ANY_NUMBER, WHOLE_NUMBER, matches
 from txnrisk.operators.joins import lookup
 from txnrisk.sources.exports import bare_text
-from txnrisk.storage import materialize
+from txnrisk.storage.intermediate import materialize
 
 # Each type holds all values of the types before it.
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")

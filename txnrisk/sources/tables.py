@@ -1,12 +1,9 @@
-"""The Parquet input tables, and small tables of results."""
+"""The Parquet input tables, in batch and as streams."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from txnrisk.schema import TABLE_SCHEMAS
 
@@ -36,16 +33,3 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read a table as a stream of its files."""
     # The file source takes a plain path for a folder; as a glob, the path may also be one file.
     return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{{{name}.parquet}}")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Make a table of a few rows, such as metrics, without starting Python workers."""
-    spark_schema = StructType.fromDDL(schema)
-    records = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
-    return spark.createDataFrame(table, spark_schema)
-
-
-def computed(rows: DataFrame) -> DataFrame:
-    """Compute a result of a few rows now, so that its uses no longer read its inputs."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

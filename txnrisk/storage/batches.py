@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.sources.tables import small_table
-from txnrisk.storage import list_names, touch
+from txnrisk.storage.folders import list_names, touch
+from txnrisk.storage.intermediate import small_table
 
 
 class Versions:

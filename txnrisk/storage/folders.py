@@ -1,17 +1,15 @@
-"""Keeping intermediate results, and folders on the storage that all executors share."""
+"""Folders on the storage that all executors share."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`.
+    """The folder named by `spark.checkpoint.dir`, made ready to take checkpoints.
 
     Only a local session may leave it unset, and is then given a temporary folder. On a cluster a
     machine-local folder would be lost with its machine.
@@ -41,34 +39,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/data"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to scratch space and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and gives the planner the measured
-    size of the rows in place of an estimate.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a checkpoint in the shared folder; lighter to scan than a table."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the block. A part that is lost is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, path = _locate(spark, folder)

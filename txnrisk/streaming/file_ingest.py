@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.concurrency import together
 from txnrisk.functions.fields import parse_minute
 from txnrisk.sources import exports
-from txnrisk.sources.batches import AppendTable, KeyedTable
 from txnrisk.sources.tables import stream_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import AppendTable, KeyedTable
+from txnrisk.storage.folders import new_folder
 from txnrisk.streaming.micro_batches import add_to_totals, start_query
 
 _TOTALS_SCHEMA = (

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.concurrency import together
 from txnrisk.operators.verdicts import VERDICT_COLUMNS, conclusive, latest_verdicts
 from txnrisk.schema import FEATURES, TABLE_SCHEMAS, record_schema
-from txnrisk.sources.batches import AppendTable, KeyedTable
 from txnrisk.sources.tables import stream_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import AppendTable, KeyedTable
+from txnrisk.storage.folders import new_folder
 from txnrisk.streaming.micro_batches import first_deliveries, key_filter, start_query
 
 _PAYMENT_COLUMNS = ("txn_id", *FEATURES, "received_at")
@@ -59,6 +59,7 @@ class LabelJoin:
     def start(
         self, feed: DataFrame, updates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Match a stream of payments with a stream of verdicts."""
         return start_query(Arrivals.interleave(feed, updates), self.output, self._match, every)
 
     def _match(self, batch: DataFrame, batch_no: int) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.models.logistic import fit_converged
 from txnrisk.models.model import RiskModel
 from txnrisk.plans.inputs import history_examples
-from txnrisk.sources.batches import AppendTable, Versions
 from txnrisk.sources.tables import stream_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import AppendTable, Versions
+from txnrisk.storage.folders import new_folder
 from txnrisk.streaming.micro_batches import first_deliveries, start_query
 
 # The L2 penalty of the logistic model that scores live payments.
@@ -25,6 +25,8 @@ class LiveScoring:
         self.scores = AppendTable(spark, f"{output}/scores", SCORES_SCHEMA)
 
     def start(self, feed: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
+        """Score a stream of payments."""
+
         def score(batch: DataFrame, batch_no: int) -> None:
             payments = first_deliveries(batch, self.scores, "txn_id", batch_no)
             self.scores.write(model.score(payments), batch_no)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.sources.batches import AppendTable, KeyedTable
+from txnrisk.storage.batches import AppendTable, KeyedTable
 
 # A table of running figures is rewritten when a read has to open this many folders.
 COMPACT_AT = 16

@@ -10,9 +10,9 @@ from txnrisk.operators.scaling import FeatureRanges
 from txnrisk.operators.splits import labelled
 from txnrisk.plans.screening import with_known_label
 from txnrisk.schema import FEATURES
-from txnrisk.sources.batches import AppendTable, KeyedTable, Versions
 from txnrisk.sources.tables import read_table, stream_table
-from txnrisk.storage import new_folder
+from txnrisk.storage.batches import AppendTable, KeyedTable, Versions
+from txnrisk.storage.folders import new_folder
 from txnrisk.streaming.micro_batches import COMPACT_AT, add_to_totals, first_deliveries, start_query
 
 # A payment that is received more than this many minutes after its own time is late.
@@ -68,6 +68,7 @@ class InputMonitor:
     def start(
         self, feed: DataFrame, ranges: FeatureRanges, every: str | None = None
     ) -> StreamingQuery:
+        """Check a stream of payments against the ranges that the scaling was fitted on."""
         # Subtracting the minutes keeps the hour free of the session's time zone.
         hour_start = F.expr("paid_at - make_dt_interval(0, 0, minute(paid_at))")
         late = F.expr(f"(received_at > paid_at + INTERVAL {LATE_MINUTES} MINUTES) IS TRUE")

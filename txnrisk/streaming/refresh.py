@@ -15,9 +15,10 @@ from txnrisk.operators.partitioning import spread
 from txnrisk.operators.splits import is_train, learnable, with_split
 from txnrisk.operators.verdicts import with_current_labels
 from txnrisk.schema import FEATURES
-from txnrisk.sources.batches import AppendTable, Versions
-from txnrisk.sources.tables import read_table, small_table, stream_table
-from txnrisk.storage import new_folder
+from txnrisk.sources.tables import read_table, stream_table
+from txnrisk.storage.batches import AppendTable, Versions
+from txnrisk.storage.folders import new_folder
+from txnrisk.storage.intermediate import small_table
 from txnrisk.streaming.labels import Arrivals
 from txnrisk.streaming.live_scoring import LIVE_PENALTY, SCORES_SCHEMA
 from txnrisk.streaming.micro_batches import COMPACT_AT, start_query
@@ -74,6 +75,7 @@ class ModelRefresh:
     def start(
         self, feed: DataFrame, updates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Train version 0 unless it exists, then follow the payments and the verdicts."""
         self.models.commit(self._train_first_model, number=0)
         return start_query(Arrivals.interleave(feed, updates), self.output, self._refresh, every)
 
