@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from txnrisk.functions.fields import decode_account, is_finite, parse_minute
-from txnrisk.operators.splits import with_keyless_split, with_split
+from txnrisk.operators.splits import count_sides, train_test, with_keyless_split, with_split
 from txnrisk.plans import preparation
 from txnrisk.storage.batches import read_latest
 from txnrisk.storage.intermediate import small_table
@@ -58,6 +58,11 @@ def test_a_payments_side_depends_only_on_its_id(spark, ids, partitions):
     assert dict(with_split(rows).collect()) == {i: side(i) for i in ids}
 
 
+def test_another_salt_gives_an_independent_split(spark):
+    train, _ = train_test(with_split(spark.range(20_000).toDF("txn_id")))
+    assert count_sides(with_split(train, 50, "again")) == pytest.approx((7000, 7000), rel=0.03)
+
+
 def test_the_keyless_split_is_seventy_percent_within_any_group(spark):
     records = spark.range(40_000).selectExpr("id % 8 AS sender", "concat(id % 8, ',', id) AS text")
     sides = with_keyless_split(records, ["text"]).where("data_split = 'train'")

@@ -166,6 +166,15 @@ def test_a_search_equals_fitting_every_candidate_on_every_fold(examples, search)
     assert tune(examples, search).results == pytest.approx(list(map(by_hand, search.candidates())))
 
 
+def test_a_model_is_the_same_after_the_cached_rows_are_lost(spark, small_tables):
+    with history_examples(spark, small_tables) as history:
+        before = FOREST.fit(history, num_trees=3)
+        history.rows.unpersist(blocking=True)
+        after = FOREST.fit(history, num_trees=3)
+        old, new = (column(model.score(history.rows), "score") for model in (before, after))
+    assert old == new
+
+
 def test_the_first_of_equals_wins_and_undefined_ranks_last():
     assert SCORE_AUC.best([None, 0.0, 0.7, 0.7]) == 2
     assert HARD_RMSE.best([None, 0.3, 0.2, 0.2]) == 2

@@ -28,9 +28,14 @@ def learnable(payments: DataFrame) -> DataFrame:
     return labelled(payments).where(all_present(FEATURES))
 
 
-def with_split(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add `data_split`, "train" or "test", which depends on nothing but the row's `txn_id`."""
-    percentile = portable_draw("split", F.col("txn_id"), 100)
+def with_split(
+    rows: DataFrame, train_percent: int = TRAIN_PERCENT, salt: str = "split"
+) -> DataFrame:
+    """Add `data_split`, "train" or "test", which depends on nothing but the row's `txn_id`.
+
+    Another `salt` gives another, independent split.
+    """
+    percentile = portable_draw(salt, F.col("txn_id"), 100)
     return rows.withColumn("data_split", _side(percentile, train_percent))
 
 
