@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from txnrisk.functions.fields import decode_account, is_finite, parse_minute
+from txnrisk.functions.literals import doubles_sql
 from txnrisk.operators.splits import count_sides, train_test, with_keyless_split, with_split
 from txnrisk.plans import preparation
 from txnrisk.storage.batches import read_latest
@@ -42,6 +43,12 @@ def test_only_real_minutes_in_the_exact_layout_parse(spark):
     assert apply(spark, parse_minute, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
+def test_any_double_survives_being_written_as_sql(spark):
+    values = [0.1 + 0.2, -5e-324, 1e308, math.nan, math.inf, -math.inf]
+    (parsed,) = spark.sql(f"SELECT {doubles_sql(values)}").first()
+    assert list(map(repr, parsed)) == list(map(repr, values))
+
+
 def test_finite_excludes_nan_and_infinities(spark):
     values = [(value,) for value in (math.nan, math.inf, -math.inf, None, -1e308, 0.0)]
     kept = small_table(spark, values, "score double").where(is_finite("score"))

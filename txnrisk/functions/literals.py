@@ -1,6 +1,7 @@
-"""Nested constants in query plans."""
+"""Constants in query plans."""
 
 import json
+import math
 from collections.abc import Iterable
 from typing import Any
 
@@ -17,6 +18,11 @@ def nested_literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def double_sql(value: float) -> str:
+    """SQL for a double, with every digit. NaN and the infinities have no literal, only a cast."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def doubles_sql(values: Iterable[float]) -> str:
-    """SQL for an array of finite doubles, as sketch functions want their quantiles."""
-    return f"array({', '.join(f'{value!r}D' for value in values)})"
+    """SQL for an array of doubles, as sketch functions want their quantiles."""
+    return f"array({', '.join(map(double_sql, values))})"

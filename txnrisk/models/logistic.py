@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.literals import nested_literal
+from txnrisk.functions.literals import double_sql, nested_literal
 from txnrisk.models.examples import Examples
 from txnrisk.models.family import Family, Settings, Validation
 from txnrisk.models.metrics import Metric
@@ -64,7 +64,7 @@ class LogisticFit:
     def as_model(self) -> RiskModel:
         """The fit as a model whose score is the probability of label 1."""
         standardised = [
-            f"((double(`{name}`) - {mean!r}D) * {scale!r}D)"
+            f"((double(`{name}`) - {double_sql(mean)}) * {double_sql(scale)})"
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         ]
         margin = linear_formula(self.intercept, self.weights, standardised)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.concurrency import together
 from txnrisk.functions.fields import all_present
+from txnrisk.functions.literals import double_sql
 from txnrisk.storage.intermediate import small_table
 
 _CARD_SCHEMA = "features array<string>, threshold double"
@@ -44,7 +45,7 @@ class RiskModel:
             score = F.col("prediction")
         return outputs.select(
             *rows.columns, F.when(all_present(self.features), score).alias("score")
-        ).withColumn("prediction", F.expr(f"double(score > {self.threshold!r}D)"))
+        ).withColumn("prediction", F.expr(f"double(score > {double_sql(self.threshold)})"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, with its scaling or bins, to a new folder."""
@@ -63,6 +64,6 @@ class RiskModel:
 
 
 def linear_formula(intercept: float, weights: Sequence[float], terms: Sequence[str]) -> str:
-    """SQL for the intercept plus each weight times its term, with every digit of the numbers."""
-    products = [f"{float(w)!r}D * {term}" for w, term in zip(weights, terms, strict=True)]
-    return " + ".join([f"{float(intercept)!r}D", *products])
+    """SQL for the intercept plus each weight times its term."""
+    products = [f"{double_sql(w)} * {term}" for w, term in zip(weights, terms, strict=True)]
+    return " + ".join([double_sql(intercept), *products])
