@@ -1,6 +1,7 @@
 """Ways to hold on to an intermediate result, from the largest kind to the smallest."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -8,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnrisk.storage.folders import scratch_path, shared_folder
+from txnrisk.storage.folders import scratch_path, shared_folder, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -17,10 +22,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the planner the measured
     size of the rows in place of an estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like `materialize` whose tables are removed when the block ends.
+
+    Within the block Spark also frees a query's shuffle files as soon as it has finished, so a job
+    of many steps needs the disk space of its largest step and not that of all.
+    """
+    numbers = itertools.count()
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_folder(spark, purpose) as folder:
+            yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+    finally:
+        if setting != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, setting)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,3 +70,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def computed(rows: DataFrame) -> DataFrame:
     """Compute a result of a few rows now, so that its uses no longer read its inputs."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
