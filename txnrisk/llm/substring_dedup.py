@@ -87,11 +87,10 @@ def remove_repeated_passages(
 
     raw, removed = body().cast("binary"), F.col("removed_spans")
     shortened = _without_spans(raw, removed, whole_characters=True).cast("string")
-    return attach(docs, spans, "removed_spans").withColumns(
-        {
-            "kept_bytes": _without_spans(raw, removed, whole_characters=False),
-            "text": F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
-        }
+    return (
+        attach(docs, spans, "removed_spans")
+        .withColumn("kept_bytes", _without_spans(raw, removed, whole_characters=False))
+        .withColumn("text", F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")))
     )
 
 
