@@ -59,6 +59,9 @@ _COST = 4.0
 _EPOCHS = 30
 _TOLERANCE = 1e-2
 
+# A smaller margin is only the rounding of single-precision sums.
+_DRAW = 1e-5
+
 Family = tuple[str, ...]
 
 
@@ -220,6 +223,7 @@ def _tournament(margins: np.ndarray, players: int) -> tuple[np.ndarray, np.ndarr
     """Per row of pairwise margins: who wins most contests, and how surely against the closest."""
     table = np.full((len(margins), players, players), np.inf)
     one, other = np.triu_indices(players, 1)
+    margins = np.where(np.abs(margins) < _DRAW, 0, margins)
     table[:, one, other], table[:, other, one] = margins, -margins
     winners = (table > 0).sum(axis=2).argmax(axis=1)
     closest = table[np.arange(len(table)), winners].min(axis=1)
