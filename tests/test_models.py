@@ -1,17 +1,19 @@
 """The model layer: its shortcuts must give what fitting every model by itself would."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import within_bounds
+from txnrisk.models import mllib
 from txnrisk.models.binning import WEIGHT, count_cells, fit_bucketizers
 from txnrisk.models.examples import Examples
 from txnrisk.models.explain import leaf_profile
@@ -21,6 +23,7 @@ from txnrisk.models.logistic import Problem, fit_logistic
 from txnrisk.models.metrics import HARD_RMSE, SCORE_AUC
 from txnrisk.models.model import RiskModel
 from txnrisk.models.tuning import Search, tune
+from txnrisk.operators.splits import with_copy_numbers
 from txnrisk.plans.inputs import history_examples
 from txnrisk.schema import FEATURES
 
@@ -98,22 +101,64 @@ def test_trees_fitted_on_cells_equal_trees_fitted_on_rows(examples, family, sett
     assert column(model.score(examples.rows), "score") == pytest.approx(column(expected, score))
 
 
-def test_a_forest_on_lots_ranks_like_one_on_rows_and_has_rules_in_feature_values(
-    examples, monkeypatch
-):
-    two_features = examples.with_features(["from_bank", "amount_paid"])
-    on_rows = FOREST.fit(two_features, max_bins=5, max_depth=3)
-    monkeypatch.setattr(type(FOREST), "lots_per_cell", 8)
-    on_lots = FOREST.fit(two_features, max_bins=5, max_depth=3)
-    assert len(on_lots.pipeline.stages) == len(on_rows.pipeline.stages) + 1
-    aucs = [SCORE_AUC.of(model.score(examples.rows)) for model in (on_lots, on_rows)]
-    assert aucs[0] == pytest.approx(aucs[1], abs=0.02)
+def many_rows(spark, count: int, **columns: str) -> Examples:
+    """Examples whose label and features are the given SQL of `id`, or else constant."""
+    chosen = dict.fromkeys(["label", *FEATURES], "0") | columns
+    values = [f"double({sql}) AS {name}" for name, sql in chosen.items() if name != "row_key"]
+    key = f"{columns.get('row_key', 'id')} AS row_key"
+    return Examples.of(spark.range(count).selectExpr(key, *values))
 
-    values = np.array(examples.rows.select(*two_features.features).collect())
-    for leaf in leaf_profile(on_lots, examples.rows).collect():
+
+def test_a_forest_of_few_bins_bags_rows_and_has_rules_in_feature_values(spark):
+    many = many_rows(spark, 100_000, from_bank="id % 997", label="id % 997 > 700 AND id % 3 > 0")
+    forest = replace(FOREST, partitions=3).fit(many, num_trees=3, max_bins=2, max_depth=2)
+    vectors = forest.pipeline.stages[0].transform(many.in_fixed_order(3))
+    expected = RandomForestRegressor(numTrees=3, maxBins=2, maxDepth=2, seed=42).fit(vectors)
+    rules = [model.toDebugString.partition("\n")[2] for model in (forest.predictor, expected)]
+    assert rules[0] == rules[1]
+
+    values = many.rows.select(*FEATURES).toArrow().to_pandas().to_numpy()
+    for leaf in leaf_profile(forest, many.rows).collect():
         assert leaf.row_count == within_bounds(values, leaf).sum()
 
 
+def test_a_large_fit_does_not_depend_on_the_layout(examples, monkeypatch):
+    monkeypatch.setattr(mllib, "_LARGE_FIT_ROWS", 0)
+    family = replace(FOREST, partitions=4)
+    reordered = Examples.of(examples.rows.repartition(7).sortWithinPartitions("amount_paid"))
+    one, other = (family.fit(rows, num_trees=3) for rows in (examples, reordered))
+    assert column(one.score(examples.rows), "score") == column(other.score(examples.rows), "score")
+
+
+def test_copies_of_one_record_are_spread_over_the_partitions(spark):
+    copies = with_copy_numbers(many_rows(spark, 25_000, row_key="7").rows)
+    arranged = Examples.of(copies).in_fixed_order(5)
+    sizes = [row["count"] for row in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 25_000 and sizes == pytest.approx([5000] * 5, rel=0.1)
+
+
+def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
+    bucketizers = fit_bucketizers(many_rows(spark, 120_000, to_bank="id + 1"), [3, 4])
+    for bins, edges in {3: [40_000, 80_000], 4: [30_000, 60_000, 90_000]}.items():
+        assert bucketizers[bins].getSplitsArray()[1][2:-1] == pytest.approx(edges, rel=1e-12)
+
+
+def test_a_value_that_one_row_has_gets_a_bin(spark):
+    many = many_rows(spark, 200_000, to_bank="IF(id = 12345, 10, id % 5)", label="id = 12345")
+    assert HARD_RMSE.of(DECISION_TREE.fit(many, max_depth=1).score(many.rows)) == 0
+
+
+def test_heavily_repeated_records_get_all_their_bins(spark):
+    many = many_rows(spark, 500_000, row_key="id % 40", to_bank="id % 40")
+    assert count_cells(many, fit_bucketizers(many, [32])[32]).count == 32
+
+
+@pytest.mark.parametrize("family", [FOREST, BOOSTED_TREES, DECISION_TREE], ids=lambda f: f.name)
+def test_no_split_gains_enough_under_a_high_least_gain(examples, family):
+    scores = column(family.fit(examples, min_info_gain=5.0).score(examples.rows), "score")
+    assert len(set(scores)) == 1
+
+
 def test_cells_are_few_and_count_every_row(examples):
     cells = count_cells(examples, fit_bucketizers(examples, [3])[3])
     assert cells.count <= 2 * 3 ** len(FEATURES)
@@ -145,7 +190,7 @@ def test_a_trees_score_is_the_laundering_share_of_its_leaf(examples):
 @pytest.mark.parametrize(
     "search",
     [
-        Search(DECISION_TREE, {"max_depth": (1, 4, 9), "max_bins": (4, 40)}, HOLDOUT, HARD_RMSE),
+        Search(DECISION_TREE, {"max_depth": (1, 4, 9, 30), "max_bins": (4, 40)}, metric=HARD_RMSE),
         Search(DECISION_TREE, {"max_depth": (1, 4)}, HOLDOUT, SCORE_AUC),
         Search(LOGISTIC, {"penalty": (0.01,), "max_iter": (1, 3)}, THREE_FOLDS, HARD_RMSE),
         Search(LOGISTIC, {"l1_share": (0.0, 1.0)}, HOLDOUT, SCORE_AUC),

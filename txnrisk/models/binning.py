@@ -3,56 +3,48 @@
 A tree sees a feature only as one of a few quantile bins, so rows with the same bins and label are
 interchangeable to it. Counting them first gives the same tree from a table whose size is bounded by
 the bins and not by the data. The hundred passes of boosting then read that table, and the payments
-are read twice: once for the quantiles and once for the counts.
+are read only for the exact quantiles and for the counts.
 """
 
 import math
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.hashing import draw
-from txnrisk.functions.literals import doubles_sql
+from txnrisk.concurrency import together
 from txnrisk.models.examples import Examples
+from txnrisk.operators.ordered import exact_quantiles
 from txnrisk.storage.intermediate import checkpoint
 
 WEIGHT = "payments"
 
-# Like MLlib's own, the bins' edges are estimated from a sample. All rows are counted into the bins.
-_EDGE_SAMPLE_ROWS = 25_000
-
-# Exact for a sample of that size, so that the edges do not depend on the order of the rows.
-_QUANTILE_ACCURACY = 1_000_000
-
 _NUMERIC = {"ml_attr": {"type": "numeric"}}
 
 
 def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int, Bucketizer]:
-    """For each count, a stage that cuts every feature into at most that many quantile bins."""
-    bin_counts = sorted(set(bin_counts))
-    shares = sorted({i / bins for bins in bin_counts for i in range(1, bins)})
+    """For each count, a stage that cuts every feature into at most that many quantile bins.
 
-    def profile(name: str) -> str:
-        quantiles = f"percentile_approx(`{name}`, {doubles_sql(shares)}, {_QUANTILE_ACCURACY})"
-        some_values = f"slice(collect_set(`{name}`), 1, {max(bin_counts) + 1})"
-        return f"struct({quantiles} AS quantiles, {some_values} AS some_values) AS `{name}`"
-
-    one_in = math.ceil(examples.count / _EDGE_SAMPLE_ROWS)
-    sample = examples.rows.where(draw("edges", ["row_key"], one_in) == 0)
-    profiles = sample.selectExpr(*map(profile, examples.features)).first()
+    The edges are exact quantiles of all examples. A feature with no more values than bins gets a
+    bin for each value, however rare.
+    """
+    bin_counts = sorted(set(bin_counts))
+    quantiles, few_values = together(
+        examples.spark,
+        lambda: _quantiles(examples, bin_counts),
+        lambda: _few_values(examples, max(bin_counts)),
+    )
 
-    def splits(feature: Row, bins: int) -> list[float]:
-        if len(feature.some_values) <= bins:
-            return _splits(sorted(feature.some_values)[:-1])
-        return _splits([feature.quantiles[shares.index(i / bins)] for i in range(1, bins)])
+    def splits(feature: str, bins: int) -> list[float]:
+        if feature in few_values and len(few_values[feature]) <= bins:
+            return _splits(few_values[feature][:-1])
+        return _splits(quantiles[feature, bins])
 
     return {
         bins: Bucketizer(
-            splitsArray=[splits(feature, bins) for feature in profiles],
+            splitsArray=[splits(feature, bins) for feature in examples.features],
             inputCols=list(examples.features),
             outputCols=[f"{name}_bin" for name in examples.features],
             handleInvalid="keep",
@@ -61,18 +53,14 @@ def fit_bucketizers(examples: Examples, bin_counts: Iterable[int]) -> dict[int,
     }
 
 
-def count_cells(examples: Examples, bucketizer: Bucketizer, lots: int = 1) -> Examples:
-    """One example per label and combination of bins that occurs, with its count in `WEIGHT`.
-
-    With `lots`, the rows of each such cell are dealt at random into that many examples.
-    """
+def count_cells(examples: Examples, bucketizer: Bucketizer) -> Examples:
+    """One example per label and combination of bins that occurs, with its count in `WEIGHT`."""
     bins = bucketizer.getOutputCols()
-    cell = [*bins, "label", "lot"]
+    cell = [*bins, "label"]
     # The bucketizer marks its output as unordered categories, but bins have an order.
     ordered_bins = [F.col(name).alias(name, metadata=_NUMERIC) for name in bins]
     cells = (
         bucketizer.transform(examples.rows)
-        .withColumn("lot", draw("lot", ["row_key"], lots))
         .groupBy(*cell)
         .agg(F.count("*").alias(WEIGHT))
         .select(F.xxhash64(*cell).alias("row_key"), "label", *ordered_bins, WEIGHT)
@@ -85,6 +73,33 @@ def highest_value_up_to(splits: Sequence[float], bin_threshold: float) -> float:
     return math.nextafter(splits[math.floor(bin_threshold) + 1], -math.inf)
 
 
+def _quantiles(examples: Examples, bin_counts: list[int]) -> dict[tuple[str, int], list[float]]:
+    """Per feature and count of bins, the values at which all bins but the last end."""
+    parts = math.lcm(*bin_counts)
+    values = examples.rows.unpivot([], list(examples.features), "feature", "value")
+    edges = (
+        exact_quantiles(values, "feature", "value", parts)
+        .withColumn("bins", F.explode(F.lit(bin_counts)))
+        .where(f"part_no < {parts} AND part_no % ({parts} div bins) = 0")
+    )
+    quantiles = defaultdict(list)
+    for edge in edges.collect():
+        quantiles[edge.feature, edge.bins].append(edge.value)
+    return quantiles
+
+
+def _few_values(examples: Examples, most: int) -> dict[str, list[float]]:
+    """The sorted values of at least those features that have no more than `most`."""
+    # The estimate is good to a few percent, and only keeps the large sets from being gathered.
+    estimates = examples.rows.agg(*map(F.approx_count_distinct, examples.features)).first()
+    sets = [
+        F.sort_array(F.collect_set(name)).alias(name)
+        for name, estimate in zip(examples.features, estimates, strict=True)
+        if estimate <= 2 * most
+    ]
+    return examples.rows.agg(*sets).first().asDict() if sets else {}
+
+
 def _splits(edges: list[float]) -> list[float]:
     """Cut just above each edge. A value that is several edges gets a bin to itself."""
     cuts = set()

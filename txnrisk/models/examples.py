@@ -8,10 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.splits import is_train
+from txnrisk.operators.splits import COPY_NO, is_train
 from txnrisk.schema import FEATURES
 from txnrisk.storage.intermediate import cached
 
+# More tasks than this would only burden the scheduler.
+_MAX_TASKS = 50_000
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -37,12 +40,19 @@ class Examples:
 
         A fit is up to hundreds of passes, and a pass over nearly empty partitions is all overhead.
         """
-        return self.rows.coalesce(self._tasks(rows_per_task))
+        return self.rows.coalesce(self.tasks(rows_per_task))
+
+    def in_fixed_order(self, partitions: int) -> DataFrame:
+        """The rows, shuffled into partitions and an order that depend on nothing but themselves.
+
+        Rows that share their key are spread by their `COPY_NO`, if they have one.
+        """
+        keys = ["row_key", COPY_NO] if COPY_NO in self.rows.columns else ["row_key"]
+        return self.rows.repartition(partitions, *keys).sortWithinPartitions(*keys, "label")
 
-    def in_fixed_order(self, rows_per_task: float) -> DataFrame:
-        """The rows, shuffled into partitions and an order that depend on nothing but themselves."""
-        partitioned = self.rows.repartition(self._tasks(rows_per_task), "row_key")
-        return partitioned.sortWithinPartitions("row_key", "label")
+    def tasks(self, rows_per_task: float) -> int:
+        """The number of tasks that gives each about `rows_per_task` rows."""
+        return min(max(1, math.ceil(self.count / rows_per_task)), _MAX_TASKS)
 
     def divide(self, conditions: Sequence[Column]) -> list[tuple["Examples", "Examples"]]:
         """For each condition, the examples that meet it and the others, counted in one pass."""
@@ -68,12 +78,6 @@ class Examples:
         """The same examples with other columns as their features."""
         return replace(self, features=tuple(features))
 
-    @property
-    def has_categories(self) -> bool:
-        """True if a feature is marked as an unordered category."""
-        marks = [self.rows.schema[name].metadata.get("ml_attr", {}) for name in self.features]
-        return any(mark.get("type") == "nominal" for mark in marks)
-
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.count
@@ -87,9 +91,6 @@ class Examples:
             )
         return self
 
-    def _tasks(self, rows_per_task: float) -> int:
-        return min(max(1, math.ceil(self.count / rows_per_task)), 2**31 - 1)
-
     def _part(self, condition: Column, count: int, positives: int) -> "Examples":
         return Examples(self.rows.where(condition), self.features, count, positives)
 

@@ -9,18 +9,20 @@ from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegress
 
 from txnrisk.models.logistic import LogisticFamily
 from txnrisk.models.mllib import (
-    BaggedFamily,
     BinnedFamily,
     MarginFamily,
+    MLlibFamily,
     ScaledFamily,
     SingleTreeFamily,
 )
 
 SEED = 42
 
-FOREST = BaggedFamily(
+_TREE_DEFAULTS = {"max_depth": 5, "max_bins": 32, "min_info_gain": 0.0}
+
+FOREST = MLlibFamily(
     "rf",
-    defaults={"num_trees": 20, "max_depth": 5, "max_bins": 32},
+    defaults={"num_trees": 20, **_TREE_DEFAULTS},
     estimator=RandomForestRegressor,
     fixed={"seed": SEED},
     rows_per_task=25_000,
@@ -28,16 +30,14 @@ FOREST = BaggedFamily(
 
 BOOSTED_TREES = BinnedFamily(
     "gbt",
-    defaults={"max_iter": 20, "step_size": 0.1, "max_depth": 5, "max_bins": 32},
+    defaults={"max_iter": 20, "step_size": 0.1, **_TREE_DEFAULTS},
     estimator=GBTRegressor,
     fixed={"seed": SEED},
 )
 
-# A fitted tree lives in one JVM, and a deep one would grow with the data. A least share per leaf
-# holds it to a million leaves, and changes nothing up to a million training rows.
 DECISION_TREE = SingleTreeFamily(
     "dt",
-    defaults={"max_depth": 5, "max_bins": 32, "min_weight_fraction_per_node": 1e-6},
+    defaults={**_TREE_DEFAULTS, "min_weight_fraction_per_node": 0.0},
     estimator=DecisionTreeClassifier,
     fixed={"seed": SEED, "cache_node_ids": True},
     rows_per_task=250_000,

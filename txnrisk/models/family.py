@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from txnrisk.concurrency import in_parallel
 from txnrisk.functions.hashing import draw
 from txnrisk.models.examples import Examples
 from txnrisk.models.metrics import Metric
-from txnrisk.models.model import RiskModel
+from txnrisk.models.model import RiskModel, with_outcomes
 
 Settings = Mapping[str, Any]
 
@@ -78,13 +77,9 @@ class Family(ABC):
         self, rest: Examples, held_out: DataFrame, candidates: Sequence[Settings], metric: Metric
     ) -> dict[int, float | None]:
         """The metric of each candidate on one fold, by the candidate's place."""
-        models = self._fit_all(rest, candidates)
-
-        def score(place: int) -> DataFrame:
-            return models[place].score(held_out).withColumn("candidate", F.lit(place))
-
-        scored = in_parallel(rest.spark, score, range(len(models)))
-        return metric.per("candidate", reduce(DataFrame.unionByName, scored))
+        outcomes = with_outcomes(held_out, self._fit_all(rest, candidates))
+        scored = outcomes.select("label", F.posexplode("outcomes").alias("candidate", "outcome"))
+        return metric.per("candidate", scored.select("candidate", "label", "outcome.*"))
 
     def _complete(self, settings: Settings) -> Settings:
         if unknown := sorted(set(settings) - set(self.defaults)):

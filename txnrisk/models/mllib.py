@@ -17,12 +17,10 @@ from txnrisk.models.examples import Examples
 from txnrisk.models.family import Family, Settings
 from txnrisk.models.metrics import Metric
 from txnrisk.models.model import RiskModel, linear_formula
-from txnrisk.models.trees import leaves, with_leaf_numbers
-from txnrisk.storage.intermediate import small_table
+from txnrisk.models.trees import leaf_paths, with_leaf_numbers
 
 # A running MLlib fit caches its own copy of its rows, so large fits take turns. Small ones mostly
-# wait for the scheduler and run all at once. They can also afford the shuffle that makes a model
-# the same however the input is laid out.
+# wait for the scheduler and run all at once. Neither changes a model.
 _LARGE_FIT_ROWS = 1_000_000
 _LARGE_FIT_TURNS = threading.BoundedSemaphore(3)
 
@@ -35,11 +33,16 @@ class MLlibFamily(Family):
     """A family whose `estimator` reads the features as they are.
 
     Settings, and the `fixed` ones that cannot be chosen, are its parameters in snake case.
+
+    MLlib draws its random numbers per partition. So the training rows are always dealt by their key
+    into `partitions` and sorted there, and a model depends on nothing but those rows and this
+    number. By default there is one partition per `rows_per_task` training rows.
     """
 
     estimator: type[Estimator]
     fixed: Settings = field(default_factory=dict)
     rows_per_task: int = 50_000
+    partitions: int | None = None
 
     def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
         return [
@@ -53,9 +56,8 @@ class MLlibFamily(Family):
         """Per candidate, the stage that packs the features and the fitted predictor."""
         assembler = _assembler(examples, "features")
         is_large = examples.count > _LARGE_FIT_ROWS
-        arrange = examples.in_tasks_of if is_large else examples.in_fixed_order
-        rows = arrange(self.rows_per_task).withMetadata("label", _BINARY_LABEL)
-        vectors = assembler.transform(rows)
+        rows = examples.in_fixed_order(self.partitions or examples.tasks(self.rows_per_task))
+        vectors = assembler.transform(rows.withMetadata("label", _BINARY_LABEL))
 
         def fit(settings: Settings) -> list[Transformer]:
             chosen = {**self.fixed, **settings}
@@ -94,8 +96,6 @@ class MarginFamily(MLlibFamily):
 class BinnedFamily(MLlibFamily):
     """A tree family that is fitted on weighted cells. Candidates with equal bins share them."""
 
-    lots_per_cell = 1
-
     def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
         bucketizers = fit_bucketizers(examples, [settings["max_bins"] for settings in candidates])
 
@@ -103,7 +103,7 @@ class BinnedFamily(MLlibFamily):
             # One bin more, for the one that the bucketizer leaves empty.
             on_cells = {"max_bins": bins + 1, "weight_col": WEIGHT}
             own = [{**one, **on_cells} for one in candidates if one["max_bins"] == bins]
-            cells = count_cells(examples, bucketizers[bins], self.lots_per_cell)
+            cells = count_cells(examples, bucketizers[bins])
             fitted = self._fit_stages(cells, own)
             return (
                 RiskModel(PipelineModel([bucketizers[bins], *stages]), examples.features)
@@ -115,23 +115,6 @@ class BinnedFamily(MLlibFamily):
         return [next(by_bins[settings["max_bins"]]) for settings in candidates]
 
 
-class BaggedFamily(BinnedFamily):
-    """A forest. Each tree draws its own sample of the examples, for which cells are too coarse.
-
-    So the trees draw single payments while those are few, and lots of like payments once that is
-    sure to be the smaller table.
-    """
-
-    lots_per_cell = 32
-
-    def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        bins = max(settings["max_bins"] for settings in candidates)
-        most_lots = 2 * bins ** len(examples.features) * self.lots_per_cell
-        if examples.count <= most_lots or examples.has_categories:
-            return MLlibFamily._fit_all(self, examples, candidates)
-        return super()._fit_all(examples, candidates)
-
-
 class SingleTreeFamily(BinnedFamily):
     """A classification tree. It grows from the top, so a shallow tree is a deep one cut off."""
 
@@ -147,23 +130,23 @@ class SingleTreeFamily(BinnedFamily):
         grown = [one for place, one in enumerate(deepened) if one not in deepened[:place]]
         trees = self._fit_all(rest, grown)
 
-        def decisions(tree_settings: Settings) -> DataFrame:
-            tree = trees[grown.index(tree_settings)]
-            places = [place for place, one in enumerate(deepened) if one == tree_settings]
-            by_leaf = [
-                (leaf.leaf_no, place, leaf.value_at_depth(candidates[place]["max_depth"]))
-                for leaf in leaves(rest.spark, tree)
-                for place in places
+        def reached(tree_no: int) -> DataFrame:
+            cuts = [
+                F.struct(F.lit(place).alias("candidate"), F.lit(own["max_depth"]).alias("depth"))
+                for place, own in enumerate(candidates)
+                if deepened[place] == grown[tree_no]
             ]
-            reached = (
-                with_leaf_numbers(tree, held_out)
+            return (
+                with_leaf_numbers(trees[tree_no], held_out)
                 .groupBy(F.col("leaf_nos")[0].alias("leaf_no"), "label")
                 .agg(F.count("*").alias(WEIGHT))
+                .select("*", F.lit(tree_no).alias("tree_no"), F.inline(F.array(*cuts)))
             )
-            schema = "leaf_no int, candidate int, prediction double"
-            return reached.join(small_table(rest.spark, by_leaf, schema), "leaf_no")
 
-        judged = reduce(DataFrame.unionByName, in_parallel(rest.spark, decisions, grown))
+        counts = reduce(DataFrame.union, in_parallel(rest.spark, reached, range(len(trees))))
+        judged = counts.join(leaf_paths(rest.spark, trees), ["tree_no", "leaf_no"]).withColumn(
+            "prediction", F.expr("outputs[least(depth, size(outputs) - 1)]")
+        )
         return metric.per("candidate", judged, WEIGHT)
 
 

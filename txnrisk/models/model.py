@@ -63,6 +63,14 @@ class RiskModel:
         return cls(PipelineModel.load(f"{folder}/pipeline"), tuple(card.features), card.threshold)
 
 
+def with_outcomes(rows: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
+    """Add `outcomes`: the `score` and `prediction` of each model, all from one pass."""
+    names = [f"_outcome_{place}" for place in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        rows = model.score(rows).select(*rows.columns, F.struct("score", "prediction").alias(name))
+    return rows.withColumn("outcomes", F.array(*names)).drop(*names)
+
+
 def linear_formula(intercept: float, weights: Sequence[float], terms: Sequence[str]) -> str:
     """SQL for the intercept plus each weight times its term."""
     products = [f"{double_sql(w)} * {term}" for w, term in zip(weights, terms, strict=True)]

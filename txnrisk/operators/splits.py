@@ -11,6 +11,10 @@ from txnrisk.schema import ACCOUNTS, FEATURES
 
 TRAIN_PERCENT = 70
 
+COPY_NO = "copy_no"
+
+_COPIES_PER_BUNDLE = 10_000
+
 
 def with_decoded_accounts(payments: DataFrame) -> DataFrame:
     """Replace both hex accounts by their decimal text, or by null if they are malformed."""
@@ -49,6 +53,18 @@ def with_keyless_split(
     return rows.withColumn("data_split", _side(draw("split", list(columns), 100), train_percent))
 
 
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add `COPY_NO`, which numbers equal rows from 0 and so tells them apart.
+
+    Copies are counted and then made anew in bundles, so no task holds all copies of a hot row.
+    """
+    size = _COPIES_PER_BUNDLE
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.selectExpr("*", f"explode(sequence(0, _copies - 1, {size})) AS _first")
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {size}, _copies) - 1))")
+    return bundles.repartition(*bundles.columns).select(*rows.columns, numbers.alias(COPY_NO))
+
+
 def is_train() -> Column:
     """True for the training rows of a table that has `data_split`."""
     return F.col("data_split") == "train"
