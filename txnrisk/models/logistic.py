@@ -12,8 +12,9 @@ other change of unit, which therefore needs no pass of its own.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -40,12 +41,16 @@ _CERTAIN_MARGIN = 40.0
 
 @dataclass(frozen=True)
 class Problem:
-    """One fit to make. `subset` names its rows; see `fit_logistic`."""
+    """One fit to make. `subset` names its rows; see `fit_logistic`.
+
+    `start` is the intercept and the weights of a similar fit, from which fewer steps are needed.
+    """
 
     penalty: float
     l1_share: float = 0.0
     max_iter: int = 100
     subset: int = 0
+    start: tuple[float, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class LogisticFamily(Family):
         ]
         fits = fit_logistic(train, problems, ~held_out)
         distinct = list(dict.fromkeys(fits))
-        scored = with_margins(train.rows, distinct, held_out).selectExpr(
+        scored = _with_margins(train.rows, distinct, held_out).selectExpr(
             "fit_no", "label", "margin AS score", "double(margin > 0) AS prediction"
         )
         results = metric.per("fit_no", scored)
@@ -115,19 +120,36 @@ def fit_logistic(
     if not problems:
         return []
     in_subset = F.lit(True) if in_subset is None else in_subset
-    classes = _class_moments(examples, {problem.subset for problem in problems}, in_subset)
+    subsets = sorted({problem.subset for problem in problems})
+    subset = F.explode(nested_literal(subsets, "array<int>")).alias("subset")
+    rows = examples.in_tasks_of(_ROW_FITS_PER_TASK / len(subsets)).select("*", subset)
+    moments = class_moments(rows.where(in_subset), examples.features)
+    classes = {number: [row for row in moments if row.subset == number] for number in subsets}
+    class_sums = partial(_class_sums, examples, in_subset=in_subset)
+    return descend(problems, examples.features, classes, class_sums, balanced)
+
+
+def descend(
+    problems: Sequence[Problem],
+    features: tuple[str, ...],
+    classes: Mapping[int, list[Row]],
+    class_sums: Callable[[Sequence[LogisticFit]], Mapping[LogisticFit, list[Row]]],
+    balanced: bool = False,
+) -> list[LogisticFit]:
+    """Take the Newton steps of all problems together, given each subset's `class_moments`.
 
+    `class_sums` makes one pass, and gives per fit and label the `loss`, `gradient` and `curvature`.
+    """
     # Problems that differ only in `max_iter` are points on one descent.
     descents = {}
     for problem in sorted(problems, key=lambda problem: -problem.max_iter):
         key = replace(problem, max_iter=0)
         if key not in descents:
-            own_classes = [row for row in classes if row.subset == problem.subset]
-            descents[key] = _Descent(problem, examples.features, own_classes, balanced)
+            descents[key] = _Descent(problem, features, classes[problem.subset], balanced)
 
     while running := [descent for descent in descents.values() if descent.proposal]:
         proposals = list(dict.fromkeys(descent.proposal for descent in running))
-        sums = _class_sums(examples, proposals, in_subset)
+        sums = class_sums(proposals)
         for descent in running:
             descent.advance(sums[descent.proposal])
     return [descents[replace(problem, max_iter=0)].after(problem.max_iter) for problem in problems]
@@ -139,7 +161,7 @@ def fit_converged(examples: Examples, penalty: float, balanced: bool = False) ->
     return fit.as_model()
 
 
-def with_margins(rows: DataFrame, fits: Sequence[LogisticFit], applies: Column) -> DataFrame:
+def _with_margins(rows: DataFrame, fits: Sequence[LogisticFit], applies: Column) -> DataFrame:
     """Repeat each row for every fit that `applies` to it, adding `fit_no`, `subset` and `margin`.
 
     The standardised features are added as `z1`, `z2` and so on; `z0` is 1, for the intercept.
@@ -163,18 +185,14 @@ def with_margins(rows: DataFrame, fits: Sequence[LogisticFit], applies: Column)
     )
 
 
-def _class_moments(examples: Examples, subsets: set[int], in_subset: Column) -> list[Row]:
-    """Per subset and label: the number of `rows`, and the moments and extremes of the features."""
+def class_moments(rows: DataFrame, features: Sequence[str]) -> list[Row]:
+    """Per `subset` and label: the number of `rows`, and the features' moments and extremes."""
 
     def per_feature(function: str) -> str:
-        return f"array({', '.join(f'{function}(`{name}`)' for name in examples.features)})"
+        return f"array({', '.join(f'{function}(`{name}`)' for name in features)})"
 
-    subset = F.explode(nested_literal(sorted(subsets), "array<int>")).alias("subset")
     return (
-        examples.in_tasks_of(_ROW_FITS_PER_TASK / len(subsets))
-        .select("*", subset)
-        .where(in_subset)
-        .groupBy("subset", "label")
+        rows.groupBy("subset", "label")
         .agg(
             F.expr("count(*) AS rows"),
             F.expr(f"{per_feature('avg')} AS means"),
@@ -198,7 +216,7 @@ def _class_sums(
     )
     rows = examples.in_tasks_of(_ROW_FITS_PER_TASK / len(fits))
     sums = (
-        with_margins(rows, fits, in_subset)
+        _with_margins(rows, fits, in_subset)
         .selectExpr("*", "exp(-abs(margin)) AS odds")
         .selectExpr("*", "IF(margin > 0, 1, odds) / (1 + odds) AS p")
         .groupBy("fit_no", "label")
@@ -235,12 +253,14 @@ class _Descent:
         self.row_weights = shares / counts
         correction = 1.0 if balanced else counts.sum() / (counts.sum() - 1)
         means, scales = _standardisation(classes, shares, correction)
+        intercept, *weights = problem.start or (math.log(shares[1] / shares[0]), *zeros)
         self.accepted = []
         self.proposal = replace(
             start,
             means=tuple(means.tolist()),
             scales=tuple(scales.tolist()),
-            intercept=math.log(shares[1] / shares[0]),
+            intercept=intercept,
+            weights=tuple(np.where(scales > 0, weights, 0.0).tolist()),
             saw_both_classes=True,
         )
 
