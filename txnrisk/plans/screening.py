@@ -4,6 +4,7 @@ Every row of the log counts, repeats too. Measures of scores use the rows with a
 known label; measures of decisions use the rows whose decision and label are each 0 or 1.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ from txnrisk.sources.tables import read_table
 
 _SCREENER = ["screener"]
 
+# In this unit even the largest double can be squared, and summed over any number of rows.
+_HUGE_UNIT = 2.0**600
+
 
 def with_known_label(log: DataFrame) -> DataFrame:
     """The rows of the log whose `true_label` is 0 or 1, with that column named `label`."""
@@ -41,9 +45,10 @@ def prediction_rmse(spark: SparkSession, tables: str) -> DataFrame:
     """Give the root mean squared error of each system's unclipped scores and of its decisions."""
 
     def error_of(name: str, usable: Column) -> list[Column]:
-        squared = F.when(usable, F.pow(F.col(name) - F.col("label"), 2))
-        rmse = F.sqrt(F.avg(squared))
-        return [F.count(squared).alias(f"{name}_rows"), rmse.alias(f"{name}_rmse")]
+        error = F.when(usable, F.col(name) - F.col("label"))
+        plain, huge = (unit * F.sqrt(F.avg(F.pow(error / unit, 2))) for unit in (1.0, _HUGE_UNIT))
+        rmse = F.when(plain < math.inf, plain).otherwise(huge)
+        return [F.count(error).alias(f"{name}_rows"), rmse.alias(f"{name}_rmse")]
 
     log = with_known_label(read_table(spark, tables, "screening_scores"))
     return log.groupBy("screener").agg(
