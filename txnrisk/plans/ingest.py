@@ -18,21 +18,31 @@ PAYMENTS_VIEW = "exported_payments"
 
 
 def register_exports(
-    spark: SparkSession, paths: str | Sequence[str], view: str = PAYMENTS_VIEW
+    spark: SparkSession, paths: str | Sequence[str], view: str = PAYMENTS_VIEW, sep: str = ","
 ) -> DataFrame:
     """Load exports leniently, with decoded accounts, as a SQL view, and return the view's rows."""
-    lines = exports.record_lines(exports.read_lines(spark, paths))
-    exports.lenient_records(lines).createOrReplaceTempView(view)
-    return spark.sql("SELECT * FROM IDENTIFIER(:view)", args={"view": view})
+    lines = exports.record_lines(exports.read_text(spark, paths), sep=sep)
+    return serve_as_view(exports.lenient_records(lines, sep), view)
+
+
+def serve_as_view(rows: DataFrame, view: str = PAYMENTS_VIEW) -> DataFrame:
+    """Register the rows as a SQL view, and return them as read through it."""
+    rows.createOrReplaceTempView(view)
+    return rows.sparkSession.sql("SELECT * FROM IDENTIFIER(:view)", args={"view": view})
 
 
 def load_strictly(
-    spark: SparkSession, paths: str | Sequence[str], quarantine: str, wrapped: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    quarantine: str,
+    wrapped: bool = False,
+    sep: str = ",",
 ) -> DataFrame:
     """Return the valid records of exports, and write the other lines to the `quarantine` table."""
-    lines = exports.record_lines(exports.read_lines(spark, paths), wrapped)
-    replace_table(exports.rejected_records(lines), quarantine)
-    return exports.valid_records(lines).drop("file_name")
+    named = exports.record_lines(exports.read_lines(spark, paths), wrapped, sep)
+    replace_table(exports.rejected_records(named, sep), quarantine)
+    lines = exports.record_lines(exports.read_text(spark, paths), wrapped, sep)
+    return exports.valid_records(lines, sep)
 
 
 def load_payment_files(spark: SparkSession, tables: str) -> DataFrame:

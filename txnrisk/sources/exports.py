@@ -5,8 +5,12 @@ by position, which tells the two accounts apart. The files are read as text and
 because the CSV reader would treat quotes as syntax and accept near-numbers such as "1e3" for an
 exact amount.
 
-An export is one file, or a folder `export=<escaped name>` that holds it in several parts. Spark
-passes over files whose name starts with "_" or ".", so deliver under such a name and then rename.
+`sep` is the character between the fields, where a function takes it.
+
+An export is one file, or a folder `export=<name>` that holds it in several parts. A name may be
+longer or stranger than a file system allows, so restored exports are stored under a digest, and a
+manifest beside them has the real names. Spark passes over files whose name starts with "_" or ".",
+so deliver under such a name and then rename.
 """
 
 from collections.abc import Sequence
@@ -22,15 +26,18 @@ from txnrisk.functions.fields import (
     matches,
     parse_number,
 )
+from txnrisk.operators.joins import lookup
 from txnrisk.schema import ACCOUNTS, AMOUNTS, BANKS, RECORD_COLUMNS, RECORD_TYPES, record_schema
 from txnrisk.sources.tables import file_stream
+from txnrisk.storage.folders import list_names
 
-HEADER_START = "Timestamp,"
+FIRST_HEADER_FIELD = "Timestamp"
 
 VALID_SCHEMA = f"file_name string, {record_schema()}"
 REJECTED_SCHEMA = "file_name string, line_text string, reason string"
 
 _PARTS_PREFIX = "export="
+_MANIFEST = "_manifest/names"
 
 # Only a line feed ends a line, so that a quarantined line keeps its carriage returns.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -42,17 +49,34 @@ _FIELD_RULES = (
     ("label", ("is_laundering",), "[01]"),
 )
 _FIELD_PATTERNS = {name: pattern for _, names, pattern in _FIELD_RULES for name in names}
-_VALID_RECORD = ",".join(_FIELD_PATTERNS.get(name, '[^,"]++') for name in RECORD_COLUMNS)
+
+
+def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read exports from files or folders as rows of `line_text`."""
+    return _stored_lines(spark, paths).select("line_text")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read exports from files or folders as rows of `file_name` and `line_text`."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(paths))
+    return with_real_names(_stored_lines(spark, paths), paths)
+
+
+def with_real_names(rows: DataFrame, paths: str | Sequence[str]) -> DataFrame:
+    """Replace the digests in `file_name` by the names in the manifests of the folders `paths`."""
+    spark = rows.sparkSession
+    manifests = [f"{path}/{_MANIFEST}" for path in _as_list(paths)]
+    if not (manifests := [folder for folder in manifests if list_names(spark, folder)]):
+        return rows
+    names = spark.read.schema("file_name string, real_name string").parquet(*manifests).distinct()
+    named = lookup(rows, names, "file_name")
+    return named.withColumn("file_name", F.coalesce("real_name", "file_name")).select(rows.columns)
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """Watch a folder for exports and stream them as rows of `file_name` and `line_text`."""
+    """Watch a folder for exports and stream them as rows of `file_name` and `line_text`.
+
+    Restored exports come under their digests; apply `with_real_names` to each batch.
+    """
     return _named_lines(file_stream(spark).options(**_TEXT_OPTIONS).text(inbox))
 
 
@@ -62,6 +86,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     Each task writes its own part of an export, so one huge export needs no shuffle and no single
     task. The order of lines is not kept; no reader here depends on it.
     """
+    _add_to_manifest(lines, folder)
     _by_export(lines).write.mode("append").partitionBy("export").text(folder, lineSep="\n")
 
 
@@ -69,6 +94,9 @@ def write_line_stream(lines: DataFrame, folder: str, checkpoint: str) -> None:
     """Like `write_lines`, for the lines that a stream has gained since the last call."""
     writer = _by_export(lines).writeStream.trigger(availableNow=True).partitionBy("export")
     writer.start(folder, "text", lineSep="\n", checkpointLocation=checkpoint).awaitTermination()
+    names = lines.select("file_name").writeStream.trigger(availableNow=True)
+    names = names.foreachBatch(lambda batch, _: _add_to_manifest(batch, folder))
+    names.start(checkpointLocation=f"{checkpoint}_names").awaitTermination()
 
 
 def export_location(file_uri: Column) -> Column:
@@ -78,19 +106,18 @@ def export_location(file_uri: Column) -> Column:
 
 
 def export_name(file_uri: Column) -> Column:
-    """The name of the export that a file is, or is a part of."""
+    """The stored name of the export that a file is, or is a part of."""
     tail = F.substring_index(file_uri, "/", -2)
     folder = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
+    name = F.when(tail.startswith(_PARTS_PREFIX), folder).otherwise(F.substring_index(tail, "/", -1))
     # In a URI a plus sign is itself, not a space.
-    file = F.replace(F.substring_index(tail, "/", -1), F.lit("+"), F.lit("%2B"))
-    escaped = F.when(tail.startswith(_PARTS_PREFIX), F.replace(folder, F.lit("~"), F.lit("%")))
-    return F.url_decode(escaped.otherwise(file))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def record_lines(lines: DataFrame, wrapped: bool = False) -> DataFrame:
+def record_lines(lines: DataFrame, wrapped: bool = False, sep: str = ",") -> DataFrame:
     """Add `record_text`, the `bare_text` of a line, and drop blank lines and headers."""
-    records = lines.withColumn("record_text", bare_text(wrapped))
-    return records.where(f"record_text != '' AND NOT startswith(record_text, '{HEADER_START}')")
+    records, text = lines.withColumn("record_text", bare_text(wrapped)), F.col("record_text")
+    return records.where((text != "") & ~text.startswith(FIRST_HEADER_FIELD + sep))
 
 
 def bare_text(wrapped: bool = False) -> Column:
@@ -104,23 +131,27 @@ def bare_text(wrapped: bool = False) -> Column:
     return F.expr(f"string(substring(binary(line_text), 1 + {quotes}, {end} - 2 * {quotes}))")
 
 
-def has_all_fields() -> Column:
+def has_all_fields(sep: str = ",") -> Column:
     """True if `record_text` has exactly the eleven fields, whatever they hold."""
-    return matches(F.col("record_text"), ",".join("[^,]*+" for _ in RECORD_COLUMNS))
+    gap = _sep_pattern(sep)
+    return matches(F.col("record_text"), gap.join(f"[^{gap}]*+" for _ in RECORD_COLUMNS))
 
 
-def is_valid() -> Column:
+def is_valid(sep: str = ",") -> Column:
     """True if `record_text` fits the declared schema, which allows no empty field."""
-    return matches(F.col("record_text"), _VALID_RECORD)
+    gap = _sep_pattern(sep)
+    fields = [_FIELD_PATTERNS.get(name, f'[^{gap}"]++') for name in RECORD_COLUMNS]
+    return matches(F.col("record_text"), gap.join(fields))
 
 
-def valid_records(records: DataFrame) -> DataFrame:
-    """The valid ones among `record_lines`, as `file_name` and the eleven typed columns."""
+def valid_records(records: DataFrame, sep: str = ",") -> DataFrame:
+    """The valid ones among `record_lines`, as any `file_name` and the eleven typed columns."""
     typed = [_field(name).try_cast(kind).alias(name) for name, kind in RECORD_TYPES.items()]
-    return _with_fields(records.where(is_valid())).select("file_name", *typed)
+    source = [name for name in records.columns if name == "file_name"]
+    return _with_fields(records.where(is_valid(sep)), sep).select(*source, *typed)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, sep: str = ",") -> DataFrame:
     """The invalid ones among `record_lines`, with the first rule that each breaks as `reason`."""
     reason = (
         F.when(F.size("_fields") != len(RECORD_COLUMNS), "field_count")
@@ -130,14 +161,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
     for rule, names, pattern in _FIELD_RULES:
         for name in names:
             reason = reason.when(~matches(_field(name), pattern), rule)
-    rejected = _with_fields(records.where(~is_valid()))
+    rejected = _with_fields(records.where(~is_valid(sep)), sep)
     return rejected.withColumn("reason", reason).drop("_fields", "record_text")
 
 
-def lenient_records(records: DataFrame) -> DataFrame:
+def lenient_records(records: DataFrame, sep: str = ",", raw: Sequence[str] = ()) -> DataFrame:
     """Every one of `record_lines` that has eleven fields, with null for what cannot be read.
 
-    Accounts are decoded from hex. Amounts are doubles, so exponents and third decimals pass.
+    Accounts are decoded from hex. Amounts are doubles, so exponents and third decimals pass. The
+    fields named in `raw` are also given as they were written, in `<name>_text`.
     """
 
     def read(name: str) -> Column:
@@ -149,16 +181,40 @@ def lenient_records(records: DataFrame) -> DataFrame:
             return parse_number(_field(name), SMALL_NUMBER, "int")
         return F.nullif(_field(name), F.lit(""))
 
-    complete = _with_fields(records.where(has_all_fields()))
-    return complete.select(*[read(name).alias(name) for name in RECORD_COLUMNS])
+    complete = _with_fields(records.where(has_all_fields(sep)), sep)
+    as_written = [_field(name).alias(f"{name}_text") for name in raw]
+    return complete.select(*[read(name).alias(name) for name in RECORD_COLUMNS], *as_written)
+
+
+def _as_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _stored_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(_as_list(paths)))
+
+
+def _sep_pattern(sep: str) -> str:
+    """The delimiter as a regular expression."""
+    if len(sep) != 1 or sep.isalnum() or sep in '"+-.\r\n':
+        raise ValueError(f"{sep!r} cannot stand between the fields of an export")
+    return rf"\x{{{ord(sep):x}}}"
+
+
+def _stored_name() -> Column:
+    return F.sha2("file_name", 256)
+
+
+def _add_to_manifest(lines: DataFrame, folder: str) -> None:
+    names = lines.select("file_name").distinct()
+    entries = names.select(_stored_name().alias("file_name"), F.col("file_name").alias("real_name"))
+    entries.write.parquet(f"{folder}/{_MANIFEST}", "append")
 
 
 def _by_export(lines: DataFrame) -> DataFrame:
-    # With "~" for "%", neither the partition writer nor a URI escapes the name any further.
-    name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
     # Readers drop a byte order mark at the start of a file, so a blank line goes before one.
     text = r"IF(startswith(line_text, '\uFEFF'), '\n' || line_text, line_text)"
-    return lines.selectExpr(f"{name} AS export", f"{text} AS line_text")
+    return lines.select(_stored_name().alias("export"), F.expr(text).alias("line_text"))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -166,10 +222,11 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
+def _with_fields(records: DataFrame, sep: str) -> DataFrame:
     # Exploding a single element stops later filters from being pushed below the split, where each
     # mention of a field would split the line again.
-    return records.withColumn("_fields", F.explode(F.array(F.split("record_text", ","))))
+    # A delimiter with a backslash is split at directly, without the cost of a regular expression.
+    return records.withColumn("_fields", F.explode(F.array(F.split("record_text", "\\" + sep))))
 
 
 def _field(name: str) -> Column:

@@ -24,10 +24,12 @@ class ExportStore:
 
     A run commits its share of all three at once, so a run that stops leaves no trace and can simply
     be repeated. An export is known by its name alone, and must be complete when it is delivered.
+    `sep` stands between the fields of all exports.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sep: str = ","):
         self.spark = spark
+        self.sep = sep
         self._runs = Versions(spark, path)
 
     def records(self) -> DataFrame:
@@ -50,7 +52,7 @@ class ExportStore:
         new = self._new_files(paths)
         names = {(name,) for name in new.values()}
         if names:
-            lines = exports.read_lines(self.spark, list(new))
+            lines = exports.with_real_names(exports.read_lines(self.spark, list(new)), paths)
             self._commit_run(lines, small_table(self.spark, names, "file_name string"), wrapped)
         return len(names)
 
@@ -64,13 +66,15 @@ class ExportStore:
         return count
 
     def _commit_run(self, lines: DataFrame, names: DataFrame, wrapped: bool) -> None:
-        records = exports.record_lines(lines, wrapped)
+        records = exports.record_lines(lines, wrapped, self.sep)
+        valid = exports.valid_records(records, self.sep)
+        rejected = exports.rejected_records(records, self.sep)
 
         def write(run: str) -> None:
             together(
                 self.spark,
-                lambda: exports.valid_records(records).write.parquet(f"{run}/records"),
-                lambda: exports.rejected_records(records).write.parquet(f"{run}/quarantine"),
+                lambda: valid.write.parquet(f"{run}/records"),
+                lambda: rejected.write.parquet(f"{run}/quarantine"),
             )
             self._tally(run, names).write.parquet(f"{run}/files")
 
@@ -78,14 +82,15 @@ class ExportStore:
 
     def _new_files(self, paths: str | Sequence[str]) -> dict[str, str]:
         """The export name of each file to read. Of two exports with one name, the first is read."""
-        uris = [(uri,) for uri in exports.read_lines(self.spark, paths).inputFiles()]
+        uris = [(uri,) for uri in exports.read_text(self.spark, paths).inputFiles()]
         listed = small_table(self.spark, uris, "uri string").select(
             "uri",
             exports.export_name(F.col("uri")).alias("file_name"),
             exports.export_location(F.col("uri")).alias("location"),
         )
         new = (
-            listed.join(self.files().select("file_name"), "file_name", "left_anti")
+            exports.with_real_names(listed, paths)
+            .join(self.files().select("file_name"), "file_name", "left_anti")
             .withColumn("first", F.min("location").over(Window.partitionBy("file_name")))
             .where("location = first")
         )

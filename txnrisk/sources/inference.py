@@ -15,15 +15,17 @@ from txnrisk.storage.intermediate import materialize
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
-def read_inferred(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
+def read_inferred(
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", **options: str | bool
+) -> DataFrame:
     """Read CSV files with a header under the types that Spark infers, for a first look at them.
 
     A repeated header name gets its position appended: the sender is `Account2` and the receiver
     `Account4`. Inference reads the files twice and can take a hex account such as 20001E430 for a
-    number, so regular loads should use `txnrisk.sources.exports`.
+    number, so regular loads should use `txnrisk.sources.exports`. `options` go to Spark's reader.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.csv(paths, header=True, inferSchema=True, sep=sep)
+    return spark.read.options(**options).csv(paths, header=True, inferSchema=True, sep=sep)
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:

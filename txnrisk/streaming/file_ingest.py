@@ -19,28 +19,35 @@ _TOTALS_SCHEMA = (
 
 
 class FileIngest:
-    """The valid `records`, the `quarantine` and the `daily_totals` per currency, in `output`."""
+    """The valid `records`, the `quarantine` and the `daily_totals` per currency, in `output`.
 
-    def __init__(self, spark: SparkSession, output: str):
+    `sep` stands between the fields of all exports.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, sep: str = ","):
         self.spark = spark
         self.output = output
+        self.sep = sep
         self.records = AppendTable(spark, f"{output}/records", exports.VALID_SCHEMA)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", exports.REJECTED_SCHEMA)
         self.daily_totals = KeyedTable(
             spark, f"{output}/daily_totals", _TOTALS_SCHEMA, ["payment_date", "payment_currency"]
         )
 
-    def start(
-        self, lines: DataFrame, wrapped: bool = False, every: str | None = None
-    ) -> StreamingQuery:
-        """Ingest a stream of lines, such as `exports.stream_lines` of a watched folder."""
-        return start_query(exports.record_lines(lines, wrapped), self.output, self._ingest, every)
+    def start(self, inbox: str, wrapped: bool = False, every: str | None = None) -> StreamingQuery:
+        """Ingest the exports that arrive in a folder."""
+        lines = exports.record_lines(exports.stream_lines(self.spark, inbox), wrapped, self.sep)
+
+        def ingest(batch: DataFrame, batch_no: int) -> None:
+            self._ingest(exports.with_real_names(batch, inbox), batch_no)
+
+        return start_query(lines, self.output, ingest, every)
 
     def _ingest(self, lines: DataFrame, batch_no: int) -> None:
         stored, _ = together(
             self.spark,
-            lambda: self.records.write(exports.valid_records(lines), batch_no),
-            lambda: self.quarantine.write(exports.rejected_records(lines), batch_no),
+            lambda: self.records.write(exports.valid_records(lines, self.sep), batch_no),
+            lambda: self.quarantine.write(exports.rejected_records(lines, self.sep), batch_no),
         )
         date = parse_minute(F.col("ts_text")).cast("date").alias("payment_date")
         counts = stored.groupBy(date, "payment_currency").agg(
@@ -61,5 +68,5 @@ def stream_file_ingest(spark: SparkSession, tables: str, output: str | None = No
     archive = stream_table(spark, tables, "csv_lines")
     exports.write_line_stream(archive, f"{output}/inbox", f"{output}/inbox_checkpoint")
     ingest = FileIngest(spark, output)
-    ingest.start(exports.stream_lines(spark, f"{output}/inbox")).awaitTermination()
+    ingest.start(f"{output}/inbox").awaitTermination()
     return ingest.daily_totals.read()
