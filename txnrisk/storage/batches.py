@@ -5,8 +5,11 @@ Readers see entered folders only. This relies on no atomic rename, so it also wo
 stores, and it overwrites and deletes nothing. A table has one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +18,12 @@ from pyspark.sql.types import StructType
 from txnrisk.storage.folders import list_names, touch
 from txnrisk.storage.intermediate import small_table
 
+# Later entries are filed in pages, so that a long-running stream need not list all of them.
+_ENTRIES_PER_PAGE = 256
+
+# A snapshot's name ends in this and the number of the first batch that it holds.
+_SINCE = "-since-"
+
 
 class Versions:
     """Numbered sub-folders, each of which appears completely or not at all."""
@@ -23,34 +32,51 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def folders(self, before: int | None = None) -> dict[int, str]:
-        """The committed folders by rising number; with `before`, only those numbered below it."""
-        found = {}
-        for name in list_names(self.spark, f"{self.path}/_committed"):
-            number = int(name.partition("-")[0])
-            if before is None or number < before:
-                found.setdefault(number, f"{self.path}/{name}")
-        return found
+    def folders(self, before: int | None = None, since: int = 0) -> dict[int, str]:
+        """The committed folders by rising number, from `since` on and below `before`."""
+        return dict(sorted(dict(self._falling(before, since)).items()))
+
+    def last(self, before: int | None = None) -> tuple[int, str] | None:
+        """The highest committed number below `before` and its folder, if there is one."""
+        return next(self._falling(before), None)
 
     def latest(self) -> str | None:
         """The committed folder with the highest number, if there is one."""
-        return next(reversed(self.folders().values()), None)
+        last = self.last()
+        return last and last[1]
 
-    def commit(self, write: Callable[[str], None], number: int | None = None) -> str:
+    def commit(
+        self, write: Callable[[str], None], number: int | None = None, suffix: str = ""
+    ) -> str:
         """Have `write` fill the folder of `number`, by default the next, and return that folder.
 
         If the number is already committed, `write` is not called.
         """
-        committed = self.folders()
         if number is None:
-            number = max(committed, default=-1) + 1
-        if number in committed:
+            last = self.last()
+            number = last[0] + 1 if last else 0
+        elif committed := self.folders(before=number + 1, since=number):
             return committed[number]
-        name = f"{number:012d}-{uuid.uuid4().hex}"
+        name = f"{number:012d}-{uuid.uuid4().hex}{suffix}"
+        page = number // _ENTRIES_PER_PAGE
         write(f"{self.path}/{name}")
-        touch(self.spark, f"{self.path}/_committed/{name}")
+        touch(self.spark, f"{self._page_folder(page)}/{name}")
         return f"{self.path}/{name}"
 
+    def _page_folder(self, page: int) -> str:
+        return f"{self.path}/_committed" + (f"/{page}" if page else "")
+
+    def _falling(self, before: int | None, since: int = 0) -> Iterator[tuple[int, str]]:
+        """Committed numbers and their folders, the highest first. Pages are listed as needed."""
+        before = math.inf if before is None else before
+        top = list_names(self.spark, self._page_folder(0))
+        for page in sorted([0, *map(int, filter(str.isdigit, top))], reverse=True):
+            if since - _ENTRIES_PER_PAGE < page * _ENTRIES_PER_PAGE < before:
+                names = list_names(self.spark, self._page_folder(page)) if page else top
+                for name in filterfalse(str.isdigit, reversed(names)):
+                    if since <= (number := int(name.partition("-")[0])) < before:
+                        yield number, f"{self.path}/{name}"
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as the new version of a table, and return them as stored."""
@@ -66,40 +92,81 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+class _Run(NamedTuple):
+    """A folder that holds the batches from `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class AppendTable:
-    """A Parquet table that grows by numbered batches. Writing a number again changes nothing."""
+    """A Parquet table that grows by numbered batches. Writing a number again changes nothing.
+
+    With `ranged_by`, files are sorted by that column and those of a snapshot each hold one range of
+    it, so that a scan for some values skips the files and pages that have none.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, ranged_by: str | None = None):
         self.spark = spark
         self.schema = schema
+        self.ranged_by = ranged_by
         self._batches = Versions(spark, f"{path}/batches")
         self._snapshots = Versions(spark, f"{path}/snapshots")
 
-    def batch_numbers(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed batches, rising."""
-        return list(self._batches.folders(before))
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The highest number of a committed batch below `before`, if there is one."""
+        last = self._batches.last(before)
+        return last and last[0]
 
     def write(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Commit a batch, by default under the next number, and return it as stored."""
-        conforming = rows.to(StructType.fromDDL(self.schema))
-        return self._scan([self._batches.commit(conforming.write.parquet, batch_no)])
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.ranged_by:
+            rows = rows.sortWithinPartitions(self.ranged_by)
+        return self._scan([self._batches.commit(rows.write.parquet, batch_no)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows; with `before`, as they stood before that batch was written."""
-        return self._combine(self._live_folders(before))
+        return self._combine([run.folder for run in self._runs(before)])
 
     def compact(self, min_folders: int = 2) -> None:
-        """Fold the batches into one snapshot, if a read now opens at least `min_folders`."""
-        folders = self._live_folders(None)
-        if len(folders) >= min_folders:
-            self._snapshots.commit(self._combine(folders).write.parquet, self.batch_numbers()[-1])
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The newest snapshot, if any, followed by the batches that it does not cover."""
-        snapshots = self._snapshots.folders(before)
-        covered = max(snapshots, default=-1)
-        batches = [path for no, path in self._batches.folders(before).items() if no > covered]
-        return [snapshots[covered], *batches] if snapshots else batches
+        """Fold everything into one snapshot, if a read now opens at least `min_folders`."""
+        runs = self._runs()
+        if len(runs) >= min_folders:
+            self._fold(runs)
+
+    def compact_recent(self, min_batches: int = 8) -> None:
+        """Fold the loose batches, once there are `min_batches`, and the shortest snapshots.
+
+        Snapshots thus double in length. A read opens a logarithmic number of folders, and a row is
+        rewritten a logarithmic number of times.
+        """
+        runs = self._runs()
+        count = sum(run.first == run.last for run in runs)
+        if count < min_batches:
+            return
+        for older in reversed(runs[:-count]):
+            if older.last - older.first >= runs[-1].last - older.last:
+                break
+            count += 1
+        self._fold(runs[-count:])
+
+    def _fold(self, runs: list[_Run]) -> None:
+        rows = self._combine([run.folder for run in runs])
+        if self.ranged_by:
+            rows = rows.orderBy(self.ranged_by)
+        self._snapshots.commit(rows.write.parquet, runs[-1].last, f"{_SINCE}{runs[0].first}")
+
+    def _runs(self, before: int | None = None) -> list[_Run]:
+        """The snapshots in force, the oldest first, followed by the batches that none holds."""
+        runs = []
+        while snapshot := self._snapshots.last(runs[0].first if runs else before):
+            last, folder = snapshot
+            first = folder.rpartition("/")[2].partition(_SINCE)[2]
+            runs.insert(0, _Run(int(first or 0), last, folder))
+        loose = self._batches.folders(before, since=runs[-1].last + 1 if runs else 0)
+        return runs + [_Run(number, number, folder) for number, folder in loose.items()]
 
     def _combine(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
@@ -117,19 +184,26 @@ class KeyedTable(AppendTable):
     key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        ranged_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, ranged_by)
         self.key = list(key)
 
     def _combine(self, folders: list[str]) -> DataFrame:
         base = self._scan(folders[:1])
         if len(folders) <= 1:
             return base
-        # Folder names start with the padded batch number, so paths sort by batch.
+        # Folder names start with the padded batch number, so they sort by batch.
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
         changes = (
             self._scan(folders[1:])
-            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_file", "_age")

@@ -9,10 +9,11 @@ from txnrisk.schema import FEATURES, TABLE_SCHEMAS, record_schema
 from txnrisk.sources.tables import stream_table
 from txnrisk.storage.batches import AppendTable, KeyedTable
 from txnrisk.storage.folders import new_folder
-from txnrisk.streaming.micro_batches import first_deliveries, key_filter, start_query
+from txnrisk.streaming.micro_batches import append_first_deliveries, key_filter, start_query
 
 _PAYMENT_COLUMNS = ("txn_id", *FEATURES, "received_at")
 _PAYMENT_SCHEMA = f"txn_id bigint, {record_schema(FEATURES)}, received_at timestamp_ntz"
+_VERDICT_SCHEMA = TABLE_SCHEMAS["label_updates"]
 _LABELLED_SCHEMA = (
     f"txn_id bigint, {record_schema(FEATURES)}, is_laundering int, decided_at timestamp_ntz, "
     "verdicts bigint"
@@ -24,8 +25,8 @@ class Arrivals:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.payments = AppendTable(spark, f"{output}/payments", _PAYMENT_SCHEMA)
-        self.verdicts = AppendTable(spark, f"{output}/verdicts", TABLE_SCHEMAS["label_updates"])
+        self.payments = AppendTable(spark, f"{output}/payments", _PAYMENT_SCHEMA, "txn_id")
+        self.verdicts = AppendTable(spark, f"{output}/verdicts", _VERDICT_SCHEMA, "txn_id")
 
     @staticmethod
     def interleave(feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -35,16 +36,12 @@ class Arrivals:
 
     def store(self, batch: DataFrame, batch_no: int) -> list[DataFrame]:
         """Store a batch of the interleaved stream; return its new payments and new verdicts."""
-
-        def store_new(table: AppendTable, rows: DataFrame, key: str) -> DataFrame:
-            return table.write(first_deliveries(rows, table, key, batch_no), batch_no)
-
         payments = batch.where("update_id IS NULL").select(*_PAYMENT_COLUMNS)
         verdicts = batch.where("update_id IS NOT NULL").select("txn_id", *VERDICT_COLUMNS)
         return together(
             self.spark,
-            lambda: store_new(self.payments, payments, "txn_id"),
-            lambda: store_new(self.verdicts, verdicts, "update_id"),
+            lambda: append_first_deliveries(self.payments, payments, "txn_id", batch_no),
+            lambda: append_first_deliveries(self.verdicts, verdicts, "update_id", batch_no),
         )
 
 
@@ -54,7 +51,9 @@ class LabelJoin:
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self.arrivals = Arrivals(spark, output)
-        self.labelled = KeyedTable(spark, f"{output}/labelled", _LABELLED_SCHEMA, ["txn_id"])
+        self.labelled = KeyedTable(
+            spark, f"{output}/labelled", _LABELLED_SCHEMA, ["txn_id"], ranged_by="txn_id"
+        )
 
     def start(
         self, feed: DataFrame, updates: DataFrame, every: str | None = None
@@ -68,8 +67,9 @@ class LabelJoin:
         arrived = new_payments.select("txn_id").union(new_verdicts.select("txn_id"))
         touched = key_filter(arrived, "txn_id")
         payments = touched(self.arrivals.payments.read())
-        verdicts = touched(latest_verdicts(self.arrivals.verdicts.read()))
+        verdicts = latest_verdicts(touched(self.arrivals.verdicts.read()))
         self.labelled.write(payments.join(verdicts, "txn_id"), batch_no)
+        self.labelled.compact_recent()
 
 
 def stream_label_join(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

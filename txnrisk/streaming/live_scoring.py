@@ -9,7 +9,7 @@ from txnrisk.plans.inputs import history_examples
 from txnrisk.sources.tables import stream_table
 from txnrisk.storage.batches import AppendTable, Versions
 from txnrisk.storage.folders import new_folder
-from txnrisk.streaming.micro_batches import first_deliveries, start_query
+from txnrisk.streaming.micro_batches import append_first_deliveries, start_query
 
 # The L2 penalty of the logistic model that scores live payments.
 LIVE_PENALTY = 0.01
@@ -22,14 +22,13 @@ class LiveScoring:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.scores = AppendTable(spark, f"{output}/scores", SCORES_SCHEMA)
+        self.scores = AppendTable(spark, f"{output}/scores", SCORES_SCHEMA, "txn_id")
 
     def start(self, feed: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
         """Score a stream of payments."""
 
         def score(batch: DataFrame, batch_no: int) -> None:
-            payments = first_deliveries(batch, self.scores, "txn_id", batch_no)
-            self.scores.write(model.score(payments), batch_no)
+            append_first_deliveries(self.scores, model.score(batch), "txn_id", batch_no)
 
         needed = feed.select("txn_id", "received_at", *model.features)
         return start_query(needed, self.output, score, every)

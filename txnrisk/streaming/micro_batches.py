@@ -11,6 +11,8 @@ from txnrisk.storage.batches import AppendTable, KeyedTable
 # A table of running figures is rewritten when a read has to open this many folders.
 COMPACT_AT = 16
 
+_KEY_RANGES = 64
+
 
 def start_query(
     stream: DataFrame,
@@ -33,24 +35,35 @@ def start_query(
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table whose key occurs in the batch.
 
-    Ids grow with time, so the span of the batch's keys lets the scan skip most old files. A small
-    batch then filters the rest without a shuffle of the table.
+    The batch's integer keys are covered by a few tight ranges, which reach the scan. A table that
+    is `ranged_by` the key is then read only there, however far back a late row reaches. A small
+    batch filters what remains without a shuffle of the table.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_span = F.col(key).between(F.lit(low), F.lit(high))
+    if low is None:
+        return lambda table: table.limit(0)
+    width = (high - low) // _KEY_RANGES + 1
+    ranges = batch.groupBy(F.expr(f"{key} div {width}L")).agg(F.min(key), F.max(key)).collect()
+    in_ranges = " OR ".join(f"{key} >= {start}L AND {key} <= {end}L" for _, start, end in ranges)
     keys = batch.select(key).distinct()
-    return lambda table: table.where(in_span).join(keys, key, "left_semi")
+    return lambda table: table.where(in_ranges).join(keys, key, "left_semi")
 
 
-def first_deliveries(batch: DataFrame, table: AppendTable, key: str, batch_no: int) -> DataFrame:
-    """The batch's rows, each once, whose key no earlier batch has put into the table.
+def append_first_deliveries(
+    table: AppendTable, batch: DataFrame, key: str, batch_no: int
+) -> DataFrame:
+    """Append the batch's rows, each once, whose key the table lacks, and return them as stored.
 
-    Rows with the same key must be exact copies.
+    Rows with the same key must be exact copies. So they also agree in the column that the table is
+    `ranged_by`, by which their earlier deliveries are looked up.
     """
-    if not table.batch_numbers(before=batch_no):
-        return batch.distinct()
-    redelivered = key_filter(batch, key)(table.read(before=batch_no).select(key))
-    return batch.distinct().join(redelivered, key, "left_anti")
+    new = batch.distinct()
+    if table.last_batch(before=batch_no) is not None:
+        nearby = key_filter(batch, table.ranged_by)(table.read(before=batch_no))
+        new = new.join(nearby.select(key), key, "left_anti")
+    stored = table.write(new, batch_no)
+    table.compact_recent()
+    return stored
 
 
 def add_to_totals(table: KeyedTable, counts: DataFrame, batch_no: int) -> None:

@@ -13,7 +13,12 @@ from txnrisk.schema import FEATURES
 from txnrisk.sources.tables import read_table, stream_table
 from txnrisk.storage.batches import AppendTable, KeyedTable, Versions
 from txnrisk.storage.folders import new_folder
-from txnrisk.streaming.micro_batches import COMPACT_AT, add_to_totals, first_deliveries, start_query
+from txnrisk.streaming.micro_batches import (
+    COMPACT_AT,
+    add_to_totals,
+    append_first_deliveries,
+    start_query,
+)
 
 # A payment that is received more than this many minutes after its own time is late.
 LATE_MINUTES = 60
@@ -49,7 +54,7 @@ class ScreeningMonitor:
         return start_query(counts, self.output, self._upsert, every, mode="update")
 
     def _upsert(self, changed: DataFrame, batch_no: int) -> None:
-        if batch_no in self.daily.batch_numbers():
+        if self.daily.last_batch() == batch_no:
             # The table has this batch, but the state advances only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
@@ -62,7 +67,7 @@ class InputMonitor:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.checks = AppendTable(spark, f"{output}/checks", _CHECKS_SCHEMA)
+        self.checks = AppendTable(spark, f"{output}/checks", _CHECKS_SCHEMA, "txn_id")
         self.hourly = KeyedTable(spark, f"{output}/hourly", _HOURLY_SCHEMA, ["hour_start"])
 
     def start(
@@ -82,7 +87,7 @@ class InputMonitor:
         return start_query(checks, self.output, self._count, every)
 
     def _count(self, batch: DataFrame, batch_no: int) -> None:
-        new = self.checks.write(first_deliveries(batch, self.checks, "txn_id", batch_no), batch_no)
+        new = append_first_deliveries(self.checks, batch, "txn_id", batch_no)
         problems = [F.count_if(name).alias(name) for name in _PROBLEMS]
         counts = new.groupBy("hour_start").agg(F.count("*").alias("payment_count"), *problems)
         add_to_totals(self.hourly, counts, batch_no)
