@@ -34,16 +34,6 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
     return per_payment.select("txn_id", "newest.*", "verdicts")
 
 
-def with_current_labels(payments: DataFrame, updates: DataFrame) -> DataFrame:
-    """Set `is_laundering` to each payment's newest verdict, where it has one."""
-    verdicts = latest_verdicts(updates).selectExpr("txn_id", "is_laundering AS verdict")
-    return (
-        payments.join(verdicts, "txn_id", "left")
-        .withColumn("is_laundering", F.coalesce("verdict", "is_laundering"))
-        .drop("verdict")
-    )
-
-
 class LabelledHistory:
     """The payment history as a stored table whose labels follow the newest verdict.
 

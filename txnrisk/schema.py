@@ -36,6 +36,7 @@ def record_schema(columns: tuple[str, ...] = RECORD_COLUMNS) -> str:
 
 
 _LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
+_VERDICT_SCHEMA = "update_id bigint, txn_id bigint, decided_at timestamp_ntz, is_laundering int"
 
 TABLE_SCHEMAS = {
     "payments": f"txn_id bigint, {record_schema()}",
@@ -46,5 +47,6 @@ TABLE_SCHEMAS = {
         "txn_id bigint, screener string, scored_at timestamp_ntz, "
         "score double, prediction int, true_label int"
     ),
-    "label_updates": "update_id bigint, txn_id bigint, decided_at timestamp_ntz, is_laundering int",
+    "label_updates": _VERDICT_SCHEMA,
+    "verdict_feed": f"{_VERDICT_SCHEMA}, received_at timestamp_ntz",
 }

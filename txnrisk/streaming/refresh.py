@@ -1,5 +1,6 @@
 """Live scoring with a model that is replaced whenever new verdicts lead to a better one."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.concurrency import together
-from txnrisk.models.examples import cached_examples
-from txnrisk.models.logistic import fit_converged
+from txnrisk.models.examples import Examples, cached_examples
+from txnrisk.models.logistic import Problem, fit_logistic
 from txnrisk.models.metrics import SCORE_AUC
 from txnrisk.models.model import RiskModel
-from txnrisk.operators.partitioning import spread
 from txnrisk.operators.splits import is_train, learnable, with_split
-from txnrisk.operators.verdicts import with_current_labels
-from txnrisk.schema import FEATURES
+from txnrisk.operators.verdicts import latest_verdicts
+from txnrisk.schema import FEATURES, record_schema
 from txnrisk.sources.tables import read_table, stream_table
-from txnrisk.storage.batches import AppendTable, Versions
+from txnrisk.storage.batches import AppendTable, KeyedTable, Versions
 from txnrisk.storage.folders import new_folder
 from txnrisk.storage.intermediate import small_table
 from txnrisk.streaming.labels import Arrivals
 from txnrisk.streaming.live_scoring import LIVE_PENALTY, SCORES_SCHEMA
-from txnrisk.streaming.micro_batches import COMPACT_AT, start_query
+from txnrisk.streaming.micro_batches import COMPACT_AT, key_filter, start_query
 from txnrisk.streaming.replay import replay
 
+MIN_VERDICTS = 100
+
+# The column by which each table of verdicts is replayed.
+_VERDICT_CLOCKS = {"label_updates": "decided_at", "verdict_feed": "received_at"}
+
+_LABELS_SCHEMA = f"txn_id bigint, {record_schema(FEATURES)}, is_laundering int"
+_POINT_SCHEMA = "point array<double>"
 _LOG_SCHEMA = (
     "batch_no bigint, scored_payments bigint, new_verdicts bigint, waiting_verdicts bigint, "
     "champion_version bigint, live_version bigint, challenger_version bigint, train_rows bigint, "
@@ -43,13 +50,14 @@ class _Contest(NamedTuple):
 
 
 class ModelRefresh:
-    """The numbered `models`, the live `scores`, and the `log` of what each batch decided.
+    """The numbered `models`, the live `scores`, the current `labels`, and the `log` of decisions.
 
     Version 0 is trained on the history as it is labelled at the first start. A batch's payments are
-    scored by the champion, the version that is live when they arrive. Once `min_verdicts` new
-    verdicts are waiting, a challenger is trained on the current labels of the history and the feed.
-    Both are tested on the same held-out payments, which no version is ever trained on, and the
-    challenger goes live if its ROC AUC is higher by more than `min_gain`.
+    scored by the champion, the version that is live when they arrive, and its verdicts are merged
+    into the labels. Once `min_verdicts` new verdicts are waiting, a challenger is trained on those
+    labels, starting from the champion's weights. Both are tested on the same held-out payments,
+    which no version is ever trained on, and the challenger goes live if its ROC AUC is higher by
+    more than `min_gain`.
     """
 
     def __init__(
@@ -57,18 +65,19 @@ class ModelRefresh:
         spark: SparkSession,
         output: str,
         history: DataFrame,
-        min_verdicts: int = 1,
+        min_verdicts: int = MIN_VERDICTS,
         min_gain: float = 0.0,
     ):
         self.spark = spark
         self.output = output
-        self.history = spread(history.select("txn_id", *FEATURES, "is_laundering"))
+        self.history = history
         self.min_verdicts = min_verdicts
         self.min_gain = min_gain
         self.arrivals = Arrivals(spark, output)
+        self.labels = KeyedTable(spark, f"{output}/labels", _LABELS_SCHEMA, ["txn_id"], "txn_id")
         self.models = Versions(spark, f"{output}/models")
         self.scores = AppendTable(
-            spark, f"{output}/scores", f"{SCORES_SCHEMA}, model_version bigint"
+            spark, f"{output}/scores", f"{SCORES_SCHEMA}, model_version bigint", "txn_id"
         )
         self.log = AppendTable(spark, f"{output}/log", _LOG_SCHEMA)
 
@@ -76,6 +85,7 @@ class ModelRefresh:
         self, feed: DataFrame, updates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Train version 0 unless it exists, then follow the payments and the verdicts."""
+        self.labels.write(self.history, batch_no=0)
         self.models.commit(self._train_first_model, number=0)
         return start_query(Arrivals.interleave(feed, updates), self.output, self._refresh, every)
 
@@ -89,14 +99,24 @@ class ModelRefresh:
         return entries.select("live_version", "waiting_verdicts").first() or (0, 0)
 
     def _train_first_model(self, folder: str) -> None:
-        with cached_examples(with_split(learnable(self.history)).where(is_train())) as train:
-            fit_converged(train, LIVE_PENALTY).save(self.spark, folder)
+        rows = with_split(learnable(self.labels.read(before=1)))
+        with cached_examples(rows.where(is_train())) as train:
+            self._train(train.require_both_classes(), None, folder)
+
+    def _train(self, train: Examples, start: tuple[float, ...] | None, folder: str) -> None:
+        """Fit a model and save it, together with the point that its successor starts from."""
+        (fit,) = fit_logistic(train, [Problem(LIVE_PENALTY, start=start)])
+        fit.as_model().save(self.spark, folder)
+        point = small_table(self.spark, [([fit.intercept, *fit.weights],)], _POINT_SCHEMA)
+        point.write.parquet(f"{folder}/point")
 
     def _refresh(self, batch: DataFrame, batch_no: int) -> None:
         """Score, hold a contest, and log it. Only the log's row switches the live model."""
         payments, verdicts = self.arrivals.store(batch, batch_no)
+        self._relabel(payments.select("txn_id").union(verdicts.select("txn_id")), batch_no)
         version, waiting = self._state(before=batch_no)
-        champion = RiskModel.load(self.spark, self.models.folders()[version])
+        _, folder = self.models.last(before=version + 1)
+        champion = RiskModel.load(self.spark, folder)
         scored = champion.score(payments).withColumn("model_version", F.lit(version))
         new_verdicts = verdicts.count()
         waiting += new_verdicts
@@ -104,7 +124,7 @@ class ModelRefresh:
         scored_payments, contest = together(
             self.spark,
             lambda: self.scores.write(scored, batch_no).count(),
-            lambda: self._contest(champion, batch_no + 1) if is_due else _Contest(),
+            lambda: self._contest(champion, folder, batch_no + 1) if is_due else _Contest(),
         )
         if contest.challenger_version is not None:
             waiting = 0
@@ -112,23 +132,31 @@ class ModelRefresh:
         entry = (batch_no, scored_payments, new_verdicts, waiting, version, live_version, *contest)
         self.log.write(small_table(self.spark, [entry], _LOG_SCHEMA), batch_no)
         self.log.compact(COMPACT_AT)
-
-    def _contest(self, champion: RiskModel, challenger_version: int) -> _Contest:
-        """Train and save a challenger, and test it against the champion."""
-        feed = self.arrivals.payments.read().select("txn_id", *FEATURES)
-        known = self.history.unionByName(
-            feed.join(self.history.select("txn_id"), "txn_id", "left_anti"),
-            allowMissingColumns=True,
-        )
-        rows = with_split(learnable(with_current_labels(known, self.arrivals.verdicts.read())))
+        self.scores.compact_recent()
+
+    def _relabel(self, arrived: DataFrame, batch_no: int) -> None:
+        """Upsert the newest verdict on each payment that arrived or was judged in the batch."""
+        touched = key_filter(arrived, "txn_id")
+        history = touched(self.labels.read(before=1)).select("txn_id", *FEATURES)
+        feed = touched(self.arrivals.payments.read()).select("txn_id", *FEATURES)
+        payments = history.union(feed.join(history, "txn_id", "left_anti"))
+        verdicts = latest_verdicts(touched(self.arrivals.verdicts.read()))
+        # The history is batch 0 of this table.
+        self.labels.write(payments.join(verdicts, "txn_id"), batch_no + 1)
+        self.labels.compact_recent()
+
+    def _contest(self, champion: RiskModel, folder: str, challenger_version: int) -> _Contest:
+        """Train and save a challenger, and test it against the champion that `folder` holds."""
+        (point,) = self.spark.read.schema(_POINT_SCHEMA).parquet(f"{folder}/point").first()
+        rows = with_split(learnable(self.labels.read()))
         with cached_examples(rows, keep=["data_split"]) as examples:
             train, test = examples.sides()
             if not train.has_both_classes:
                 return _Contest()
 
             def test_challenger() -> float | None:
-                challenger = fit_converged(train, LIVE_PENALTY)
-                self.models.commit(lambda to: challenger.save(self.spark, to), challenger_version)
+                fit = partial(self._train, train, tuple(point))
+                challenger = RiskModel.load(self.spark, self.models.commit(fit, challenger_version))
                 return SCORE_AUC.of(challenger.score(test.rows))
 
             new_auc, old_auc = together(
@@ -139,17 +167,25 @@ class ModelRefresh:
 
 
 def stream_model_refresh(
-    spark: SparkSession, tables: str, output: str | None = None, periods: int = 3
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    periods: int = 3,
+    min_verdicts: int = MIN_VERDICTS,
+    min_gain: float = 0.0,
+    verdicts: str = "label_updates",
 ) -> DataFrame:
     """Retrain as verdicts arrive, and switch live scoring to each new model that tests better.
 
     Unlike the other streaming jobs, this one depends on what was known when. So the stored feed and
-    verdicts are replayed in time order, in `periods` batches. Returns the log, a row per batch.
+    verdicts are replayed in time order, in `periods` batches: `label_updates` as they were decided,
+    or `verdict_feed` as they were received. For `min_verdicts` and `min_gain` see `ModelRefresh`.
+    Returns the log, a row per batch. Run again on the same `output`, it finishes the same replay.
     """
     output = output or new_folder(spark, "model-refresh")
-    refresh = ModelRefresh(spark, output, read_table(spark, tables, "payments"))
-    clocks = {"payment_feed": "received_at", "label_updates": "decided_at"}
+    history = read_table(spark, tables, "payments")
+    refresh = ModelRefresh(spark, output, history, min_verdicts, min_gain)
+    clocks = {"payment_feed": "received_at", verdicts: _VERDICT_CLOCKS[verdicts]}
     for inbox in replay(spark, tables, clocks, f"{output}/inbox", periods):
-        feed = stream_table(spark, inbox, "payment_feed")
-        refresh.start(feed, stream_table(spark, inbox, "label_updates")).awaitTermination()
+        refresh.start(*(stream_table(spark, inbox, name) for name in clocks)).awaitTermination()
     return refresh.log.read()

@@ -1,22 +1,24 @@
 """Replaying stored tables in time order, to see what a streaming job would have done live."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordered import range_cuts, range_filters
+from txnrisk.operators.ordered import exact_quantiles, range_filters
 from txnrisk.sources.tables import read_table
+from txnrisk.storage.batches import Versions
 
 
 def replay(
     spark: SparkSession, tables: str, clocks: Mapping[str, str], inbox: str, periods: int
 ) -> Iterator[str]:
-    """Copy tables to the folder `inbox` period by period, and yield that folder after each.
+    """Copy tables into `inbox` period by period, and after each yield the path to stream from.
 
-    `clocks` gives each table's time column, which must not be null. The periods hold about equally
-    many rows, and together all of them.
+    `clocks` gives each table's time column, which must not be null. The periods end at exact
+    quantiles of all times, so they hold about equally many rows, whatever the layout of the files.
+    The first run fixes them, and each is copied once, however often the replay is run or stopped.
     """
     timed = {
         name: read_table(spark, tables, name).withColumn(
@@ -24,8 +26,20 @@ def replay(
         )
         for name, clock in clocks.items()
     }
-    seconds = reduce(DataFrame.union, [rows.select("_second") for rows in timed.values()])
-    for in_period in range_filters("_second", range_cuts(seconds, "_second", periods)):
+
+    def find_ends(folder: str) -> None:
+        times = [rows.select(F.lit(0).alias("all"), "_second") for rows in timed.values()]
+        ends = exact_quantiles(reduce(DataFrame.union, times), "all", "_second", periods)
+        ends.selectExpr("_second AS second").write.parquet(folder)
+
+    def copy(in_period: Column, folder: str) -> None:
         for name, rows in timed.items():
-            rows.where(in_period).drop("_second").write.parquet(f"{inbox}/{name}.parquet", "append")
-        yield inbox
+            rows.where(in_period).drop("_second").write.parquet(f"{folder}/{name}.parquet")
+
+    saved_ends = Versions(spark, f"{inbox}/ends").commit(find_ends, number=0)
+    ends = sorted({row.second for row in spark.read.parquet(saved_ends).collect()})
+    copies = Versions(spark, f"{inbox}/periods")
+    for number, in_period in enumerate(range_filters("_second", ends[:-1])):
+        copies.commit(partial(copy, in_period), number)
+        # What a stopped attempt left behind is read with its own period, as redeliveries.
+        yield f"{copies.path}/*"
