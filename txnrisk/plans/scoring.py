@@ -13,6 +13,7 @@ from txnrisk.models.families import (
     BOOSTED_TREES,
     DECISION_TREE,
     FACTORIZATION,
+    FAMILIES,
     FOREST,
     LOGISTIC,
     SVM,
@@ -21,6 +22,7 @@ from txnrisk.models.family import Family
 from txnrisk.models.logistic import fit_converged
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC
 from txnrisk.models.model import RiskModel
+from txnrisk.models.stacking import Stack
 from txnrisk.plans.inputs import held_out_rows, history_examples, split_examples, training_examples
 from txnrisk.schema import FEATURES
 from txnrisk.sources.tables import read_feed
@@ -79,6 +81,18 @@ def balanced_logistic_scores(spark: SparkSession, tables: str, penalty: float =
     return scored.selectExpr("txn_id", "score", "prediction", _TRUE_LABEL)
 
 
+def stacked_ensemble_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Blend the six families into one probability, learned from their out-of-fold scores.
+
+    `base_scores` are those of the forest, the boosted trees, the decision tree, the factorization
+    machine, the logistic regression and the support vector machine, in that order.
+    """
+    with training_examples(spark, tables) as train:
+        stack = Stack.fit(train, FAMILIES)
+    scored = stack.score(held_out_rows(spark, tables))
+    return scored.selectExpr("txn_id", "base_scores", "score", _TRUE_LABEL)
+
+
 def top_suspicious_payments(
     spark: SparkSession, tables: str, places: int = 20, penalty: float = 0.3
 ) -> DataFrame:
