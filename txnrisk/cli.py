@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.plans import (
+    activity,
     comparison,
     encoding,
     explanation,
@@ -21,7 +22,6 @@ from txnrisk.plans import (
     tuning,
 )
 from txnrisk.session import build_session
-from txnrisk.sources.exports import stream_lines
 from txnrisk.sources.incremental import ExportStore
 from txnrisk.streaming import file_ingest, labels, live_scoring, monitoring, refresh
 
@@ -30,6 +30,7 @@ _JOB_MODULES = (
     preparation,
     profiling,
     encoding,
+    activity,
     scoring,
     tuning,
     explanation,
@@ -76,29 +77,42 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
     result = args.action(build_session(args.master), args)
-    if args.save:
-        result.write.parquet(args.save)
+    if isinstance(result, DataFrame):
+        _deliver(result, args.save, args.rows)
+        return
+    for name, table in result.items():
+        print(name)
+        _deliver(table, args.save and f"{args.save}/{name}", args.rows)
+
+
+def _deliver(table: DataFrame, folder: str | None, rows: int) -> None:
+    if folder:
+        table.write.parquet(folder)
     else:
-        result.show(args.rows, truncate=60)
+        table.show(rows, truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jobs()[args.job](spark, args.tables, **({"output": args.output} if args.output else {}))
 
 
-def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return study.run_study(spark, args.paths).test_aucs
+def _study(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    return study.run_study(spark, args.paths, args.sep).tables()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return study.save_side_reports(spark, args.paths, args.output, args.sep, args.min_info_gain)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = ExportStore(spark, args.output)
+    store = ExportStore(spark, args.output, args.sep)
     store.load_new(args.inbox, args.wrapped)
     return store.files()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = file_ingest.FileIngest(spark, args.output)
-    job.start(stream_lines(spark, args.inbox), args.wrapped, args.every).awaitTermination()
+    job = file_ingest.FileIngest(spark, args.output, args.sep)
+    job.start(args.inbox, args.wrapped, args.every).awaitTermination()
     return job.daily_totals.read()
 
 
@@ -120,9 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the tables and models that the job keeps")
 
-    add_command("study", _study, "compare all models on export files").add_argument(
-        "paths", nargs="+", help="export files or folders"
-    )
+    compare = add_command("study", _study, "compare all models on export files")
+    report = add_command("report", _report, "save only the study's three side reports")
+    report.add_argument("--output", required=True, help="folder of the report tables")
+    report.add_argument("--min-info-gain", type=float, default=0.0, help="least gain of a split")
+    for command in (compare, report):
+        command.add_argument("paths", nargs="+", help="export files or folders")
 
     load = add_command("load", _load, "load the exports of a folder that are not loaded yet")
     watch = add_command("watch", _watch, "stream the exports of a folder into daily totals")
@@ -131,4 +148,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("inbox", help="folder in which exports arrive")
         command.add_argument("--output", required=True, help="folder of the loaded tables")
         command.add_argument("--wrapped", action="store_true", help="each whole line is quoted")
+    for command in (compare, report, load, watch):
+        command.add_argument("--sep", default=",", help="the character between fields")
     return parser

@@ -55,12 +55,11 @@ def tune(train: Examples, search: Search) -> Tuned:
     return Tuned(candidates, results, winner, family.fit(train, **candidates[winner]))
 
 
-def best_settings(train: Examples, search: Search) -> Settings:
-    """The settings that `tune` would choose. A sole candidate wins without being fitted."""
-    candidates = search.candidates()
-    if len(candidates) == 1:
-        return candidates[0]
-    return candidates[search.metric.best(_mean_results(train, search))]
+def best_candidate(train: Examples, search: Search) -> tuple[Settings, float | None]:
+    """The settings that `tune` would choose and their validation result, without the refit."""
+    results = _mean_results(train, search)
+    winner = search.metric.best(results)
+    return search.candidates()[winner], results[winner]
 
 
 def _mean_results(train: Examples, search: Search) -> list[float | None]:

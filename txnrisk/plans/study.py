@@ -1,16 +1,18 @@
 """The whole study: from export files to the test AUC of fourteen runs of the six families."""
 
+import json
 import logging
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.concurrency import in_parallel, together
-from txnrisk.functions.fields import is_finite
 from txnrisk.models import searches
 from txnrisk.models.examples import Examples, cached_examples
 from txnrisk.models.explain import feature_importances
@@ -18,22 +20,31 @@ from txnrisk.models.families import FAMILIES, FOREST, LOGISTIC
 from txnrisk.models.family import Family
 from txnrisk.models.metrics import HARD_AUC, SCORE_AUC, Metric
 from txnrisk.models.model import RiskModel
-from txnrisk.models.tuning import Search, best_settings
+from txnrisk.models.tuning import Search, best_candidate, tune
 from txnrisk.operators.categories import CategoryIndex
 from txnrisk.operators.confusion import confusion, metric_rows
 from txnrisk.operators.features import FeatureEncoder
 from txnrisk.operators.scaling import FeatureRanges
-from txnrisk.operators.splits import is_train, learnable, with_keyless_split
-from txnrisk.plans.ingest import register_exports
+from txnrisk.operators.splits import (
+    COPY_NO,
+    is_train,
+    learnable,
+    with_copy_numbers,
+    with_keyless_split,
+)
+from txnrisk.plans.ingest import serve_as_view
 from txnrisk.plans.inputs import restore_exports
-from txnrisk.schema import FEATURES, INPUT_COLUMNS, TEXT_COLUMNS
-from txnrisk.storage.intermediate import computed, small_table
+from txnrisk.schema import AMOUNTS, FEATURES, INPUT_COLUMNS, TEXT_COLUMNS
+from txnrisk.sources import exports
+from txnrisk.storage.batches import replace_table
+from txnrisk.storage.folders import new_folder
+from txnrisk.storage.intermediate import computed, materialize, small_table
 
 log = logging.getLogger(__name__)
 
 # Each run's search, and the AUC that it is reported by: that of the score for regressors, and that
 # of the 0/1 prediction for classifiers. In the names, "tvs" stands for the 80/20 holdout and "cv"
-# for three folds; the two runs without a grid are the untuned ones.
+# for three folds.
 RUNS: dict[str, tuple[Search, Metric]] = {
     "auc_tvs1_rf": (Search(FOREST), SCORE_AUC),
     "auc_tvs_rf": (searches.FOREST_HOLDOUT, SCORE_AUC),
@@ -51,19 +62,28 @@ RUNS: dict[str, tuple[Search, Metric]] = {
     "auc_cv_dt": (searches.DECISION_TREE_KFOLD, HARD_AUC),
 }
 
+# These runs fit the family's defaults and validate nothing.
+UNTUNED = ("auc_tvs1_rf", "auc_lr")
+
+# An exponent can make an amount overflow. Held at this size, it can still be squared.
+_LARGEST_AMOUNT = 1e100
+
 _METRIC_SCHEMA = "metric string, value double"
+_VALIDATION_SCHEMA = "metric string, settings string, measure string, value double"
 
 
 @dataclass(frozen=True)
 class Study:
     """What a study found.
 
-    `importances` are those of the untuned forest, and `logistic_confusion` is that of the
+    `validations` has the settings that each tuned run chose, and their result on held-out training
+    rows. `importances` are those of the untuned forest, and `logistic_confusion` is that of the
     holdout-tuned logistic run. `encoder` holds the category indexes and ranges of the training
     rows, for follow-up models that read the text columns too.
     """
 
     test_aucs: DataFrame
+    validations: DataFrame
     train_rows: int
     test_rows: int
     importances: DataFrame
@@ -71,22 +91,29 @@ class Study:
     encoder: FeatureEncoder
     models: dict[str, RiskModel]
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The results and the side reports, by name."""
+        reports = _side_reports(
+            self.train_rows, self.test_rows, self.importances, self.logistic_confusion
+        )
+        return {"test_aucs": self.test_aucs, "validations": self.validations, **reports}
+
+
+class _Choice(NamedTuple):
+    settings: tuple = ()
+    validation_result: float | None = None
+
 
 class _Outcome(NamedTuple):
+    choice: _Choice
     model: RiskModel
     auc: float | None
 
 
-def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
+def run_study(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> Study:
     """Load one or more export files or folders, split them once, and carry out all `RUNS`."""
-    usable = learnable(register_exports(spark, paths)).where(
-        is_finite("amount_received") & is_finite("amount_paid")
-    )
-    rows = with_keyless_split(usable, INPUT_COLUMNS)
-    keyed = rows.withColumn("content_hash", F.xxhash64(*INPUT_COLUMNS))
-    with cached_examples(keyed, key="content_hash", keep=["data_split"]) as examples:
-        train, test = examples.sides()
-        log.info("train rows: %d, test rows: %d", train.count, test.count)
+    rows = _usable_records(spark, paths, sep)
+    with _sides(rows) as (train, test):
         index, ranges, by_family = together(
             spark,
             lambda: CategoryIndex.fit(rows.where(is_train()), TEXT_COLUMNS),
@@ -95,13 +122,20 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
         )
         outcomes = ChainMap(*by_family)
         models = {name: outcomes[name].model for name in RUNS}
-        counts = computed(metric_rows(confusion(models["auc_tvs_lr"].score(test.rows))))
-
+        counts = _confusion_table(models["auc_tvs_lr"], test)
+
+    validations = []
+    for name, (search, _) in RUNS.items():
+        if name not in UNTUNED:
+            settings, result = outcomes[name].choice
+            validations.append((name, json.dumps(dict(settings)), search.metric.column, result))
+            log.info("%s chose %s with a validation %s of %s", *validations[-1])
     importances = feature_importances(spark, models["auc_tvs1_rf"])
     log.info("forest importances: %s", dict(importances.drop("importance_rank").collect()))
     log.info("holdout-tuned logistic regression: %s", dict(counts.collect()))
     return Study(
         test_aucs=small_table(spark, [(name, outcomes[name].auc) for name in RUNS], _METRIC_SCHEMA),
+        validations=small_table(spark, validations, _VALIDATION_SCHEMA),
         train_rows=train.count,
         test_rows=test.count,
         importances=importances,
@@ -111,28 +145,98 @@ def run_study(spark: SparkSession, paths: str | Sequence[str]) -> Study:
     )
 
 
+def save_side_reports(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    output: str,
+    sep: str = ",",
+    min_info_gain: float = 0.0,
+) -> DataFrame:
+    """Make only the study's side reports, from one split, and return them as they were saved.
+
+    They replace the tables `split`, `importance` and `confusion` in `output`. The forest makes no
+    split that gains less than `min_info_gain`. The result has `report`, `metric` and `value`.
+    """
+    with _sides(_usable_records(spark, paths, sep)) as (train, test):
+        importances, counts = together(
+            spark,
+            lambda: feature_importances(spark, FOREST.fit(train, min_info_gain=min_info_gain)),
+            lambda: _confusion_table(tune(train, searches.LOGISTIC_HOLDOUT).model, test),
+        )
+    saved = [
+        replace_table(rows.coalesce(1), f"{output}/{name}").select(F.lit(name).alias("report"), "*")
+        for name, rows in _side_reports(train.count, test.count, importances, counts).items()
+    ]
+    return reduce(DataFrame.union, saved)
+
+
 def laundering_model_study(spark: SparkSession, tables: str) -> DataFrame:
     """Compare the test AUC of fourteen runs of the six model families on the plain exports."""
     return run_study(spark, restore_exports(spark, tables, "csv_lines")).test_aucs
 
 
+def study_report_tables(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Save the study's split sizes, forest importances and logistic confusion table in `output`."""
+    paths = restore_exports(spark, tables, "csv_lines")
+    return save_side_reports(spark, paths, output or new_folder(spark, "study-reports"))
+
+
+def _usable_records(spark: SparkSession, paths: str | Sequence[str], sep: str) -> DataFrame:
+    """The records that have all features and a label written as 0 or 1, with their `data_split`.
+
+    The text is parsed once. The decoded table is stored, and registered as a SQL view.
+    """
+    lines = exports.record_lines(exports.read_text(spark, paths), sep=sep)
+    decoded = materialize(exports.lenient_records(lines, sep, raw=["is_laundering"]), "records")
+    usable = learnable(serve_as_view(decoded).where("is_laundering_text IN ('0', '1')"))
+    bound = F.lit(_LARGEST_AMOUNT)
+    bounded = usable.withColumns({x: F.greatest(-bound, F.least(x, bound)) for x in AMOUNTS})
+    return with_keyless_split(bounded, INPUT_COLUMNS)
+
+
+@contextmanager
+def _sides(rows: DataFrame) -> Iterator[tuple[Examples, Examples]]:
+    """Cache the training and the test examples. Copies share their key, and so their fold."""
+    content = F.xxhash64(*INPUT_COLUMNS).alias("content")
+    keyed = with_copy_numbers(rows.select(content, "label", *FEATURES, "data_split"))
+    with cached_examples(keyed, key="content", keep=["data_split", COPY_NO]) as examples:
+        train, test = examples.sides()
+        log.info("train rows: %d, test rows: %d", train.count, test.count)
+        yield train, test
+
+
+def _confusion_table(model: RiskModel, test: Examples) -> DataFrame:
+    return computed(metric_rows(confusion(model.score(test.rows))))
+
+
+def _side_reports(
+    train_rows: int, test_rows: int, importances: DataFrame, counts: DataFrame
+) -> dict[str, DataFrame]:
+    sizes = [("train_rows", train_rows), ("test_rows", test_rows)]
+    return {
+        "split": small_table(counts.sparkSession, sizes, _METRIC_SCHEMA),
+        "importance": importances.selectExpr("feature AS metric", "importance AS value"),
+        "confusion": counts,
+    }
+
+
 def _run_family(family: Family, train: Examples, test: Examples) -> dict[str, _Outcome]:
     """Carry out the runs of one family. Runs that choose the same settings share their refit."""
     spark = train.spark
-    runs = {name: run for name, run in RUNS.items() if run[0].family is family}
+    names = [name for name, (search, _) in RUNS.items() if search.family is family]
+    (metric,) = {RUNS[name][1] for name in names}
 
-    def choose(run: tuple[Search, Metric]) -> tuple:
-        search, metric = run
-        return tuple(best_settings(train, search).items()), metric
+    def choose(name: str) -> _Choice:
+        if name in UNTUNED:
+            return _Choice()
+        settings, result = best_candidate(train, RUNS[name][0])
+        return _Choice(tuple(settings.items()), result)
 
-    def refit(choice: tuple) -> _Outcome:
-        settings, metric = choice
+    def refit(settings: tuple) -> tuple[RiskModel, float | None]:
         model = family.fit(train, **dict(settings))
-        return _Outcome(model, metric.of(model.score(test.rows)))
-
-    choices = dict(zip(runs, in_parallel(spark, choose, runs.values()), strict=True))
-    for name, (settings, _) in choices.items():
-        log.info("%s uses %s", name, dict(settings) or "the untuned settings")
-    distinct = list(dict.fromkeys(choices.values()))
-    outcomes = dict(zip(distinct, in_parallel(spark, refit, distinct), strict=True))
-    return {name: outcomes[choice] for name, choice in choices.items()}
+        return model, metric.of(model.score(test.rows))
+
+    choices = dict(zip(names, in_parallel(spark, choose, names), strict=True))
+    distinct = list(dict.fromkeys(choice.settings for choice in choices.values()))
+    refits = dict(zip(distinct, in_parallel(spark, refit, distinct), strict=True))
+    return {name: _Outcome(choice, *refits[choice.settings]) for name, choice in choices.items()}
