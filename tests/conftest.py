@@ -35,6 +35,11 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_rows())

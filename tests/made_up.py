@@ -44,6 +44,10 @@ SCHEMAS = {
         "is_laundering": pa.int32(),
     },
 }
+SCHEMAS["verdict_feed"] = SCHEMAS["label_updates"] | {"received_at": pa.timestamp("us")}
+
+# Legal names of exports that no file system would take as they are.
+AWKWARD_NAMES = ("支付记录" * 9 + ".csv", "n" * 300, "")
 
 HEADER = (
     "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,"
@@ -102,6 +106,7 @@ def verdict(update_id: int, txn_id: int, label: int | None, day: int = 0) -> dic
         "txn_id": txn_id,
         "decided_at": NOON + timedelta(days=day),
         "is_laundering": label,
+        "received_at": NOON + timedelta(days=day + update_id % 3),
     }
 
 
@@ -139,7 +144,7 @@ def learnable_payments(count: int, first_id: int = 0, seed: int = 1) -> list[dic
 
 
 def odd_rows() -> dict[str, list[dict]]:
-    """Rows for all six tables, thick with nulls, ties, copies and malformed values."""
+    """Rows for all tables, thick with nulls, ties, copies and malformed values."""
     rng = random.Random(7)
 
     def odd_payment(txn_id: int) -> dict:
@@ -190,6 +195,7 @@ def odd_rows() -> dict[str, list[dict]]:
             *file_lines("header only.csv", [header]),
             *file_lines("~marked.csv", ["\ufeff" + header, record()]),
             *file_lines("blank.csv", [""]),
+            *[row for name in AWKWARD_NAMES for row in file_lines(name, [header, record(), "cut"])],
         ]
 
     def judgement(screener: str, scores: list, predictions: list, labels: list) -> dict:
@@ -224,7 +230,7 @@ def odd_rows() -> dict[str, list[dict]]:
         )
         for update_id in range(300)
     ]
-    return {
+    rows = {
         "payments": [odd_payment(txn_id) for txn_id in range(-10, 400)],
         "payment_feed": feed + rng.choices(feed, k=30),
         "csv_lines": odd_files(wrap=""),
@@ -232,10 +238,11 @@ def odd_rows() -> dict[str, list[dict]]:
         "screening_scores": scores + rng.choices(scores, k=100),
         "label_updates": updates + rng.choices(updates, k=60),
     }
+    return rows | {"verdict_feed": list(rows["label_updates"])}
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all six tables as folders; those without `rows` are empty."""
+    """Write all tables as folders; those without `rows` are empty."""
     for name in SCHEMAS:
         deliver(folder, name, rows.get(name, []))
     return str(folder)

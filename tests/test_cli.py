@@ -6,6 +6,8 @@ import pytest
 
 from tests import made_up
 from txnrisk.cli import jobs, main
+from txnrisk.plans import study
+from txnrisk.storage.batches import read_latest
 
 
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
@@ -33,3 +35,25 @@ def test_an_inbox_is_loaded_or_watched(spark, tmp_path, capsys, command, shown):
     (inbox / "export.csv").write_text(f'"{made_up.HEADER}"\n"{made_up.record()}"\n')
     main([command, str(inbox), "--wrapped", "--output", str(tmp_path / "output")])
     assert shown in capsys.readouterr().out
+
+
+def semicolon_export(folder) -> str:
+    lines = [made_up.HEADER, *(made_up.record(**row) for row in made_up.learnable_payments(300))]
+    (folder / "export.csv").write_text("\n".join(lines).replace(",", ";"))
+    return str(folder / "export.csv")
+
+
+def test_report_takes_a_delimiter_and_a_least_gain(spark, tmp_path):
+    export, output = semicolon_export(tmp_path), f"{tmp_path}/reports"
+    main(["report", export, "--output", output, "--sep", ";", "--min-info-gain", "5"])
+    assert sum(row.value for row in read_latest(spark, f"{output}/split").collect()) == 300
+    assert [row.value for row in read_latest(spark, f"{output}/importance").collect()] == [0] * 4
+
+
+def test_a_saved_study_keeps_its_side_tables(spark, tmp_path, monkeypatch):
+    needed = {name: study.RUNS[name] for name in ("auc_tvs1_rf", "auc_tvs_lr")}
+    monkeypatch.setattr(study, "RUNS", needed)
+    monkeypatch.setattr(study, "FAMILIES", [search.family for search, _ in needed.values()])
+    main(["study", semicolon_export(tmp_path), "--sep", ";", "--save", f"{tmp_path}/saved"])
+    sizes = {one.name: spark.read.parquet(str(one)).count() for one in tmp_path.glob("saved/*")}
+    assert sizes == {"test_aucs": 2, "validations": 1, "split": 2, "importance": 4, "confusion": 6}

@@ -1,18 +1,22 @@
 """The comparisons of families, feature sets and weeks, and the whole study."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests import made_up
-from tests.compare import logistic_probabilities, pairwise_auc, sides
+from tests.compare import by_payment, logistic_probabilities, pairwise_auc, sides
+from txnrisk.models.families import DECISION_TREE, LOGISTIC
 from txnrisk.models.family import Family
 from txnrisk.models.metrics import SCORE_AUC
 from txnrisk.models.model import RiskModel
-from txnrisk.plans import comparison, study
+from txnrisk.models.stacking import Stack
+from txnrisk.plans import comparison, scoring, study
 from txnrisk.plans.ingest import PAYMENTS_VIEW
-from txnrisk.plans.inputs import held_out_rows
+from txnrisk.plans.inputs import held_out_rows, split_examples
 from txnrisk.storage.batches import Versions, read_latest
 
 
@@ -77,6 +81,23 @@ def test_weekly_backtest_equals_one_fit_per_week(spark, tmp_path):
             assert row.auc == pytest.approx(pairwise_auc(scores, test.label))
 
 
+def test_weekly_backtest_reports_every_one_of_hundreds_of_stray_weeks(spark, tmp_path):
+    mondays = [date(1990, 1, 1) + timedelta(weeks=2 * no) for no in range(600)]
+    payments = [
+        row | {"ts_text": f"{mondays[row['txn_id'] // 4]:%Y/%m/%d} 08:00"}
+        for row in made_up.learnable_payments(4 * len(mondays))
+    ]
+    tables = made_up.write_tables(tmp_path, payments=payments)
+    report = sorted(comparison.weekly_backtest(spark, tables).collect())
+    assert [row[:3] for row in report] == [(day, 4 * no, 4) for no, day in enumerate(mondays)][1:]
+
+    rows = pd.concat(sides(tables)).sort_index()
+    for row in report[30::20]:
+        train, test = rows.iloc[: row.train_rows], rows.iloc[row.train_rows :][:4]
+        expected = pairwise_auc(logistic_probabilities(train, test, 0.3), test.label)
+        assert row.auc == pytest.approx(expected)
+
+
 def test_weekly_backtest_of_one_week_is_empty(spark, tmp_path):
     tables = made_up.write_tables(tmp_path, payments=[made_up.payment(1)])
     assert comparison.weekly_backtest(spark, tables).collect() == []
@@ -84,8 +105,9 @@ def test_weekly_backtest_of_one_week_is_empty(spark, tmp_path):
 
 def test_study_runs_from_several_files_to_fourteen_results(spark, tmp_path):
     records = [made_up.record(**row) for row in made_up.learnable_payments(900)]
-    # Made-up damage: lines that the study has to leave out.
-    unusable = [made_up.record(amount_paid="1e999"), made_up.record(is_laundering="0}"), "cut,of"]
+    # Made-up damage: an amount that overflows, and lines that the study has to leave out.
+    records.append(made_up.record(amount_paid="1e999"))
+    unusable = [*(made_up.record(is_laundering=label) for label in ("0}", "01", "00")), "cut,of"]
     files = {"a.csv": records[:500] + unusable, "b.csv": records[500:]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join([made_up.HEADER, *lines]), newline="")
@@ -104,4 +126,45 @@ def test_study_runs_from_several_files_to_fourteen_results(spark, tmp_path):
     assert counts["TP"] + counts["FP"] + counts["TN"] + counts["FN"] == result.test_rows
     senders = result.encoder.index.vocabularies["from_account"].codes
     assert senders.collect() == [("161", 0, result.train_rows)]
-    assert spark.table(PAYMENTS_VIEW).count() == len(records) + 2
+    assert spark.table(PAYMENTS_VIEW).count() == len(records) + 3
+    validations = {row.metric: row for row in result.validations.collect()}
+    assert set(validations) == tuned
+    assert min(validations[name].value for name in ("auc_tvs_svm", "auc_cv_svm")) > 0.75
+
+
+def test_the_tree_ensembles_of_the_study_rank_the_sample_exports_well(spark, medium_tables):
+    aucs = dict(study.laundering_model_study(spark, medium_tables).collect())
+    assert spark.table(PAYMENTS_VIEW).where("is_laundering = 1").count() >= 200
+    assert min(auc for name, auc in aucs.items() if name.endswith(("rf", "gbt"))) > 0.7
+
+
+def test_the_side_reports_share_one_split_and_are_saved(spark, large_tables, tmp_path):
+    rows = study.study_report_tables(spark, large_tables, str(tmp_path)).collect()
+    sizes, shares, counts = (
+        dict(read_latest(spark, f"{tmp_path}/{name}").collect())
+        for name in ("split", "importance", "confusion")
+    )
+    assert len(rows) == 12 and dict(row[1:] for row in rows) == sizes | shares | counts
+    assert sizes["train_rows"] / sum(sizes.values()) == pytest.approx(0.7, abs=0.05)
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["from_bank"] + shares["to_bank"] > 0.5
+    assert sum(counts[cell] for cell in ("TP", "FP", "TN", "FN")) == sizes["test_rows"]
+    assert counts["TP"] > counts["FP"]
+
+
+def test_the_stack_ranks_about_as_well_as_its_best_base(spark, medium_tables):
+    scored = by_payment(scoring.stacked_ensemble_scores(spark, medium_tables))
+    bases = np.stack(scored.base_scores)
+    assert scored.index.equals(sides(medium_tables)[1].index) and np.isfinite(bases).all()
+    assert list(bases[:, 0]) == list(by_payment(scoring.forest_scores(spark, medium_tables)).score)
+    best = max(pairwise_auc(scores, scored.true_label) for scores in bases.T)
+    assert pairwise_auc(scored.score, scored.true_label) > max(0.8, best - 0.03)
+
+
+def test_the_blend_is_not_taken_in_by_a_base_that_memorises(spark, tmp_path):
+    tables = made_up.write_tables(tmp_path, payments=made_up.learnable_payments(1500))
+    memorising = replace(DECISION_TREE, defaults={"max_depth": 30, "max_bins": 100})
+    with split_examples(spark, tables) as (train, _):
+        stack = Stack.fit(train, [memorising, LOGISTIC], penalty=1e-4)
+        assert SCORE_AUC.of(stack.bases[0].score(train.rows)) > 0.999
+        assert stack.score(train.rows).where("label = 1 AND score < 0.5").count() > 10

@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.compare import by_payment, pairwise_auc, run_jobs, sides, within_bounds
 from txnrisk.plans import explanation, scoring
-from txnrisk.schema import FEATURES, INPUT_COLUMNS
+from txnrisk.schema import BANKS, FEATURES, INPUT_COLUMNS
 
 
 def test_importances_go_to_the_feature_that_decides(spark, tmp_path):
@@ -25,6 +25,12 @@ def test_importances_go_to_the_feature_that_decides(spark, tmp_path):
     assert sum(row.importance for row in rows) == pytest.approx(1)
 
 
+def test_the_banks_matter_most_in_the_sample_payments(spark, medium_tables):
+    four = explanation.forest_feature_importance(spark, medium_tables).collect()
+    assert sum(row.importance for row in four if row.feature in BANKS) > 0.5
+    assert explanation.all_column_importance(spark, medium_tables).first().feature in BANKS
+
+
 def test_importances_are_zero_and_alphabetical_if_no_tree_splits(spark, tmp_path):
     payments = [made_up.payment(i, ts_text=f"minute {i}") for i in range(12)]
     tables = made_up.write_tables(tmp_path, payments=payments)

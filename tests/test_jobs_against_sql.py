@@ -6,6 +6,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, planning_for_large_data, run_jobs
 from txnrisk.plans import (
+    activity,
+    activity_sql,
     encoding,
     encoding_sql,
     ingest,
@@ -44,6 +46,7 @@ SQL_OF_JOB = {
     encoding.combined_feature_vectors: encoding_sql.COMBINED_FEATURE_VECTORS,
     encoding.all_column_vectors: encoding_sql.ALL_COLUMN_VECTORS,
     encoding.encode_feed_with_saved_stages: encoding_sql.ENCODE_FEED_WITH_SAVED_STAGES,
+    activity.account_activity_features: activity_sql.ACCOUNT_ACTIVITY_FEATURES,
     screening.confusion_metrics: screening_sql.CONFUSION_METRICS,
     screening.hard_label_auc: screening_sql.HARD_LABEL_AUC,
     screening.prediction_rmse: screening_sql.PREDICTION_RMSE,

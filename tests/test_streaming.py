@@ -8,14 +8,23 @@ import pandas as pd
 import pytest
 
 from tests import made_up
-from tests.compare import assert_matches_sql, by_payment, logistic_probabilities, run_sql, sides
+from tests.compare import (
+    assert_matches_sql,
+    by_payment,
+    logistic_probabilities,
+    run_jobs,
+    run_sql,
+    sides,
+)
 from txnrisk.plans.inputs_sql import FEED
-from txnrisk.sources.exports import stream_lines
+from txnrisk.sources import tables as table_sources
 from txnrisk.sources.tables import read_table, stream_table
+from txnrisk.storage.batches import AppendTable
 from txnrisk.streaming import results_sql
 from txnrisk.streaming.file_ingest import FileIngest, stream_file_ingest
 from txnrisk.streaming.labels import stream_label_join
 from txnrisk.streaming.live_scoring import stream_score_feed
+from txnrisk.streaming.micro_batches import key_filter
 from txnrisk.streaming.monitoring import stream_confusion_counts, stream_input_monitor
 from txnrisk.streaming.refresh import ModelRefresh, stream_model_refresh
 
@@ -66,11 +75,43 @@ def test_live_scores_equal_batch_scores_of_each_payment_once(spark, tmp_path, st
     assert scored.prediction.isna().equals(scored.score.isna())
 
 
+def test_forty_batches_with_late_rows_give_the_batch_result_from_few_folders(
+    spark, tmp_path, monkeypatch
+):
+    rng = random.Random(5)
+    tables = made_up.write_tables(tmp_path, payments=made_up.learnable_payments(200))
+    for newest in range(5, 205, 5):
+        ids = [*range(newest - 5, newest), *rng.sample(range(newest), 3)]
+        made_up.deliver(tables, "payment_feed", [made_up.payment(i, from_bank=i) for i in ids])
+        verdicts = [made_up.verdict(i, i * 37 % 150, i % 2, day=i % 7) for i in ids]
+        made_up.deliver(tables, "label_updates", verdicts)
+
+    opened, scan = [], AppendTable._scan
+    monkeypatch.setattr(AppendTable, "_scan", lambda *at: opened.append(len(at[1])) or scan(*at))
+    monkeypatch.setattr(table_sources, "BATCH_BYTES", 1)
+    jobs = [stream_label_join, stream_input_monitor, stream_score_feed]
+    labelled, hourly, scores = (run.result() for run in run_jobs(spark, jobs, tables).values())
+
+    assert_matches_sql(labelled, tables, results_sql.LABELLED_FEED)
+    assert_matches_sql(hourly, tables, results_sql.HOURLY_INPUT_PROBLEMS)
+    assert list(by_payment(scores).index) == list(range(200))
+    assert len(opened) > 3 * 40 and max(opened) <= 16
+
+
+def test_a_late_key_adds_only_its_own_range_to_the_scan(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", ranged_by="id")
+    batch = spark.range(999_990, 1_000_000).union(spark.range(3, 4))
+    touched = key_filter(batch, "id")(table.write(spark.range(1_000_000)))
+    assert len(touched.collect()) == 11
+    plan = touched._jdf.queryExecution().optimizedPlan().toString()
+    assert "<= 3)" in plan and ">= 999990)" in plan
+
+
 def test_a_running_watch_takes_in_new_files_however_old_they_are(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     ingest = FileIngest(spark, str(tmp_path / "output"))
-    query = ingest.start(stream_lines(spark, str(inbox)), every="100 milliseconds")
+    query = ingest.start(str(inbox), every="100 milliseconds")
     try:
         for name, modified in (("new.csv", 1_700_000_000), ("old.csv", 1_600_000_000)):
             file = tmp_path / name
@@ -118,8 +159,10 @@ def test_live_scoring_switches_only_to_a_model_that_tests_better(spark, tmp_path
     assert list(scores.model_version) == [0, 1, 1] and list(scores.prediction) == [0, 1, 1]
 
 
-def test_the_replayed_refresh_sees_every_payment_and_verdict_once(spark, odd_tables):
-    log = sorted(stream_model_refresh(spark, odd_tables, periods=2).collect())
+@pytest.mark.parametrize("table", ["label_updates", "verdict_feed"])
+def test_the_replayed_refresh_sees_every_payment_and_verdict_once(spark, odd_tables, table):
+    replayed = stream_model_refresh(spark, odd_tables, periods=2, min_verdicts=1, verdicts=table)
+    log = sorted(replayed.collect())
     rows = made_up.odd_rows()
     payments = {row["txn_id"] for row in rows["payment_feed"]}
     verdicts = {row["update_id"] for row in rows["label_updates"] if row["is_laundering"] in (0, 1)}
@@ -127,3 +170,23 @@ def test_the_replayed_refresh_sees_every_payment_and_verdict_once(spark, odd_tab
     assert sum(row.new_verdicts for row in log) == len(verdicts)
     assert [row.champion_version for row in log] == [0, log[0].live_version]
     assert all(row.promoted == (row.challenger_auc > row.champion_auc) for row in log)
+
+
+def test_a_rerun_a_stop_and_another_layout_give_the_same_log(spark, odd_tables, tmp_path, stop_at):
+    def log(tables: str, output: str) -> list:
+        result = stream_model_refresh(spark, tables, str(tmp_path / output), 2, min_verdicts=20)
+        return [pytest.approx(tuple(row)) for row in sorted(result.collect())]
+
+    scattered = str(tmp_path / "tables")
+    for name, rows in made_up.odd_rows().items():
+        for part in range(3):
+            made_up.deliver(scattered, name, rows[::-1][part::3])
+    for stop in ("periods", "labels/batches/_committed/000000000002"):
+        with stop_at(stop):
+            log(scattered, "stopped")
+
+    expected = [row.expected for row in log(odd_tables, "plain")]
+    inbox = sorted((tmp_path / "plain" / "inbox").rglob("*"))
+    assert len(expected) == 2
+    assert expected == log(scattered, "stopped") and expected == log(odd_tables, "plain")
+    assert sorted((tmp_path / "plain" / "inbox").rglob("*")) == inbox
