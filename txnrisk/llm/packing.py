@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import binary_rows, offsets_of
 from txnrisk.llm.corpus import body
-from txnrisk.llm.tokens import TOKEN_ID, WordEncoder
+from txnrisk.llm.tokens import ENCODED_SLICE_BYTES, TOKEN_ID, WordEncoder
 from txnrisk.llm.workers import Batches, Columns, map_groups, text_function
 from txnrisk.operators.partitioning import spread
 
@@ -104,9 +104,10 @@ def pack_documents(
         ids, offsets = encoder.value.encode(texts)
         return binary_rows(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
+    tokenize = text_function(encode, "binary", ENCODED_SLICE_BYTES)
     rows = spread(docs.select("doc_id", "text"), "doc_id").select(
         F.col("doc_id").cast("long"),
-        text_function(encode, "binary")(F.make_valid_utf8(body())).alias("ids"),
+        tokenize(F.make_valid_utf8(body())).alias("ids"),
         F.lit(None).cast("binary").alias("loss_mask"),
     )
     pools = _pool_count(docs, F.octet_length(body()) / _BYTES_PER_TOKEN)

@@ -2,7 +2,9 @@
 
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain, compress, pairwise
+from operator import itemgetter
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,14 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 24
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+
+# Words repeat more within a larger slice of text.
+ENCODED_SLICE_BYTES = 4 << 20
 
 # The first bytes of the UTF-8 forms of all white-space characters.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -31,9 +37,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """A tokenizer, given as its JSON definition, that is worth broadcasting to long-lived workers.
 
-    Texts are cut before each space that is followed by something other than white space, and the
-    words are encoded on their own. That gives the ids of the whole text for every tokenizer that
-    splits there itself and adds no prefix, as byte-level and word-end BPE do.
+    Texts are cut into words, which are encoded on their own: before a space and around a line feed
+    that no white space follows, and between a letter and a comma or full stop. That gives the ids
+    of the whole text for every tokenizer that splits there itself and adds no prefix, as byte-level
+    and word-end BPE do.
     """
 
     def __init__(self, definition: str):
@@ -43,12 +50,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which each begins and ends."""
         data, text_offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_cuts(data, text_offsets)
         words = binary_rows(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
         id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
@@ -56,24 +58,38 @@ class WordEncoder:
         return id_bytes.view(TOKEN_ID), offsets
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            fresh = [words[place] for place in places]
-            has_room = len(self._remembered) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, fresh, self._ask_library(fresh), strict=True):
-                encoded[place] = ids
-                if has_room and len(word) <= _REMEMBERED_WORD_BYTES:
-                    self._remembered[word] = ids
+        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            fresh = words[places].tolist()
+            encoded[places] = ids = self._ask_library(fresh)
+            if len(self._remembered) < _REMEMBERED_WORDS:
+                is_short = [len(word) <= _REMEMBERED_WORD_BYTES for word in fresh]
+                self._remembered.update(compress(zip(fresh, ids, strict=True), is_short))
         return pa.array(encoded, pa.large_binary())
 
     def _ask_library(self, words: list[bytes]) -> np.ndarray:
+        """The packed ids of each word.
+
+        Each text costs the library as much again as a word does. So words that open with a space
+        are strung together, and their tokens are told apart by their offsets.
+        """
         texts = list(map(bytes.decode, words))
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return binary_rows(flat, offsets).to_numpy(zero_copy_only=False)
+        places = offsets_of(np.fromiter(map(len, texts), np.int64))
+        data, offsets = flat_bytes(pa.array([*words, b" "], pa.large_binary()))
+        heads = offsets[:-2]
+        is_spaced = (data[heads] == ord(" ")) & ~_MAY_OPEN_SPACE[data[heads + 1]]
+        follows_on = is_spaced & (np.diff(places) > 1) & (heads > 0)
+        firsts = np.flatnonzero(~follows_on).tolist()
+
+        strings = ["".join(texts[start:end]) for start, end in pairwise([*firsts, len(texts)])]
+        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), TOKEN_ID)
+        spans = chain.from_iterable(one.offsets for one in encodings)
+        starts = np.fromiter(map(itemgetter(0), spans), np.int64)
+        starts += np.repeat(places[firsts], list(map(len, encodings)))
+        return binary_rows(ids, np.searchsorted(starts, places)).to_numpy(zero_copy_only=False)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,4 +98,17 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         return tokenizer
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """The offsets at which words begin, followed by the end of the last one."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
+    for gap, sides in ((" ", [0]), ("\n", [0, 1])):
+        gaps = np.flatnonzero((data == ord(gap)) & ~is_cut[1:])
+        is_cut[gaps[~_MAY_OPEN_SPACE[data[gaps + 1]], None] + sides] = True
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
