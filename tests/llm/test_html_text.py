@@ -36,6 +36,20 @@ PAGES = {
         <div><h1>Title</h1>{STORY}</div><div><p>{BLURB}</p></div><div>&copy; 2024</div>""",
         f"Title {STORY_TEXT}",
     ),
+    "nameless comments and a notice above the headline": (
+        f"""<div class=a><p>{THREE}</p><p>{BLURB}</p></div><div class=b><h1>Title</h1>{STORY}</div>
+        <div class=c>{f'<div class=d><a href=u>reader</a><p>{BLURB}</p></div>' * 20}</div>""",
+        f"Title {STORY_TEXT}",
+    ),
+    "sections, and comments under a heading": (
+        f"""<section><p>{ONE}</p></section><section><h2>More</h2><p>End.</p></section>
+        <section><h2>2 Comments</h2><p>{CHATTER}</p></section>""",
+        f"{ONE} More End.",
+    ),
+    "a box per paragraph": (
+        f"<div><div>So.</div><div>{ONE}</div><div>End.</div></div><div><div>{BLURB}</div></div>",
+        f"So. {ONE} End.",
+    ),
     "table layout": (
         f"""<TABLE><TR><TD class=l><UL>{LINKS}</UL>Hello<TD class=m>{ONE}<BR><BR>{TWO}
         <TR><TD class=b>All mine</TABLE>""",
@@ -64,7 +78,7 @@ PAGES = {
         "Hi Hi",
     ),
     "references and white space": (
-        "<p title='a>b'>un<i>br</i>oken \n\t&amp;lt; &eacute;&#233;&#xE9;&nbsp; 1 < 2 &lt;p&gt;</p>",
+        "<p title='a>b'>un<i>br</i>oken \n\t&amp;lt; &eacute;&#233;&#xE9;&nbsp; 1 < 2 &lt;p&gt;",
         "unbroken &lt; ééé 1 < 2 <p>",
     ),
     "scripts and comments": (
@@ -73,7 +87,7 @@ PAGES = {
     ),
     "no article": (f"<nav>{LINKS}</nav><p><a href=x>Home</a></p><footer>{BLURB}</footer>", ""),
     "plain text": ("just text", "just text"),
-    "an overlong reference": (f"a&#{'9' * 5000};b", "a�b"),
+    "an overlong reference": (f"a&#{'9' * 5000};b", "a\ufffdb"),
     "very long and very deep": (f"<div><p>{BLURB}" * 30_000, " ".join([BLURB] * 30_000)),
     "unclosed markup": ("</div>text" + '<a href="' * 30_000, "text"),
 }
@@ -99,5 +113,6 @@ def test_odd_rows_pass_through(spark):
     source = with_clashing_columns(pages(spark, rows)).selectExpr("*", "1 AS text")
     result = extract_main_text(source)
     assert result.columns == source.columns
-    assert bag(result.select("page_id", "text")) == {("null", ""): 1, ("empty", ""): 1, (None, "a"): 2}
+    texts = result.select("page_id", "text")
+    assert bag(texts) == {("null", ""): 1, ("empty", ""): 1, (None, "a"): 2}
     assert extract_main_text(pages(spark, [])).collect() == []

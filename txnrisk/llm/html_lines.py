@@ -23,13 +23,13 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = set("article aside center div footer form header main nav td".split())
+_CONTAINERS = set("article aside center div footer form header main nav section td".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = {
     *_CONTAINERS,
     *HEADINGS,
     *"""address blockquote body br caption dd details dialog dl dt fieldset figcaption figure hr
-    html li menu ol p pre section summary table tbody tfoot th thead tr ul""".split(),
+    html li menu ol p pre summary table tbody tfoot th thead tr ul""".split(),
 }
 
 # The open element that a start tag ends although it has no end tag.
@@ -67,6 +67,7 @@ class Element:
     linked: bool = False
     unread: bool = False
     chars: int = 0
+    lines: int = 0
     holds_headline: bool = False
     holds_main: bool = False
 
@@ -105,8 +106,10 @@ def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
     for line in reader.lines:
         line.text = " ".join("".join(line.parts).split())
         line.block.chars += line.chars
+        line.block.lines += bool(line.text)
     for element in reversed(reader.elements[1:]):
         element.parent.chars += element.chars
+        element.parent.lines += element.lines
         element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
         element.parent.holds_main |= element.holds_main or element.role == "main"
     return [line for line in reader.lines if line.text], reader.elements
@@ -150,9 +153,8 @@ class _Reader:
         element.container = element if tag in _CONTAINERS else parent.container
         element.depth = parent.depth + (tag in _CONTAINERS)
         element.linked = parent.linked or (tag == "a" and "href" in attributes.lower())
-        element.unread = (
-            parent.unread or element.role == "unread" or (element.role == "clutter" and not is_block)
-        )
+        is_inline_clutter = element.role == "clutter" and not is_block
+        element.unread = parent.unread or element.role == "unread" or is_inline_clutter
         self.elements.append(element)
         self._open_tags[tag] += 1
         self._current = element

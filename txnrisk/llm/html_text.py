@@ -6,7 +6,9 @@ where it ends. What the markup itself declares to be clutter is taken out before
 long comment or advert is as dense as an article.
 """
 
+import re
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,27 @@ _PROSE = {"p", "blockquote", "pre", *HEADINGS}
 # A stretch of text is part of the article if it has this share of the largest one.
 _MIN_STRETCH_SHARE = 1 / 3
 
+# Text of this length is taken for an article where the markup leaves doubt.
+_MIN_ARTICLE_CHARS = 240
+
 # A headline belongs to the article that surges within this many lines of it.
 _HEADLINE_REACH = 3
 
+# The usual headings above reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
+
+class _Stretch(NamedTuple):
+    """The lines between two dives: the first, the last, their highest window and their text."""
+
+    first: int
+    last: int
+    peak: int
+    chars: int
+
 
 def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> DataFrame:
     """Add the article in each page's `html` as `text`: its blocks in order, joined by one space.
@@ -48,46 +68,54 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> Dat
 
 def _main_text(page: str, window: int, surge: int) -> str:
     lines, elements = strip_markup(page)
-    lines = _without_clutter(lines, elements, surge)
+    lines = _above_comments(_without_clutter(lines, elements))
     lines, _ = _within("main", lines, elements)
     lines, article_of = _within("article", lines, elements)
+    if not any(line.chars for line in lines):
+        return ""
 
     # Line numbers, and None for the blank lines that the ends and starts of boxes leave.
-    layout = [0] if lines else []
+    layout = [0]
     for number, (above, below) in enumerate(pairwise(lines), 1):
         if not article_of or article_of[above.block] is not article_of[below.block]:
             layout += [None] * _boxes_between(above.block, below.block, window)
         layout.append(number)
 
-    lengths = [0 if number is None else max(1, lines[number].chars) for number in layout]
-    start, end = _surge_and_dive(lengths, window, surge)
-    kept = [number for number in layout[start:end] if number is not None]
-    if not any(lines[number].chars for number in kept):
-        return ""
-    lead = range(max(0, kept[0] - _HEADLINE_REACH), kept[0] + 1)
-    first = max((number for number in lead if lines[number].block.tag == "h1"), default=kept[0])
-    return " ".join(line.text for line in lines[first : kept[-1] + 1])
+    stretches = _stretches(lines, layout, window)
+    height = min(surge, max(stretch.peak for stretch in stretches))
+    surging = [stretch for stretch in stretches if stretch.peak >= height]
+    largest = max(surging, key=lambda stretch: stretch.chars)
+    main = [one for one in surging if one.chars >= _MIN_STRETCH_SHARE * largest.chars]
+    lead = range(max(0, main[0].first - _HEADLINE_REACH), largest.first + 1)
+    first = max((one for one in lead if lines[one].block.tag == "h1"), default=main[0].first)
+    return " ".join(line.text for line in lines[first : main[-1].last + 1])
 
 
-def _surge_and_dive(lengths: list[int], window: int, surge: int) -> tuple[int, int]:
-    """From the foot of the first surge to the dive after the last one."""
+def _stretches(lines: list[Line], layout: list[int | None], window: int) -> list[_Stretch]:
+    """Sum the lengths of the lines over a sliding window, and cut where the sums dive to zero."""
+    lengths = [0 if number is None else max(1, lines[number].chars) for number in layout]
     sums = [sum(lengths[start : start + window]) for start in range(len(lengths))]
     stretches = []
-    for has_text, places in groupby(range(len(sums)), lambda place: sums[place] > 0):
-        places = list(places)
-        start, end = places[0], places[-1] + 1
+    for has_text, places in groupby(zip(sums, lengths, layout, strict=True), lambda at: at[0] > 0):
         if has_text:
-            stretches.append((start, end, max(sums[start:end]), sum(lengths[start:end])))
-    if not stretches:
-        return 0, 0
-    height = min(surge, max(sums))
-    surging = [(start, end, chars) for start, end, peak, chars in stretches if peak >= height]
-    least = _MIN_STRETCH_SHARE * max(chars for _, _, chars in surging)
-    main = [(start, end) for start, end, chars in surging if chars >= least]
-    return main[0][0], main[-1][1]
+            heights, chars, numbers = zip(*places, strict=True)
+            numbers = [number for number in numbers if number is not None]
+            stretches.append(_Stretch(numbers[0], numbers[-1], max(heights), sum(chars)))
+    return stretches
+
+
+def _above_comments(lines: list[Line]) -> list[Line]:
+    """The lines before a box that is headed as the comments and has enough text above it."""
+    chars = 0
+    for number, (above, line) in enumerate(pairwise(lines), 1):
+        chars += above.chars
+        heads_box = line.block.tag in HEADINGS and line.block.container is not above.block.container
+        if heads_box and chars >= _MIN_ARTICLE_CHARS and _COMMENTS_HEADING.fullmatch(line.text):
+            return lines[:number]
+    return lines
 
 
-def _without_clutter(lines: list[Line], elements: list[Element], surge: int) -> list[Line]:
+def _without_clutter(lines: list[Line], elements: list[Element]) -> list[Line]:
     """Drop menus, and the lines below clutter. An article's own header keeps its headings."""
     page = elements[0]
     setting = {page: ""}
@@ -95,7 +123,7 @@ def _without_clutter(lines: list[Line], elements: list[Element], surge: int) ->
         around, role = setting[element.parent], element.role
         # A form or a loosely named box may wrap the whole page.
         wraps_page = element.holds_main or (
-            element.holds_headline and element.chars > max(page.chars / 2, 3 * surge)
+            element.holds_headline and element.chars > max(page.chars / 2, _MIN_ARTICLE_CHARS)
         )
         if around in ("clutter", "header") or role in ("", "main", "unread"):
             role = around
@@ -136,11 +164,14 @@ def _within(
 def _boxes_between(above: Element, below: Element, most: int) -> int:
     """How many boxes end or begin between two blocks, counted up to `most`.
 
-    Neighbouring boxes of one kind, such as cells or the sections of a text, count as none.
+    Neighbouring boxes of one kind count as none if they are cells or paragraphs, with one line
+    each, or sections under a subheading.
     """
     left, entered = above.container, below.container
-    alike = left.tag == entered.tag and left.style == entered.style and left.depth == entered.depth
-    if alike and (left.style or (left is above and entered is below)):
+    alike = (left.tag, left.style) == (entered.tag, entered.style) and (
+        left is entered or left.parent.container is entered.parent.container
+    )
+    if alike and (left.lines == entered.lines == 1 or below.tag == "h2"):
         return 0
     crossed = 0
     while left is not entered and crossed < most:
