@@ -30,6 +30,7 @@ from txnrisk.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    scramble,
 )
 from txnrisk.llm.corpus import attach, body, identified
 from txnrisk.llm.windows import anchored_runs, later_copies
@@ -198,7 +199,8 @@ def _deal_runs(window: int, gram: int, shards: int, batches: Batches) -> Iterato
         loads = np.bincount(anchors, runs["load"])
         runs["load"] = 0
         runs["load"][firsts] = loads
-        targets = np.where(runs["load"] > 0, runs["anchor"], runs["doc_id"] + runs["start"]) % shards
+        anywhere = scramble((runs["doc_id"] + runs["start"]).view(np.uint64)).view(np.int64)
+        targets = np.where(runs["load"] > 0, runs["anchor"], anywhere) % shards
         order = np.argsort(targets, kind="stable")
         used, counts = np.unique(targets, return_counts=True)
         packed = runs.take(order).view(np.uint8)
