@@ -53,7 +53,7 @@ def odd_documents() -> list[Document]:
     twice = (20, prose(rng, 60))
     return [
         *[(1, None), (2, None), (3, ""), (4, " \t\r\n\x0b\x0c"), (5, "\n\n"), (6, "12 + 3.5!")],
-        *[(7, "Ab"), (8, "aB"), (9, "É"), (10, "é"), (11, "a\x00b \U0001f600 İ x  y")],
+        *[(7, "Ab"), (8, "aB"), (9, "É"), (10, "é"), (11, "a\x00b \U0001f600 İ\u00a0x\u2003 y")],
         *[(doc_id, shared) for doc_id in (-(2**63), -5, 12, 2**63 - 1, None, None)],
         *[(13, shared.upper()), (14, f" {shared}\r\n{shared}\n"), (None, None), (None, "alone")],
         *[twice, twice, twice, (21, shared), (21, prose(rng, 50)), (22, "=" * 9000)],

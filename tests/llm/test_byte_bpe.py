@@ -17,8 +17,8 @@ from txnrisk.llm.tokens import vocabulary_path
 
 def awkward_documents():
     rng = random.Random(10)
-    spaces = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", "　"]
-    others = ["'s", "'", "ll", "the", "I", "42", "½", "!?", "é", "é", "漢", "\U0001f600", "€"]
+    spaces = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+    others = ["'s", "'", "ll", "the", "I", "42", "½", "!?", "é", "e\u0301", "漢", "\U0001f600", "€"]
     pieces = [*spaces, *others, "<|endoftext|>"]
     soups = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(1500)]
     return odd_documents() + list(enumerate(soups))
@@ -33,11 +33,14 @@ def vocabulary():
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     lines = Path(vocabulary_path(name)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    expected = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     vocabulary = ByteBpe.from_ranks(vocabulary_path(name))
     docs = with_clashing_columns(documents(spark, awkward_documents()))
     encoded = docs.select("text", vocabulary.encode(F.col("text")).alias("tokens"))
-    for text, tokens, decoded in encoded.select("*", vocabulary.decode(encoded.tokens.ids)).collect():
+    round_trips = encoded.select("*", vocabulary.decode(encoded.tokens.ids))
+    for text, tokens, decoded in round_trips.collect():
         ids = np.frombuffer(tokens.ids, "<u4").tolist()
         assert ids == expected.encode_ordinary(text or "")
         assert (tokens.n_tokens, decoded) == (len(ids), text or "")
@@ -57,7 +60,7 @@ def test_a_character_that_is_cut_short_is_replaced(spark, vocabulary):
     ids = docs.select(vocabulary.encode(docs.text)["ids"].alias("ids"))
     cut = F.expr("substring(ids, 1, length(ids) - 4)")
     raw, text = ids.select(vocabulary.decode_bytes(cut), vocabulary.decode(cut)).first()
-    assert (raw, text) == ("ok \U0001f9ff".encode()[:-1], "ok �")
+    assert (raw, text) == ("ok \U0001f9ff".encode()[:-1], "ok \ufffd")
 
 
 def test_null_ids_unknown_ids_and_an_empty_table(spark, vocabulary):

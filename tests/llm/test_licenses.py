@@ -35,7 +35,7 @@ def test_every_base_phrase_is_found_and_none_across_texts(spark, tmp_path):
 
     def soup():
         chosen = rng.choices(pieces, k=rng.randrange(9))
-        return "".join(piece + rng.choice([" ", "-", "_\n", " ", ""]) for piece in chosen)
+        return "".join(piece + rng.choice([" ", "-", "_\n", "\u00a0", ""]) for piece in chosen)
 
     rows = odd_documents() + [(doc_id, soup()) for doc_id in range(100, 700)]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")

@@ -19,8 +19,8 @@ END = 2
 def examples(spark, shapes):
     """Made-up instruction data: per example, the lengths of its prompt and of its answer."""
     rows = [
-        (number, np.arange(prompt + answer, dtype="<u4").tobytes(), bytes(prompt) + b"\x01" * answer)
-        for number, (prompt, answer) in enumerate(shapes)
+        (no, np.arange(prompt + answer, dtype="<u4").tobytes(), bytes(prompt) + b"\x01" * answer)
+        for no, (prompt, answer) in enumerate(shapes)
     ]
     return small_table(spark, rows, "doc_id long, ids binary, answer binary")
 
@@ -40,7 +40,7 @@ def checked_sequences(pieces, limits):
 def test_every_token_of_odd_documents_lies_in_one_piece(spark):
     rng, file = random.Random(11), vocabulary_path("word_bpe_49k.json")
     rows = odd_documents() + [(i, prose(rng, rng.randrange(900), "fr")) for i in range(100, 300)]
-    rows.append((99, "It's  ΟΔΟΣ e ́ <|endoftext|> a   b"))
+    rows.append((99, "It's  ΟΔΟΣ e \u0301 <|endoftext|> a\u00a0 \u2003b"))
     docs = with_clashing_columns(documents(spark, rows))
     pieces = pack_documents(docs, file, END).collect()
 

@@ -29,7 +29,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     texts = {doc_id: prose(rng, 150, lang) for doc_id, lang in languages.items()}
     own = {doc_id: prose(rng, 100) for doc_id in range(101, 105)}
     texts[100] = "12345 !!!"
-    texts |= {doc_id: f"{own[doc_id]}\nA footer that three pages share" for doc_id in (101, 102, 103)}
+    texts |= {i: f"{own[i]}\nA footer that three pages share" for i in (101, 102, 103)}
     texts[104] = f"{own[104]}[{texts[4][:400]}]"
     texts[105] = edited(rng, texts[0], 2)
     docs = table(spark, [(i, text, languages.get(i), "web") for i, text in texts.items()])
@@ -40,7 +40,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
         texts = {doc_id: text for doc_id, text in (texts | changed).items() if text}
         assert kept.dtypes == docs.dtypes
         assert sorted(kept.collect()) == [
-            (doc_id, text, languages.get(doc_id), "web", len(text)) for doc_id, text in texts.items()
+            (i, text, languages.get(i), "web", len(text)) for i, text in texts.items()
         ]
     assert {row.doc_id for row in pieces.collect()} == set(texts)
 

@@ -71,8 +71,8 @@ def test_texts_of_few_letters_repeat_themselves_and_split_characters(spark, wind
 
 def test_a_repeat_needs_a_whole_window_within_one_document(spark):
     text = prose(random.Random(4), 80)
-    rows = [(1, text[:150]), (2, text[150:300]), (3, text[100:200]), (4, text[:99]), (5, text[:100])]
-    result = remove_repeated_passages(documents(spark, [*rows, (6, "z" * 101)]))
+    texts = [text[:150], text[150:300], text[100:200], text[:99], text[:100], "z" * 101]
+    result = remove_repeated_passages(documents(spark, enumerate(texts, 1)))
     spans = result.where("size(removed_spans) > 0").select("doc_id", "removed_spans")
     assert dict(spans.collect()) == {5: [(0, 100)], 6: [(1, 101)]}
 

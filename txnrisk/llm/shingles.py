@@ -82,7 +82,8 @@ def exact_overlaps(texts: pa.Array, size: int) -> np.ndarray:
     _, codes, starts, offsets = _lay_out(texts, size)
     spelled = sliding_window_view(codes, size)[starts].ravel()
     shingles = binary_rows(spelled, np.arange(len(starts) + 1) * size).dictionary_encode()
-    entries = np.sort(shingles.indices.to_numpy().astype(np.int64) * len(texts) + owners_of(offsets))
+    numbers = shingles.indices.to_numpy().astype(np.int64)
+    entries = np.sort(numbers * len(texts) + owners_of(offsets))
     shingles, owners = np.divmod(entries[changes(entries)], len(texts))
     sizes = np.bincount(owners, minlength=len(texts))
 
