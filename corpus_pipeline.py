@@ -94,7 +94,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the texts by what `shorten` leaves, keeping its other outputs out of the rows."""
-    shortened = shorten(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("row")))
+    others = F.struct(docs.drop("text")["*"]).alias("row")
+    shortened = shorten(docs.select("doc_id", "text", others))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return shortened.select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
