@@ -33,10 +33,8 @@ def judgement(txn_id, score=0.0, prediction=0, label=0, screener="a", hours=0):
 
 
 # From the highest score down: a positive, a negative, a tie of both, two positives, a negative.
-RANKED = [
-    judgement(0, score, label=label)
-    for score, label in [(9, 1), (8, 0), (7, 1), (7, 0), (0.0, 1), (-0.0, 1), (-1, 0), (math.nan, 1)]
-]
+LABELLED_SCORES = [(9, 1), (8, 0), (7, 1), (7, 0), (0.0, 1), (-0.0, 1), (-1, 0), (math.nan, 1)]
+RANKED = [judgement(0, score, label=label) for score, label in LABELLED_SCORES]
 
 
 def test_average_precision(result):

@@ -109,7 +109,8 @@ def export_name(file_uri: Column) -> Column:
     """The stored name of the export that a file is, or is a part of."""
     tail = F.substring_index(file_uri, "/", -2)
     folder = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
-    name = F.when(tail.startswith(_PARTS_PREFIX), folder).otherwise(F.substring_index(tail, "/", -1))
+    file = F.substring_index(tail, "/", -1)
+    name = F.when(tail.startswith(_PARTS_PREFIX), folder).otherwise(file)
     # In a URI a plus sign is itself, not a space.
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 

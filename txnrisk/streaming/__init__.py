@@ -1,9 +1,9 @@
 """Structured Streaming jobs.
 
-Each job is a class that holds its tables in an `output` folder. Its `start` takes the streams or the
-folder to follow and returns the running query. With `every`, such as "1 minute", the query keeps
-running; without, it works off what has arrived and stops. Started again on the same folder, it
-resumes without losing or doubling a row.
+Each job is a class that holds its tables in an `output` folder. Its `start` takes the streams or
+the folder to follow and returns the running query. With `every`, such as "1 minute", the query
+keeps running; without, it works off what has arrived and stops. Started again on the same folder,
+it resumes without losing or doubling a row.
 
 The functions that take `tables` stream the files of the input tables to their end and return the
 resulting table. Run again with the same `output`, they read only the files added since.
