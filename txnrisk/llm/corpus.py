@@ -42,4 +42,6 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     docs = docs.drop(name)
     matches = [docs["doc_id"] == findings["doc_id"], F.hash(body()) == findings["version"]]
     found = F.coalesce(findings[name], F.array()).alias(name)
-    return docs.join(findings, matches, "left").select(docs["*"], found)
+    # Findings grow with the corpus, and are twenty times larger in memory than the stored size by
+    # which the planner would choose to broadcast them.
+    return docs.join(findings.hint("merge"), matches, "left").select(docs["*"], found)
