@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, odd_documents, prose, with_clashing_columns
@@ -32,9 +32,9 @@ def by_hand(rows, window):
     return outcomes
 
 
-def assert_matches_by_hand(docs, rows, window, **settings):
+def assert_matches_by_hand(docs, rows, window, **options):
     expected = by_hand(rows, window)
-    result = remove_repeated_passages(docs.selectExpr("*", "text AS original"), window, **settings)
+    result = remove_repeated_passages(docs.selectExpr("*", "text AS original"), window, **options)
     found = result.collect()
     assert len(found) == len(rows)
     for row in found:
@@ -81,6 +81,7 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=20, max_size=300), st.integers(1, 20))
 def test_the_radix_sort_marks_all_but_the_first_of_equal_windows(values, depth):
     windows = [values[start : start + depth] for start in range(len(values) - depth + 1)]

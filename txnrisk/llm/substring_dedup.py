@@ -30,7 +30,6 @@ from txnrisk.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    scramble,
 )
 from txnrisk.llm.corpus import attach, body, identified
 from txnrisk.llm.windows import anchored_runs, later_copies
@@ -110,7 +109,9 @@ def _suspected_runs(passages: DataFrame, window: int, gram: int, bucket_windows:
     runs = F.octet_length("text") * (2 / (window - gram + 2))
     shards = _shard_count(passages, runs, _RUNS_PER_SHARD)
     deal = partial(_deal_runs, window, gram, shards)
-    blocks = map_partitions(passages, deal, "shard long, runs binary")
+    # Where a run is sent depends on the order of the rows, so a retried task must see the same.
+    ordered = passages.sortWithinPartitions(*_PASSAGE)
+    blocks = map_partitions(ordered, deal, "shard long, runs binary")
     schema = "doc_id long, version int, start int, anchor long, first int, windows int, salts long"
     return map_groups(blocks, ["shard"], partial(_find_suspects, bucket_windows), schema)
 
@@ -120,7 +121,8 @@ def _sort_runs(passages: DataFrame, runs: DataFrame, window: int, store: Store)
     crowded = store(runs.where("salts > 1").select("anchor", "salts").distinct())
     wanted = F.collect_set(F.struct("anchor", "first", "windows")).alias("wanted")
     pieces = (
-        passages.join(runs.groupBy(*_PASSAGE).agg(wanted), _PASSAGE)
+        passages.dropDuplicates(_PASSAGE)
+        .join(runs.groupBy(*_PASSAGE).agg(wanted), _PASSAGE)
         .select(*_PASSAGE, "text", F.inline("wanted"))
         .selectExpr(
             "anchor",
@@ -199,7 +201,7 @@ def _deal_runs(window: int, gram: int, shards: int, batches: Batches) -> Iterato
         loads = np.bincount(anchors, runs["load"])
         runs["load"] = 0
         runs["load"][firsts] = loads
-        anywhere = scramble((runs["doc_id"] + runs["start"]).view(np.uint64)).view(np.int64)
+        anywhere = runs["anchor"] ^ runs["doc_id"] ^ np.arange(len(runs))
         targets = np.where(runs["load"] > 0, runs["anchor"], anywhere) % shards
         order = np.argsort(targets, kind="stable")
         used, counts = np.unique(targets, return_counts=True)
@@ -230,7 +232,6 @@ def _find_suspects(bucket_windows: int, batches: Batches) -> Iterator[Columns]:
 
 def _sort_shard(window: int, batches: Batches) -> Iterator[Columns]:
     pieces = pa.concat_batches(list(batches)).sort_by([(name, "ascending") for name in _PASSAGE])
-    pieces = pieces.filter(changes(*(pieces[name].to_numpy() for name in _PASSAGE)))
     data, offsets = flat_bytes(pieces["text"])
     counts = np.diff(offsets) - window + 1
     starts, owners = ranges(offsets[:-1], counts), owners_of(offsets_of(counts))
