@@ -128,7 +128,7 @@ def _still_apart(seated: DataFrame, labels: DataFrame, store: Store) -> DataFram
     """The members of the circles that span several components, which they carry as `label`."""
     if seated.isEmpty():
         return seated
-    groups = labels.selectExpr("doc_id", "component_id AS label")
+    groups = labels.selectExpr("doc_id", "component_id AS label").distinct()
     members = store(seated.select("circle", "doc_id", "text").join(groups, "doc_id").distinct())
     divided = members.groupBy("circle").agg((F.min("label") < F.max("label")).alias("divided"))
     return lookup(members, store(divided.where("divided").select("circle")), "circle", "inner")
