@@ -13,6 +13,7 @@ import pytest
 from tests.llm import test_near_dedup, test_substring_dedup
 from tests.llm.corpora import bag
 from txnrisk.llm import jobs, jobs_sql
+from txnrisk.llm.__main__ import main
 
 
 def column(tables, table, key, name):
@@ -97,3 +98,10 @@ def test_nearest_neighbours_reach_their_recall(spark, medium_tables):
     }
     found = bag(jobs.nearest_neighbours(spark, medium_tables).select("query_id", "vec_id"))
     assert found.total() == len(expected) and len(expected & set(found)) >= 0.9 * len(expected)
+
+
+def test_the_command_line_saves_a_jobs_result(spark, medium_tables, texts, tmp_path):
+    main(["license_scan", "--tables", medium_tables, "--save", f"{tmp_path}/result"])
+    found = spark.read.parquet(f"{tmp_path}/result").where("contains(labels, 'mit')").collect()
+    expected = {doc_id for doc_id, text in texts.items() if "under the MIT License" in text}
+    assert expected and expected <= {row.doc_id for row in found}
