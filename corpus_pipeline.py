@@ -19,11 +19,10 @@ from txnrisk.llm.near_dedup import drop_near_duplicates
 from txnrisk.llm.packing import pack_documents
 from txnrisk.llm.substring_dedup import remove_repeated_passages
 from txnrisk.llm.tokens import vocabulary_path
-from txnrisk.operators.partitioning import spread
 from txnrisk.storage.intermediate import materialize, scratch_tables
 
 # Below this score the best language has hardly beaten another one.
-MIN_LANGUAGE_SCORE = 0.02
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     go, and repeated rows are judged alike. A corpus without any label has no language to keep.
     """
     language = LanguageModel.fit(docs).predict(F.col("text"))
-    return spread(docs, "doc_id").where(language["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(language["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
