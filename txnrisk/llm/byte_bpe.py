@@ -17,24 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from txnrisk.llm.arrays import binary_rows, flat_bytes, offsets_of
-from txnrisk.llm.tokens import TOKEN_ID, WordEncoder
+from txnrisk.llm.tokens import BYTE_CHARACTERS, TOKEN_ID, WordEncoder, spell
 from txnrisk.llm.workers import text_function
 
 # The split pattern of the GPT-2 vocabulary. No token reaches from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_characters() -> list[str]:
-    """Visible Latin-1 bytes stand for themselves; the others take the characters from U+0100 on."""
-    spare = map(chr, range(0x100, 0x200))
-    latin = map(chr, range(0x100))
-    return [char if char.isprintable() and char != " " else next(spare) for char in latin]
-
-
-_CHARACTER_OF_BYTE = _byte_characters()
-_BYTE_OF_CHARACTER = {char: byte for byte, char in enumerate(_CHARACTER_OF_BYTE)}
-
-
 class ByteBpe:
     """A byte-level vocabulary, given as a `tokenizers` definition without special tokens."""
 
@@ -45,10 +34,8 @@ class ByteBpe:
     @classmethod
     def from_ranks(cls, path: str) -> "ByteBpe":
         """Read a rank file as tiktoken writes it: per line, a token in Base64 and its rank."""
-        ranks = {
-            "".join(_CHARACTER_OF_BYTE[byte] for byte in base64.b64decode(token)): int(rank)
-            for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())
-        }
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {spell(base64.b64decode(token)): int(rank) for token, rank in lines}
         merges = [
             (token[:cut], token[cut:])
             for token in sorted(ranks, key=ranks.get)
@@ -119,5 +106,5 @@ class ByteBpe:
         vocabulary = json.loads(self._definition)["model"]["vocab"]
         tokens = [None] * (max(vocabulary.values()) + 1)
         for token, token_id in vocabulary.items():
-            tokens[token_id] = bytes(map(_BYTE_OF_CHARACTER.get, token))
+            tokens[token_id] = bytes(map(BYTE_CHARACTERS.index, token))
         return pa.array(tokens, pa.large_binary())

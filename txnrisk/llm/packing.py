@@ -117,10 +117,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Join pieces into a row per sequence: `sequence_id`, its `ids` unpadded, `segment_lengths`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    return pieces.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
-        in_order["length"].alias("segment_lengths"),
-    )
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids))
+    lengths = in_order["length"].alias("segment_lengths")
+    return pieces.groupBy("sequence_id").agg(joined.alias("ids"), lengths)
 
 
 def _pool_count(rows: DataFrame, tokens: Column) -> int:

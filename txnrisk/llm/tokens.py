@@ -1,33 +1,51 @@
 """Encoding Arrow batches with the `tokenizers` library, each distinct word only once."""
 
+import codecs
 import os
+import re
+import struct
 from functools import cached_property
-from itertools import chain, compress, pairwise
-from operator import itemgetter
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from txnrisk.llm.arrays import binary_rows, flat_bytes, offsets_of
+from txnrisk.llm.arrays import binary_rows, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
+# Words repeat more within a larger slice of text.
+ENCODED_SLICE_BYTES = 4 << 20
+
 # A worker remembers this many words, in about 80 MB. Frequent words come early, so a full memory
 # simply takes no more.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 24
 
-_WORDS_PER_CALL = 256
-
-# Words repeat more within a larger slice of text.
-ENCODED_SLICE_BYTES = 4 << 20
-
 # The first bytes of the UTF-8 forms of all white-space characters.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
+# The Latin, Greek and Cyrillic blocks.
+_ALPHABETS = "".join(map(chr, range(0x530)))
+
+
+def _byte_characters() -> str:
+    """Visible Latin-1 bytes stand for themselves; the others take the characters from U+0100 on."""
+    spare = map(chr, range(0x100, 0x200))
+    latin = map(chr, range(0x100))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in latin)
+
+
+# The library merges characters, so a byte-level vocabulary spells each byte as one of these.
+BYTE_CHARACTERS = _byte_characters()
+
+
+def spell(raw: bytes) -> str:
+    """The bytes as a byte-level vocabulary writes them."""
+    return codecs.charmap_decode(raw, "strict", BYTE_CHARACTERS)[0]
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -35,80 +53,78 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """A tokenizer, given as its JSON definition, that is worth broadcasting to long-lived workers.
+    """A byte-level tokenizer, given as its JSON definition, to be broadcast to long-lived workers.
 
     Texts are cut into words, which are encoded on their own: before a space and around a line feed
-    that no white space follows, and between a letter and a comma or full stop. That gives the ids
-    of the whole text for every tokenizer that splits there itself and adds no prefix, as byte-level
-    and word-end BPE do.
+    that no white space follows, and between a letter and a punctuation mark. That gives the ids of
+    the whole text if the tokenizer takes a run of letters as one piece and adds no prefix, as the
+    usual byte-level and word-end BPE tokenizers do.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which each begins and ends."""
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
+        cuts = _word_cuts(data, text_offsets, self._ids_of.is_mark)
         words = binary_rows(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self._ids_of.__getitem__, distinct)), pa.large_binary())
         id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
         return id_bytes.view(TOKEN_ID), offsets
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            fresh = words[places].tolist()
-            encoded[places] = ids = self._ask_library(fresh)
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                is_short = [len(word) <= _REMEMBERED_WORD_BYTES for word in fresh]
-                self._remembered.update(compress(zip(fresh, ids, strict=True), is_short))
-        return pa.array(encoded, pa.large_binary())
-
-    def _ask_library(self, words: list[bytes]) -> np.ndarray:
-        """The packed ids of each word.
-
-        Each text costs the library as much again as a word does. So words that open with a space
-        are strung together, and their tokens are told apart by their offsets.
-        """
-        texts = list(map(bytes.decode, words))
-        places = offsets_of(np.fromiter(map(len, texts), np.int64))
-        data, offsets = flat_bytes(pa.array([*words, b" "], pa.large_binary()))
-        heads = offsets[:-2]
-        is_spaced = (data[heads] == ord(" ")) & ~_MAY_OPEN_SPACE[data[heads + 1]]
-        follows_on = is_spaced & (np.diff(places) > 1) & (heads > 0)
-        firsts = np.flatnonzero(~follows_on).tolist()
-
-        strings = ["".join(texts[start:end]) for start, end in pairwise([*firsts, len(texts)])]
-        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), TOKEN_ID)
-        spans = chain.from_iterable(one.offsets for one in encodings)
-        starts = np.fromiter(map(itemgetter(0), spans), np.int64)
-        starts += np.repeat(places[firsts], list(map(len, encodings)))
-        return binary_rows(ids, np.searchsorted(starts, places)).to_numpy(zero_copy_only=False)
-
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
-        return tokenizer
+    def _ids_of(self) -> "_WordIds":
+        return _WordIds(Tokenizer.from_str(self._definition))
+
 
+class _WordIds(dict):
+    """The packed ids of words, asked of the library when a word is not remembered."""
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = tokenizer.encode
+        self._merge = tokenizer.model.tokenize
+
+        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("é é")]
+        space = pieces[-1].removesuffix(pieces[0])
+        if pieces != [spell("é".encode()), space + spell("é".encode())]:
+            raise ValueError("the tokenizer must be a byte-level one that adds no prefix")
+
+        # A run of these letters is one piece, and is normalised letter by letter. Looking them up
+        # saves the library's normalising and splitting, which cost more than its merging.
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        letters = [char for char in _ALPHABETS if char.isalpha() and normalise(char).isalpha()]
+        spellings = {char: spell(normalise(char).encode()) for char in letters}
+        self._spellings = str.maketrans(spellings | {" ": space or None})
+        self._is_plain = re.compile(f" ?[{''.join(letters)}]+").fullmatch
+
+        # A cut must not fall within the name of a special token.
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.is_mark = np.isin(np.arange(256), list(map(ord, set(punctuation) - set(special))))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._is_plain(text):
+            ids = [token.id for token in self._merge(text.translate(self._spellings))]
+        else:
+            ids = self._encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
+            self[word] = packed
+        return packed
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
     """The offsets at which words begin, followed by the end of the last one."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = True
     for gap, sides in ((" ", [0]), ("\n", [0, 1])):
         gaps = np.flatnonzero((data == ord(gap)) & ~is_cut[1:])
         is_cut[gaps[~_MAY_OPEN_SPACE[data[gaps + 1]], None] + sides] = True
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = np.flatnonzero(is_mark[data])
     is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     return np.flatnonzero(is_cut)
