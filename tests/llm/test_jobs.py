@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import run_jobs
 from tests.llm import test_near_dedup, test_substring_dedup
 from tests.llm.corpora import bag
 from txnrisk.llm import jobs, jobs_sql
-from txnrisk.llm.__main__ import main
+from txnrisk.llm.__main__ import JOBS, main
 
 
 def column(tables, table, key, name):
@@ -105,3 +106,19 @@ def test_the_command_line_saves_a_jobs_result(spark, medium_tables, texts, tmp_p
     found = spark.read.parquet(f"{tmp_path}/result").where("contains(labels, 'mit')").collect()
     expected = {doc_id for doc_id, text in texts.items() if "under the MIT License" in text}
     assert expected and expected <= {row.doc_id for row in found}
+
+
+@pytest.mark.parametrize(
+    ("text", "rows"),
+    [("NULL", 0), ("NULL", 3), ("''", 3), ("repeat(string(X'61FF20C3'), 60)", 3)],
+    ids=["no rows", "only nulls", "only empty texts", "made-up broken UTF-8"],
+)
+def test_every_job_takes_degenerate_tables(spark, tmp_path, text, rows):
+    ids = [f"id AS {name}" for name in ("doc_id", "page_id", "vec_id")]
+    texts = [f"string({text}) AS {name}" for name in ("text", "html")]
+    others = ["string(NULL) AS url", "array('de', 'en', NULL)[id] AS lang"]
+    table = spark.range(rows).selectExpr(*ids, *texts, *others, "array(float(NULL)) AS embedding")
+    for name in ("documents", "pages", "embeddings"):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes = {job: run.result().count() for job, run in run_jobs(spark, JOBS, str(tmp_path)).items()}
+    assert sizes == dict.fromkeys(JOBS, rows) | {jobs.nearest_neighbours: 0}
