@@ -56,6 +56,8 @@ class FileIngest:
             F.expr("sum(CAST(amount_paid AS decimal(38,2))) AS total_paid"),
         )
         add_to_totals(self.daily_totals, counts, batch_no)
+        self.records.compact_recent()
+        self.quarantine.compact_recent()
 
 
 def stream_file_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
