@@ -15,7 +15,8 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from txnrisk.llm.bloom import TwiceSeen
+from txnrisk.llm import bloom
+from txnrisk.llm.bloom import FilterPair, TwiceSeen
 from txnrisk.llm.line_dedup import drop_repeated_lines
 
 
@@ -65,13 +66,34 @@ def test_limits_count_code_points_and_documents(spark):
     )
 
 
-def test_the_filter_suspects_every_repeat_and_few_others(spark):
-    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
-    table = spark.createDataFrame(pa.table({"hash": np.append(hashes, hashes[:5000])}))
-    suspected = TwiceSeen.fit(table, max_bytes=1 << 20).suspects(hashes)
-    assert suspected[:5000].all() and suspected[5000:].mean() < 0.01
-    assert TwiceSeen.fit(table, max_bytes=1024).words.nbytes <= 1024
+@pytest.mark.parametrize("count", [10_000, 400_000])
+def test_the_filter_suspects_every_repeat_and_few_others(spark, count):
+    hashes, repeats = np.random.default_rng(0).integers(-(2**63), 2**63, count), count // 20
+    table = spark.createDataFrame(pa.table({"hash": np.append(hashes, hashes[:repeats])}))
+    filters = FilterPair.for_hashes(count + repeats)
+    twice_seen = TwiceSeen.fit(table, filters)
+    suspected = twice_seen.suspects(hashes)
+    assert suspected[:repeats].all() and suspected[repeats:].mean() < 0.01
+    assert twice_seen.words.nbytes == filters.twice_seen_bytes < count / 3
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert drop_repeated_lines(documents(spark, [])).collect() == []
+def test_a_filter_beyond_its_bound_is_never_gathered(spark, monkeypatch):
+    rng = random.Random(2)
+    lines = [prose(rng, 8) for _ in range(60_000)]
+    rows = [(i, "\n".join(rng.choices(lines, k=100))) for i in range(600)]
+    monkeypatch.delattr(TwiceSeen, "fit")
+    result = drop_repeated_lines(documents(spark, rows), max_filter_bytes=1024)
+    assert outcome(result) == bag(by_hand(rows, min))
+
+
+def test_false_suspects_stay(spark, monkeypatch):
+    rng = random.Random(3)
+    lines = [prose(rng, 8) for _ in range(1000)]
+    rows = [(i, "\n".join(rng.choices(lines, k=10))) for i in range(150)]
+    monkeypatch.setattr(bloom, "_TWICE_SEEN_BITS", 0.001)
+    assert outcome(drop_repeated_lines(documents(spark, rows))) == bag(by_hand(rows, min))
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
+def test_an_empty_table_stays_empty(spark, filter_bytes):
+    assert drop_repeated_lines(documents(spark, []), max_filter_bytes=filter_bytes).collect() == []

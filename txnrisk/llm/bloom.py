@@ -1,14 +1,14 @@
 """Finding the hashes that occur twice, with a once-seen and a twice-seen Bloom filter.
 
 Both filters are cut into shards by hash, and each shard is built by one task. The large once-seen
-filter never leaves those tasks. Only the twice-seen one, whose size is bounded, is put together.
-All bits of a hash lie in one 64-bit word, so a test is one memory access.
+filter never leaves those tasks. The twice-seen one leaves them as a table of 64-bit words. All bits
+of a hash lie in one word, so a test is one memory access, or one join if the table is too large for
+memory.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,43 +25,66 @@ _ONCE_SEEN_BITS = 24
 _TWICE_SEEN_BITS = 2
 
 
+@dataclass(frozen=True)
+class FilterPair:
+    """The size of the two filters: their shards, and the words that each has in a shard."""
+
+    shards: int
+    once_words: int
+    twice_words: int
+
+    @classmethod
+    def for_hashes(cls, count: int) -> "FilterPair":
+        """Filters that err equally seldom, whatever the number of hashes."""
+        shards = max(1, math.ceil(count / _HASHES_PER_SHARD))
+        share = max(1, count) / shards / 64
+        return cls(shards, math.ceil(share * _ONCE_SEEN_BITS), math.ceil(share * _TWICE_SEEN_BITS))
+
+    @property
+    def twice_seen_bytes(self) -> int:
+        return 8 * self.shards * self.twice_words
+
+    def twice_seen(self, hashes: DataFrame) -> DataFrame:
+        """Feed in the long column `hash`. Returns each `word` in which `bits` were set."""
+        dealt = hashes.select("hash", F.pmod("hash", F.lit(self.shards)).alias("shard"))
+        return map_groups(dealt, ["shard"], self._build_shard, "word long, bits long")
+
+    def probes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `word` of each signed 64-bit hash, and the bits that it has if it came twice."""
+        places, masks = _probes(hashes, self.twice_words)
+        return hashes % self.shards * self.twice_words + places, masks
+
+    def _build_shard(self, batches: Batches) -> Iterator[Columns]:
+        once, twice = np.zeros(self.once_words, np.int64), np.zeros(self.twice_words, np.int64)
+        for batch in batches:
+            hashes, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
+            places, masks = _probes(hashes, self.once_words)
+            seen_before = (counts > 1) | (once[places] & masks == masks)
+            np.bitwise_or.at(once, places, masks)
+            np.bitwise_or.at(twice, *_probes(hashes[seen_before], self.twice_words))
+        used = np.flatnonzero(twice)
+        yield {"word": batch["shard"][0].as_py() * self.twice_words + used, "bits": twice[used]}
+
+
 @dataclass(frozen=True)
 class TwiceSeen:
-    """A Bloom filter that holds every hash that came twice, and by chance a few others."""
+    """A twice-seen filter in memory. It holds every hash that came twice, and by chance others."""
 
+    filters: FilterPair
     words: np.ndarray
 
     @classmethod
-    def fit(cls, hashes: DataFrame, max_bytes: int) -> "TwiceSeen":
-        """Build it from a stored table with the long column `hash`, in at most `max_bytes`."""
-        count, max_words = max(1, hashes.count()), max(1, max_bytes // 8)
-        shards = min(math.ceil(count / _HASHES_PER_SHARD), math.ceil(max_words / 64))
-        once_words = math.ceil(count * _ONCE_SEEN_BITS / 64 / shards)
-        twice_words = min(math.ceil(count * _TWICE_SEEN_BITS / 64 / shards), max_words // shards)
-
-        dealt = hashes.select("hash", F.pmod("hash", F.lit(shards)).alias("shard"))
-        build = partial(_build_shard, once_words, twice_words)
-        words = np.zeros((shards, twice_words), np.uint64)
-        for shard, bits in map_groups(dealt, ["shard"], build, "shard long, bits binary").collect():
-            words[shard] = np.frombuffer(bits, np.uint64)
-        return cls(words)
+    def fit(cls, hashes: DataFrame, filters: FilterPair) -> "TwiceSeen":
+        """Build it from the long column `hash`. It takes `filters.twice_seen_bytes`."""
+        table = filters.twice_seen(hashes).toArrow()
+        words = np.zeros(filters.shards * filters.twice_words, np.int64)
+        words[table["word"].to_numpy()] = table["bits"].to_numpy()
+        return cls(filters, words)
 
     def suspects(self, hashes: np.ndarray) -> np.ndarray:
         """For each signed 64-bit hash, whether it may have come twice."""
-        shards, width = self.words.shape
-        places, masks = _probes(hashes, width)
-        return self.words[hashes % shards, places] & masks == masks
-
-
-def _build_shard(once_words: int, twice_words: int, batches: Batches) -> Iterator[Columns]:
-    once, twice = np.zeros(once_words, np.uint64), np.zeros(twice_words, np.uint64)
-    for batch in batches:
-        hashes, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
-        places, masks = _probes(hashes, once_words)
-        seen_before = (counts > 1) | (once[places] & masks == masks)
-        np.bitwise_or.at(once, places, masks)
-        np.bitwise_or.at(twice, *_probes(hashes[seen_before], twice_words))
-    yield {"shard": batch["shard"][:1], "bits": [twice.tobytes()]}
+        words, masks = self.filters.probes(hashes)
+        return self.words[words] & masks == masks
 
 
 def _probes(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,4 +93,4 @@ def _probes(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     masks = np.zeros_like(mixed)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << ((mixed >> (6 * bit)) & 63)
-    return (mixed >> 32).astype(np.int64) % words, masks
+    return (mixed >> 32).astype(np.int64) % words, masks.view(np.int64)

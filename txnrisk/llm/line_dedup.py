@@ -3,6 +3,9 @@
 A first scan feeds line hashes to two Bloom filters. A second scan sends on only the lines that the
 twice-seen filter suspects. Those are compared in full, so a false suspect costs a little shuffling
 and never changes the result.
+
+The filter grows with the corpus. While it is small it travels to the lines. A larger one stays a
+table, and the lines' hashes travel to it without their text.
 """
 
 from collections.abc import Iterator
@@ -16,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import gathered, hash_strings, owners_of
-from txnrisk.llm.bloom import TwiceSeen
+from txnrisk.llm.bloom import FilterPair, TwiceSeen
 from txnrisk.llm.corpus import Keep, attach, body, identified
 from txnrisk.llm.workers import Batches, Columns, map_partitions, text_slices
 from txnrisk.operators.joins import lookup
-from txnrisk.storage.intermediate import materialize, scratch_tables
+from txnrisk.storage.intermediate import Store, materialize, scratch_tables
 
 _HASHES_HELD = 1 << 22
 
+_LINE = "doc_id long, version int, line int"
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -43,22 +48,19 @@ def drop_repeated_lines(
     Repeated rows count as one document and lose the same lines. A row without an id neither counts
     nor loses a line. Other columns pass through, unless named like the new ones.
 
-    The broadcast filter has two bits per line, up to `max_filter_bytes`. Beyond that it suspects
-    more lines, and the result stays exact.
+    The twice-seen filter has two bits per line. It is broadcast up to `max_filter_bytes` and joined
+    beyond that. It suspects the same lines either way.
     """
     if min_documents < 2:
         raise ValueError("a repeated line is one that at least two documents hold")
-    spark = docs.sparkSession
     choose = {"first": F.min, "last": F.max}[keep]
     texts = identified(docs)
-    with scratch_tables(spark, "lines") as store:
+    with scratch_tables(docs.sparkSession, "lines") as store:
         hashes = store(map_partitions(texts, partial(_key_hashes, min_chars), "hash long"))
-        twice_seen = spark.sparkContext.broadcast(TwiceSeen.fit(hashes, max_filter_bytes))
-        screen = partial(_suspected_lines, min_chars, twice_seen)
-        suspects = store(
-            map_partitions(texts, screen, "doc_id long, version int, line int, key string")
-        )
-        twice_seen.destroy()
+        filters = FilterPair.for_hashes(hashes.count())
+        is_small = filters.twice_seen_bytes <= max_filter_bytes
+        screen = _screen_in_scan if is_small else _screen_by_join
+        suspects = screen(texts, hashes, filters, min_chars, store)
 
         keepers = store(
             suspects.groupBy("key")
@@ -81,6 +83,33 @@ def drop_repeated_lines(
     )
 
 
+def _screen_in_scan(
+    texts: DataFrame, hashes: DataFrame, filters: FilterPair, min_chars: int, store: Store
+) -> DataFrame:
+    """The place and `key` of each suspected line, by a filter that every task holds."""
+    twice_seen = texts.sparkSession.sparkContext.broadcast(TwiceSeen.fit(hashes, filters))
+    screen = partial(_suspected_lines, min_chars, twice_seen)
+    suspects = store(map_partitions(texts, screen, f"{_LINE}, key string"))
+    twice_seen.destroy()
+    return suspects
+
+
+def _screen_by_join(
+    texts: DataFrame, hashes: DataFrame, filters: FilterPair, min_chars: int, store: Store
+) -> DataFrame:
+    """The place and `key` of each suspected line, by a filter that no machine holds whole."""
+    probe = partial(_line_probes, min_chars, filters)
+    probes = store(map_partitions(texts, probe, f"{_LINE}, word long, mask long"))
+    wanted = store(
+        lookup(probes, store(filters.twice_seen(hashes)), "word", "inner")
+        .where("(bits & mask) = mask")
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("line").alias("wanted"))
+    )
+    holders = attach(texts, wanted, "wanted").where("size(wanted) > 0")
+    return store(map_partitions(holders, partial(_wanted_lines, min_chars), f"{_LINE}, key string"))
+
+
 def _long_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The row, line number and key of each line that is long enough to count."""
     lines = pc.split_pattern(texts, "\n")
@@ -99,16 +128,37 @@ def _key_hashes(min_chars: int, batches: Batches) -> Iterator[Columns]:
         yield {"hash": np.repeat(distinct, np.minimum(counts, 2))}
 
 
+def _keyed_lines(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
+    """The lines of `_long_keys` as a table, with the id and version of their `row`."""
+    rows, numbers, keys = _long_keys(batch["text"], min_chars)
+    places = {name: batch[name].take(rows) for name in ("doc_id", "version")}
+    return pa.record_batch(places | {"row": rows, "line": numbers, "key": keys})
+
+
+def _columns(lines: pa.RecordBatch) -> Columns:
+    return dict(zip(lines.column_names, lines.columns, strict=True))
+
+
 def _suspected_lines(min_chars: int, twice_seen: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches):
-        rows, numbers, keys = _long_keys(batch["text"], min_chars)
-        suspected = twice_seen.value.suspects(hash_strings(keys).view(np.int64))
-        yield {
-            "doc_id": batch["doc_id"].take(rows[suspected]),
-            "version": batch["version"].take(rows[suspected]),
-            "line": numbers[suspected],
-            "key": keys.filter(suspected),
-        }
+        lines = _keyed_lines(batch, min_chars)
+        suspected = twice_seen.value.suspects(hash_strings(lines["key"]).view(np.int64))
+        yield _columns(lines.filter(suspected))
+
+
+def _line_probes(min_chars: int, filters: FilterPair, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        lines = _keyed_lines(batch, min_chars)
+        words, masks = filters.probes(hash_strings(lines["key"]).view(np.int64))
+        yield _columns(lines) | {"word": words, "mask": masks}
+
+
+def _wanted_lines(min_chars: int, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        lines, wanted = _keyed_lines(batch, min_chars), batch["wanted"]
+        places = lines["row"].to_numpy() << 32 | lines["line"].to_numpy()
+        asked = owners_of(wanted.offsets.to_numpy()) << 32 | wanted.flatten().to_numpy()
+        yield _columns(lines.filter(np.isin(places, asked)))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
