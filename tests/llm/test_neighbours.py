@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import with_clashing_columns
 from txnrisk.llm.neighbours import GraphIndex
+from txnrisk.llm.vector_graph import NO_NODE, build_graph, search_graph
 from txnrisk.storage.intermediate import small_table
 
 
@@ -59,3 +60,17 @@ def test_nothing_is_found_without_vectors_or_without_queries(spark):
     empty, some = embeddings(spark, []), embeddings(spark, [(1, [1.0]), (2, [2.0])])
     assert GraphIndex.build(empty).search(some).collect() == []
     assert GraphIndex.build(some).search(empty).collect() == []
+
+
+@pytest.mark.parametrize(("count", "degree"), [(1, 4), (2, 1), (300, 1), (300, 8)])
+def test_a_graph_keeps_its_degree_and_a_wide_beam_reaches_every_point(count, degree):
+    points = np.random.default_rng(count).normal(size=(count, 12)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = build_graph(points, degree, beam=16, alpha=1.2)
+    assert graph.shape == (count, degree + 1)
+    for links in graph:
+        assert len(set(links) - {NO_NODE}) == np.count_nonzero(links != NO_NODE)
+
+    for query, beam in zip(points[:5], search_graph(points, graph, points[:5], count), strict=True):
+        assert sorted(beam) == list(range(count))
+        assert (np.diff(points[beam] @ query) < 1e-6).all()

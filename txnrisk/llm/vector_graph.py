@@ -13,20 +13,28 @@ NO_NODE = -1
 
 _COMPONENTS_PER_BATCH = 1 << 14
 
+# While the graph grows, a node may gather this many times its final links before it is pruned.
+_SLACK = 1.5
+
+# An empty place in a beam: it sorts last, its node is `NO_NODE`, and it does not wait.
+_VACANT = np.iinfo(np.int64).max - 1
+
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
     """Link each point to at most `degree` diverse neighbours, and to the next point.
 
     The last link closes a ring, so that pruning leaves no point out of reach.
     """
-    graph = np.full((len(points), degree), NO_NODE, np.int32)
+    graph = np.full((len(points), int(_SLACK * degree)), NO_NODE, np.int32)
     done = 1
     while done < len(points):
         new = np.arange(done, min(len(points), done + min(1 + done // 4, _batch_size(points))))
         _, proposed = _walk(points, graph, points[new], beam)
-        graph[new] = _prune(points, new, proposed, degree, alpha)
-        _link_back(points, graph, new, alpha)
+        graph[new, :degree] = _prune(points, new, proposed, degree, alpha)
+        nodes, candidates = _links_back(graph, new)
+        graph[nodes] = _fit(points, nodes, candidates, graph.shape[1], degree, alpha)
         done += len(new)
+    graph = _fit(points, np.arange(len(points)), graph, degree, degree, alpha)
     following = np.roll(np.arange(len(points), dtype=np.int32), -1)[:, None]
     following[(graph == following).any(axis=1)] = NO_NODE
     return np.hstack([graph, following])
@@ -49,32 +57,43 @@ def _walk(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Keep expanding each query's nearest unexpanded node. Returns the beams and the paths."""
-    beams = np.full((len(queries), width), NO_NODE, np.int32)
-    distances = np.full(beams.shape, np.inf, np.float32)
-    beams[:, 0], distances[:, 0] = 0, 1 - queries @ points[0]
-    waiting = beams != NO_NODE
+    beams = np.full((len(queries), width + graph.shape[1]), _VACANT)
+    beams[:, 0] = _entries(queries @ points[0], 0)
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, [0, NO_NODE]] = True
+    rows = np.arange(len(queries))
 
     paths = []
-    while len(rows := np.flatnonzero(waiting.any(axis=1))):
-        slots = waiting[rows].argmax(axis=1)
-        waiting[rows, slots] = False
-        paths.append(np.full(len(queries), NO_NODE, np.int32))
-        paths[-1][rows] = beams[rows, slots]
-
-        offered = graph[beams[rows, slots]]
-        fresh = ~seen[rows[:, None], offered]
-        seen[rows[:, None], offered] = True
-        measured = 1 - (points.take(offered, axis=0) @ queries[rows, :, None])[:, :, 0]
-
-        merged = np.hstack([distances[rows], np.where(fresh, measured, np.inf)])
-        nearest = np.argsort(merged, axis=1)[:, :width]
-        nearest += np.arange(len(rows))[:, None] * merged.shape[1]
-        distances[rows] = merged.take(nearest)
-        beams[rows] = np.hstack([beams[rows], np.where(fresh, offered, NO_NODE)]).take(nearest)
-        waiting[rows] = np.hstack([waiting[rows], fresh]).take(nearest)
-    return beams, np.column_stack(paths)
+    while (waiting := beams[:, :width] & 1).any():
+        slots = waiting.argmax(axis=1)
+        expanded = _nodes(beams[rows, slots])
+        paths.append(np.where(waiting[rows, slots], expanded, NO_NODE))
+        beams[rows, slots] &= ~1
+
+        # A finished search expands its nearest node again, which offers nothing fresh.
+        offered = graph[expanded]
+        marks = offered + rows[:, None] * seen.shape[1]
+        fresh = np.flatnonzero(~seen.take(marks))
+        seen.put(marks.take(fresh), True)
+        nodes, askers = offered.take(fresh), fresh // graph.shape[1]
+        cosines = np.einsum("ij,ij->i", points.take(nodes, axis=0), queries.take(askers, axis=0))
+
+        beams[:, width:] = _VACANT
+        beams.put(fresh + (askers + 1) * width, _entries(cosines, nodes))
+        beams.sort(axis=1)
+    return _nodes(beams[:, :width]), np.column_stack(paths)
+
+
+def _entries(cosines: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Pack distance, node and a bit for "waits to be expanded", so that one sort merges a beam.
+
+    Positive floating-point numbers are ordered as their bits are.
+    """
+    return (2 - cosines).astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1 | 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _prune(
@@ -104,21 +123,32 @@ def _prune(
     return chosen
 
 
-def _link_back(points: np.ndarray, graph: np.ndarray, new: np.ndarray, alpha: float) -> None:
-    """Offer each new node to its neighbours, and prune those that would get too many links."""
-    degree = graph.shape[1]
+def _links_back(graph: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that the new ones link to, each with its own links and those new nodes."""
     targets = graph[new].ravel()
     order = np.argsort(targets, kind="stable")[np.count_nonzero(targets == NO_NODE) :]
-    sources, targets = new[order // degree], targets[order]
+    sources, targets = new[order // graph.shape[1]], targets[order]
     nodes, offers = np.unique(targets, return_counts=True)
     offered = np.full((len(nodes), offers.max()), NO_NODE, np.int32)
     offered[np.cumsum(changes(targets)) - 1, ranges(np.zeros_like(offers), offers)] = sources
+    return nodes, np.hstack([graph[nodes], offered])
+
 
-    candidates = np.sort(np.hstack([graph[nodes], offered]), axis=1)[:, ::-1]
+def _fit(
+    points: np.ndarray,
+    nodes: np.ndarray,
+    candidates: np.ndarray,
+    room: int,
+    degree: int,
+    alpha: float,
+) -> np.ndarray:
+    """A row of `room` links per node: all its candidates if they fit, else pruned to `degree`."""
+    candidates = np.sort(candidates, axis=1)[:, ::-1]
     counts = (candidates != NO_NODE).sum(axis=1)
-    graph[nodes] = candidates[:, :degree]
-    overfull = np.argsort(counts, kind="stable")[np.count_nonzero(counts <= degree) :]
+    links = np.where(counts[:, None] <= room, candidates[:, :room], NO_NODE)
+    overfull = np.argsort(counts, kind="stable")[np.count_nonzero(counts <= room) :]
     for start in range(0, len(overfull), _batch_size(points)):
         rows = overfull[start : start + _batch_size(points)]
         widest = counts[rows[-1]]
-        graph[nodes[rows]] = _prune(points, nodes[rows], candidates[rows, :widest], degree, alpha)
+        links[rows, :degree] = _prune(points, nodes[rows], candidates[rows, :widest], degree, alpha)
+    return links
