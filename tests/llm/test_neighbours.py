@@ -40,6 +40,21 @@ def test_recall_and_exact_scores_over_several_shards_and_blocks(spark, like_a_cl
     assert [row.score for row in found] == pytest.approx(expected, abs=1e-14)
 
 
+def test_the_measured_recall_is_that_of_comparing_with_every_vector(spark):
+    vectors = np.random.default_rng(2).normal(size=(1200, 32))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    queries = table.where("vec_id % 4 = 0")
+    sparse = GraphIndex.build(table, shard_rows=600, degree=4, beam=8)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+    found = sparse.search(queries, beam=8).collect()
+    expected = np.mean([row.vec_id in best[row.query_id] for row in found])
+    assert 0 < expected < 0.9
+    assert sparse.recall(queries, beam=8) == pytest.approx(expected)
+    assert sparse.recall(queries.limit(0)) is None
+
+
 def test_copies_of_a_hot_vector_tie_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     vectors[::3] = vectors[0]

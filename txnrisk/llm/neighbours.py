@@ -7,7 +7,7 @@ blocks, and what the beam searches find is scored exactly and merged.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.arrays import ranges
 from txnrisk.llm.vector_graph import NO_NODE, build_graph, search_graph
 from txnrisk.llm.workers import Batches, Columns, map_groups, ship_library
 from txnrisk.operators.joins import lookup
@@ -24,6 +25,16 @@ from txnrisk.storage.intermediate import materialize
 
 _NODES = """dims int, shard long, node int, vector array<double>, vec_ids array<long>,
     neighbours array<int>"""
+_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
+
+# Candidates are scored for this many queries at a time.
+_QUERIES_PER_STEP = 256
+
+# Two ways of summing one cosine differ by less than this.
+_ROUNDING = 1e-12
+
+# Given a shard's vectors and graph, a function from queries to a row of candidate nodes for each.
+_Finder = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -63,13 +74,32 @@ class GraphIndex:
         fewer than `k` candidates all are returned, and with none the query has no row. Queries that
         share an id share one ranking.
         """
+        return self._nearest(queries, k, partial(_by_beam, max(beam, k + 1)), block_rows)
+
+    def recall(
+        self, queries: DataFrame, k: int = 5, beam: int = 96, block_rows: int = 8192
+    ) -> float | None:
+        """The share of the queries' true `k` nearest rows that `search` finds with this `beam`.
+
+        The truth comes from comparing each block of queries with every vector of each shard. A row
+        that ties with the last true one counts as found. None if there is nothing to find.
+        """
+        truth = self._nearest(queries, k, partial(_by_scan, k + 1), block_rows)
+        bars = truth.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("due"))
+        found = self.search(queries, k, beam, block_rows).groupBy("query_id")
+        judged = bars.join(found.agg(F.collect_list("score").alias("scores")), "query_id", "left")
+        hits = F.array_size(F.filter("scores", lambda score: score >= F.col("bar") - _ROUNDING))
+        return judged.agg(F.sum(F.coalesce(hits, F.lit(0))) / F.sum("due")).first()[0]
+
+    def _nearest(self, queries: DataFrame, k: int, finder: _Finder, block_rows: int) -> DataFrame:
+        """Bring each block of queries to each shard, and rank what `finder` proposes there."""
         queries, blocks = _deal(_usable(queries).distinct(), block_rows, "block")
         shards = self.nodes.groupBy("dims").agg((F.max("shard") + 1).alias("parts"))
         visits = _repeat(queries, materialize(shards, "shard-counts"), "shard")
         graphs = _repeat(self.nodes, blocks, "block")
 
         def visit(nodes: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(nodes, block, k, max(beam, k + 1))
+            return _search_shard(nodes, block, k, finder)
 
         ship_library()
         keys = ["dims", "shard", "block"]
@@ -129,28 +159,52 @@ def _link_shard(degree: int, beam: int, alpha: float, batches: Batches) -> Itera
     }
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(nodes) and len(queries):
-        nodes = nodes.sort_by("node")
-        vectors, wanted = _rescaled(_matrix(nodes["vector"])), _rescaled(_matrix(queries["vector"]))
-        lengths, members = np.linalg.norm(vectors, axis=1), nodes["vec_ids"].to_pylist()
-        graph = _matrix(nodes["neighbours"])
-        beams = search_graph(_directions(vectors), graph, _directions(wanted), beam)
-        for query_id, query, near in zip(queries["vec_id"].to_pylist(), wanted, beams, strict=True):
-            near = near[near != NO_NODE]
-            scores = (vectors[near] * query).sum(axis=1) / (lengths[near] * np.linalg.norm(query))
-            ranking = sorted(
-                (-score, vec_id)
-                for node, score in zip(near.tolist(), scores.tolist(), strict=True)
-                for vec_id in members[node][: k + 1]
-                if vec_id != query_id
-            )
-            for negated, vec_id in ranking[:k]:
-                found["query_id"].append(query_id)
-                found["vec_id"].append(vec_id)
-                found["score"].append(-negated)
-    return pa.table(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}))
+def _by_beam(beam: int, vectors: np.ndarray, graph: np.ndarray) -> Callable:
+    points = _directions(vectors)
+    return lambda queries: search_graph(points, graph, _directions(queries), beam)
+
+
+def _by_scan(count: int, vectors: np.ndarray, graph: np.ndarray) -> Callable:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    count = min(count, len(units))
+    return lambda queries: np.argpartition(queries @ units.T, -count, axis=1)[:, -count:]
+
+
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, finder: _Finder) -> pa.Table:
+    """Each query's `k` best rows among the nodes that `finder` proposes, scored exactly."""
+    if not len(nodes) or not len(queries):
+        return _FOUND.empty_table()
+    nodes = nodes.sort_by("node")
+    vectors = _rescaled(_matrix(nodes["vector"]))
+    lengths = np.linalg.norm(vectors, axis=1)
+    propose = finder(vectors, _matrix(nodes["neighbours"]))
+    # The rows of a node tie, so only its smallest ids can win, of which one may be the query's.
+    members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
+
+    found = []
+    for step in queries.combine_chunks().to_batches(_QUERIES_PER_STEP):
+        wanted = _rescaled(_matrix(step["vector"]))
+        near = propose(wanted)
+        products = np.column_stack([(vectors[column] * wanted).sum(axis=1) for column in near.T])
+        scores = products / (lengths[near] * np.linalg.norm(wanted, axis=1, keepdims=True))
+        found.append(_best_rows(step["vec_id"].to_numpy(), near, scores, members, k))
+    return pa.concat_tables(found)
+
+
+def _best_rows(
+    query_ids: np.ndarray, near: np.ndarray, scores: np.ndarray, members: pa.ListArray, k: int
+) -> pa.Table:
+    """Expand each query's scored nodes to their `members`, and keep the `k` best but itself."""
+    askers, places = np.nonzero(near != NO_NODE)
+    ids = members.take(near[askers, places])
+    owners, ids = ids.value_parent_indices().to_numpy(), ids.flatten().to_numpy()
+    askers, scores = askers[owners], scores[askers, places][owners]
+
+    order = np.lexsort((ids, -scores, askers))
+    order = order[ids[order] != query_ids[askers[order]]]
+    _, firsts, counts = np.unique(askers[order], return_index=True, return_counts=True)
+    best = order[ranges(firsts, np.minimum(counts, k))]
+    return pa.table([query_ids[askers[best]], ids[best], scores[best]], schema=_FOUND)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
