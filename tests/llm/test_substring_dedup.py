@@ -77,6 +77,20 @@ def test_a_repeat_needs_a_whole_window_within_one_document(spark):
     assert dict(spans.collect()) == {5: [(0, 100)], 6: [(1, 101)]}
 
 
+def test_a_text_of_megabytes_loses_a_refrain_forty_thousand_times(spark):
+    rng = random.Random(5)
+    refrain = f" {prose(rng, 25, 'fr')} "
+    text = refrain.join(rng.randbytes(16).hex() for _ in range(40_002))
+    (row,) = remove_repeated_passages(documents(spark, [(1, text)])).collect()
+    assert len(row.removed_spans) == 40_000
+
+    raw = text.encode()
+    bounds = [0, *(bound for span in row.removed_spans for bound in span), len(raw)]
+    gaps = zip(bounds[::2], bounds[1::2], strict=True)
+    assert row.kept_bytes == b"".join(raw[start:end] for start, end in gaps)
+    assert row.text.count(refrain) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

@@ -1,5 +1,6 @@
 """Column expressions and joins that the document operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -22,6 +23,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row.
+
+    Spark computes an expression inside an array function anew for every element. Splitting or
+    casting a text there costs its length times the number of its lines or spans.
+    """
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The `doc_id`, `version` and `text` of the documents that have an id.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import gathered, hash_strings, owners_of
 from txnrisk.llm.bloom import FilterPair, TwiceSeen
-from txnrisk.llm.corpus import Keep, attach, body, identified
+from txnrisk.llm.corpus import Keep, attach, body, evaluated_once, identified
 from txnrisk.llm.workers import Batches, Columns, map_partitions, text_slices
 from txnrisk.operators.joins import lookup
 from txnrisk.storage.intermediate import Store, materialize, scratch_tables
@@ -166,6 +166,5 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    # Passing the lines through a one-element array splits the text once, not once per line.
-    shortened = F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+    shortened = evaluated_once(F.split(text, "\n"), rejoin)
     return F.when(F.size(numbers) > 0, shortened).otherwise(text)

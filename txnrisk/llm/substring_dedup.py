@@ -31,7 +31,7 @@ from txnrisk.llm.arrays import (
     owners_of,
     ranges,
 )
-from txnrisk.llm.corpus import attach, body, identified
+from txnrisk.llm.corpus import attach, body, evaluated_once, identified
 from txnrisk.llm.windows import anchored_runs, later_copies
 from txnrisk.llm.workers import Batches, Columns, map_groups, map_partitions, text_slices
 from txnrisk.operators.joins import lookup
@@ -86,10 +86,11 @@ def remove_repeated_passages(
         spans = materialize(_spans(reduce(DataFrame.union, repeats), window), "removed-spans")
 
     raw, removed = body().cast("binary"), F.col("removed_spans")
-    shortened = _without_spans(raw, removed, whole_characters=True).cast("string")
+    cut = partial(_without_spans, spans=removed)
+    shortened = evaluated_once(raw, partial(cut, whole_characters=True)).cast("string")
     return (
         attach(docs, spans, "removed_spans")
-        .withColumn("kept_bytes", _without_spans(raw, removed, whole_characters=False))
+        .withColumn("kept_bytes", evaluated_once(raw, partial(cut, whole_characters=False)))
         .withColumn("text", F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")))
     )
 
@@ -99,9 +100,10 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
     last_start = F.octet_length("text") - window
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(_PASSAGE_WINDOWS)))
     length = F.lit(_PASSAGE_WINDOWS + window - 1)
-    passage = F.col("text").cast("binary").substr(F.col("start") + 1, length)
-    cut = texts.where(last_start >= 0).withColumn("start", starts)
-    return cut.select(*_PASSAGE, passage.alias("text"))
+    passage = F.col("text").substr(F.col("start") + 1, length)
+    # The cast copies the text, so it comes before the row is repeated for each passage.
+    raw = texts.where(last_start >= 0).withColumn("text", F.col("text").cast("binary"))
+    return raw.withColumn("start", starts).select(*_PASSAGE, passage.alias("text"))
 
 
 def _suspected_runs(passages: DataFrame, window: int, gram: int, bucket_windows: int) -> DataFrame:
