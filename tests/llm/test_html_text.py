@@ -69,6 +69,35 @@ PAGES = {
         f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
         f"Title {STORY_TEXT}",
     ),
+    "a form around a page without a headline": (
+        f"<form><div class=menu>{LINKS}</div><div class=content>{STORY}</div></form>",
+        STORY_TEXT,
+    ),
+    "a frame named after its sidebar": (
+        f"<div class=layout-sidebar><article>{STORY}</article><aside>{BLURB}</aside></div>",
+        STORY_TEXT,
+    ),
+    "a long sidebar is no frame": (
+        f"<div class=post>{BLURB}</div><div class=sidebar><div class=content>{CHATTER}</div></div>",
+        BLURB,
+    ),
+    "classes that tell the article's settings": (
+        f'<article class="comments-open share-enabled">{STORY}</article>',
+        STORY_TEXT,
+    ),
+    "comments as articles within the article": (
+        f"<article>{STORY}<div><article><p>{CHATTER}</p></article></div></article>",
+        STORY_TEXT,
+    ),
+    "an article made of articles": (
+        f"<article><h1>Title</h1><article>{ONE}</article><article>{TWO}</article></article>",
+        f"Title {ONE} {TWO}",
+    ),
+    "coloured code and linkable headings": (
+        f"""<article><p>{ONE}</p><h2 id="related-work">Related work</h2>
+        <pre>x <span class="token comment"># why</span></pre></article>""",
+        f"{ONE} Related work x # why",
+    ),
     "teasers are not the article": (
         f"<div>{STORY}</div><div><article><p>{BLURB}</p></article></div>",
         STORY_TEXT,

@@ -49,8 +49,11 @@ _CLUTTER_WORDS = set(
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
 
+# These words name a side column, but also the frame around such a column and the article.
+_FRAME_WORDS = set("rail side sidebar".split())
+
 # Class names such as `has-sidebar` or `tag-cookies` describe an article; they do not mark clutter.
-_DESCRIBING_WORDS = set("category has no tag with without".split())
+_DESCRIBING_WORDS = set("category closed disabled enabled has no open tag with without".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -61,12 +64,15 @@ class Element:
     parent: "Element | None" = None
     style: str = ""
     role: str = ""
+    may_frame: bool = False
+    landmarks: int = 0
     block: "Element | None" = None
     container: "Element | None" = None
     depth: int = 0
     linked: bool = False
     unread: bool = False
     chars: int = 0
+    inner_article_chars: int = 0
     lines: int = 0
     holds_headline: bool = False
     holds_main: bool = False
@@ -109,7 +115,10 @@ def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
         line.block.lines += bool(line.text)
     for element in reversed(reader.elements[1:]):
         element.parent.chars += element.chars
+        in_articles = element.chars if element.tag == "article" else element.inner_article_chars
+        element.parent.inner_article_chars += in_articles
         element.parent.lines += element.lines
+        element.parent.landmarks += element.landmarks
         element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
         element.parent.holds_main |= element.holds_main or element.role == "main"
     return [line for line in reader.lines if line.text], reader.elements
@@ -153,7 +162,9 @@ class _Reader:
         element.container = element if tag in _CONTAINERS else parent.container
         element.depth = parent.depth + (tag in _CONTAINERS)
         element.linked = parent.linked or (tag == "a" and "href" in attributes.lower())
-        is_inline_clutter = element.role == "clutter" and not is_block
+        # In a listing, a class such as `comment` only colours the code.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        is_inline_clutter = element.role == "clutter" and not is_block and not in_code
         element.unread = parent.unread or element.role == "unread" or is_inline_clutter
         self.elements.append(element)
         self._open_tags[tag] += 1
@@ -170,28 +181,39 @@ class _Reader:
 
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's class, and its role: unread, clutter, header, article, main or none."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
+    """An element's class and role, whether it may frame the page, and whether it marks content."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    style, declared = values.get("class", ""), values.get("role", "")
-    names = f"{style} {values.get('id', '')} {declared}".split()
+    style = values.get("class", "")
+    # A heading's id repeats its words, as in `related-work`, and says nothing about its role.
+    own_name = "" if tag in HEADINGS else values.get("id", "")
+    names = f"{style} {own_name} {values.get('role', '')}".split()
     words = set()
     for name in names:
         parts = {part.lower() for part in _NAME_PART.findall(name)}
         if not parts & _DESCRIBING_WORDS:
             words |= parts
 
+    role = _role(tag, values, names, words)
+    may_frame = tag == "form" or (tag == "div" and words & _CLUTTER_WORDS <= _FRAME_WORDS)
+    is_landmark = tag == "h1" or role in ("article", "main") or bool(words & _CONTENT_NAMES)
+    return style, role, role == "clutter" and may_frame, role != "clutter" and is_landmark
+
+
+def _role(tag: str, values: dict[str, str], names: list[str], words: set[str]) -> str:
+    """What an element declares itself to be: unread, clutter, header, article, main or nothing."""
+    declared = values.get("role", "")
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
-        return style, ""
+        return ""
     if tag in _UNREAD_TAGS or hidden or _INVISIBLE.search(values.get("style", "")):
-        return style, "unread"
+        return "unread"
     if "main" in (tag, declared):
-        return style, "main"
+        return "main"
     if tag in _CLUTTER_TAGS or (words & _CLUTTER_WORDS and names[0] not in _CONTENT_NAMES):
-        return style, "clutter"
+        return "clutter"
     if tag == "header" or ("header" in words and not words & {"article", "entry", "post"}):
-        return style, "header"
+        return "header"
     if "article" in (tag, declared) or values.get("itemprop") == "articleBody":
-        return style, "article"
-    return style, ""
+        return "article"
+    return ""

@@ -117,17 +117,13 @@ def _above_comments(lines: list[Line]) -> list[Line]:
 
 def _without_clutter(lines: list[Line], elements: list[Element]) -> list[Line]:
     """Drop menus, and the lines below clutter. An article's own header keeps its headings."""
-    page = elements[0]
+    page, replies = elements[0], _replies(elements)
     setting = {page: ""}
     for element in elements[1:]:
-        around, role = setting[element.parent], element.role
-        # A form or a loosely named box may wrap the whole page.
-        wraps_page = element.holds_main or (
-            element.holds_headline and element.chars > max(page.chars / 2, _MIN_ARTICLE_CHARS)
-        )
+        around, role = setting[element.parent], "clutter" if element in replies else element.role
         if around in ("clutter", "header") or role in ("", "main", "unread"):
             role = around
-        elif role != "article" and wraps_page:
+        elif role != "article" and _wraps(element, page):
             role = around
         elif role == "header" and around:
             role = "title"
@@ -142,6 +138,27 @@ def _without_clutter(lines: list[Line], elements: list[Element]) -> list[Line]:
     return list(filter(is_content, lines))
 
 
+def _wraps(element: Element, page: Element) -> bool:
+    """Whether a form or a loosely named box stands around the article, and not beside it."""
+    frames_all = element.may_frame and element.landmarks == page.landmarks > 0
+    holds_most = element.chars > max(page.chars / 2, _MIN_ARTICLE_CHARS)
+    return element.holds_main or (holds_most and (element.holds_headline or frames_all))
+
+
+def _replies(elements: list[Element]) -> set[Element]:
+    """The articles within one that has enough text of its own, which is how HTML marks comments."""
+    in_story, replies = set(), set()
+    for element in elements:
+        is_article = element.tag == "article"
+        if element.parent in in_story:
+            in_story.add(element)
+            if is_article and not element.holds_headline:
+                replies.add(element)
+        elif is_article and element.chars - element.inner_article_chars >= _MIN_ARTICLE_CHARS:
+            in_story.add(element)
+    return replies
+
+
 def _within(
     role: str, lines: list[Line], elements: list[Element]
 ) -> tuple[list[Line], dict[Element, Element]]:
