@@ -1,8 +1,9 @@
 """What a payment's sender and receiver did in the time before it.
 
-Payments are first summed per minute. Each sum then becomes two steps of a running total: up when it
-enters the trailing window and down when it leaves. So even an account with a third of all payments
-has only a few rows per minute to sort, and no payment is ever paired with another.
+The payments are shuffled once by sender and once by receiver. In its partition, each then becomes
+two steps of a running total: up when it enters the trailing window and down when it leaves. No
+payment is ever paired with another. The payments of a hot account are first summed per minute, so
+even an account with a third of all payments has only a few rows per minute to sort.
 """
 
 from collections.abc import Mapping
@@ -10,22 +11,28 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.concurrency import in_parallel
-from txnrisk.functions.fields import decode_account, parse_minute
-from txnrisk.operators.joins import lookup
+from txnrisk.concurrency import together
+from txnrisk.functions.fields import all_present, decode_account, parse_minute
+from txnrisk.operators.joins import HOT_KEY_ROWS, has_hot_key, lookup
 from txnrisk.storage.intermediate import materialize
 
 WEEK_MINUTES = 7 * 24 * 60
 
 ACTIVITY_INPUTS = ("ts_text", "from_account", "to_account", "amount_paid", "payment_currency")
 
+# Rows double after the shuffle, so Spark would choose too few partitions from its size.
+_ROWS_PER_TASK = 150_000
 
-def account_activity(payments: DataFrame, minutes: int = WEEK_MINUTES) -> DataFrame:
+
+def account_activity(
+    payments: DataFrame, minutes: int = WEEK_MINUTES, hot_account_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Per `txn_id`, the activity of both its accounts from 1 to `minutes` minutes earlier.
 
     For the sender: its payments, its distinct payees, and what it paid in this payment's currency.
     For the receiver: the payments to it and its distinct payers. A side's columns are null if its
-    account or the time cannot be read. Each row counts, and `txn_id` must be unique.
+    account or the time cannot be read. Each row counts, and `txn_id` must be unique. An account is
+    hot from about `hot_account_rows` payments on, which affects only the balance of the work.
     """
     since_1970 = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', paid_at)")
     decoded = payments.withColumn("paid_at", parse_minute(F.col("ts_text"))).select(
@@ -34,74 +41,115 @@ def account_activity(payments: DataFrame, minutes: int = WEEK_MINUTES) -> DataFr
         decode_account(F.col("from_account")).alias("sender"),
         decode_account(F.col("to_account")).alias("receiver"),
         "payment_currency",
-        "amount_paid",
+        F.when(F.col("payment_currency").isNotNull(), F.col("amount_paid")).alias("paid"),
+    )
+    timed = materialize(decoded, "timed-payments")
+    count, hot_sender, hot_receiver = together(
+        timed.sparkSession,
+        timed.count,
+        lambda: has_hot_key(timed.dropna(subset="sender"), "sender", hot_account_rows),
+        lambda: has_hot_key(timed.dropna(subset="receiver"), "receiver", hot_account_rows),
     )
-    rows = materialize(decoded, "timed-payments")
-    timed, leaves = rows.dropna(subset="minute"), F.col("minute") + minutes
-
-    # A partner counts through one payment until the pair's next one takes over.
-    next_time = F.lead("minute").over(Window.partitionBy("sender", "receiver").orderBy("minute"))
-    pairs = timed.groupBy("sender", "receiver", "minute").count()
-    pairs = materialize(pairs.withColumn("relieved", F.least(next_time, leaves)), "account-pairs")
-
-    def dealings(side: str, other: str, partners: str) -> tuple:
-        is_partner = F.col(other).isNotNull().cast("long")
-        stays = {f"{side}_payments": (F.col("count"), leaves)}
-        return pairs, [side], stays | {partners: (is_partner, F.col("relieved"))}
-
-    spending = ["sender", "payment_currency"]
-    paid = timed.groupBy(*spending, "minute").agg(F.sum("amount_paid").alias("paid"))
-    tallies = [
-        dealings("sender", "receiver", "sender_payees"),
-        (paid, spending, {"sender_paid": (F.col("paid"), leaves)}),
-        dealings("receiver", "sender", "receiver_payers"),
-    ]
-    totals = in_parallel(rows.sparkSession, lambda tally: _trailing_totals(*tally), tallies)
 
-    enriched = rows
-    for (_, keys, _), table in zip(tallies, totals, strict=True):
-        moment = F.struct(*keys, "minute")
-        keyed, source = enriched.withColumn("moment", moment), rows.select(moment.alias("moment"))
-        enriched = lookup(keyed, table, "moment", key_source=source)
-    nothing = F.when(F.col("sender_payments").isNotNull(), 0)
-    return enriched.select(
+    def divide(rows: DataFrame, side: str, is_hot: Column | None) -> tuple[DataFrame, DataFrame]:
+        """The payments that are shuffled by their account, and the hot or unreadable rest."""
+        fits = all_present((side, "minute"))
+        if is_hot is not None:
+            fits &= ~is_hot
+        return rows.where(fits).repartition(count // _ROWS_PER_TASK + 1, side), rows.where(~fits)
+
+    by_sender, rest = divide(timed, "sender", hot_sender)
+    by_sender = _with_dealings(by_sender, "sender", "receiver", minutes)
+    by_sender = _with_spending(by_sender, minutes)
+    if hot_sender is not None:
+        hot, wallet = rest.dropna(subset=["sender", "minute"]), ("sender", "payment_currency")
+        paid = hot.groupBy(*wallet, "minute").agg(F.sum("paid").alias("paid"))
+        totals = {
+            ("sender",): _dealings_per_minute(hot, "sender", "receiver", minutes),
+            wallet: _with_spending(paid, minutes).drop("paid"),
+        }
+        rest = _look_up(rest, totals)
+    sent = by_sender.unionByName(rest, allowMissingColumns=True).drop("payment_currency", "paid")
+
+    by_receiver, rest = divide(materialize(sent, "sender-activity"), "receiver", hot_receiver)
+    by_receiver = _with_dealings(by_receiver, "receiver", "sender", minutes)
+    if hot_receiver is not None:
+        hot = rest.dropna(subset=["receiver", "minute"])
+        totals = {("receiver",): _dealings_per_minute(hot, "receiver", "sender", minutes)}
+        rest = _look_up(rest, totals)
+
+    return by_receiver.unionByName(rest, allowMissingColumns=True).select(
         "txn_id",
         "sender_payments",
-        "sender_payees",
-        F.coalesce("sender_paid", nothing).cast("decimal(38,2)").alias("sender_paid"),
+        F.col("sender_partners").alias("sender_payees"),
+        F.col("sender_paid").cast("decimal(38,2)"),
         "receiver_payments",
-        "receiver_payers",
+        F.col("receiver_partners").alias("receiver_payers"),
     )
 
 
-def _trailing_totals(
-    rows: DataFrame, keys: list[str], stays: Mapping[str, tuple[Column, Column]]
-) -> DataFrame:
-    """For each `moment` (non-null keys and `minute`) of the rows, what earlier rows add up to.
+def _with_dealings(payments: DataFrame, side: str, other: str, minutes: int) -> DataFrame:
+    """Add the trailing `<side>_payments` and `<side>_partners` to single payments."""
+    marked = _with_stays(payments, side, other, minutes).withColumn("count", F.lit(1))
+    return _add_up_dealings(marked, side, minutes)
+
+
+def _dealings_per_minute(payments: DataFrame, side: str, other: str, minutes: int) -> DataFrame:
+    """The columns of `_with_dealings` per account and minute, without gathering its payments."""
+    pairs = _with_stays(payments.groupBy(side, other, "minute").count(), side, other, minutes)
+    sums = [F.sum(name).alias(name) for name in ("count", "opens", "closes")]
+    return _add_up_dealings(pairs.groupBy(side, "minute").agg(*sums), side, minutes)
 
-    `stays` gives for each total a row's amount, and the last minute at which it still counts.
-    """
 
-    def step(minute: Column, changed: str | None = None, sign: int = 0) -> Column:
-        changes = [
-            F.zeroifnull(amount * (sign if name == changed else 0)).alias(name)
-            for name, (amount, _) in stays.items()
-        ]
-        return F.struct(minute.alias("minute"), F.lit(changed is None).alias("asked"), *changes)
-
-    steps = [step(F.col("minute"))]
-    for name, (_, last) in stays.items():
-        steps += [step(F.col("minute") + 1, name, 1), step(last + 1, name, -1)]
-    per_minute = (
-        rows.dropna(subset=keys)
-        .select(*keys, F.inline(F.array(*steps)))
-        .groupBy(*keys, "minute")
-        .agg(F.max("asked").alias("asked"), *[F.sum(name).alias(name) for name in stays])
+def _with_stays(rows: DataFrame, side: str, other: str, minutes: int) -> DataFrame:
+    """Mark the row that `opens` a partner's stay in the window, and the one that `closes` it.
+
+    A partner stays for as long as the pair's payments are at most `minutes` apart.
+    """
+    pair, minute = Window.partitionBy(side, other).orderBy("minute"), F.col("minute")
+    previous, following = F.lag(minute).over(pair), F.lead(minute).over(pair)
+    gaps = {"opens": minute - previous, "closes": following - minute}
+    unknown = F.col(other).isNull()
+    return rows.withColumns(
+        {name: F.when(unknown | (gap <= minutes), 0).otherwise(1) for name, gap in gaps.items()}
     )
-    so_far = Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    totals = per_minute.select(
-        F.struct(*keys, "minute").alias("moment"),
-        "asked",
-        *[F.sum(name).over(so_far).alias(name) for name in stays],
+
+
+def _add_up_dealings(rows: DataFrame, side: str, minutes: int) -> DataFrame:
+    steps = {f"{side}_payments": ("count", "count"), f"{side}_partners": ("opens", "closes")}
+    return _with_trailing_totals(rows, [side], steps, minutes).drop("count", "opens", "closes")
+
+
+def _with_spending(rows: DataFrame, minutes: int) -> DataFrame:
+    steps = {"sender_paid": ("paid", "paid")}
+    return _with_trailing_totals(rows, ["sender", "payment_currency"], steps, minutes)
+
+
+def _with_trailing_totals(
+    rows: DataFrame, keys: list[str], steps: Mapping[str, tuple[str, str]], minutes: int
+) -> DataFrame:
+    """Add what the rows with the same keys, from 1 to `minutes` minutes earlier, add up to.
+
+    `steps` names for each total what a row adds on entering the window, and takes off on leaving.
+    """
+    stepped = rows.selectExpr("*", "explode(array(true, false)) AS enters").withColumn(
+        "step_minute", F.expr(f"IF(enters, minute, minute + {minutes})")
     )
-    return materialize(totals.where("asked").drop("asked"), "trailing-totals")
+    in_time = Window.partitionBy(*keys).orderBy("step_minute")
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: F.zeroifnull(F.expr(f"sum(IF(enters, {up}, -{down}))").over(earlier))
+        for name, (up, down) in steps.items()
+    }
+    return stepped.withColumns(totals).where("enters").drop("enters", "step_minute")
+
+
+def _look_up(rows: DataFrame, totals: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Add the columns of tables that each have one row per `minute` and their keys."""
+    enriched = rows
+    for keys, table in totals.items():
+        moment = F.struct(*keys, "minute")
+        stored = materialize(table.withColumn("moment", moment).drop(*keys, "minute"), "totals")
+        keyed, source = enriched.withColumn("moment", moment), rows.select(moment.alias("moment"))
+        enriched = lookup(keyed, stored, "moment", key_source=source)
+    return enriched.drop("moment")

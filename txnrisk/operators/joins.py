@@ -51,6 +51,12 @@ def lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> Column | None:
+    """A condition that holds for the keys that a sample shows to be hot; None if there are none."""
+    hot_hashes = _hot_key_hashes(rows, key, hot_key_rows)
+    return F.xxhash64(key).isin(hot_hashes) if hot_hashes else None
+
+
 def _hot_key_hashes(rows: DataFrame, key: str, hot_key_rows: int) -> list[int]:
     """The hashes of the most frequent keys that seem to have at least `hot_key_rows` rows."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
