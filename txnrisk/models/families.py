@@ -7,14 +7,9 @@ the other three are classifiers.
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
 
+from txnrisk.models.factorization import FactorizationFamily
 from txnrisk.models.logistic import LogisticFamily
-from txnrisk.models.mllib import (
-    BinnedFamily,
-    MarginFamily,
-    MLlibFamily,
-    ScaledFamily,
-    SingleTreeFamily,
-)
+from txnrisk.models.mllib import BinnedFamily, MarginFamily, MLlibFamily, SingleTreeFamily
 
 SEED = 42
 
@@ -45,7 +40,7 @@ DECISION_TREE = SingleTreeFamily(
 
 # MLlib's default solver moves all weights equally in its first steps, whether or not their features
 # matter, and its default step overshoots. Plain gradient descent ranks well after a few passes.
-FACTORIZATION = ScaledFamily(
+FACTORIZATION = FactorizationFamily(
     "fm",
     defaults={"factor_size": 8, "max_iter": 10, "step_size": 0.3},
     estimator=FMRegressor,

@@ -60,13 +60,16 @@ class MLlibFamily(Family):
         vectors = assembler.transform(rows.withMetadata("label", _BINARY_LABEL))
 
         def fit(settings: Settings) -> list[Transformer]:
-            chosen = {**self.fixed, **settings}
-            estimator = self.estimator(**{_camel_case(name): chosen[name] for name in chosen})
+            estimator = self._estimator_of(settings)
             with _LARGE_FIT_TURNS if is_large else nullcontext():
                 return [assembler, estimator.fit(vectors)]
 
         return in_parallel(examples.spark, fit, candidates)
 
+    def _estimator_of(self, settings: Settings) -> Estimator:
+        chosen = {**self.fixed, **settings}
+        return self.estimator(**{_camel_case(name): chosen[name] for name in chosen})
+
 
 class ScaledFamily(MLlibFamily):
     """A family that reads its features min-max scaled by the rows that it is fitted on."""
