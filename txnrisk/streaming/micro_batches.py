@@ -32,20 +32,27 @@ def start_query(
     )
 
 
-def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps those rows of a large table whose key occurs in the batch.
+def key_ranges(batch: DataFrame, key: str) -> str:
+    """A SQL condition that covers the batch's integer keys by a few tight ranges.
 
-    The batch's integer keys are covered by a few tight ranges, which reach the scan. A table that
-    is `ranged_by` the key is then read only there, however far back a late row reaches. A small
-    batch filters what remains without a shuffle of the table.
+    It reaches the scan. A table that is `ranged_by` the key is then read only there, however far
+    back a late row reaches.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
     if low is None:
-        return lambda table: table.limit(0)
+        return "false"
     width = (high - low) // _KEY_RANGES + 1
     ranges = batch.groupBy(F.expr(f"{key} div {width}L")).agg(F.min(key), F.max(key)).collect()
-    in_ranges = " OR ".join(f"{key} >= {start}L AND {key} <= {end}L" for _, start, end in ranges)
-    keys = batch.select(key).distinct()
+    return " OR ".join(f"{key} >= {start}L AND {key} <= {end}L" for _, start, end in ranges)
+
+
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose key occurs in the batch.
+
+    The table is read only in the batch's `key_ranges`. A small batch filters what remains without a
+    shuffle of the table.
+    """
+    in_ranges, keys = key_ranges(batch, key), batch.select(key).distinct()
     return lambda table: table.where(in_ranges).join(keys, key, "left_semi")
 
 
