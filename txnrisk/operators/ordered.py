@@ -107,16 +107,20 @@ def running_totals(
     return totals.where(F.col(value).isNotNull())
 
 
-def exact_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: str, value: str, parts: int, weight: str | None = None
+) -> DataFrame:
     """Per non-null group and `part_no` 1..parts, the `value` at position ceil(part_no * n / parts).
 
     `rows_so_far` counts the rows up to and including that value. The ranges are counted first, and
     only those that hold one of the positions are shuffled and sorted. The groups must be few, such
-    as the columns of a table, because their `parts` ranges each are broadcast.
+    as the columns of a table, because their `parts` ranges each are broadcast. `weight` names a
+    column that says how many rows a row stands for.
     """
+    count = (F.sum(weight) if weight else F.count("*")).alias("rows")
     ranged = _with_range(rows, value, range_cuts(rows, value))
     whole_group = Window.partitionBy(group)
-    ranges = ranged.groupBy(group, RANGE).agg(F.count("*").alias("rows"))
+    ranges = ranged.groupBy(group, RANGE).agg(count)
     ranges = ranges.withColumn("rows_total", F.sum("rows").over(whole_group)).withColumn(
         "rows_so_far", F.sum("rows").over(whole_group.orderBy(RANGE))
     )
@@ -128,7 +132,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> Data
     levels = (
         ranged.join(F.broadcast(computed(wanted)), [group, RANGE])
         .groupBy(*wanted.columns, value)
-        .agg(F.count("*").alias("rows"))
+        .agg(count)
         .withColumn("rows_so_far", F.col("rows_before") + F.sum("rows").over(within))
     )
     return _where_parts_end(levels, parts).selectExpr(
