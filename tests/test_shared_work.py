@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tests.test_models import many_rows
+from txnrisk.concurrency import together
 from txnrisk.models.binning import fit_bucketizers
+from txnrisk.models.families import BOOSTED_TREES, DECISION_TREE
 from txnrisk.schema import FEATURES
 
 ROWS = 400
@@ -29,3 +31,15 @@ def test_exact_bin_edges_take_two_scans(spark):
     splits = fit_bucketizers(examples, [4])[4].getSplitsArray()[1]
     assert list(map(round, splits[2:-1])) == [99, 199, 299]
     assert reads.value == 2 * ROWS
+
+
+def test_tree_families_count_the_cells_of_the_same_rows_once(spark):
+    alone, reads_of_one = watched_rows(spark)
+    DECISION_TREE.fit(alone, max_depth=1)
+    shared, reads_of_both = watched_rows(spark)
+    together(
+        spark,
+        lambda: DECISION_TREE.fit(shared, max_depth=1),
+        lambda: BOOSTED_TREES.fit(shared, max_depth=1, max_iter=1),
+    )
+    assert reads_of_both.value == reads_of_one.value

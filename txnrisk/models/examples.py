@@ -1,13 +1,15 @@
 """Labelled rows held ready for the many passes that training makes."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.concurrency import Result
 from txnrisk.operators.splits import COPY_NO, is_train
 from txnrisk.schema import FEATURES
 from txnrisk.storage.intermediate import cached
@@ -24,6 +26,7 @@ class Examples:
     features: tuple[str, ...]
     count: int
     positives: int
+    _derived: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Examples":
@@ -35,6 +38,18 @@ class Examples:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def once(self, key: Hashable, derive: Callable[[], Result]) -> Result:
+        """Derive something from these rows once, however many fits and threads ask for it."""
+        own = Future()
+        shared = self._derived.setdefault(key, own)
+        if shared is own:
+            try:
+                own.set_result(derive())
+            except BaseException as error:
+                del self._derived[key]
+                own.set_exception(error)
+        return shared.result()
+
     def in_tasks_of(self, rows_per_task: float) -> DataFrame:
         """The rows, with small partitions merged until they hold about `rows_per_task` each.
 

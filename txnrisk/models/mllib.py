@@ -98,16 +98,17 @@ class MarginFamily(MLlibFamily):
 
 
 class BinnedFamily(MLlibFamily):
-    """A tree family that is fitted on weighted cells. Candidates with equal bins share them."""
+    """A tree family that is fitted on weighted cells. Fits with equal bins share them."""
 
     def _fit_all(self, examples: Examples, candidates: Sequence[Settings]) -> list[RiskModel]:
-        bucketizers = fit_bucketizers(examples, [settings["max_bins"] for settings in candidates])
+        counts = frozenset(settings["max_bins"] for settings in candidates)
+        bucketizers = examples.once(("bins", counts), lambda: fit_bucketizers(examples, counts))
 
         def fit_with(bins: int) -> Iterator[RiskModel]:
             # One bin more, for the one that the bucketizer leaves empty.
             on_cells = {"max_bins": bins + 1, "weight_col": WEIGHT}
             own = [{**one, **on_cells} for one in candidates if one["max_bins"] == bins]
-            cells = count_cells(examples, bucketizers[bins])
+            cells = examples.once(("cells", bins), lambda: count_cells(examples, bucketizers[bins]))
             fitted = self._fit_stages(cells, own)
             return (
                 RiskModel(PipelineModel([bucketizers[bins], *stages]), examples.features)
