@@ -1,13 +1,17 @@
 """Work on the training rows that is done once, however many steps need it."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from tests.test_models import many_rows
 from txnrisk.concurrency import together
+from txnrisk.models import binning
 from txnrisk.models.binning import fit_bucketizers
 from txnrisk.models.families import BOOSTED_TREES, DECISION_TREE
+from txnrisk.models.family import HOLDOUT
+from txnrisk.models.metrics import HARD_RMSE
 from txnrisk.schema import FEATURES
 
 ROWS = 400
@@ -43,3 +47,11 @@ def test_tree_families_count_the_cells_of_the_same_rows_once(spark):
         lambda: BOOSTED_TREES.fit(shared, max_depth=1, max_iter=1),
     )
     assert reads_of_both.value == reads_of_one.value
+
+
+def test_searches_with_other_bins_count_the_values_of_a_fold_once(spark, monkeypatch):
+    examples = many_rows(spark, ROWS, label="id > 300", to_bank="id")
+    monkeypatch.setattr(binning, "_count_values", Mock(wraps=binning._count_values))
+    DECISION_TREE.validate(examples, [{"max_depth": 1, "max_bins": 4}], HOLDOUT, HARD_RMSE)
+    BOOSTED_TREES.validate(examples, [{"max_depth": 1, "max_iter": 1}], HOLDOUT, HARD_RMSE)
+    assert binning._count_values.call_count == 1

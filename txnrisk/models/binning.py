@@ -77,7 +77,7 @@ def highest_value_up_to(splits: Sequence[float], bin_threshold: float) -> float:
 def _quantiles(examples: Examples, bin_counts: list[int]) -> dict[tuple[str, int], list[float]]:
     """Per feature and count of bins, the values at which all bins but the last end."""
     parts = math.lcm(*bin_counts)
-    values = _count_values(examples)
+    values = examples.once("values", lambda: _count_values(examples))
     edges = (
         exact_quantiles(values, "slot", "value", parts, WEIGHT)
         .withColumn("bins", F.explode(F.lit(bin_counts)))

@@ -66,7 +66,8 @@ class Family(ABC):
             results = self._judge(rest, rows, candidates, metric)
             return [results[place] for place in range(len(candidates))]
 
-        folds = train.divide([validation.part_of_row() == no for no in range(validation.folds)])
+        parts = [validation.part_of_row() == no for no in range(validation.folds)]
+        folds = train.once(validation, lambda: train.divide(parts))
         return in_parallel(train.spark, judge, folds)
 
     @abstractmethod
